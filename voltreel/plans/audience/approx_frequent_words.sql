@@ -1,0 +1,6 @@
+WITH words AS (SELECT unnest(string_split(line, ' ')) AS word FROM text_feed)
+SELECT word, count(*) AS estimated_count
+FROM words
+WHERE word <> ''
+GROUP BY word
+QUALIFY 200 * count(*) >= sum(count(*)) OVER ()

@@ -1,0 +1,3 @@
+SELECT count(*) AS row_count, coalesce(sum(rating), 0)::BIGINT AS rating_sum,
+    min(video_id) AS first_video_id, first(user_id ORDER BY video_id, user_id) AS first_user_id
+FROM ratings_by_video

@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 import os
 import struct
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -25,12 +24,15 @@ def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def write_rows(path: Path, table: str, rows: list) -> None:
-    """Write tuples, or dicts that may leave out columns, as a Parquet file of the given table."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
+    """A DataFrame of tuples, or of dicts that may leave out columns."""
+    return spark.createDataFrame(_arrow(rows, schema), schema)
+
+
+def write_rows(path: Path, table: str, rows: Iterable) -> None:
+    """Write rows as a Parquet file with the columns of the given table."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow(rows, SCHEMAS[table]), path)
 
 
 def write_tables(folder: Path, **tables: list) -> str:
@@ -89,24 +91,17 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_rows(table.to_pylist(), expected.fetchall())
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def physical_plan(rows: DataFrame) -> str:
     """The physical plan as text; the final one if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _arrow(rows: Iterable, ddl: str) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

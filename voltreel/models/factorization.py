@@ -6,16 +6,14 @@ third of all ratings is shared among the tasks; MLlib's ALS keeps a video's rati
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import product
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltreel.operators.iteration import run_steps
 from voltreel.operators.joins import lookup_join, repeated_lookup
-from voltreel.storage.scratch import materialize
 
 # Each parameter is pulled towards zero as if by this many ratings.
 BIAS_PENALTY = 1.0
@@ -62,31 +60,32 @@ def fit_ratings(ratings: DataFrame, rank: int, sweeps: int) -> RatingModel:
     for _ in range(sweeps - 1):
         users = _best_terms(with_videos(videos), "user_id", rank)
         videos = _best_terms(with_users(users), "video_id", rank)
-    videos = materialize(videos)
-    users = materialize(_best_terms(with_videos(videos), "user_id", rank))
+    videos = run_steps(videos, centred)
+    users = run_steps(_best_terms(with_videos(videos), "user_id", rank), centred)
     return RatingModel(mean, rank, users, videos)
 
 
 def _best_terms(rated: DataFrame, key: str, rank: int) -> DataFrame:
-    """One ridge regression per key, given in ``terms`` those of each rating's other side."""
-    terms = F.col("terms")
-    inputs = [F.lit(1.0), *(terms[i] for i in range(1, rank + 1))]
-    target = F.col("deviation") - terms[0]
-    if rank == 0:
-        solution = F.array(F.sum(target) / (F.count("*") + BIAS_PENALTY))
-    else:
-        equations = F.array(*(F.sum(a * b) for a in inputs for b in [*inputs, target]))
-        solution = _ridge_solver([BIAS_PENALTY] + rank * [FACTOR_PENALTY])(equations)
-    return rated.groupBy(key).agg(solution.alias("terms"))
-
-
-def _ridge_solver(penalties: list[float]) -> Callable[[Column], Column]:
-    """A function from flattened normal equations, right-hand sides included, to their solution."""
-
-    @F.pandas_udf("array<double>")
-    def solve(equations: pd.Series) -> pd.Series:
-        systems = np.stack(equations).reshape(-1, len(penalties), len(penalties) + 1)
-        solutions = np.linalg.solve(systems[..., :-1] + np.diag(penalties), systems[..., -1:])
-        return pd.Series(list(solutions[..., 0]))
-
-    return solve
+    """One ridge regression per key, given in ``terms`` those of each rating's other side.
+
+    Column ``a<i>_<j>`` is entry ``j`` of normal equation ``i``, the last being its right-hand
+    side. The penalties make the system positive definite, so elimination needs no pivoting.
+    """
+    size = rank + 1
+    inputs = ["1D", *(f"terms[{i}]" for i in range(1, size)), "(deviation - terms[0])"]
+    penalties = [BIAS_PENALTY] + rank * [FACTOR_PENALTY]
+    sums = [
+        F.expr(f"sum({inputs[i]} * {inputs[j]}) + {penalties[i] * (i == j)}D AS a{i}_{j}")
+        for i, j in product(range(size), range(size + 1))
+    ]
+    equations = rated.groupBy(key).agg(*sums)
+    for p in range(size):
+        equations = equations.withColumns(
+            {
+                f"a{i}_{j}": F.expr(f"a{i}_{j} - a{i}_{p} * a{p}_{j} / a{p}_{p}")
+                for i, j in product(range(size), range(p + 1, size + 1))
+                if i != p
+            }
+        )
+    solution = [F.expr(f"a{i}_{size} / a{i}_{i}") for i in range(size)]
+    return equations.select(key, F.array(*solution).alias("terms"))

@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import product
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltreel.models.factorization import RatingModel
@@ -30,11 +30,12 @@ def recommend(model: RatingModel, rated: DataFrame, videos: DataFrame, k: int) -
     ``rated`` holds the distinct ``(user_id, video_id)`` to leave out, and names the users.
     """
     group, tastes = _taste_groups(model)
+    # However a user's rated videos rank, the first ``reach`` positions hold k others.
     users = materialize(
         rated.groupBy("user_id")
-        .agg(F.count("*").alias("rated_count"))
+        .agg((F.count("*") + k).alias("reach"))
         .join(model.users, "user_id", "left")
-        .select("user_id", "rated_count", group, F.zeroifnull(F.col("terms")[0]).alias("bias"))
+        .select("user_id", "reach", group, F.zeroifnull(F.col("terms")[0]).alias("bias"))
     )
     scored = (
         videos.select("video_id")
@@ -42,16 +43,12 @@ def recommend(model: RatingModel, rated: DataFrame, videos: DataFrame, k: int) -
         .select("*", F.posexplode(tastes).alias("group", "taste"))
         .select("group", "video_id", model.lift(F.col("taste"), F.col("terms")).alias("lift"))
     )
-    # Nobody can have used up more of a ranking than they have rated.
-    deepest = users.agg(F.max("rated_count") + k).scalar()
     ranking = materialize(
-        rank_per_key(scored, ["group"], [F.desc("lift"), "video_id"])
+        rank_per_key(_within_reach(scored, users), ["group"], [F.desc("lift"), "video_id"])
         .withColumnRenamed("place", "position")
-        .where(F.col("position") <= deepest)
         .join(videos, "video_id")
     )
-
-    picks = materialize(_first_free_positions(rated, users, ranking, k).join(users, "user_id"))
+    picks = materialize(_first_free_positions(rated, users, ranking, k))
     prediction = F.lit(model.mean) + F.col("bias") + F.col("lift")
     return lookup_join(picks, ranking, ["group", "position"]).select(
         "user_id", "place", prediction.alias("prediction"), *videos.columns
@@ -76,21 +73,43 @@ def _taste_groups(model: RatingModel) -> tuple[Column, Column]:
     return group.alias("group"), F.lit([list(taste) for taste in tastes])
 
 
-def _first_free_positions(rated: DataFrame, users: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
+def _within_reach(scored: DataFrame, users: DataFrame) -> DataFrame:
+    """The top of each group's ranking, at least as deep as its users' greatest ``reach``.
+
+    A histogram of the scores tells where to cut, which spares sorting the whole catalogue.
+    """
+    band = F.floor(F.col("lift") * 100).alias("band")
+    so_far = F.sum("count").over(Window.partitionBy("group").orderBy(F.desc("band")))
+    cuts = (
+        scored.groupBy("group", band)
+        .count()
+        .withColumn("better", so_far - F.col("count"))
+        .join(users.groupBy("group").agg(F.max("reach").alias("reach")), "group")
+        .where(F.col("better") < F.col("reach"))
+        .groupBy("group")
+        .agg(F.min("band").alias("cut"))
+    )
+    return lookup_join(scored, materialize(cuts), ["group"]).where(band >= F.col("cut")).drop("cut")
+
+
+def _first_free_positions(
+    rated: DataFrame, users: DataFrame, ranking: DataFrame, k: int
+) -> DataFrame:
     """The first ``k`` positions in each user's ranking whose video the user has not rated.
 
     Each is among the first ``k``, or at most ``k`` after a rated one.
     """
-    grouped = lookup_join(rated, users.drop("bias"), ["user_id"])
+    user = ["user_id", "group", "bias"]
+    positions = ranking.select("group", "video_id", "position")
     taken = (
-        lookup_join(grouped, ranking.select("group", "video_id", "position"), ["group", "video_id"])
-        .where(F.col("position") <= F.col("rated_count") + k)
-        .select("user_id", "position")
-        .union(users.select("user_id", F.lit(0)))
+        lookup_join(lookup_join(rated, users, ["user_id"]), positions, ["group", "video_id"])
+        .where(F.col("position") <= F.col("reach"))
+        .select(*user, "position")
+        .union(users.select(*user, F.lit(0)))
     )
     free = (
         taken.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(k))))
-        .groupBy("user_id", (F.col("position") + F.col("step")).alias("position"))
+        .groupBy(*user, (F.col("position") + F.col("step")).alias("position"))
         .agg(F.min("step").alias("step"))
         .where(F.col("step") > 0)
     )

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltreel.operators.baskets import Partners
+from voltreel.operators.iteration import run_steps
 from voltreel.operators.joins import repeated_lookup
 from voltreel.operators.keyed import sum_per_key
 from voltreel.storage.scratch import materialize
 
 # Steps chained in one Spark job, before lineage is cut and the error is measured.
-STEPS_PER_JOB = 10
-MAX_JOBS = 100
+STEPS_PER_JOB = 8
+MAX_JOBS = 50
 
 
 def page_rank(partners: Partners, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -23,120 +23,121 @@ def page_rank(partners: Partners, damping: float = 0.85, tolerance: float = 0.01
 
         score = 1 - damping + damping * sum(score / degree over the item's partners)
 
-    The bound is proven, not estimated: the system's inverse has no negative entry, so once no
-    equation is off by more than ``tolerance * (1 - damping)``, no score is off by more than
-    ``tolerance``. Links are mutual, which permits Chebyshev acceleration and takes about a third
-    of the steps of plain iteration.
+    Links are mutual, which permits Chebyshev acceleration (Golub and Varga). It needs about a
+    third of the steps of plain iteration.
     """
     links = _Links(partners)
     degrees = materialize(links.degrees())
     mean_degree = degrees.where(F.col("degree") > 0).agg(F.avg("degree")).first()[0] or 1.0
     guess = 1 - damping + damping * F.col("degree") / mean_degree
-    state = degrees.select("item", "degree", guess.alias("score"), guess.alias("previous"))
+    state = degrees.withColumns({"score": guess, "previous": guess, "boost": F.lit(1.0)})
 
-    allowed = tolerance * (1 - damping)
-    weights = _chebyshev_weights(damping)
+    step = _step(damping)
     steps = STEPS_PER_JOB
     for _ in range(MAX_JOBS):
         for _ in range(steps):
-            state = _step(links, state, damping, next(weights))
-        state = materialize(state)
-        residual = state.agg(F.max(F.abs(F.col("plain") - F.col("previous")))).first()[0] or 0.0
-        if residual <= allowed:
+            state = links.spread(state).select(step)
+        state = run_steps(state, links.edges)
+        error = _error_bound(state, damping, tolerance / 5)
+        if error <= tolerance:
             return state.select("item", "degree", F.col("plain").alias("score"))
-        needed = math.acosh(residual / allowed) / math.acosh(1 / damping)
-        steps = min(math.ceil(needed), STEPS_PER_JOB)
+        needed = math.acosh(error / tolerance) / math.acosh(1 / damping)
+        steps = min(math.ceil(needed) + 1, STEPS_PER_JOB)
     raise ArithmeticError(f"a tolerance of {tolerance} is beyond floating-point precision here")
 
 
+def _step(damping: float) -> list[Column]:
+    """The next state. ``plain`` is what the equations make of the scores; ``boost`` overshoots."""
+    plain = 1 - damping + damping * F.col("received")
+    boost = F.col("boost")
+    return [
+        F.col("item"),
+        F.col("degree"),
+        plain.alias("plain"),
+        (boost * plain + (1 - boost) * F.col("previous")).alias("score"),
+        F.col("score").alias("previous"),
+        (4 / (4 - damping**2 * F.when(boost == 1, 2).otherwise(boost))).alias("boost"),
+    ]
+
+
+def _error_bound(state: DataFrame, damping: float, slack: float) -> float:
+    """A proven bound on the relative error of every ``plain`` score.
+
+    The system's inverse has no negative entry. So if no equation is off by more than
+    ``(1 - damping) * (a + b * degree)``, no score is off by more than ``a * score + b * degree``.
+    ``b`` is chosen to cost at most ``slack`` of any score; it spares hubs needless precision.
+    """
+    lowest_share = state.agg(F.min(F.try_divide("previous", "degree"))).scalar()
+    b = slack * F.greatest(lowest_share, F.lit(0.0))
+    off_by = F.abs(F.col("plain") - F.col("previous"))
+    a = state.agg(F.max(off_by / (1 - damping) - b * F.col("degree"))).first()[0] or 0.0
+    return (max(a, 0.0) + slack) / (1 - slack)
+
+
 class _Links:
-    """Sums over each item's partners, every partner counted once and the item itself too.
+    """Sums over each item's partners, every partner counted once.
 
-    An edge leads from an item to an address. That is a partner, or a profile whose total is then
-    passed on to all items that have it.
+    An edge leads from an item to an *address*: a partner, the item itself, or a profile whose
+    total is then passed on to all items that have it.
     """
 
     def __init__(self, partners: Partners):
-        direct = partners.pairs.where(F.col("anchors_shared") == 0).select("item", "other").distinct()
-        edges = direct.select(
+        pairs = partners.pairs.where(F.col("anchors_shared") == 0).select("item", "other")
+        direct = pairs.distinct().select(
             "item",
             F.col("other").alias("address"),
             F.lit(1).alias("weight"),
             (F.col("item") == F.col("other")).alias("own"),
         )
-        self._pass_on = None
-        if partners.profiles is not None:
-            edges = self._add_profiles(edges, partners)
+        if partners.profiles is None:
+            self.edges = materialize(direct)
+            self._pass_on = None
         else:
-            edges = materialize(edges)
-        self._edges = edges
-        self._send = repeated_lookup(edges, ["item"])
+            self.edges = materialize(_with_profile_edges(direct, partners))
+            receivers = self.edges.where("own").select("address", "item")
+            receivers = receivers.union(partners.profiles.select(_profile_address(), "item"))
+            self._pass_on = repeated_lookup(materialize(receivers), ["address"])
+        self._send = repeated_lookup(self.edges, ["item"])
 
     def degrees(self) -> DataFrame:
         """``(item, degree)``."""
-        return self._gather(self._edges.select("address", "weight"))
+        return self._gather(self.edges.select("address", "weight")).select("item", "degree")
 
     def spread(self, state: DataFrame) -> DataFrame:
         """The state with ``received``, the sum of ``score / degree`` over the item's partners.
 
-        The item's own columns travel along its edge to itself. The state is thus used once per
+        An item's own columns travel along its edge to itself. The state is thus used once per
         step, and a chain of steps makes a plan of linear size.
         """
         share = F.col("score") / F.greatest("degree", F.lit(1))
+        own = [F.when(F.col("own"), F.col(c)).alias(c) for c in ("score", "previous", "boost")]
         flows = self._send(state).select(
-            "address",
-            "weight",
-            (F.col("weight") * share).alias("received"),
-            *(F.when(F.col("own"), F.col(name)).alias(name) for name in ("score", "previous")),
+            "address", "weight", (F.col("weight") * share).alias("received"), *own
         )
         return self._gather(flows).withColumn("received", F.col("received") - share)
 
     def _gather(self, flows: DataFrame) -> DataFrame:
-        totals = sum_per_key(flows, ["address"])
+        """Per item, its degree and the totals of what flows to it, from itself too."""
         if self._pass_on:
-            totals = sum_per_key(self._pass_on(totals).drop("address"), ["item"])
-        return totals.withColumnsRenamed({"address": "item", "weight": "degree"}).withColumn(
-            "degree", F.col("degree") - 1
-        )
+            flows = self._pass_on(sum_per_key(flows, ["address"])).drop("address")
+        totals = sum_per_key(flows.withColumnRenamed("address", "item"), ["item"])
+        return totals.withColumn("degree", F.col("weight") - 1)
 
-    def _add_profiles(self, direct: DataFrame, partners: Partners) -> DataFrame:
-        def item_address(name: str):
-            return F.concat(F.lit("i"), name).alias("address")
 
-        profile_address = F.concat(F.lit("p"), "profile").alias("address")
-        # A member that shares an earlier anchor too is counted by a shorter profile.
-        to_profiles = partners.profile_members.where(F.col("anchors_shared") == 1).select(
-            "other", profile_address, F.lit(1), F.lit(False)
-        )
-        # An anchored item is counted by its own first profile, so this edge has no weight.
-        to_self = partners.profiles.select("item", item_address("item"), F.lit(0), F.lit(True))
-        edges = materialize(
-            direct.withColumn("address", item_address("address"))
-            .union(to_profiles)
-            .union(to_self.distinct())
-        )
-        receivers = edges.where("own").select("address", "item")
-        receivers = receivers.union(partners.profiles.select(profile_address, "item"))
-        self._pass_on = repeated_lookup(materialize(receivers), ["address"])
-        return edges
+def _with_profile_edges(direct: DataFrame, partners: Partners) -> DataFrame:
+    # A member that also shares an earlier anchor is counted by a shorter profile.
+    to_profiles = partners.profile_members.where(F.col("anchors_shared") == 1).select(
+        "other", _profile_address(), F.lit(1), F.lit(False)
+    )
+    # An anchored item is counted by its own first profile, so its edge to itself has no weight.
+    to_self = partners.profiles.select("item", _item_address("item"), F.lit(0), F.lit(True))
+    to_items = direct.withColumn("address", _item_address("address"))
+    return to_items.union(to_profiles).union(to_self.distinct())
 
 
-def _step(links: _Links, state: DataFrame, damping: float, weight: float) -> DataFrame:
-    """``plain`` is what the equations make of the scores; the new score overshoots it."""
-    plain = 1 - damping + damping * F.col("received")
-    return links.spread(state).select(
-        "item",
-        "degree",
-        plain.alias("plain"),
-        (weight * plain + (1 - weight) * F.col("previous")).alias("score"),
-        F.col("score").alias("previous"),
-    )
+def _item_address(column: str) -> Column:
+    return F.concat(F.lit("i"), column)
 
 
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    """Weights of the semi-iterative method (Golub and Varga) for eigenvalues within ``radius``."""
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
+def _profile_address() -> Column:
+    return F.concat(F.lit("p"), "profile")

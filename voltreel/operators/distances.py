@@ -2,45 +2,64 @@
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltreel.operators.components import connected_components
+from voltreel.operators.iteration import run_steps
 from voltreel.operators.joins import lookup_join, repeated_lookup
+from voltreel.operators.sizing import partitions_for
 from voltreel.storage.scratch import materialize
 
 # Levels searched in one Spark job, before lineage is cut and finished items are dropped.
-LEVELS_PER_JOB = 6
+LEVELS_PER_JOB = 3
+# A piece of the graph with at most this many rows is searched within one task.
+SMALL_PIECE_ROWS = 50_000
 
 
-def hops_from(contents: DataFrame, start: str) -> DataFrame:
+def hops_from(contents: DataFrame, start: str, small_piece: int = SMALL_PIECE_ROWS) -> DataFrame:
     """``(item, hops)`` for the items that can be reached from ``start``, at any distance.
 
     A breadth-first search over a stored table of ``(item, basket)`` rows. It steps from items to
     baskets and back, so a basket costs its size and not its number of pairs.
+
+    Once the search has crossed the dense core, the unexplored rest falls apart into pieces, and
+    long thin chains would cost two shuffles per link. So when the frontier stops growing, the
+    small pieces are searched to their end side by side, and only large ones go on by levels.
     """
-    frontier = (
-        contents.where(F.col("item") == start).select("item", F.lit(0).alias("hops")).distinct()
-    )
-    finished = []
-    depth = 0
-    while True:
-        reached = materialize(_explore(contents, frontier, LEVELS_PER_JOB))
+    hops = F.col("hops")
+    frontier = contents.where(F.col("item") == start).select("item", F.lit(0).alias("hops"))
+    frontier = frontier.distinct()
+    found = [frontier]
+    depth = next_split = 0
+    while not contents.isEmpty():
+        reached = run_steps(_explore(contents, frontier), contents)
+        found.append(reached.where(hops > depth))
         depth += LEVELS_PER_JOB
-        finished.append(reached.where(F.col("hops") < depth))
-        frontier = reached.where(F.col("hops") == depth)
-        if frontier.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-        contents = materialize(lookup_join(contents, finished[-1].select("item"), ["item"], "anti"))
+        inner, outer = reached.agg(F.count_if(hops == depth - 1), F.count_if(hops == depth)).first()
+        if not outer:
+            break
+        frontier = reached.where(hops == depth)
+        finished = reached.where(hops < depth).select("item")
+        contents = materialize(lookup_join(contents, finished, ["item"], "anti"))
+        if outer <= inner and depth >= next_split:
+            distances, contents = _search_small_pieces(contents, frontier, small_piece)
+            found.append(distances.where(hops > depth))
+            next_split = 4 * depth
+    return reduce(DataFrame.unionByName, found)
 
 
-def _explore(contents: DataFrame, frontier: DataFrame, levels: int) -> DataFrame:
-    """The frontier and all items within ``levels`` links of it, with their distances."""
+def _explore(contents: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The frontier and all items within ``LEVELS_PER_JOB`` links of it, with their distances."""
     with_items = repeated_lookup(contents, ["item"])
     with_baskets = repeated_lookup(contents, ["basket"])
     reached = frontier
-    for _ in range(levels):
+    for _ in range(LEVELS_PER_JOB):
         baskets = with_items(reached).groupBy("basket").agg((F.min("hops") + 1).alias("hops"))
         reached = (
             with_baskets(baskets)
@@ -50,3 +69,41 @@ def _explore(contents: DataFrame, frontier: DataFrame, levels: int) -> DataFrame
             .agg(F.min("hops").alias("hops"))
         )
     return reached
+
+
+def _search_small_pieces(
+    contents: DataFrame, frontier: DataFrame, small_piece: int
+) -> tuple[DataFrame, DataFrame]:
+    """The distances within the small pieces that touch the frontier, and the large ones' rows."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        baskets_of, items_in, distances = defaultdict(list), defaultdict(list), {}
+        for batch in batches:
+            distances.update(batch.dropna()[["item", "hops"]].to_numpy())
+            for item, basket in zip(batch["item"], batch["basket"]):
+                baskets_of[item].append(basket)
+                items_in[basket].append(item)
+        queue = deque(distances)
+        while queue:
+            item = queue.popleft()
+            for other in (other for b in baskets_of[item] for other in items_in.pop(b, [])):
+                if other not in distances:
+                    distances[other] = distances[item] + 1
+                    queue.append(other)
+        yield pd.DataFrame(distances.items(), columns=["item", "hops"])
+
+    items = materialize(connected_components(contents).join(frontier, "item", "left"))
+    rows = lookup_join(contents, items, ["item"])
+    pieces = (
+        rows.groupBy("component")
+        .agg((F.count("*") <= small_piece).alias("small"), F.count("hops").alias("entrances"))
+        .where(F.col("entrances") > 0)
+    )
+    rows = materialize(lookup_join(rows, materialize(pieces), ["component"]))
+    distances = (
+        rows.where("small")
+        .repartition(partitions_for(rows), "component")
+        .select("item", "basket", "hops")
+        .mapInPandas(search, "item string, hops int")
+    )
+    return distances, rows.where("not small").select("item", "basket")

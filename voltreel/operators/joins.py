@@ -7,7 +7,6 @@ and nothing downstream relies on their partitioning. These joins do not depend o
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,16 +36,17 @@ def lookup_join(
     """
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), keys, how, nulls_match)
-    return _salted_join(facts, keys, hot_keys(facts, keys), dimension, how, nulls_match)
+    return _salted_join(facts, dimension, keys, hot_keys(facts, keys), how, nulls_match)
 
 
-def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Callable[..., DataFrame]:
-    """A function ``(dimension, how="inner")`` that joins these facts to changing dimensions.
+def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that inner-joins these facts to a dimension, for iterations.
 
-    Made for iterations: the hot keys are found once, and joins within one plan share the
-    shuffle of the facts.
+    The hot keys are found once. Joins within one plan share the shuffle of the facts, and hash
+    each partition of the dimension, so that the facts are never sorted.
     """
-    return partial(_salted_join, facts, keys, hot_keys(facts, keys))
+    hot = hot_keys(facts, keys)
+    return lambda dimension: _salted_join(facts, dimension.hint("shuffle_hash"), keys, hot)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -57,8 +57,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The child rows whose key no parent has."""
-    return lookup_join(children, parents.select(key), [key], "anti").select(children.columns)
+    """The child rows whose key no parent has. Null is a key like any other."""
+    return lookup_join(children, parents.select(key), [key], "anti", nulls_match=True)
 
 
 def distinct_pairs(values: DataFrame, first: str, second: str, blocks: int = 16) -> DataFrame:
@@ -83,16 +83,18 @@ def distinct_pairs(values: DataFrame, first: str, second: str, blocks: int = 16)
 
 def _salted_join(
     facts: DataFrame,
+    dimension: DataFrame,
     keys: Sequence[str],
     hot: list[int],
-    dimension: DataFrame,
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
     if not hot:
         return _join(facts, dimension, keys, how, nulls_match)
     salts = 4 * shuffle_partitions(facts)
-    is_hot = F.xxhash64(*keys).isin(hot)
+    # Equal values of different types hash differently, so both sides use the facts' types.
+    typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+    is_hot = F.xxhash64(*typed_keys).isin(hot)
     # The salt is a hash of the row, not a random number: a task that is run again after a lost
     # executor must send every row where it went the first time.
     own_salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)

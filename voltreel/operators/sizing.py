@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# The least and the most stored bytes that are worth a task.
+TASK_BYTES = (256 * 2**10, 16 * 2**20)
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: for stored rows, the selected columns' share of the files."""
@@ -19,3 +22,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """Enough partitions to occupy every core, as far as that keeps each within ``TASK_BYTES``."""
+    size = estimated_bytes(rows)
+    most, fewest = (-(-size // task_bytes) for task_bytes in TASK_BYTES)
+    return max(1, fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism))

@@ -5,36 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltreel.functions.packets import float_from_bits
 from voltreel.operators.readings import READING_KEY, readings_table
-from voltreel.operators.records import parse_log, rejected_entries, valid_entries
+from voltreel.operators.records import REJECTS_SCHEMA, parse_log, rejected_entries, valid_entries
+from voltreel.sources.schemas import SCHEMAS
 from voltreel.sources.tables import read_table
 from voltreel.storage.scratch import output_path
-from voltreel.storage.tables import save
+from voltreel.storage.tables import KeyedTable, save
 from voltreel.streaming.telemetry import entry_writer
 
+ARCHIVE_SCHEMA = "entry_id bigint, received_at timestamp_ntz, " + SCHEMAS["device_readings"]
+
 
 def telemetry_decode_archive(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Decode the log into an archive table that keeps every valid entry, for audit and replay."""
-    entries = valid_entries(parse_log(read_table(spark, data_dir, "device_log")))
-    # Redeliveries are dropped while the value is still bits: grouping turns -0.0 into 0.0.
-    archive = (
-        entries.select("entry_id", "received_at", *READING_KEY, "value_bits", "data_crc")
-        .distinct()
-        .withColumn("value_bits", float_from_bits(F.col("value_bits")))
-        .withColumnRenamed("value_bits", "data_value")
-    )
-    return save(archive, output_path(spark, target, "archive"))
+    archive = KeyedTable(spark, output_path(spark, target, "archive"), ARCHIVE_SCHEMA, ["entry_id"])
+    archive.upsert(valid_entries(parse_log(read_table(spark, data_dir, "device_log"))))
+    return archive.read()
 
 
 def telemetry_rejects(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Write the entries that cannot be decoded to a quarantine table, each with its reason."""
-    rejects = rejected_entries(parse_log(read_table(spark, data_dir, "device_log")))
-    return save(rejects.distinct(), output_path(spark, target, "rejects"))
+    rejects = KeyedTable(spark, output_path(spark, target, "rejects"), REJECTS_SCHEMA, ["entry_id"])
+    rejects.upsert(rejected_entries(parse_log(read_table(spark, data_dir, "device_log"))))
+    return rejects.read()
 
 
 def telemetry_merge_backfill(

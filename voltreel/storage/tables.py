@@ -129,14 +129,13 @@ class VersionedTable:
         self._merge(self._live())
 
     def unused_folders(self) -> list[str]:
-        """Superseded segments and remains of failed writes, for a retention policy to remove."""
+        """Superseded segments and remains of failed writes, for a retention policy to remove.
+
+        The folder of a compaction that is still running looks like such remains.
+        """
         live = self._live()
-        return [
-            self._path(segment)
-            for segment in self._segments()
-            if segment not in live
-            and any(kept.first <= segment.first and segment.last <= kept.last for kept in live)
-        ]
+        past = [segment for segment in self._segments() if segment.last <= _version(live)]
+        return [self._path(segment) for segment in past if segment not in live]
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """Reduce rows that were written separately to the rows the table shows."""
@@ -255,6 +254,15 @@ class KeyedTable(VersionedTable):
         return rows.sortWithinPartitions(*self.keys)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that the table at ``path`` stores, whichever job wrote it.
+
+    For a keyed table with upserts since its last compaction, these are the writes, not yet
+    combined; its ``KeyedTable`` gives one row per key.
+    """
+    return VersionedTable(spark, path, "struct<>").read()
+
+
 def writable_copy(rows: DataFrame, path: str) -> VersionedTable:
     """The table at ``path``, which starts out as ``rows`` unless it has been written before."""
     return VersionedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), origin=rows)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from voltreel.session import session_defaults
+from voltreel.session import scoped_settings
 from voltreel.storage.folders import Folder
 from voltreel.storage.tables import VersionedTable
 
@@ -57,7 +57,8 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
-    with session_defaults(spark, _STATE_DEFAULTS):
+    unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
+    with scoped_settings(spark, unset):
         return writer.start(checkpointLocation=checkpoint)
 
 

@@ -15,6 +15,7 @@ from tests import awkward_tables
 from tests.awkward_tables import START, TABLES, VIDEOS, at
 from tests.support import assert_matches_sql, assert_rows, duck, payload, write_rows, write_tables
 from voltreel.operators.records import REJECTS_SCHEMA
+from voltreel.session import scoped_settings
 from voltreel.sources.feeds import read_feed
 from voltreel.sources.tables import read_table
 from voltreel.storage.tables import KeyedTable, VersionedTable
@@ -193,18 +194,24 @@ def test_bounded_memory_of_ids_drops_redeliveries_but_no_late_entry(deploy):
     assert_rows(job.result(), [(0, 1, 2, 1.0, 3.0, 2.0)])
 
 
-def test_ids_are_forgotten_when_their_time_is_up(deploy):
+@pytest.fixture
+def counted_state(spark):
+    with scoped_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": True}):
+        yield
+
+
+def test_ids_are_forgotten_when_their_time_is_up(deploy, counted_state):
     job = deploy(STREAMS["ingest_health_stream"])
     for number in range(3):
         job.deliver([(number, START, None)])
         query = job.start(interval=UNTIL_DRAINED, forget_after="10 milliseconds")
         query.awaitTermination()
         time.sleep(0.05)
-    assert query.lastProgress.stateOperators[0].numRowsTotal < 3
+    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal < 3
     assert_rows(job.result(), [(START, 3, 3, 3, 0)])
 
 
-def test_closed_windows_leave_the_state_but_stay_in_the_table(deploy):
+def test_closed_windows_leave_the_state_but_stay_in_the_table(deploy, counted_state):
     job = deploy(STREAMS["two_feed_count_join_stream"])
     for second in (0, 3600):
         job.deliver([(at(second), feed, "value") for feed in (1, 2)])

@@ -6,39 +6,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Packet layout in bytes from 0: header 0-3, signed type 4, little-endian float 5-8, checksum 9.
+HEADER_BYTES = range(0, 4)
+BODY_BYTES = range(4, 10)
 TYPE_BYTE = 4
 VALUE_BYTES = range(5, 9)
 CRC_BYTE = 9
-PACKET = r"\A[0-9a-fA-F]{20,}+\z"
 CRC_POLYNOMIAL = 0x07
 
 
 def is_packet(text: Column) -> Column:
     """Whether the text is hexadecimal and long enough to hold every field."""
-    return text.rlike(PACKET)
+    return (F.octet_length(text) >= 2 * BODY_BYTES.stop) & F.unhex(text).isNotNull()
 
 
 def packet_type(packet: Column) -> Column:
     """The sensor type, from -128 to 127."""
-    return _unsigned(packet, TYPE_BYTE).cast("int").bitwiseXOR(0x80) - 0x80
+    return _bytes(packet, BODY_BYTES)[TYPE_BYTE].cast("int").bitwiseXOR(0x80) - 0x80
 
 
 def packet_value_bits(packet: Column) -> Column:
     """The 32 bits of the measured value. Unlike floats, they tell -0.0 and each NaN apart."""
-    return _unsigned(packet, *VALUE_BYTES)
+    body = _bytes(packet, BODY_BYTES)
+    return sum(body[position] * 256**rank for rank, position in enumerate(VALUE_BYTES))
 
 
 def packet_crc(packet: Column) -> Column:
     """The checksum that the device sent, from 0 to 255."""
-    return _unsigned(packet, CRC_BYTE).cast("int")
+    return _bytes(packet, BODY_BYTES)[CRC_BYTE].cast("int")
 
 
 def expected_crc(packet: Column) -> Column:
     """The CRC-8 of the bytes before the checksum: start value 0, high bit first, no final XOR."""
     remainders = F.expr(f"array({', '.join(str(_crc_remainder(byte)) for byte in range(256))})")
+    content = _bytes(packet, HEADER_BYTES) | _bytes(packet, BODY_BYTES)
     crc = F.lit(0)
     for position in range(CRC_BYTE):
-        crc = F.get(remainders, crc.bitwiseXOR(_unsigned(packet, position).cast("int")))
+        crc = F.get(remainders, crc.bitwiseXOR(content[position].cast("int")))
     return crc
 
 
@@ -57,10 +60,14 @@ def float_from_bits(bits: Column) -> Column:
     return (size * (1 - 2 * F.shiftright(bits, 31))).cast("float")
 
 
-def _unsigned(packet: Column, *positions: int) -> Column:
-    """The number that the bytes at ``positions`` form, least significant byte first."""
-    digits = [F.substring(packet, 2 * position + 1, 2) for position in reversed(positions)]
-    return F.conv(F.concat(*digits), 16, 10).try_cast("bigint")
+def _bytes(packet: Column, part: range) -> dict[int, Column]:
+    """The unsigned bytes of the header or the body, by position.
+
+    All come from one conversion of text to number, which Spark evaluates once per row.
+    """
+    digits = F.substring(packet, 2 * part.start + 1, 2 * len(part))
+    number = F.conv(digits, 16, 10).try_cast("bigint")
+    return {at: F.shiftright(number, 8 * (part[-1] - at)).bitwiseAND(0xFF) for at in part}
 
 
 def _crc_remainder(byte: int) -> int:

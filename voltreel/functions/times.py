@@ -24,3 +24,8 @@ def to_instant(utc_time: Column) -> Column:
 def to_utc_time(instant: Column) -> Column:
     """The zone-less UTC timestamp of an instant."""
     return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
+def window_start(utc_time: Column | str, seconds: int) -> Column:
+    """The start of the epoch-aligned window that holds the time. Null times drop their row."""
+    return F.window(utc_time, f"{seconds} seconds")["start"]

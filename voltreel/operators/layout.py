@@ -29,10 +29,12 @@ def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> DataFra
 
 def write_evenly(rows: DataFrame, path: str, files: int) -> DataFrame:
     """Write ``files`` files, fewer only for lack of rows, none with over twice the mean rows."""
-    # Each task deals out its rows in turn from a file of its own choice. That evens out only if
-    # the tasks have, on average, a row for every file.
+    # Each task deals out its rows in turn, from a file of its own choice. That evens out only if
+    # the tasks have, on average, a row for every file. So few rows are dealt out by one task.
     if files > 1 and rows.count() < files * rows.rdd.getNumPartitions():
-        rows = rows.coalesce(1)
+        turn = (F.monotonically_increasing_id() % files).cast("int")
+        dealt = rows.coalesce(1).withColumn("_file", turn).repartitionById(files, "_file")
+        return _write(dealt.drop("_file"), path)
     return _write(rows.repartition(files), path)
 
 

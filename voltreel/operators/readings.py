@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltreel.functions.numbers import is_finite
+from voltreel.functions.numbers import floor_to, is_finite
+from voltreel.functions.times import DAY
 from voltreel.operators.keyed import latest_per_key
 from voltreel.sources.schemas import SCHEMAS
+from voltreel.storage.scratch import materialize
 from voltreel.storage.tables import KeyedTable
 
 # The column of the wide form that each data_type fills.
@@ -46,14 +48,29 @@ def widen(readings: DataFrame, sensors: Mapping[str, int] = SENSORS) -> DataFram
     )
 
 
-def readings_table(spark: SparkSession, path: str, origin: DataFrame | None = None) -> KeyedTable:
+def readings_table(spark: SparkSession, path: str) -> KeyedTable:
     """The telemetry table, shared by the live ingest and by backfills.
 
     Each reading remembers the ``entry_id`` that wrote it, so the highest entry wins in whatever
-    order logs and batches arrive. Readings of ``origin`` have none and yield to any entry.
+    order logs and batches arrive. Readings that came from no entry yield to any.
     """
     schema = SCHEMAS["device_readings"] + ", entry_id bigint"
-    return KeyedTable(spark, path, schema, READING_KEY, _latest_entry, origin=origin)
+    return KeyedTable(spark, path, schema, READING_KEY, _latest_entry)
+
+
+def overwrite_readings(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """The stored readings after writing valid log entries, of which the highest per key wins.
+
+    Most entries are newer than anything stored. Only those from a day that ``stored`` covers
+    are matched against it, and while they fit a broadcast the stored rows are not shuffled.
+    """
+    day = floor_to(F.col("sample_time"), DAY).alias("day")
+    # An entry's time has 32 bits, which bounds this broadcast at 49,712 days.
+    days = stored.where(F.col("sample_time").between(-(2**31), 2**31)).select(day).distinct()
+    resent = entries.select(*READING_KEY, day).join(F.broadcast(days), "day", "semi")
+    kept = stored.join(materialize(resent.select(READING_KEY).distinct()), READING_KEY, "anti")
+    latest = latest_per_key(entries.select(*stored.columns, "entry_id"), READING_KEY, "entry_id")
+    return kept.unionByName(latest, allowMissingColumns=True)
 
 
 def live_wide_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltreel.functions import packets
+from voltreel.functions.evaluation import computed_once
 from voltreel.functions.text import delete_characters, parse_int, trim_blanks
 
 # What printing a list of Python 2 strings puts around the fields.
@@ -14,49 +15,32 @@ UNICODE_MARK = "u"
 
 REJECTS_SCHEMA = "entry_id bigint, received_at timestamp_ntz, payload string, reason string"
 
+_FIELDS = ["device_id", "time_text", "packet"]
+
 
 def parse_log(log: DataFrame, *, intact_ids: bool = False) -> DataFrame:
-    """Add ``device_id``, ``sample_time``, ``packet`` and ``reason`` to the entries of a log.
+    """Split and decode the ``payload`` of every entry of a log. Works on streams.
 
-    ``reason`` is null for a valid payload and otherwise names its first fault. Works on streams.
+    ``reason`` is null for a valid payload and otherwise names its first fault. A valid entry
+    gets the columns of a reading, its ``packet`` and the ``value_bits`` behind its value.
 
     The clean-up deletes every lower-case ``u``, so ``unit1`` is stored as ``nit1``; the ids in
     existing tables were made that way. With ``intact_ids`` only a ``u`` that introduces a quoted
     field goes.
     """
-    payload = F.col("payload")
-    if intact_ids:
-        unmarked = F.regexp_replace(payload, r"((?:\A|,)[\[\x00- ]*+)u'", "$1")
-    else:
-        unmarked = delete_characters(payload, UNICODE_MARK)
-    text = F.rtrim(delete_characters(unmarked, LIST_MARKS), F.lit(","))
-    fields = (
-        log.withColumn("pieces", F.split(text, ",", 4))
-        .withColumns(
-            {
-                name: trim_blanks(F.get("pieces", position))
-                for position, name in enumerate(["device_id", "time_text", "packet"])
-            }
-        )
-        .withColumn("sample_time", parse_int(F.col("time_text")).cast("bigint"))
-    )
     reason = (
-        F.when(payload.isNull(), "missing")
-        .when(F.size("pieces") != 3, "field_count")
+        F.when(F.col("payload").isNull(), "missing")
+        .when(F.col("field_count") != len(_FIELDS), "field_count")
         .when(F.col("device_id") == "", "device_id")
         .when(F.col("sample_time").isNull(), "sample_time")
         .when(~packets.is_packet(F.col("packet")), "packet")
     )
-    return fields.select(
-        *log.columns, computed_once("device_id", "sample_time", "packet", reason.alias("reason"))
-    )
-
-
-def valid_entries(parsed: DataFrame) -> DataFrame:
-    """The valid entries of a parsed log with their packets decoded, redeliveries included."""
-    packet = F.col("packet")
+    checked = computed_once("device_id", "sample_time", "packet", reason.alias("reason"))
+    packet = F.when(F.col("reason").isNull(), F.col("packet"))
     return (
-        parsed.where(F.col("reason").isNull())
+        _with_fields(log, intact_ids)
+        .withColumn("sample_time", parse_int(F.col("time_text")).cast("bigint"))
+        .select(*log.columns, checked)
         .withColumns(
             {
                 "data_type": packets.packet_type(packet),
@@ -68,6 +52,11 @@ def valid_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def valid_entries(parsed: DataFrame) -> DataFrame:
+    """The valid entries of a parsed log, redeliveries included."""
+    return parsed.where(F.col("reason").isNull())
+
+
 def rejected_entries(parsed: DataFrame) -> DataFrame:
     """The invalid entries of a parsed log with their reasons, redeliveries included."""
     return parsed.where(F.col("reason").isNotNull()).select(
@@ -75,16 +64,34 @@ def rejected_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def without_decoded_text(parsed: DataFrame) -> DataFrame:
+    """A parsed log in which only invalid entries keep their raw text, for caching."""
+    needed = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return parsed.withColumn("payload", needed).drop("packet", "value_bits")
+
+
 def sent_device_id(payload: Column) -> Column:
     """The id as the device sent it, with every ``u`` but the one before its opening quote."""
     field = F.regexp_replace(F.substring_index(payload, ",", 1), r"\A([^']*)u'", "$1")
     return trim_blanks(delete_characters(field, LIST_MARKS))
 
 
-def computed_once(*columns: Column | str) -> Column:
-    """Select columns such that later filters test their values instead of recomputing them.
+def _with_fields(log: DataFrame, intact_ids: bool) -> DataFrame:
+    """Add the cleaned fields, and ``field_count``, which stops counting at one too many."""
+    if intact_ids:
+        unmarked = F.regexp_replace("payload", r"((?:\A|,)[\[\x00- ]*+)u'", "$1")
+    else:
+        unmarked = delete_characters(F.col("payload"), UNICODE_MARK)
+    text = F.rtrim(delete_characters(unmarked, LIST_MARKS), F.lit(","))
+    fields = {name: F.trim(F.get("pieces", position)) for position, name in enumerate(_FIELDS)}
+    return (
+        log.withColumn("pieces", F.split(text, ",", len(_FIELDS) + 1))
+        .withColumns({"field_count": F.size("pieces"), **fields})
+        .withColumns({name: _trim_if_needed(F.col(name)) for name in _FIELDS})
+    )
 
-    Catalyst pushes a filter below a projection by pasting the projected expression into it,
-    once per use, which multiplies the cost of parsing. It pushes nothing below a generator.
-    """
-    return F.inline(F.array(F.struct(*columns)))
+
+def _trim_if_needed(text: Column) -> Column:
+    """``trim_blanks`` is slow, and once the spaces are gone hardly any field needs it."""
+    has_blank_end = F.least(text, F.substring(text, -1, 1)) < "!"
+    return F.when(has_blank_end, trim_blanks(text)).otherwise(text)

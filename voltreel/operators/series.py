@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A stretch is 2**18 seconds, about three days. Shifts floor negative times and cannot overflow.
@@ -47,26 +47,21 @@ def gaps(rows: DataFrame, key: str, time: str, longer_than: int) -> DataFrame:
 def forward_fill(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     """Replace each null in ``columns`` by the key's latest earlier value, however old.
 
-    ``rows`` has one row per key and time.
+    ``rows`` has one row per key and time. What a stretch inherits from the earlier ones joins it
+    as an extra row without a time, which sorts first.
     """
     cut = rows.withColumn("_stretch", F.shiftright(time, STRETCH_BITS))
     closing = cut.groupBy(key, "_stretch").agg(
         *(F.max_by(c, F.when(F.col(c).isNotNull(), F.col(time))).alias(c) for c in columns)
     )
-    earlier = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    opening = closing.select(
-        key,
-        "_stretch",
-        *(F.last(c, ignorenulls=True).over(earlier).alias(f"_opening_{c}") for c in columns),
-    )
-    so_far = (
-        Window.partitionBy(key, "_stretch")
-        .orderBy(time)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        cut.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in columns})
-        .join(opening, [key, "_stretch"])
-        .withColumns({c: F.coalesce(c, f"_opening_{c}") for c in columns})
-        .select(rows.columns)
-    )
+    inherited = _last_values(closing, columns, Window.partitionBy(key).orderBy("_stretch"), -1)
+    seeded = cut.unionByName(inherited, allowMissingColumns=True)
+    within_stretch = Window.partitionBy(key, "_stretch").orderBy(time)
+    return _last_values(seeded, columns, within_stretch, 0).dropna(subset=time).select(rows.columns)
+
+
+def _last_values(
+    rows: DataFrame, columns: Sequence[str], order: WindowSpec, up_to: int
+) -> DataFrame:
+    frame = order.rowsBetween(Window.unboundedPreceding, up_to)
+    return rows.withColumns({c: F.last(c, ignorenulls=True).over(frame) for c in columns})

@@ -10,21 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltreel.functions.evaluation import computed_once
 from voltreel.functions.numbers import whole_quotient
 from voltreel.functions.text import parse_int, split_fields, trim_blanks
 from voltreel.functions.uuids import is_uuid
 from voltreel.operators.keyed import latest_per_key, upsert
 from voltreel.sources.tables import read_lines, read_table
-from voltreel.storage.scratch import output_path
-from voltreel.storage.tables import quarantine_of, writable_copy
+from voltreel.storage.scratch import cached, materialize, output_path
+from voltreel.storage.tables import quarantine, writable_copy
 
 EXPORT_FILE = "videos.csv"
 EXPORT_FIELDS = ["video_id", "title", "release_year", "video_type", "mpaa_rating"]
 TITLES_FILE = "titles.txt"
 YEAR_SUFFIX_LENGTH = len(", YYYY")
 
-_REJECTED_LINES = "file_name string, line_id bigint, line string, reason string"
-
 
 def listed_titles_of_year(
     spark: SparkSession,
@@ -79,27 +78,22 @@ def csv_catalog_load(
     Invalid lines go to the table's quarantine. ``outcome`` tells for every video whether this
     run inserted, updated or kept it.
     """
-    lines = parse_export(read_lines(spark, data_dir, EXPORT_FILE, text_path))
-    table = writable_copy(read_table(spark, data_dir, "videos"), output_path(spark, target, "videos"))
-    quarantine = quarantine_of(table, "lines", _REJECTED_LINES, ["file_name", "line_id", "line"])
-    quarantine.upsert(lines.dropna(subset="reason"))
-
-    valid = lines.where(F.col("reason").isNull()).select("line_id", *EXPORT_FIELDS)
-    winners = latest_per_key(valid, ["video_id"], "line_id")
+    stored = read_table(spark, data_dir, "videos")
+    table = writable_copy(stored, output_path(spark, target, "videos"))
+    with cached(parse_export(read_lines(spark, data_dir, EXPORT_FILE, text_path))) as lines:
+        quarantine(table, "lines", lines.dropna(subset="reason").drop(*EXPORT_FIELDS))
+        valid = lines.where(F.col("reason").isNull()).select("line_id", *EXPORT_FIELDS)
+        winners = materialize(latest_per_key(valid, ["video_id"], "line_id"))
     before = table.read()
     table.replace(upsert(before, winners, ["video_id"]))
 
-    outcome = (
-        F.when(F.col("was_stored").isNull(), "inserted")
-        .when(F.col("line_id").isNotNull(), "updated")
-        .otherwise("kept")
-    )
-    return (
-        table.read()
-        .join(before.select("video_id", F.lit(True).alias("was_stored")), "video_id", "left")
-        .join(winners.select("video_id", "line_id"), "video_id", "left")
-        .select(*EXPORT_FIELDS, outcome.alias("outcome"))
+    outcomes = (
+        winners.select("video_id")
+        .join(before.select("video_id", F.lit("updated").alias("outcome")), "video_id", "left")
+        .fillna({"outcome": "inserted"})
     )
+    loaded = table.read().select(EXPORT_FIELDS)
+    return loaded.join(outcomes, "video_id", "left").fillna({"outcome": "kept"})
 
 
 def parse_export(lines: DataFrame) -> DataFrame:
@@ -112,18 +106,14 @@ def parse_export(lines: DataFrame) -> DataFrame:
         F.when(F.col("line").isNull(), "missing")
         .when(F.col("line") == ",".join(EXPORT_FIELDS), "header")
         .when(F.size("fields") != len(EXPORT_FIELDS), "field_count")
-        .when(~is_uuid(F.col("video_id")), "video_id")
-        .when(~F.col("release_year").rlike(r"\A[0-9]{4}\z"), "release_year")
+        .when(~is_uuid(fields["video_id"]), "video_id")
+        .when(~fields["release_year"].rlike(r"\A[0-9]{4}\z"), "release_year")
     )
-    return (
-        lines.withColumn("fields", F.split("line", ",", len(EXPORT_FIELDS) + 1))
-        .withColumns(fields)
-        .withColumns(
-            {
-                "reason": reason,
-                "video_id": F.lower("video_id"),
-                "release_year": F.col("release_year").try_cast("int"),
-            }
-        )
-        .drop("fields")
+    parsed = fields | {
+        "video_id": F.lower(fields["video_id"]),
+        "release_year": parse_int(fields["release_year"]),
+        "reason": reason,
+    }
+    return lines.withColumn("fields", F.split("line", ",", len(EXPORT_FIELDS) + 1)).select(
+        *lines.columns, computed_once(*(value.alias(name) for name, value in parsed.items()))
     )

@@ -9,10 +9,9 @@ from voltreel.functions.text import as_set, is_filled
 from voltreel.operators.keyed import latest_per_key, upsert
 from voltreel.plans.actors import FEATURED_ACTOR
 from voltreel.plans.actors.filmography import videos_of
-from voltreel.sources.schemas import SCHEMAS
 from voltreel.sources.tables import read_table
 from voltreel.storage.scratch import output_path
-from voltreel.storage.tables import VersionedTable, quarantine_of, writable_copy
+from voltreel.storage.tables import VersionedTable, quarantine, writable_copy
 
 KEY = ["title", "added_date"]
 UPDATABLE_COLUMNS = ["genres", "details"]
@@ -29,13 +28,13 @@ def favorites_partial_upsert(
     table = _favorites(spark, data_dir, target)
     updates = read_table(spark, data_dir, "favorite_updates")
     has_key = is_filled(F.col("title")) & F.col("added_date").isNotNull()
-    quarantine = quarantine_of(table, "updates", SCHEMAS["favorite_updates"], ["update_id"])
-    quarantine.upsert(updates.where(~has_key))
+    quarantine(table, "updates", updates.where(~has_key))
 
     latest = []
     for column in UPDATABLE_COLUMNS:
         writing = F.when(F.array_contains("written", column), F.col("update_id"))
-        latest += [F.max_by(column, writing).alias(column), F.count(writing).alias(f"{column}_writes")]
+        latest.append(F.max_by(column, writing).alias(column))
+        latest.append(F.count(writing).alias(f"{column}_writes"))
     genres = as_set(F.col("genres"))
     changes = (
         updates.where(has_key & F.arrays_overlap("written", F.lit(UPDATABLE_COLUMNS)))
@@ -58,10 +57,7 @@ def actor_favorites_save(
     table = _favorites(spark, data_dir, target)
     videos = videos_of(spark, data_dir, actor)
     titled = is_filled(F.col("title"))
-    quarantine = quarantine_of(
-        table, "videos", SCHEMAS["videos_by_actor"], ["actor", "added_date", "video_id"]
-    )
-    quarantine.upsert(videos.where(~titled))
+    quarantine(table, "videos", videos.where(~titled))
 
     changes = videos.where(titled).select(*KEY, "video_id", "description")
     table.replace(upsert(table.read(), latest_per_key(changes, KEY, "video_id"), KEY))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltreel.operators.joins import lookup_join
 from voltreel.sources.tables import read_table
 from voltreel.storage.scratch import materialize, output_path
-from voltreel.storage.tables import VersionedTable, quarantine_of, writable_copy
+from voltreel.storage.tables import VersionedTable, quarantine, writable_copy
 
 KEY = ["user_id", "playlist_name", "movie_id"]
 
@@ -45,9 +45,10 @@ def playlist_copy_repair(
     )
     joined = lookup_join(entries, movies, ["movie_id"], "left")
     dead = F.col("movie").isNull()
-    changed = materialize(joined.where(~F.col("movie").eqNullSafe(F.struct("title", "release_year"))))
+    up_to_date = F.col("movie").eqNullSafe(F.struct("title", "release_year"))
+    changed = materialize(joined.where(~up_to_date))
 
-    quarantine_of(table, "entries", table.schema.toDDL(), KEY).upsert(changed.where(dead))
+    quarantine(table, "entries", changed.where(dead).select(entries.columns))
     refreshed = {"title": F.col("movie.title"), "release_year": F.col("movie.release_year")}
     table.replace(joined.where(~dead).withColumns(refreshed))
     return changed.select(

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltreel.operators.readings import READING_KEY, readings_table
-from voltreel.operators.records import REJECTS_SCHEMA, parse_log, rejected_entries, valid_entries
+from voltreel.operators.readings import READING_KEY, overwrite_readings, readings_table
+from voltreel.operators.records import (
+    REJECTS_SCHEMA,
+    parse_log,
+    rejected_entries,
+    valid_entries,
+    without_decoded_text,
+)
 from voltreel.sources.schemas import SCHEMAS
 from voltreel.sources.tables import read_table
 from voltreel.storage.scratch import output_path
 from voltreel.storage.tables import KeyedTable, save
-from voltreel.streaming.telemetry import entry_writer
+from voltreel.streaming.telemetry import admitted, entry_quarantine
 
 ARCHIVE_SCHEMA = "entry_id bigint, received_at timestamp_ntz, " + SCHEMAS["device_readings"]
 
@@ -39,12 +45,18 @@ def telemetry_merge_backfill(
 ) -> DataFrame:
     """Upsert the log into a copy of the telemetry table, adding and overwriting readings.
 
-    Invalid entries go to the table's quarantine. The job writes the way the live ingest does, so
-    ``target`` may be the table of an ingest that is paused.
+    Invalid entries go to the table's quarantine. The first run makes the copy. Later runs write
+    only the log's readings, as the live ingest does, so ``target`` may also be the table of an
+    ingest that is paused.
     """
     stored = read_table(spark, data_dir, "device_readings")
-    table = readings_table(spark, output_path(spark, target, "readings"), origin=stored)
-    entry_writer(table)(parse_log(read_table(spark, data_dir, "device_log")))
+    table = readings_table(spark, output_path(spark, target, "readings"))
+    parsed = without_decoded_text(parse_log(read_table(spark, data_dir, "device_log")))
+    with admitted(parsed, entry_quarantine(spark, table.path)) as entries:
+        if table.version():
+            table.upsert(entries)
+        else:
+            table.replace(overwrite_readings(stored, entries))
     return table.read().select(stored.columns)
 
 

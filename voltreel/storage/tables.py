@@ -89,7 +89,8 @@ class VersionedTable:
 
     def add_columns(self, schema: str) -> None:
         """Add the columns that the table lacks. They are null in the rows it already has."""
-        added = [field for field in StructType.fromDDL(schema) if field.name not in self.schema.names]
+        known = self.schema.names
+        added = [field for field in StructType.fromDDL(schema) if field.name not in known]
         self.schema = StructType([*self.schema, *added])
 
     def create(self) -> None:
@@ -111,18 +112,16 @@ class VersionedTable:
         ``batch`` names a micro-batch. A stream that restarts repeats its last batch, and the
         table ignores that if it has it already.
         """
-        live = self._live()
-        rows = self._conform(rows)
-        if batch and any(segment.batch == batch for segment in live):
+        if batch and any(segment.batch == batch for segment in self._live()):
             # Stateful operators upstream save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
-        elif not live and self._origin is not None:
-            self._commit(self._resolve(self.read().unionByName(rows)), whole=True, batch=batch)
-        else:
-            version = self._commit(self._resolve(rows), whole=False, batch=batch)
-            span = next((tier for tier in MERGE_TIERS if version % tier == 0), None)
-            if span:
-                self._merge([segment for segment in self._live() if segment.first > version - span])
+            return
+        if self._origin is not None:
+            self.create()
+        version = self._commit(self._resolve(self._conform(rows)), whole=False, batch=batch)
+        span = next((tier for tier in MERGE_TIERS if version % tier == 0), None)
+        if span:
+            self._merge([segment for segment in self._live() if segment.first > version - span])
 
     def compact(self) -> None:
         """Merge all segments into one, so that reading the table is a plain scan."""
@@ -146,6 +145,9 @@ class VersionedTable:
         return rows
 
     def _conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the table's columns and types; missing columns are null."""
+        if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in self.schema]:
+            return rows
         given = {name: F.col(name) for name in rows.columns}
         return rows.select(
             [
@@ -265,7 +267,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 def writable_copy(rows: DataFrame, path: str) -> VersionedTable:
     """The table at ``path``, which starts out as ``rows`` unless it has been written before."""
-    return VersionedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), origin=rows)
+    return VersionedTable(rows.sparkSession, path, _ddl(rows), origin=rows)
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -275,9 +277,22 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def quarantine_of(table: VersionedTable, kind: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-    """The table at ``<table>/quarantine/<kind>``, for rows that a job refused or removed."""
-    return KeyedTable(table.spark, f"{table.path}/quarantine/{kind}", schema, keys)
+def quarantine(table: VersionedTable, kind: str, rows: DataFrame) -> None:
+    """Keep the rows that a batch job refused or removed in ``<table>/quarantine/<kind>``.
+
+    The quarantine holds each distinct row once, so a job may be repeated.
+    """
+    held = VersionedTable(table.spark, quarantine_path(table.path, kind), _ddl(rows))
+    held.replace(held.read().unionByName(rows, allowMissingColumns=True).distinct())
+
+
+def quarantine_path(table_path: str, kind: str) -> str:
+    """Where a table keeps its refused rows of one kind."""
+    return f"{table_path}/quarantine/{kind}"
+
+
+def _ddl(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
 
 
 def _version(live: Sequence[_Segment]) -> int:

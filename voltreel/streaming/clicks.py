@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltreel.functions.times import window_start
 from voltreel.functions.uuids import is_uuid, time_uuid
 from voltreel.operators.keyed import max_per_key, sum_per_key, top_k_per_key
-from voltreel.storage.tables import KeyedTable, VersionedTable, writable_copy
-from voltreel.streaming.lines import WINDOW, window_start, windowed_totals
-from voltreel.streaming.runner import BATCH_SECONDS, cached, start_stream
+from voltreel.storage.scratch import cached
+from voltreel.storage.tables import KeyedTable, VersionedTable, quarantine_path
+from voltreel.streaming.catalogue import frozen_catalogue, holding
+from voltreel.streaming.lines import WINDOW_SECONDS
+from voltreel.streaming.runner import BATCH_SECONDS, start_stream
+from voltreel.streaming.state import sliding_counts
 
 CHART_PLACES = 5
 
-_CLICKS = "video_id string, click_id string, received_at timestamp_ntz"
 _REJECTED_LINES = "received_at timestamp_ntz, line string"
 # monotonically_increasing_id counts a task's rows in its low 33 bits.
 _ROW_MASK = (1 << 33) - 1
@@ -33,8 +36,9 @@ def start_click_ingest(
 
     The table is created if it is missing. Other lines go to its quarantine.
     """
-    table = VersionedTable(source.sparkSession, target, _CLICKS)
-    quarantine = VersionedTable(source.sparkSession, f"{target}/quarantine/lines", _REJECTED_LINES)
+    spark = source.sparkSession
+    table = clicks_table(spark, target)
+    quarantine = VersionedTable(spark, quarantine_path(target, "lines"), _REJECTED_LINES)
 
     def write(batch: DataFrame, name: str) -> None:
         with cached(batch):
@@ -48,7 +52,13 @@ def start_click_ingest(
 
 def read_clicks(spark: SparkSession, target: str) -> DataFrame:
     """One row per click."""
-    return VersionedTable(spark, target, _CLICKS).read()
+    return clicks_table(spark, target).read()
+
+
+def clicks_table(spark: SparkSession, target: str) -> VersionedTable:
+    """The table that clicks are appended to."""
+    schema = "video_id string, click_id string, received_at timestamp_ntz"
+    return VersionedTable(spark, target, schema)
 
 
 def start_titled_counts(
@@ -58,27 +68,40 @@ def start_titled_counts(
     interval: float | None = BATCH_SECONDS,
     checkpoint: str | None = None,
     *,
-    window: str = WINDOW,
+    window: int = WINDOW_SECONDS,
 ) -> StreamingQuery:
     """Count the clicks per window and catalogue video, and add its title and year.
 
     A batch is counted before it is joined and then added to the table. The stream holds no
     state, and late clicks count in their own window.
     """
-    table = _titled_counts_table(source.sparkSession, target)
-    catalogue = _frozen(videos.select("video_id", "title", "release_year"), target)
+    table = titled_counts_table(source.sparkSession, target)
+    titles = videos.select("video_id", "title", "release_year")
+    catalogue = frozen_catalogue(titles, table, checkpoint)
 
     def write(batch: DataFrame, name: str) -> None:
         counts = batch.groupBy("window_start", "video_id").agg(F.count("*").alias("click_count"))
         table.upsert(counts.join(catalogue, "video_id"), name)
 
-    clicks = source.select(window_start(window), F.col("line").alias("video_id"))
-    return start_stream(clicks, write, table, interval, checkpoint)
+    clicks = source.select(
+        window_start("received_at", window).alias("window_start"), F.col("line").alias("video_id")
+    )
+    return holding(catalogue, start_stream(clicks, write, table, interval, checkpoint))
 
 
 def read_titled_counts(spark: SparkSession, target: str) -> DataFrame:
     """One row per window and video clicked in it."""
-    return _titled_counts_table(spark, target).read()
+    return titled_counts_table(spark, target).read()
+
+
+def titled_counts_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that adds up the click counts of all batches."""
+    schema = (
+        "window_start timestamp_ntz, video_id string, title string, release_year int, "
+        "click_count bigint"
+    )
+    keys = ["window_start", "video_id", "title", "release_year"]
+    return KeyedTable(spark, target, schema, keys, sum_per_key)
 
 
 def start_unknown_clicks(
@@ -89,11 +112,12 @@ def start_unknown_clicks(
     checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Report the clicked UUIDs, in lower case, that the catalogue does not know."""
-    table = _unknown_clicks_table(source.sparkSession, target)
-    catalogue = _frozen(videos.select("video_id"), target)
+    table = unknown_clicks_table(source.sparkSession, target)
+    catalogue = frozen_catalogue(videos.select("video_id"), table, checkpoint)
 
     def write(batch: DataFrame, name: str) -> None:
-        table.upsert(_combine_sightings(batch, ["video_id"]).join(catalogue, "video_id", "anti"), name)
+        clicked = _combine_sightings(batch, ["video_id"])
+        table.upsert(clicked.join(catalogue, "video_id", "anti"), name)
 
     sightings = source.where(is_uuid(F.col("line"))).select(
         F.lower("line").alias("video_id"),
@@ -101,12 +125,20 @@ def start_unknown_clicks(
         F.col("received_at").alias("first_seen"),
         F.col("received_at").alias("last_seen"),
     )
-    return start_stream(sightings, write, table, interval, checkpoint)
+    return holding(catalogue, start_stream(sightings, write, table, interval, checkpoint))
 
 
 def read_unknown_clicks(spark: SparkSession, target: str) -> DataFrame:
     """One row per unknown id, with its clicks and the times of the first and the last."""
-    return _unknown_clicks_table(spark, target).read()
+    return unknown_clicks_table(spark, target).read()
+
+
+def unknown_clicks_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that combines the sightings of unknown ids in all batches."""
+    schema = (
+        "video_id string, click_count bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
+    )
+    return KeyedTable(spark, target, schema, ["video_id"], _combine_sightings)
 
 
 def start_trending(
@@ -116,8 +148,8 @@ def start_trending(
     interval: float | None = BATCH_SECONDS,
     checkpoint: str | None = None,
     *,
-    window: str = "5 minutes",
-    slide: str = "1 minute",
+    window: int = 300,
+    slide: int = 60,
     close_after: str | None = None,
 ) -> StreamingQuery:
     """Keep a chart of the five most clicked catalogue videos of every sliding window.
@@ -125,22 +157,37 @@ def start_trending(
     Counts only grow, so a window's new chart lies within its old chart and the best of the
     videos that a batch changed. A batch therefore writes at most five rows per window.
     """
-    table = _chart_table(source.sparkSession, target)
-    catalogue = _frozen(videos.select("video_id", "title"), target)
+    table = chart_table(source.sparkSession, target)
+    catalogue = frozen_catalogue(videos.select("video_id", "title"), table, checkpoint)
 
     def write(changed: DataFrame, name: str) -> None:
-        with cached(changed):
-            # A join may leave rows unread, and state is saved only when all have been read.
-            changed.count()
-            table.upsert(_chart(changed.join(catalogue, "video_id")), name)
-
-    counts = windowed_totals(source, [F.count("*").alias("click_count")], window, slide, close_after)
-    return start_stream(counts.withColumnRenamed("line", "video_id"), write, table, interval, checkpoint)
+        table.upsert(_chart(changed), name)
+
+    counts = (
+        sliding_counts(source, window, slide, close_after)
+        .withColumnRenamed("line", "video_id")
+        .join(catalogue, "video_id")
+        .select("video_id", "title", F.inline("windows").alias("window_start", "click_count"))
+        .where(F.col("click_count") > 0)
+    )
+    return holding(catalogue, start_stream(counts, write, table, interval, checkpoint))
 
 
 def read_trending(spark: SparkSession, target: str) -> DataFrame:
     """The chart of every window."""
-    return _chart_table(spark, target).read()
+    return chart_table(spark, target).read()
+
+
+def chart_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that merges the charts of all batches into one per window."""
+
+    def combine(rows: DataFrame, _keys: list[str]) -> DataFrame:
+        return _chart(max_per_key(rows.drop("place"), ["window_start", "video_id", "title"]))
+
+    schema = (
+        "window_start timestamp_ntz, place int, video_id string, title string, click_count bigint"
+    )
+    return KeyedTable(spark, target, schema, ["window_start", "place"], combine)
 
 
 def _click_id(table_version: int) -> Column:
@@ -152,27 +199,6 @@ def _click_id(table_version: int) -> Column:
     return time_uuid(ticks, (table_version << _TASK_BITS) + F.spark_partition_id().cast("bigint"))
 
 
-def _frozen(catalogue: DataFrame, target: str) -> DataFrame:
-    """The catalogue as it was when the job first started, also after restarts and lost caches."""
-    copy = writable_copy(catalogue, f"{target}/catalogue")
-    copy.create()
-    return copy.read()
-
-
-def _titled_counts_table(spark: SparkSession, target: str) -> KeyedTable:
-    schema = (
-        "window_start timestamp_ntz, video_id string, title string, release_year int, "
-        "click_count bigint"
-    )
-    keys = ["window_start", "video_id", "title", "release_year"]
-    return KeyedTable(spark, target, schema, keys, sum_per_key)
-
-
-def _unknown_clicks_table(spark: SparkSession, target: str) -> KeyedTable:
-    schema = "video_id string, click_count bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
-    return KeyedTable(spark, target, schema, ["video_id"], _combine_sightings)
-
-
 def _combine_sightings(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(keys).agg(
         F.sum("click_count").alias("click_count"),
@@ -181,16 +207,6 @@ def _combine_sightings(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _chart_table(spark: SparkSession, target: str) -> KeyedTable:
-    def combine(rows: DataFrame, _keys: list[str]) -> DataFrame:
-        latest = max_per_key(rows.drop("place"), ["window_start", "video_id", "title"])
-        return _chart(latest)
-
-    schema = (
-        "window_start timestamp_ntz, place int, video_id string, title string, click_count bigint"
-    )
-    return KeyedTable(spark, target, schema, ["window_start", "place"], combine)
-
-
 def _chart(counts: DataFrame) -> DataFrame:
-    return top_k_per_key(counts, ["window_start"], [F.desc("click_count"), "video_id"], CHART_PLACES)
+    best_first = [F.desc("click_count"), "video_id"]
+    return top_k_per_key(counts, ["window_start"], best_first, CHART_PLACES)

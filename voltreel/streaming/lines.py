@@ -2,45 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltreel.functions.text import split_fields
-from voltreel.functions.times import to_instant, to_utc_time
+from voltreel.functions.times import window_start
 from voltreel.operators.keyed import max_per_key, sum_per_key
 from voltreel.storage.tables import KeyedTable
 from voltreel.streaming.runner import BATCH_SECONDS, start_stream
+from voltreel.streaming.state import tumbling_totals
 
-WINDOW = "4 seconds"
-
-
-def window_start(length: str = WINDOW) -> Column:
-    """The start of the epoch-aligned window in which a row was received."""
-    return F.window("received_at", length)["start"].alias("window_start")
-
-
-def windowed_totals(
-    lines: DataFrame,
-    totals: list[Column],
-    length: str,
-    slide: str | None = None,
-    close_after: str | None = None,
-) -> DataFrame:
-    """Running aggregates per ``window_start`` and non-null ``line``, kept in the state store.
-
-    By default no window closes, so a row counts however late it comes. ``close_after``, like
-    ``"1 day"``, bounds the state with a watermark, at the price of ignoring rows later than that.
-    """
-    timed = lines.dropna(subset="line").withColumn("time", to_instant(F.col("received_at")))
-    if close_after:
-        timed = timed.withWatermark("time", close_after)
-    return (
-        timed.groupBy(F.window("time", length, slide), "line")
-        .agg(*totals)
-        .withColumn("window_start", to_utc_time(F.col("window.start")))
-        .drop("window")
-    )
+WINDOW_SECONDS = 4
 
 
 def start_word_counts(
@@ -49,15 +22,15 @@ def start_word_counts(
     interval: float | None = BATCH_SECONDS,
     checkpoint: str | None = None,
     *,
-    window: str = WINDOW,
+    window: int = WINDOW_SECONDS,
 ) -> StreamingQuery:
     """Count the words between single spaces per window; doubled spaces enclose an empty word.
 
     Each batch adds its counts to the table. The stream holds no state, and late rows count in
     their own window.
     """
-    table = _word_counts_table(source.sparkSession, target)
-    words = source.select(window_start(window), "line").select(
+    table = word_counts_table(source.sparkSession, target)
+    words = source.withColumn("window_start", window_start("received_at", window)).select(
         "window_start",
         F.explode(split_fields(F.col("line"), " ")).alias("word"),
         F.lit(1).alias("word_count"),
@@ -67,7 +40,13 @@ def start_word_counts(
 
 def read_word_counts(spark: SparkSession, target: str) -> DataFrame:
     """One row per window and word."""
-    return _word_counts_table(spark, target).read()
+    return word_counts_table(spark, target).read()
+
+
+def word_counts_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that adds up the word counts of all batches."""
+    schema = "window_start timestamp_ntz, word string, word_count bigint"
+    return KeyedTable(spark, target, schema, ["window_start", "word"], sum_per_key)
 
 
 def start_running_totals(
@@ -77,14 +56,19 @@ def start_running_totals(
     checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Keep a total for every distinct line that never expires. A batch writes the changed ones."""
-    table = _running_totals_table(source.sparkSession, target)
+    table = running_totals_table(source.sparkSession, target)
     totals = source.dropna(subset="line").groupBy("line").agg(F.count("*").alias("total_count"))
     return start_stream(totals, table.upsert, table, interval, checkpoint)
 
 
 def read_running_totals(spark: SparkSession, target: str) -> DataFrame:
     """The totals of all lines seen up to the latest batch."""
-    return _running_totals_table(spark, target).read()
+    return running_totals_table(spark, target).read()
+
+
+def running_totals_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table of totals. They only grow, so a line's greatest total is its latest."""
+    return KeyedTable(spark, target, "line string, total_count bigint", ["line"], max_per_key)
 
 
 def start_feed_matches(
@@ -94,7 +78,7 @@ def start_feed_matches(
     interval: float | None = BATCH_SECONDS,
     checkpoint: str | None = None,
     *,
-    window: str = WINDOW,
+    window: int = WINDOW_SECONDS,
     close_after: str | None = None,
 ) -> StreamingQuery:
     """For lines that both feeds carry within a window, add up their counts.
@@ -102,12 +86,12 @@ def start_feed_matches(
     One aggregation over the union holds two numbers per window and line. A stream-stream join
     would hold every row, and pair all rows of a hot line.
     """
-    table = _feed_matches_table(source.sparkSession, target)
+    table = feed_matches_table(source.sparkSession, target)
     both = source.select("received_at", "line", F.lit(True).alias("in_first")).union(
         second_source.select("received_at", "line", F.lit(False))
     )
     counts = [F.count("*").alias("total_count"), F.count_if("in_first").alias("first_count")]
-    matches = windowed_totals(both, counts, window, close_after=close_after).where(
+    matches = tumbling_totals(both, counts, window, close_after).where(
         F.col("first_count").between(1, F.col("total_count") - 1)
     )
     return start_stream(matches, table.upsert, table, interval, checkpoint)
@@ -115,19 +99,10 @@ def start_feed_matches(
 
 def read_feed_matches(spark: SparkSession, target: str) -> DataFrame:
     """One row per window and line that both feeds carried in it."""
-    return _feed_matches_table(spark, target).read()
-
-
-def _word_counts_table(spark: SparkSession, target: str) -> KeyedTable:
-    schema = "window_start timestamp_ntz, word string, word_count bigint"
-    return KeyedTable(spark, target, schema, ["window_start", "word"], sum_per_key)
-
-
-# A running count only grows, so in the next two tables a key's greatest is its latest.
-def _running_totals_table(spark: SparkSession, target: str) -> KeyedTable:
-    return KeyedTable(spark, target, "line string, total_count bigint", ["line"], max_per_key)
+    return feed_matches_table(spark, target).read()
 
 
-def _feed_matches_table(spark: SparkSession, target: str) -> KeyedTable:
+def feed_matches_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table of matches. Their counts only grow, so a match's greatest is its latest."""
     schema = "window_start timestamp_ntz, line string, total_count bigint"
     return KeyedTable(spark, target, schema, ["window_start", "line"], max_per_key)

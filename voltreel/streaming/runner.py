@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,12 +15,17 @@ BATCH_SECONDS = 4
 # Given as the interval: work off what the source holds now, then stop.
 UNTIL_DRAINED = None
 
-# State is kept on disk, not on the heap, and a batch saves only its changes.
-_STATE_DEFAULTS = {
+# What a stream runs with wherever its session sets nothing else.
+STREAM_DEFAULTS = {
+    # State is kept on disk, not on the heap, and a batch saves only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch is cached for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -37,13 +41,11 @@ def start_stream(
     """Call ``write(batch, name)`` with the new or changed rows of every micro-batch.
 
     ``name`` is the same when a batch is repeated after a failure, which is how tables tell.
-    Progress is kept in ``checkpoint``, by default inside the table's folder. Without recorded
-    progress the start is *fresh*: the source is read from its beginning, and with ``reset`` the
-    table is dropped and recreated first.
+    Progress is kept in ``checkpoint``, by default inside the table's folder. With ``reset`` a
+    fresh start drops and recreates the table.
     """
     spark = rows.sparkSession
-    checkpoint = checkpoint or f"{table.path}/checkpoint"
-    if reset and not Folder(spark, f"{checkpoint}/offsets").names():
+    if reset and is_fresh_start(table, checkpoint):
         table.recreate()
     else:
         table.create()
@@ -57,16 +59,15 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
+    unset = {key: value for key, value in STREAM_DEFAULTS.items() if not spark.conf.get(key, None)}
     with scoped_settings(spark, unset):
-        return writer.start(checkpointLocation=checkpoint)
+        return writer.start(checkpointLocation=_checkpoint_of(table, checkpoint))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the length of the block, so that several writes compute them once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def is_fresh_start(table: VersionedTable, checkpoint: str | None) -> bool:
+    """Whether no progress is recorded, so that the source will be read from its beginning."""
+    return not Folder(table.spark, f"{_checkpoint_of(table, checkpoint)}/offsets").names()
+
+
+def _checkpoint_of(table: VersionedTable, checkpoint: str | None) -> str:
+    return checkpoint or f"{table.path}/checkpoint"

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltreel.functions.evaluation import computed_once
 from voltreel.functions.numbers import floor_to
-from voltreel.functions.times import HOUR, epoch_seconds
+from voltreel.functions.times import HOUR, epoch_seconds, window_start
 from voltreel.operators.keyed import sum_per_key
 from voltreel.operators.readings import (
     SAMPLE_KEY,
@@ -21,13 +23,15 @@ from voltreel.operators.readings import (
 )
 from voltreel.operators.records import (
     REJECTS_SCHEMA,
-    computed_once,
     parse_log,
     rejected_entries,
     valid_entries,
+    without_decoded_text,
 )
-from voltreel.storage.tables import KeyedTable, quarantine_of
-from voltreel.streaming.runner import BATCH_SECONDS, cached, start_stream
+from voltreel.storage.scratch import cached
+from voltreel.storage.tables import KeyedTable, quarantine_path
+from voltreel.streaming.runner import BATCH_SECONDS, start_stream
+from voltreel.streaming.state import first_deliveries
 
 DELAY_SECONDS = 60
 
@@ -47,8 +51,14 @@ def start_ingest(
     fresh start drops and recreates the table, unless ``reset`` is off.
     """
     table = readings_table(source.sparkSession, target)
-    parsed = parse_log(source, intact_ids=intact_ids)
-    return start_stream(parsed, entry_writer(table), table, interval, checkpoint, reset=reset)
+    quarantine = entry_quarantine(source.sparkSession, target)
+
+    def write(batch: DataFrame, name: str) -> None:
+        with admitted(batch, quarantine, name) as entries:
+            table.upsert(entries, name)
+
+    parsed = without_decoded_text(parse_log(source, intact_ids=intact_ids))
+    return start_stream(parsed, write, table, interval, checkpoint, reset=reset)
 
 
 def read_readings(spark: SparkSession, target: str) -> DataFrame:
@@ -61,11 +71,19 @@ def start_wide_ingest(
     target: str,
     interval: float | None = BATCH_SECONDS,
     checkpoint: str | None = None,
+    *,
+    intact_ids: bool = False,
 ) -> StreamingQuery:
     """Upsert raw device records into the wide table, each packet into its own sensor's column."""
     table = live_wide_table(source.sparkSession, target)
-    write = entry_writer(table, as_sensor_writes)
-    return start_stream(parse_log(source), write, table, interval, checkpoint, reset=False)
+    quarantine = entry_quarantine(source.sparkSession, target)
+
+    def write(batch: DataFrame, name: str) -> None:
+        with admitted(batch, quarantine, name) as entries:
+            table.upsert(as_sensor_writes(entries), name)
+
+    parsed = without_decoded_text(parse_log(source, intact_ids=intact_ids))
+    return start_stream(parsed, write, table, interval, checkpoint, reset=False)
 
 
 def read_wide(spark: SparkSession, target: str) -> DataFrame:
@@ -73,19 +91,17 @@ def read_wide(spark: SparkSession, target: str) -> DataFrame:
     return live_wide_table(spark, target).read().select(*SAMPLE_KEY, *SENSORS)
 
 
-def entry_writer(
-    table: KeyedTable, shape: Callable[[DataFrame], DataFrame] = lambda entries: entries
-) -> Callable[..., None]:
-    """A function that upserts the valid entries of a parsed log and quarantines the others."""
-    quarantine = quarantine_of(table, "entries", REJECTS_SCHEMA, ["entry_id"])
+def entry_quarantine(spark: SparkSession, target: str) -> KeyedTable:
+    """The entries that the table at ``target`` refused, each with its reason."""
+    return KeyedTable(spark, quarantine_path(target, "entries"), REJECTS_SCHEMA, ["entry_id"])
 
-    def write(parsed: DataFrame, batch: str = "") -> None:
-        needed_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        with cached(parsed.withColumn("payload", needed_payload)) as entries:
-            quarantine.upsert(rejected_entries(entries), batch)
-            table.upsert(shape(valid_entries(entries)), batch)
 
-    return write
+@contextmanager
+def admitted(parsed: DataFrame, quarantine: KeyedTable, batch: str = "") -> Iterator[DataFrame]:
+    """Quarantine the invalid entries of a parsed log and yield the others, parsing only once."""
+    with cached(parsed):
+        quarantine.upsert(rejected_entries(parsed), batch)
+        yield valid_entries(parsed)
 
 
 def start_hourly_stats(
@@ -101,7 +117,7 @@ def start_hourly_stats(
     Each batch adds its partial statistics to the table, so an hour is never closed and an entry
     counts however late it comes. See ``first_deliveries`` for ``forget_after``.
     """
-    table = _hourly_stats_table(source.sparkSession, target)
+    table = hourly_stats_table(source.sparkSession, target)
     hour_start = floor_to(F.col("sample_time"), HOUR).alias("hour_start")
     entries = valid_entries(parse_log(source)).select(
         "entry_id", computed_once(hour_start, "data_type", "data_value")
@@ -115,8 +131,26 @@ def start_hourly_stats(
 
 def read_hourly_stats(spark: SparkSession, target: str) -> DataFrame:
     """Count, minimum, maximum and mean per hour and sensor type."""
-    stats = _hourly_stats_table(spark, target).read()
-    return stats.withColumn("avg_value", F.col("value_sum") / F.col("entry_count")).drop("value_sum")
+    mean = F.col("value_sum") / F.col("entry_count")
+    return hourly_stats_table(spark, target).read().withColumn("avg_value", mean).drop("value_sum")
+
+
+def hourly_stats_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that combines the partial statistics of all batches."""
+
+    def combine(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(keys).agg(
+            F.sum("entry_count").alias("entry_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.sum("value_sum").alias("value_sum"),
+        )
+
+    schema = (
+        "hour_start bigint, data_type int, entry_count bigint, "
+        "min_value float, max_value float, value_sum double"
+    )
+    return KeyedTable(spark, target, schema, ["hour_start", "data_type"], combine)
 
 
 def start_health_monitor(
@@ -131,62 +165,29 @@ def start_health_monitor(
 
     See ``first_deliveries`` for ``forget_after``.
     """
-    table = _health_table(source.sparkSession, target)
-    hour_start = F.window("received_at", "1 hour")["start"].alias("hour_start")
+    table = health_table(source.sparkSession, target)
+    hour_start = window_start("received_at", HOUR).alias("hour_start")
     invalid = F.col("reason").isNotNull()
     delay = epoch_seconds(F.col("received_at")) - F.col("sample_time")
     entries = parse_log(source).select(
         "entry_id",
         hour_start,
-        F.lit(1).alias("entry_count"),
         invalid.cast("int").alias("invalid_count"),
         (~invalid & (delay > DELAY_SECONDS)).cast("int").alias("delayed_count"),
     )
+    new_entries = first_deliveries(entries, forget_after).withColumn("entry_count", F.lit(1))
     deliveries = source.select(hour_start, F.lit(1).alias("delivery_count"))
-    rows = first_deliveries(entries, forget_after).unionByName(deliveries, allowMissingColumns=True)
+    rows = new_entries.unionByName(deliveries, allowMissingColumns=True)
     return start_stream(rows.fillna(0), table.upsert, table, interval, checkpoint)
 
 
 def read_health(spark: SparkSession, target: str) -> DataFrame:
     """The four counts per hour of arrival."""
-    return _health_table(spark, target).read()
-
-
-def first_deliveries(entries: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Drop the rows of a stream whose ``entry_id`` came before, in whichever batch.
-
-    By default every id is remembered, on disk and spread over all executors, which is exact for
-    any delay. If the source redelivers only for a known time, give that as ``forget_after``,
-    like ``"7 days"``, to bound the state. It runs on the clock, not on the entries' own times,
-    so a late entry is still never dropped.
-    """
-    if forget_after is None:
-        return entries.dropDuplicates(["entry_id"])
-    return (
-        entries.withColumn("_seen_at", F.current_timestamp())
-        .withWatermark("_seen_at", forget_after)
-        .dropDuplicatesWithinWatermark(["entry_id"])
-        .drop("_seen_at")
-    )
-
-
-def _hourly_stats_table(spark: SparkSession, target: str) -> KeyedTable:
-    def combine(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.groupBy(keys).agg(
-            F.sum("entry_count").alias("entry_count"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            F.sum("value_sum").alias("value_sum"),
-        )
-
-    schema = (
-        "hour_start bigint, data_type int, entry_count bigint, "
-        "min_value float, max_value float, value_sum double"
-    )
-    return KeyedTable(spark, target, schema, ["hour_start", "data_type"], combine)
+    return health_table(spark, target).read()
 
 
-def _health_table(spark: SparkSession, target: str) -> KeyedTable:
+def health_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that adds up the counts of all batches."""
     schema = (
         "hour_start timestamp_ntz, delivery_count bigint, entry_count bigint, "
         "invalid_count bigint, delayed_count bigint"

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All values, the corrupted ones too, are made up for the tests."""
+"""Small tables of edge cases. All values, the corrupted ones too, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -187,7 +187,17 @@ EXPORT_LINES = [
 ]
 TITLE_LINES = [
     *["Frost, 2010", "Frost, 2010", "A, B,\t+02010 ,,", "2010", "2010, Frost", "Frost, 2010, "],
-    *["Frost 2010", "Frost, -2010", "Frost, 99999999999", "😀😀, 2010", ", 2010", "short", ",", "", None],
+    *[
+        "Frost 2010",
+        "Frost, -2010",
+        "Frost, 99999999999",
+        "😀😀, 2010",
+        ", 2010",
+        "short",
+        ",",
+        "",
+        None,
+    ],
 ]
 CLICKED = [uuid(1), uuid(3), uuid(7), uuid(1).upper(), uuid(77).upper(), f"{uuid(78)}\n", "", None]
 CLICKS = [

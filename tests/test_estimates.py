@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
 import pytest
 
-from tests.awkward_tables import TABLES
+from tests.awkward_tables import START, TABLES
 from tests.support import assert_rows, duck, frame, sample_data, write_tables
 from voltreel import plans
-from voltreel.models.factorization import RatingModel, fit_ratings
+from voltreel.models.factorization import RatingModel, fit_ratings, model_key
 from voltreel.models.recommendation import recommend
 from voltreel.plans.telemetry.estimates import TRAINING_END
 
@@ -33,7 +33,8 @@ def assert_estimates(result, exact_rows):
 def test_active_devices(spark, data):
     exact = """
         WITH days AS (
-            SELECT sample_time - (sample_time % 86400 + 86400) % 86400 AS day, device_id, count(*) AS n
+            SELECT sample_time - (sample_time % 86400 + 86400) % 86400 AS day, device_id,
+                count(*) AS n
             FROM device_readings GROUP BY ALL
         )
         SELECT day, sum(n), count(*), (
@@ -42,7 +43,9 @@ def test_active_devices(spark, data):
         )
         FROM days GROUP BY day
     """
-    assert_estimates(plans.approx_daily_active_devices(spark, data), duck(data).sql(exact).fetchall())
+    assert_estimates(
+        plans.approx_daily_active_devices(spark, data), duck(data).sql(exact).fetchall()
+    )
 
 
 def test_raters_by_genre(spark, data):
@@ -68,6 +71,42 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, data):
             assert np.abs(ranks - quantile * count).min() <= 0.002 * count + 1
 
 
+def assert_frequent_words(spark, data):
+    lines = duck(data).sql("SELECT line FROM text_feed WHERE line IS NOT NULL").fetchall()
+    counts = Counter(word for (line,) in lines for word in line.split(" ") if word)
+    total = counts.total()
+    rows = plans.approx_frequent_words(spark, data).collect()
+    reported = dict(rows)
+    assert len(reported) == len(rows)
+    assert reported.keys() >= {word for word, count in counts.items() if 200 * count >= total}
+    for word, estimate in reported.items():
+        assert 250 * counts[word] >= total
+        assert 1000 * abs(estimate - counts[word]) <= total
+
+
+def test_frequent_words(spark, data):
+    assert_frequent_words(spark, data)
+
+
+def test_frequent_words_survive_a_vocabulary_far_larger_than_the_sketch(spark, tmp_path):
+    # Of 400,000 words, two are just frequent enough and one is just too rare to be reported.
+    rare = [f"w{number}" for number in range(394_401)]
+    words = ["early"] * 2000 + rare + ["late"] * 2000 + ["nearly"] * 1599
+    lines = [(START, " ".join(words[at : at + 100])) for at in range(0, len(words), 100)]
+    assert_frequent_words(spark, write_tables(tmp_path, text_feed=lines))
+
+
+def test_smoke_check_gives_exact_totals_and_a_real_row(spark, data):
+    ((count, total, *key),) = plans.ratings_count_first_sum(spark, data).collect()
+    rows = duck(data).sql("SELECT video_id, user_id, rating FROM ratings_by_video").fetchall()
+    assert (count, total) == (len(rows), sum(rating or 0 for *_, rating in rows))
+    assert tuple(key) in {row[:2] for row in rows}
+
+
+def test_smoke_check_of_an_empty_table(spark, tmp_path):
+    assert_rows(plans.ratings_count_first_sum(spark, write_tables(tmp_path)), [(0, 0, None, None)])
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_charge_estimates_beat_any_constant_by_far(spark, scale):
     samples = f"""
@@ -79,7 +118,9 @@ def test_charge_estimates_beat_any_constant_by_far(spark, scale):
     rows = plans.soc_estimation(spark, sample_data(scale)).collect()
     assert_rows([row[:3] for row in rows], duck(sample_data(scale)).sql(samples).fetchall())
     measured, estimated = np.array([row[2:] for row in rows]).T
-    assert np.abs(measured - estimated).mean() < 0.25 * np.abs(measured - np.median(measured)).mean()
+    assert np.abs(measured - estimated).mean() < 0.25 * np.abs(
+        measured - np.median(measured)
+    ).mean()
 
 
 def battery_readings(samples):
@@ -95,7 +136,9 @@ def test_charge_model_ignores_spikes_and_the_charge_it_estimates(spark, tmp_path
     spikes = [(200, 3e38, 0, 20, 5), (201, 12, 0, 20, -3e38)]
     later = [(TRAINING_END, 12, 1, 20, 9999), (TRAINING_END + 1, 3e38, -3e38, 3e38, 0)]
     data = write_tables(tmp_path, device_readings=battery_readings(training + spikes + later))
-    usual, extreme = (row.estimated_soc for row in sorted(plans.soc_estimation(spark, data).collect()))
+    usual, extreme = (
+        row.estimated_soc for row in sorted(plans.soc_estimation(spark, data).collect())
+    )
     assert usual == pytest.approx(32)
     assert 0 <= extreme < 200
 
@@ -152,11 +195,20 @@ def test_predicted_ratings_beat_any_constant(spark, scale):
 
 def test_predictions_learn_from_earlier_valid_ratings_only(spark, tmp_path, at_scale):
     before, after = datetime(2023, 10, 31, 23, 59, 59), datetime(2023, 11, 1)
-    earlier = [("a", "x", 2, before), ("b", "y", 5, before), ("c", "z", 9, before), ("c", "y", 1, None)]
+    earlier = [
+        ("a", "x", 2, before),
+        ("b", "y", 5, before),
+        ("c", "z", 9, before),
+        ("c", "y", 1, None),
+    ]
     later = [("c", "new", 1, after), ("new", "z", 5, after)]
-    result = plans.rating_prediction(spark, write_tables(tmp_path / "all", ratings_by_video=earlier + later))
+    result = plans.rating_prediction(
+        spark, write_tables(tmp_path / "all", ratings_by_video=earlier + later)
+    )
     assert_rows(result, [("c", "new", 1, 3.5), ("new", "z", 5, 3.5)])
-    assert plans.rating_prediction(spark, write_tables(tmp_path / "late", ratings_by_video=later)).isEmpty()
+    assert plans.rating_prediction(
+        spark, write_tables(tmp_path / "late", ratings_by_video=later)
+    ).isEmpty()
 
 
 def two_camps():
@@ -172,9 +224,13 @@ def two_camps():
 
 
 def test_factors_predict_held_out_tastes_that_biases_cannot(spark, at_scale):
-    known, held_out = (frame(spark, rows, "video_id string, user_id string, rating int") for rows in two_camps())
+    known, held_out = (
+        frame(spark, rows, "video_id string, user_id string, rating int") for rows in two_camps()
+    )
     errors = [
-        fit_ratings(known, rank, sweeps=4).predict(held_out).selectExpr("avg(abs(prediction - rating))").first()[0]
+        fit_ratings(known, rank, sweeps=4).predict(held_out).selectExpr(
+            "avg(abs(prediction - rating))"
+        ).first()[0]
         for rank in (0, 2)
     ]
     assert errors[0] > 1.8 and errors[1] < 0.3
@@ -183,7 +239,9 @@ def test_factors_predict_held_out_tastes_that_biases_cannot(spark, at_scale):
 def test_recommendations_follow_each_users_taste(spark, tmp_path):
     known, held_out = two_camps()
     videos = [{"video_id": f"video{number}"} for number in range(60)]
-    result = plans.video_recommendations(spark, write_tables(tmp_path, ratings_by_video=known, videos=videos))
+    result = plans.video_recommendations(
+        spark, write_tables(tmp_path, ratings_by_video=known, videos=videos)
+    )
     loved = {(video, user) for video, user, rating in held_out if rating == 5}
     picks = {(row.video_id, row.user_id) for row in result.collect()}
     assert len(picks) == 60 * 5 and picks <= loved
@@ -200,16 +258,12 @@ def test_recommendations_reach_as_deep_into_the_ranking_as_needed(spark, at_scal
         "unlisted only": ["elsewhere"],
     }
     biases = [(video, [1 - number // 3 / 50]) for number, video in enumerate(ranking)]
-    model = RatingModel(
-        3.0,
-        0,
-        frame(spark, [], "user_id string, terms array<double>"),
-        frame(spark, biases, "video_id string, terms array<double>"),
-    )
-    pairs = [(user, video) for user, videos in rated.items() for video in videos]
-    result = recommend(
-        model, frame(spark, pairs, "user_id string, video_id string"), model.videos.select("video_id"), 5
-    )
+    videos = frame(spark, biases, "video_id string, terms array<double>")
+    nobody = frame(spark, [], "user bigint, terms array<double>")
+    model = RatingModel(3.0, 0, nobody, videos.select(model_key("video"), "terms"))
+    pairs = [(user, video) for user, seen in rated.items() for video in seen]
+    known = frame(spark, pairs, "user_id string, video_id string")
+    result = recommend(model, known, videos.select("video_id"), 5)
     expected = [
         (user, place, video)
         for user, seen in rated.items()

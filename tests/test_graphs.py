@@ -19,15 +19,18 @@ from voltreel.operators.distances import hops_from
 from voltreel.session import scoped_settings
 from voltreel.storage.scratch import materialize
 
-# Limits under which no basket is large, all large ones are anchors, and only some are.
-LIMITS = [(1000, 8), (6, 8), (2, 2)]
+# Limits under which no basket is large, all large ones are anchors, only some are, and the one
+# large basket is paired in tiles.
+LIMITS = [(1000, 8), (6, 8), (2, 2), (40, 8)]
 
 
 def overlapping_baskets(seed):
     generator = random.Random(seed)
     items = [f"item{number}" for number in range(70)] + ["", "i", "p0", "😀", "～"]
     sizes = [45, 40, 40, 20, 9, 7] + [generator.randint(1, 5) for _ in range(50)]
-    rows = [(item, f"b{n}") for n, size in enumerate(sizes) for item in generator.sample(items, size)]
+    rows = [
+        (item, f"b{n}") for n, size in enumerate(sizes) for item in generator.sample(items, size)
+    ]
     return rows + chain("tail", 12) + [("item0", "tail-0"), ("alone", "own"), *chain("apart", 4)]
 
 
@@ -72,27 +75,34 @@ def stored(spark):
     return lambda rows: materialize(frame(spark, rows, "item string, basket string"))
 
 
-@pytest.mark.parametrize("seed, limits", enumerate(LIMITS))
+@pytest.mark.parametrize("seed, limits", list(enumerate(LIMITS)))
 def test_top_partners_are_exact(stored, at_scale, seed, limits):
     rows = overlapping_baskets(seed)
     expected = [
         (item, other, shared, place)
         for item, counts in shared_counts(rows).items()
-        for place, (other, shared) in enumerate(sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:5], 1)
+        for place, (other, shared) in enumerate(
+            sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:5], 1
+        )
     ]
-    assert_rows(top_partners(find_partners(stored(rows), *limits), 5), expected)
+    partners = find_partners(stored(rows), *limits)
+    assert (partners.profiles is None) == (limits[0] >= 40)
+    assert_rows(top_partners(partners, 5), expected)
 
 
 def test_huge_overlapping_baskets_cost_linear_work(spark):
     items = spark.range(30_000).select(F.col("id").alias("item"))
-    baskets = [items.where(F.col("item") % step == 0).withColumn("basket", F.lit(step)) for step in (1, 2, 3)]
+    baskets = [
+        items.where(F.col("item") % step == 0).withColumn("basket", F.lit(step))
+        for step in (1, 2, 3)
+    ]
     partners = find_partners(materialize(baskets[0].union(baskets[1]).union(baskets[2])))
     assert partners.pairs.count() + partners.profile_members.count() < 100_000
     best = top_partners(partners, 2).where(F.col("item").isin(0, 29_997))
     assert_rows(best, [(0, 6, 3, 1), (0, 12, 3, 2), (29_997, 0, 2, 1), (29_997, 3, 2, 2)])
 
 
-@pytest.mark.parametrize("seed, limits", enumerate(LIMITS))
+@pytest.mark.parametrize("seed, limits", list(enumerate(LIMITS)))
 def test_page_rank_is_within_its_tolerance(stored, seed, limits):
     rows = overlapping_baskets(seed)
     ranks = page_rank(find_partners(stored(rows), *limits))
@@ -117,8 +127,13 @@ def test_components_of_a_long_chain_need_few_passes_over_tiny_blocks(spark, stor
     passes = []
     contract = components._contract_blocks
     monkeypatch.setattr(components, "BATCHES_PER_BLOCK", 1)
-    monkeypatch.setattr(components, "_contract_blocks", lambda seed: passes.append(seed) or contract(seed))
-    tiny = {"spark.sql.execution.arrow.maxRecordsPerBatch": 10, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    monkeypatch.setattr(
+        components, "_contract_blocks", lambda seed: passes.append(seed) or contract(seed)
+    )
+    tiny = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 10,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
     with scoped_settings(spark, tiny):
         labels = dict(components.connected_components(stored(rows)).collect())
 

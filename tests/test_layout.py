@@ -18,8 +18,12 @@ def rows_in(folder):
 
 
 def test_export_is_sorted_and_balanced_although_one_device_dominates(spark, tmp_path):
-    readings = [("hot", time, data_type, 1.0, 0) for time in range(-100, 100) for data_type in range(4)]
-    readings += [(device, time, 1, None, None) for device in ["", "Z", "～", "😀"] for time in range(50)]
+    readings = [
+        ("hot", time, data_type, 1.0, 0) for time in range(-100, 100) for data_type in range(4)
+    ]
+    readings += [
+        (device, time, 1, None, None) for device in ["", "Z", "～", "😀"] for time in range(50)
+    ]
     data = write_tables(tmp_path / "data", device_readings=readings[::-1])
     result = plans.telemetry_sorted_export(spark, data, target=str(tmp_path / "export"))
 
@@ -88,5 +92,7 @@ def test_partition_report_shows_skew_and_empty_partitions(spark):
 def test_partition_report_covers_the_catalogue(spark):
     data = sample_data("sf0.01")
     report = plans.partition_size_report(spark, data).collect()
-    assert [(sum(row.row_count for row in report),)] == duck(data).sql("SELECT count(*) FROM videos").fetchall()
+    assert [(sum(row.row_count for row in report),)] == duck(data).sql(
+        "SELECT count(*) FROM videos"
+    ).fetchall()
     assert {row.partition_count for row in report} == {len(report)}

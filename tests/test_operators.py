@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, physical_plan
 from voltreel.operators.joins import distinct_pairs, lookup_join, orphans, repeated_lookup
 from voltreel.operators.keyed import latest_per_key, rank_per_key, upsert
-from voltreel.operators.series import STRETCH_BITS, forward_fill, gaps
+from voltreel.operators.series import STRETCH_BITS, forward_fill, gaps, runs
 from voltreel.session import scoped_settings
 from voltreel.storage.scratch import materialize
 
@@ -51,7 +51,9 @@ def test_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, repeated):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     facts = spark.range(60_000).withColumn("key", key)
     dimension = spark.range(60_000).toDF("key")
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000, "spark.sql.adaptive.enabled": False}):
+    with scoped_settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": 1000, "spark.sql.adaptive.enabled": False}
+    ):
         if repeated:
             joined = repeated_lookup(facts, ["key"])(dimension)
         else:
@@ -83,12 +85,18 @@ def test_distinct_pairs_come_from_an_equi_join(spark):
 
 def test_latest_row_wins_even_with_nulls(spark):
     rows = [("a", 1, "old", 1.0), ("a", 2, None, None), ("a", 2, None, None), (None, 0, "x", 2.0)]
-    latest = latest_per_key(frame(spark, rows, "key string, n int, x string, y float"), ["key"], "n")
+    latest = latest_per_key(
+        frame(spark, rows, "key string, n int, x string, y float"), ["key"], "n"
+    )
     assert_rows(latest, rows[2:])
 
 
 def test_ranks_continue_across_partitions(spark, either_way):
-    rows = [(key, value) for key, size in [("hot", 500), ("one", 1), (None, 90)] for value in range(size)]
+    rows = [
+        (key, value)
+        for key, size in [("hot", 500), ("one", 1), (None, 90)]
+        for value in range(size)
+    ]
     shuffled = frame(spark, random.Random(3).sample(rows, len(rows)), "key string, value int")
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         ranked = rank_per_key(shuffled, ["key"], ["value"])
@@ -96,14 +104,16 @@ def test_ranks_continue_across_partitions(spark, either_way):
 
 
 def test_upsert_tells_a_written_null_from_no_write(spark):
-    stored = frame(spark, [(n, "x", "y", "z") for n in (1, 2, 3)], "id int, x string, y string, z string")
+    stored = frame(
+        spark, [(n, "x", "y", "z") for n in (1, 2, 3)], "id int, x string, y string, z string"
+    )
     changes = frame(
         spark,
         [(1, None, None, True), (2, "new", "ignored", False), (4, "new", "new", True)],
         "id int, x string, y string, sets_y boolean",
     )
     assert_rows(
-        upsert(stored, changes, ["id"], {"y": F.col("sets_y")}),
+        upsert(stored, changes, ["id"], {"y": "sets_y"}),
         [(1, None, None, "z"), (2, "new", "y", "z"), (3, "x", "y", "z"), (4, "new", "new", None)],
     )
 
@@ -116,8 +126,12 @@ def time_lines():
         time = -(2**STRETCH_BITS) - 900
         for _ in range(400):
             to_boundary = -time % 2**STRETCH_BITS
-            time += generator.choice([1, 299, 300, 301] * 5 + [max(to_boundary - 150, 1), 3 * 2**STRETCH_BITS])
-            often, seldom = (time if generator.random() < chance else None for chance in (0.5, 0.02))
+            time += generator.choice(
+                [1, 299, 300, 301] * 5 + [max(to_boundary - 150, 1), 3 * 2**STRETCH_BITS]
+            )
+            often, seldom = (
+                time if generator.random() < chance else None for chance in (0.5, 0.02)
+            )
             rows.append((key, time, often, seldom))
     return rows + [("single", 0, None, None)]
 
@@ -143,3 +157,19 @@ def test_forward_fill_carries_values_over_any_number_of_stretches(spark, time_li
             expected.append((key, time, *held))
     rows = frame(spark, time_lines[::-1], "key string, time bigint, x bigint, y bigint")
     assert_rows(forward_fill(rows, "key", "time", ["x", "y"]), expected)
+
+
+@pytest.mark.parametrize("longest_pause", [0, 300, 1_000_000])
+def test_runs_equal_a_scan_of_each_time_line(spark, time_lines, longest_pause):
+    points = [(key, time, seldom is None, 1) for key, time, _, seldom in time_lines]
+    points += [("steady", time, True, 1) for time in range(-300, 3 * 2**STRETCH_BITS, 300)]
+    points += [("flicker", 2**STRETCH_BITS + step, step % 3 == 1, 1) for step in range(-6, 7)]
+    expected = []
+    for key, time, state, _ in points:
+        run = expected[-1] if expected else []
+        if run[:2] == [key, state] and time - run[3] <= longest_pause:
+            run[3:] = [time, run[4] + 1]
+        else:
+            expected.append([key, state, time, time, 1])
+    rows = frame(spark, points[::-1], "key string, time bigint, state boolean, points int")
+    assert_rows(runs(rows, "key", "time", "state", longest_pause, ["points"]), expected)

@@ -33,7 +33,9 @@ def test_filters_and_column_choice_reach_the_scan(plan_of, name, pushed, columns
     assert set(re.findall(r"(\w+):", schema)) == columns
 
 
-@pytest.mark.parametrize("name", ["actor_latest_five", "latest_five_per_actor", "top_clicked_per_genre"])
+@pytest.mark.parametrize(
+    "name", ["actor_latest_five", "latest_five_per_actor", "top_clicked_per_genre"]
+)
 def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of(name))
 
@@ -53,11 +55,15 @@ def test_number_of_shuffles_by_key(plan_of, name, shuffles):
     assert plan_of(name).count("Exchange hashpartitioning") == shuffles
 
 
-@pytest.mark.parametrize("name", ["telemetry_wide_forward_fill", "device_reporting_gaps", "approx_frequent_words"])
+@pytest.mark.parametrize(
+    "name", ["telemetry_wide_forward_fill", "device_reporting_gaps", "approx_frequent_words"]
+)
 def test_branches_share_one_scan(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 
 
-@pytest.mark.parametrize("name", ["telemetry_checksum_audit", "telemetry_overwrite_audit", "device_latest_state"])
+@pytest.mark.parametrize(
+    "name", ["telemetry_checksum_audit", "telemetry_overwrite_audit", "device_latest_state"]
+)
 def test_telemetry_is_decoded_and_reduced_without_python_or_sorting(plan_of, name):
     assert not re.search("Python|Pandas|Sort", plan_of(name))

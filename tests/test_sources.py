@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from datetime import timezone
+from pathlib import Path
 
 import pytest
 
@@ -25,7 +26,9 @@ def test_export_can_be_a_plain_text_file(spark, tmp_path, name):
     stored = [(number, "videos.csv", line) for number, line in enumerate(export)]
     without_lines = write_tables(tmp_path / "a", videos=TABLES["videos"])
     result = getattr(plans, name)(spark, without_lines, text_path=str(tmp_path / "export.csv"))
-    assert_matches_sql(result, name, write_tables(tmp_path / "b", videos=TABLES["videos"], file_lines=stored))
+    assert_matches_sql(
+        result, name, write_tables(tmp_path / "b", videos=TABLES["videos"], file_lines=stored)
+    )
 
 
 def test_line_ids_rise_along_files_that_are_read_in_many_splits(spark, tmp_path):
@@ -49,7 +52,9 @@ def test_records_find_their_columns_in_either_naming_style(spark):
 
 def test_a_table_may_be_a_folder_of_files(spark, tmp_path):
     single = write_tables(tmp_path / "single", **TABLES)
-    read_table(spark, single, "text_feed").repartition(3).write.parquet(f"{tmp_path}/text_feed.parquet")
+    read_table(spark, single, "text_feed").repartition(3).write.parquet(
+        f"{tmp_path}/text_feed.parquet"
+    )
     assert_matches_sql(plans.word_count_stream(spark, str(tmp_path)), "word_count_stream", single)
 
 
@@ -63,9 +68,17 @@ def test_socket_feed_has_the_declared_columns_but_cannot_carry_the_log(spark, tm
 
 def test_kafka_messages_are_numbered_in_partition_order(spark):
     sent = START.replace(tzinfo=timezone.utc)
-    messages = [(partition, offset, sent, f"{partition}:{offset}".encode()) for partition in (0, 7) for offset in (1, 2)]
-    rows = kafka_lines(frame(spark, messages, "partition int, offset bigint, timestamp timestamp, value binary"))
-    assert [row[1:] for row in sorted(rows.collect())] == [(START, line) for line in ["0:1", "7:1", "0:2", "7:2"]]
+    messages = [
+        (partition, offset, sent, f"{partition}:{offset}".encode())
+        for partition in (0, 7)
+        for offset in (1, 2)
+    ]
+    rows = kafka_lines(
+        frame(spark, messages, "partition int, offset bigint, timestamp timestamp, value binary")
+    )
+    assert [row[1:] for row in sorted(rows.collect())] == [
+        (START, line) for line in ["0:1", "7:1", "0:2", "7:2"]
+    ]
     assert rows.select("entry_id").distinct().count() == 4
 
 
@@ -75,6 +88,11 @@ def test_list_describes_every_job(capsys):
     assert [name for name, _ in described] == plans.__all__
 
 
+def test_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in plans.__all__ if f"| `{name}`" not in readme] == []
+
+
 def test_run_passes_typed_arguments_and_writes_the_result(spark, tmp_path):
     data, output = write_tables(tmp_path / "data", **TABLES), str(tmp_path / "out")
     options = ["--set", "actor=Solo", "--set", "places=1"]
@@ -85,12 +103,18 @@ def test_run_passes_typed_arguments_and_writes_the_result(spark, tmp_path):
 
 
 def test_stream_ingests_a_folder_of_json_records(spark, tmp_path):
-    entry = {"entry_id": 1, "received_at": START.isoformat(), "payload": payload("unit", 5, 2, 12.5)}
+    entry = {
+        "entry_id": 1,
+        "received_at": START.isoformat(),
+        "payload": payload("unit", 5, 2, 12.5),
+    }
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "1.json").write_text(json.dumps(entry))
     target = str(tmp_path / "table")
     places = ["--source", str(tmp_path / "inbox"), "--target", target]
-    main(["stream", "telemetry", *places, "--format=json", "--drain", "--set=intact_ids=true"], spark)
+    main(
+        ["stream", "telemetry", *places, "--format=json", "--drain", "--set=intact_ids=true"], spark
+    )
     assert_rows(telemetry.read_readings(spark, target).drop("data_crc"), [("unit", 5, 2, 12.5)])
 
 
@@ -105,7 +129,34 @@ def test_streams_read_text_files_with_their_time_of_arrival(spark, tmp_path):
     main(["stream", "click-counts", *feed, "--videos", videos, "--target", f"{tmp_path}/a"], spark)
     counts = clicks.read_titled_counts(spark, f"{tmp_path}/a")
     assert_rows(counts, [(START, uuid(1), "Ombrelth River", 2010, 2)])
-    main(["stream", "feed-matches", *feed, "--second-source", str(inbox), "--target", f"{tmp_path}/b"], spark)
+    main(
+        [
+            "stream",
+            "feed-matches",
+            *feed,
+            "--second-source",
+            str(inbox),
+            "--target",
+            f"{tmp_path}/b",
+        ],
+        spark,
+    )
     assert_rows(lines.read_feed_matches(spark, f"{tmp_path}/b"), [(START, uuid(1), 4)])
     with pytest.raises(SystemExit, match="videos"):
         main(["stream", "trending", *feed, "--target", f"{tmp_path}/c"], spark)
+
+
+def test_stream_table_can_be_read_and_compacted_by_name(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    for number in range(2):
+        (tmp_path / "inbox" / f"{number}.txt").write_text("a\nb\na\n")
+    table = ["running-totals", "--target", str(tmp_path / "table")]
+    feed = ["--source", str(tmp_path / "inbox"), "--format=text", "--files-per-batch=1"]
+    main(["stream", *table, *feed, "--drain"], spark)
+
+    main(["compact", *table], spark)
+    assert len(capsys.readouterr().out.splitlines()) == 3
+    main(["read", *table, "--where", "line = 'a'", "--output", str(tmp_path / "out")], spark)
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [("a", 4)])
+    with pytest.raises(SystemExit, match="no table of word-counts"):
+        main(["compact", "word-counts", *table[1:]], spark)

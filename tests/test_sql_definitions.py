@@ -14,6 +14,8 @@ OPEN = [name for name in plans.__all__ if not has_sql(name)]
 WITH_JOINS = [
     "actor_separation",
     "catalog_shared_year_titles",
+    "catalog_title_matches",
+    "click_count_titles_stream",
     "costar_groups",
     "movies_listed_together",
     "orphan_playlist_entries",
@@ -23,6 +25,7 @@ WITH_JOINS = [
     "playlist_summary",
     "telemetry_outliers",
     "trending_videos_stream",
+    "unknown_video_clicks_stream",
     "videos_by_release_date_pages",
 ]
 

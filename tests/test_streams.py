@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import time
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -13,13 +14,22 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward_tables
 from tests.awkward_tables import START, TABLES, VIDEOS, at
-from tests.support import assert_matches_sql, assert_rows, duck, payload, write_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    duck,
+    payload,
+    physical_plan,
+    write_rows,
+    write_tables,
+)
 from voltreel.operators.records import REJECTS_SCHEMA
 from voltreel.session import scoped_settings
 from voltreel.sources.feeds import read_feed
 from voltreel.sources.tables import read_table
 from voltreel.storage.tables import KeyedTable, VersionedTable
 from voltreel.streaming import clicks, lines, telemetry
+from voltreel.streaming.catalogue import frozen_catalogue
 from voltreel.streaming.runner import UNTIL_DRAINED
 
 
@@ -32,16 +42,35 @@ class Stream(NamedTuple):
 
 
 STREAMS = {
-    "telemetry_ingest_stream": Stream("device_log", telemetry.start_ingest, telemetry.read_readings),
+    "telemetry_ingest_stream": Stream(
+        "device_log", telemetry.start_ingest, telemetry.read_readings
+    ),
     "telemetry_wide_stream": Stream("device_log", telemetry.start_wide_ingest, telemetry.read_wide),
-    "telemetry_window_stats_stream": Stream("device_log", telemetry.start_hourly_stats, telemetry.read_hourly_stats),
-    "ingest_health_stream": Stream("device_log", telemetry.start_health_monitor, telemetry.read_health),
+    "telemetry_window_stats_stream": Stream(
+        "device_log", telemetry.start_hourly_stats, telemetry.read_hourly_stats
+    ),
+    "fleet_state_stream": Stream(
+        "device_log", telemetry.start_fleet_state, telemetry.read_fleet_state
+    ),
+    "ingest_health_stream": Stream(
+        "device_log", telemetry.start_health_monitor, telemetry.read_health
+    ),
     "word_count_stream": Stream("text_feed", lines.start_word_counts, lines.read_word_counts),
-    "running_click_count_stream": Stream("click_feed", lines.start_running_totals, lines.read_running_totals, ("feed = 1",)),
-    "two_feed_count_join_stream": Stream("click_feed", lines.start_feed_matches, lines.read_feed_matches, ("feed = 2", "feed = 1")),
-    "click_count_titles_stream": Stream("click_feed", clicks.start_titled_counts, clicks.read_titled_counts, ("feed = 1",), True),
-    "trending_videos_stream": Stream("click_feed", clicks.start_trending, clicks.read_trending, needs_videos=True),
-    "unknown_video_clicks_stream": Stream("click_feed", clicks.start_unknown_clicks, clicks.read_unknown_clicks, needs_videos=True),
+    "running_click_count_stream": Stream(
+        "click_feed", lines.start_running_totals, lines.read_running_totals, ("feed = 1",)
+    ),
+    "two_feed_count_join_stream": Stream(
+        "click_feed", lines.start_feed_matches, lines.read_feed_matches, ("feed = 2", "feed = 1")
+    ),
+    "click_count_titles_stream": Stream(
+        "click_feed", clicks.start_titled_counts, clicks.read_titled_counts, ("feed = 1",), True
+    ),
+    "trending_videos_stream": Stream(
+        "click_feed", clicks.start_trending, clicks.read_trending, needs_videos=True
+    ),
+    "unknown_video_clicks_stream": Stream(
+        "click_feed", clicks.start_unknown_clicks, clicks.read_unknown_clicks, needs_videos=True
+    ),
 }
 CLICK_INGEST = Stream("click_feed", clicks.start_click_ingest, clicks.read_clicks)
 
@@ -149,7 +178,9 @@ def test_invalid_records_are_quarantined_once(spark, deploy, name):
 
 @pytest.mark.parametrize("reset, devices", [(True, ["new"]), (False, ["new", "old"])])
 def test_only_a_fresh_start_resets_the_telemetry_table(spark, tmp_path, reset, devices):
-    earlier, later = (Deployment(spark, tmp_path / name, STREAMS["telemetry_ingest_stream"]) for name in "ab")
+    earlier, later = (
+        Deployment(spark, tmp_path / name, STREAMS["telemetry_ingest_stream"]) for name in "ab"
+    )
     later.target = earlier.target
     earlier.deliver([(1, START, payload("old", 1, 1, 1.0))])
     earlier.drain()
@@ -165,7 +196,9 @@ def test_ingest_keeps_running_on_its_interval(deploy):
     query = job.start(interval=0.2)
     try:
         query.processAllAvailable()
-        job.deliver([(1, START, payload("cell", 1, 1, 1.0)), (3, START, payload("cell", 2, 1, 3.0))])
+        job.deliver(
+            [(1, START, payload("cell", 1, 1, 1.0)), (3, START, payload("cell", 2, 1, 3.0))]
+        )
         query.processAllAvailable()
         assert_rows(job.result().select("sample_time", "data_value"), [(1, 2.0), (2, 3.0)])
         assert query.isActive
@@ -178,12 +211,72 @@ def test_catalogue_stays_as_it_was_at_the_first_start(deploy, tmp_path):
     click = (START, 1, awkward_tables.uuid(1))
     job.deliver([click])
     job.drain()
-    job.catalogue = write_tables(tmp_path / "changed", videos=[{"video_id": click[2], "title": "New"}])
+    job.catalogue = write_tables(
+        tmp_path / "changed", videos=[{"video_id": click[2], "title": "New"}]
+    )
     job.deliver([click])
     job.drain()
     assert_rows(job.result().select("title", "click_count"), [("Ombrelth River", 2)])
 
 
+def test_fresh_start_takes_the_catalogue_anew(deploy, tmp_path):
+    job = deploy(STREAMS["click_count_titles_stream"])
+    job.deliver([(START, 1, awkward_tables.uuid(1))])
+    job.drain()
+    renamed = {"video_id": awkward_tables.uuid(1), "title": "New"}
+    job.catalogue = write_tables(tmp_path / "changed", videos=[renamed])
+    job.drain(checkpoint=str(tmp_path / "fresh"))
+    assert_rows(job.result().select("title", "click_count"), [("New", 1)])
+
+
+def test_batches_move_to_a_large_catalogue_which_is_not_shuffled_again(spark, tmp_path, at_scale):
+    ids = spark.range(1000).selectExpr("string(id) AS video_id")
+    catalogue = frozen_catalogue(ids, VersionedTable(spark, tmp_path, "video_id string"), None)
+    try:
+        plan = physical_plan(ids.join(catalogue, "video_id"))
+    finally:
+        catalogue.unpersist()
+    assert plan.partition("InMemoryRelation")[0].count("Exchange") == 1
+
+
+def test_large_catalogue_is_freed_when_its_stream_ends(deploy, at_scale, monkeypatch):
+    held = []
+    holding = clicks.holding
+    monkeypatch.setattr(
+        clicks, "holding", lambda rows, query: held.append(rows) or holding(rows, query)
+    )
+    job = deploy(STREAMS["unknown_video_clicks_stream"])
+    job.deliver(TABLES["click_feed"])
+    job.drain()
+    deadline = time.monotonic() + 30
+    while held[0].storageLevel.useMemory and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not held[0].storageLevel.useMemory
+
+
+@pytest.mark.parametrize("window, slide", [(7, 3), (50, 2), (4, 4)])
+def test_sliding_windows_of_any_shape_equal_plain_counting(deploy, window, slide):
+    generator = random.Random(8)
+    seconds = [generator.randrange(-400, 400) / 4 for _ in range(300)]
+    job = deploy(STREAMS["trending_videos_stream"])
+    job.deliver([(at(second), 1, awkward_tables.uuid(1)) for second in seconds])
+    job.drain(window=window, slide=slide)
+    starts = range(-300, 300, slide)
+    counts = Counter(
+        at(start) for start in starts for second in seconds if 0 <= second - start < window
+    )
+    assert_rows(job.result().select("window_start", "click_count"), list(counts.items()))
+
+
+def test_copies_of_an_entry_are_combined_before_they_reach_the_state(deploy):
+    job = deploy(STREAMS["ingest_health_stream"])
+    job.deliver([(1, START, None)] * 5000)
+    query = job.start(interval=UNTIL_DRAINED)
+    query.awaitTermination()
+    assert 0 < query.lastProgress.stateOperators[0].customMetrics["rocksdbGetCount"] < 10
+    assert_rows(job.result(), [(START, 5000, 1, 1, 0)])
+
+
 def test_bounded_memory_of_ids_drops_redeliveries_but_no_late_entry(deploy):
     job = deploy(STREAMS["telemetry_window_stats_stream"])
     entry = (1, START, payload("cell", 1, 1, 1.0))
@@ -196,7 +289,9 @@ def test_bounded_memory_of_ids_drops_redeliveries_but_no_late_entry(deploy):
 
 @pytest.fixture
 def counted_state(spark):
-    with scoped_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": True}):
+    with scoped_settings(
+        spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": True}
+    ):
         yield
 
 
@@ -219,3 +314,13 @@ def test_closed_windows_leave_the_state_but_stay_in_the_table(deploy, counted_st
         query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
     assert_rows(job.result(), [(at(0), "value", 2), (at(3600), "value", 2)])
+
+
+def test_chart_with_a_watermark_forgets_old_windows_and_keeps_their_places(deploy, counted_state):
+    job = deploy(STREAMS["trending_videos_stream"])
+    for second in (300, 7500):
+        job.deliver([(at(second), 1, awkward_tables.uuid(1))])
+        query = job.start(interval=UNTIL_DRAINED, close_after="1 minute")
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_matches_sql(job.result(), "trending_videos_stream", job.delivered_tables())

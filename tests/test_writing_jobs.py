@@ -66,13 +66,19 @@ def test_job_can_be_repeated_after_failure_and_after_success(run, run_and_fail,
     assert_matches_sql(first, name, data)
 
 
-def test_repair_loses_no_entry_and_finds_nothing_the_second_time(spark, run, run_and_fail, data, target):
+def test_repair_loses_no_entry_and_finds_nothing_the_second_time(
+    spark, run, run_and_fail, data, target
+):
     run_and_fail("playlist_copy_repair")
     assert_matches_sql(run("playlist_copy_repair"), "playlist_copy_repair", data)
     assert run("playlist_copy_repair").isEmpty()
 
     movies = {movie_id: (year, title) for movie_id, title, year, *_ in TABLES["movies"]}
-    kept = [(user, name, *movies[movie], movie) for user, name, _, _, movie in PLAYLISTS if movie in movies]
+    kept = [
+        (user, name, *movies[movie], movie)
+        for user, name, _, _, movie in PLAYLISTS
+        if movie in movies
+    ]
     assert_rows(read_stored(spark, target), kept)
     removed = [entry for entry in PLAYLISTS if entry[-1] not in movies]
     assert_rows(read_stored(spark, f"{target}/quarantine/entries"), removed)
@@ -94,7 +100,9 @@ def test_catalogue_load_keeps_other_columns_and_explains_its_rejects(spark, run,
     untouched = [(video[0], video[3], video[5], video[6]) for video in VIDEOS]
     others = loaded.select("video_id", "release_date", "genres", "avg_rating")
     assert_rows(others, [*untouched, (uuid(30), None, None, None)])
-    reasons = dict(read_stored(spark, f"{target}/quarantine/lines").select("line_id", "reason").collect())
+    reasons = dict(
+        read_stored(spark, f"{target}/quarantine/lines").select("line_id", "reason").collect()
+    )
     assert reasons == {
         0: "header",
         5: "field_count",
@@ -127,20 +135,30 @@ def test_both_favorites_jobs_share_a_table_and_quarantine_what_they_refuse(spark
 
 def test_backfill_quarantines_invalid_entries(spark, run, data, target):
     run("telemetry_merge_backfill")
-    assert_matches_sql(read_stored(spark, f"{target}/quarantine/entries"), "telemetry_rejects", data)
+    assert_matches_sql(
+        read_stored(spark, f"{target}/quarantine/entries"), "telemetry_rejects", data
+    )
 
 
 def test_backfill_of_an_older_log_does_not_undo_the_live_ingest(spark, tmp_path, target):
     live = write_tables(tmp_path / "live", device_log=[(9, START, payload("cell", 1, 1, 9.0))])
     older = [(n, START, payload("cell", n, 1, float(n))) for n in (1, 2)]
     plans.telemetry_ingest_stream(spark, live, target=target)
-    merged = plans.telemetry_merge_backfill(spark, write_tables(tmp_path / "old", device_log=older), target=target)
+    merged = plans.telemetry_merge_backfill(
+        spark, write_tables(tmp_path / "old", device_log=older), target=target
+    )
     assert_rows(merged.select("sample_time", "data_value"), [(1, 9.0), (2, 2.0)])
 
 
-@pytest.mark.parametrize("name, text", [("telemetry_decode_archive", payload("a", 1, 1, 1.0)), ("telemetry_rejects", "")])
-def test_archive_and_quarantine_keep_the_entries_of_earlier_logs(spark, tmp_path, target, name, text):
+@pytest.mark.parametrize(
+    "name, text", [("telemetry_decode_archive", payload("a", 1, 1, 1.0)), ("telemetry_rejects", "")]
+)
+def test_archive_and_quarantine_keep_the_entries_of_earlier_logs(
+    spark, tmp_path, target, name, text
+):
     for first in (1, 2):
         log = [(entry_id, START, text) for entry_id in (first, first + 1)]
-        table = getattr(plans, name)(spark, write_tables(tmp_path / str(first), device_log=log), target=target)
+        table = getattr(plans, name)(
+            spark, write_tables(tmp_path / str(first), device_log=log), target=target
+        )
     assert_rows(table.select("entry_id"), [(1,), (2,), (3,)])

@@ -1,35 +1,88 @@
-"""The command line: list the jobs, run one over a data folder, or start a live stream."""
+"""The command line: run a job, start a live stream, and read or compact a stream's table."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from voltreel import plans
+from voltreel.operators.readings import live_wide_table, readings_table
 from voltreel.session import build_session
-from voltreel.sources.feeds import read_feed
+from voltreel.sources.feeds import FILES_PER_BATCH, read_feed
 from voltreel.sources.schemas import SCHEMAS
+from voltreel.storage.tables import VersionedTable
 from voltreel.streaming import clicks, lines, telemetry
 from voltreel.streaming.runner import BATCH_SECONDS, UNTIL_DRAINED
 
-# Each stream's start function, and the table whose columns its source has.
+
+class Stream(NamedTuple):
+    """A live job: the table whose columns its source has, and its three functions."""
+
+    source_table: str
+    start: Callable[..., StreamingQuery]
+    read: Callable[[SparkSession, str], DataFrame]
+    table: Callable[[SparkSession, str], VersionedTable]
+
+
 STREAMS = {
-    "telemetry": (telemetry.start_ingest, "device_log"),
-    "wide-telemetry": (telemetry.start_wide_ingest, "device_log"),
-    "hourly-stats": (telemetry.start_hourly_stats, "device_log"),
-    "ingest-health": (telemetry.start_health_monitor, "device_log"),
-    "clicks": (clicks.start_click_ingest, "click_feed"),
-    "click-counts": (clicks.start_titled_counts, "click_feed"),
-    "unknown-clicks": (clicks.start_unknown_clicks, "click_feed"),
-    "trending": (clicks.start_trending, "click_feed"),
-    "word-counts": (lines.start_word_counts, "text_feed"),
-    "running-totals": (lines.start_running_totals, "text_feed"),
-    "feed-matches": (lines.start_feed_matches, "text_feed"),
+    "telemetry": Stream(
+        "device_log", telemetry.start_ingest, telemetry.read_readings, readings_table
+    ),
+    "wide-telemetry": Stream(
+        "device_log", telemetry.start_wide_ingest, telemetry.read_wide, live_wide_table
+    ),
+    "fleet-state": Stream(
+        "device_log",
+        telemetry.start_fleet_state,
+        telemetry.read_fleet_state,
+        telemetry.fleet_state_table,
+    ),
+    "hourly-stats": Stream(
+        "device_log",
+        telemetry.start_hourly_stats,
+        telemetry.read_hourly_stats,
+        telemetry.hourly_stats_table,
+    ),
+    "ingest-health": Stream(
+        "device_log", telemetry.start_health_monitor, telemetry.read_health, telemetry.health_table
+    ),
+    "clicks": Stream(
+        "click_feed", clicks.start_click_ingest, clicks.read_clicks, clicks.clicks_table
+    ),
+    "click-counts": Stream(
+        "click_feed",
+        clicks.start_titled_counts,
+        clicks.read_titled_counts,
+        clicks.titled_counts_table,
+    ),
+    "unknown-clicks": Stream(
+        "click_feed",
+        clicks.start_unknown_clicks,
+        clicks.read_unknown_clicks,
+        clicks.unknown_clicks_table,
+    ),
+    "trending": Stream(
+        "click_feed", clicks.start_trending, clicks.read_trending, clicks.chart_table
+    ),
+    "running-totals": Stream(
+        "click_feed",
+        lines.start_running_totals,
+        lines.read_running_totals,
+        lines.running_totals_table,
+    ),
+    "feed-matches": Stream(
+        "click_feed", lines.start_feed_matches, lines.read_feed_matches, lines.feed_matches_table
+    ),
+    "word-counts": Stream(
+        "text_feed", lines.start_word_counts, lines.read_word_counts, lines.word_counts_table
+    ),
 }
 
 
@@ -39,32 +92,39 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if command.action == "list":
         for name in plans.__all__:
             print(f"{name:32}{inspect.getdoc(getattr(plans, name)).splitlines()[0]}")
-    elif command.action == "run":
-        _run(spark or build_session(command.job), command)
-    else:
-        _stream(spark or build_session(command.stream), command)
+        return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("voltreel").setLevel(logging.INFO)
+    actions = {"run": _run, "stream": _stream, "read": _read, "compact": _compact}
+    actions[command.action](spark or build_session(f"voltreel {command.name}"), command)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voltreel", description=__doc__)
     actions = parser.add_subparsers(dest="action", required=True)
     actions.add_parser("list", help="name and describe every job")
-
     run = actions.add_parser("run", help="run a job over a data folder")
-    run.add_argument("job", choices=plans.__all__, metavar="job")
+    stream = actions.add_parser("stream", help="start a stream, or resume it")
+    read = actions.add_parser("read", help="read a stream's results so far")
+    compact = actions.add_parser("compact", help="merge a stream's table; list unused folders")
+
+    run.add_argument("name", choices=plans.__all__, metavar="job")
     run.add_argument("--data", required=True, help="folder with the tables as <name>.parquet")
-    run.add_argument("--output", help="new folder for the result; without it some rows are shown")
 
-    stream = actions.add_parser("stream", help="start a stream, or resume it")
-    stream.add_argument("stream", choices=STREAMS)
+    for action in (stream, read, compact):
+        action.add_argument("name", choices=STREAMS)
+        action.add_argument("--target", required=True, help="folder of the stream's table")
     stream.add_argument("--source", required=True, help="folder, kafka:// or socket:// address")
     stream.add_argument("--second-source", help="the other feed, for feed-matches")
     stream.add_argument("--format", default="parquet", choices=["parquet", "json", "text"])
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--videos", help="the catalogue as Parquet, for streams that need it")
-    stream.add_argument("--target", required=True, help="folder of the table to write")
     stream.add_argument("--interval", type=float, default=BATCH_SECONDS, help="seconds per batch")
     stream.add_argument("--drain", action="store_true", help="stop when the source is worked off")
 
+    for action in (run, read):
+        action.add_argument("--where", help="a SQL condition on the rows of the result")
+        action.add_argument("--output", help="new folder for the result, in place of showing it")
     for action in (run, stream):
         action.add_argument(
             "--set",
@@ -77,26 +137,53 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, command: argparse.Namespace) -> None:
-    job = getattr(plans, command.job)
-    result = _call(job, command.set, spark=spark, data_dir=command.data)
-    if command.output:
-        result.write.parquet(command.output)
-    else:
-        result.show(truncate=60)
+    job = getattr(plans, command.name)
+    _deliver(_call(job, command.set, spark=spark, data_dir=command.data), command)
 
 
 def _stream(spark: SparkSession, command: argparse.Namespace) -> None:
-    start, table = STREAMS[command.stream]
+    stream = STREAMS[command.name]
+    options = {"file_format": command.format, "files_per_batch": command.files_per_batch}
     feeds = {"source": command.source, "second_source": command.second_source}
     inputs = {
-        name: read_feed(spark, address, table, file_format=command.format)
+        name: read_feed(spark, address, stream.source_table, **options)
         for name, address in feeds.items()
         if address
     }
     if command.videos:
         inputs["videos"] = spark.read.schema(SCHEMAS["videos"]).parquet(command.videos)
     interval = UNTIL_DRAINED if command.drain else command.interval
-    _call(start, command.set, target=command.target, interval=interval, **inputs).awaitTermination()
+    query = _call(stream.start, command.set, target=command.target, interval=interval, **inputs)
+    query.awaitTermination()
+
+
+def _read(spark: SparkSession, command: argparse.Namespace) -> None:
+    _existing_table(spark, command)
+    _deliver(STREAMS[command.name].read(spark, command.target), command)
+
+
+def _compact(spark: SparkSession, command: argparse.Namespace) -> None:
+    table = _existing_table(spark, command)
+    table.compact()
+    for folder in table.unused_folders():
+        print(folder)
+
+
+def _existing_table(spark: SparkSession, command: argparse.Namespace) -> VersionedTable:
+    """The stream's table. Another stream's rows would be merged by the wrong rules."""
+    table = STREAMS[command.name].table(spark, command.target)
+    if not table.is_stored_as_declared:
+        raise SystemExit(f"voltreel: {command.target} holds no table of {command.name}")
+    return table
+
+
+def _deliver(result: DataFrame, command: argparse.Namespace) -> None:
+    if command.where:
+        result = result.where(command.where)
+    if command.output:
+        result.write.parquet(command.output)
+    else:
+        result.show(truncate=60)
 
 
 def _call(function: Callable[..., Any], assignments: Sequence[str], **arguments: Any) -> Any:

@@ -21,27 +21,25 @@ def is_packet(text: Column) -> Column:
 
 def packet_type(packet: Column) -> Column:
     """The sensor type, from -128 to 127."""
-    return _bytes(packet, BODY_BYTES)[TYPE_BYTE].cast("int").bitwiseXOR(0x80) - 0x80
+    return _byte(packet, TYPE_BYTE).cast("int").bitwiseXOR(0x80) - 0x80
 
 
 def packet_value_bits(packet: Column) -> Column:
     """The 32 bits of the measured value. Unlike floats, they tell -0.0 and each NaN apart."""
-    body = _bytes(packet, BODY_BYTES)
-    return sum(body[position] * 256**rank for rank, position in enumerate(VALUE_BYTES))
+    return sum(_byte(packet, position) * 256**rank for rank, position in enumerate(VALUE_BYTES))
 
 
 def packet_crc(packet: Column) -> Column:
     """The checksum that the device sent, from 0 to 255."""
-    return _bytes(packet, BODY_BYTES)[CRC_BYTE].cast("int")
+    return _byte(packet, CRC_BYTE).cast("int")
 
 
 def expected_crc(packet: Column) -> Column:
     """The CRC-8 of the bytes before the checksum: start value 0, high bit first, no final XOR."""
     remainders = F.expr(f"array({', '.join(str(_crc_remainder(byte)) for byte in range(256))})")
-    content = _bytes(packet, HEADER_BYTES) | _bytes(packet, BODY_BYTES)
     crc = F.lit(0)
     for position in range(CRC_BYTE):
-        crc = F.get(remainders, crc.bitwiseXOR(content[position].cast("int")))
+        crc = F.get(remainders, crc.bitwiseXOR(_byte(packet, position).cast("int")))
     return crc
 
 
@@ -60,14 +58,15 @@ def float_from_bits(bits: Column) -> Column:
     return (size * (1 - 2 * F.shiftright(bits, 31))).cast("float")
 
 
-def _bytes(packet: Column, part: range) -> dict[int, Column]:
-    """The unsigned bytes of the header or the body, by position.
+def _byte(packet: Column, position: int) -> Column:
+    """The unsigned byte at a position.
 
-    All come from one conversion of text to number, which Spark evaluates once per row.
+    Converting text is slow. So the header and the body are each converted whole, which Spark
+    does once per row however many of their bytes are used.
     """
-    digits = F.substring(packet, 2 * part.start + 1, 2 * len(part))
-    number = F.conv(digits, 16, 10).try_cast("bigint")
-    return {at: F.shiftright(number, 8 * (part[-1] - at)).bitwiseAND(0xFF) for at in part}
+    part = HEADER_BYTES if position in HEADER_BYTES else BODY_BYTES
+    number = F.conv(F.substring(packet, 2 * part.start + 1, 2 * len(part)), 16, 10)
+    return F.shiftright(number.try_cast("bigint"), 8 * (part[-1] - position)).bitwiseAND(0xFF)
 
 
 def _crc_remainder(byte: int) -> int:

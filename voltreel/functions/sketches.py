@@ -1,12 +1,17 @@
-"""Mergeable summaries of fixed size."""
+"""Mergeable summaries of fixed size. A task sends one per group, however many rows it read."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2**14 registers give a standard error of 0.8% in about 16 KB.
 REGISTER_BITS = 14
+# A rank is then off by less than 0.04% of the values with 99% confidence, in about 100 KB.
+QUANTILE_SKETCH_SIZE = 8192
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -15,3 +20,19 @@ def distinct_sketch(value: Column) -> Column:
     They are hashed first, because the sketch would ignore the empty text.
     """
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), REGISTER_BITS)
+
+
+def sketched_quantiles(value: Column, quantiles: Sequence[float]) -> Column:
+    """Aggregate floats into an array of their quantiles, by a KLL sketch. Each is a real value."""
+    sketch = F.kll_sketch_agg_float(value, QUANTILE_SKETCH_SIZE)
+    return F.kll_sketch_get_quantile_float(sketch, F.lit(list(quantiles)))
+
+
+def frequent_items(value: Column, share: float, error: float) -> Column:
+    """Aggregate values into an array of ``(item, count)``, by a Misra-Gries sketch.
+
+    It has every value with at least ``share`` of the rows, and maybe others. A count is off by at
+    most ``error`` of the rows, which must be below a third of ``share``.
+    """
+    places, counters = math.ceil(1 / (share - 2 * error)), math.ceil(3 / error)
+    return F.call_function("approx_top_k", value, F.lit(places), F.lit(counters))

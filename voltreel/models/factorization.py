@@ -1,7 +1,10 @@
-"""A rating as the overall mean, plus a user's and a video's bias, plus the product of their factors.
+"""A rating as the mean, plus a user's and a video's bias, plus the product of their factors.
 
 Fitted by alternating least squares. Each half-step is a salted join and a sum, so a video with a
 third of all ratings is shared among the tasks; MLlib's ALS keeps a video's ratings in one block.
+
+The model knows a user or video by a 64-bit hash of its id, which makes every shuffle several
+times smaller. Should two ids collide, they merely share their parameters.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ FACTOR_PENALTY = 3.0
 
 
 class RatingModel(NamedTuple):
-    """``users`` and ``videos`` hold an id and ``terms``: the bias, then ``rank`` factors.
+    """``users`` and ``videos`` hold a ``model_key`` and ``terms``: the bias, then the factors.
 
     A model that had no ratings to learn from has no ``mean`` and predicts null.
     """
@@ -33,11 +36,11 @@ class RatingModel(NamedTuple):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with ``user_id`` and ``video_id``, known or not."""
-        users = self.users.withColumnRenamed("terms", "user_terms")
-        videos = self.videos.withColumnRenamed("terms", "video_terms")
-        joined = lookup_join(lookup_join(pairs, users, ["user_id"], "left"), videos, ["video_id"], "left")
+        rows = pairs.select("*", model_key("user"), model_key("video"))
+        for side, terms in [("user", self.users), ("video", self.videos)]:
+            rows = lookup_join(rows, terms.toDF(side, f"{side}_terms"), [side], "left")
         prediction = F.lit(self.mean) + self.lift(F.col("user_terms"), F.col("video_terms"))
-        return joined.select(*pairs.columns, prediction.alias("prediction"))
+        return rows.select(*pairs.columns, prediction.alias("prediction"))
 
     def lift(self, user_terms: Column, video_terms: Column) -> Column:
         """The expected rating less the mean. The null terms of an unseen id count as zeros."""
@@ -45,47 +48,64 @@ class RatingModel(NamedTuple):
         return sum(map(F.zeroifnull, [user_terms[0], video_terms[0], *products]))
 
 
+def model_key(side: str) -> Column:
+    """The column ``user`` or ``video``: the hash of ``user_id`` or ``video_id``."""
+    return F.xxhash64(f"{side}_id").alias(side)
+
+
 def fit_ratings(ratings: DataFrame, rank: int, sweeps: int) -> RatingModel:
-    """Fit stored rows of ``user_id``, ``video_id`` and ``rating``.
+    """Fit ``rank`` factors to stored rows of ``user_id``, ``video_id`` and ``rating``.
 
     A ``rank`` of 0 learns the biases alone.
     """
     mean = ratings.agg(F.avg("rating")).first()[0]
-    centred = ratings.select("user_id", "video_id", (F.col("rating") - (mean or 0.0)).alias("deviation"))
-    with_users = repeated_lookup(centred, ["user_id"])
-    with_videos = repeated_lookup(centred, ["video_id"])
-
-    start = [F.hash("user_id", F.lit(i)) / 2.0**31 for i in range(rank)]
-    videos = _best_terms(centred.withColumn("terms", F.array(F.lit(0.0), *start)), "video_id", rank)
+    deviation = (F.col("rating") - (mean or 0.0)).alias("deviation")
+    centred = ratings.select(model_key("user"), model_key("video"), deviation)
+    with_users = repeated_lookup(centred, ["user"])
+    with_videos = repeated_lookup(centred, ["video"])
+    solver = _RidgeSolver(rank)
+
+    start = [F.hash("user", F.lit(i)) / 2.0**31 for i in range(rank)]
+    videos = solver.best_terms(centred.withColumn("terms", F.array(F.lit(0.0), *start)), "video")
     for _ in range(sweeps - 1):
-        users = _best_terms(with_videos(videos), "user_id", rank)
-        videos = _best_terms(with_users(users), "video_id", rank)
+        users = solver.best_terms(with_videos(videos), "user")
+        videos = solver.best_terms(with_users(users), "video")
     videos = run_steps(videos, centred)
-    users = run_steps(_best_terms(with_videos(videos), "user_id", rank), centred)
+    users = run_steps(solver.best_terms(lookup_join(centred, videos, ["video"]), "user"), centred)
     return RatingModel(mean, rank, users, videos)
 
 
-def _best_terms(rated: DataFrame, key: str, rank: int) -> DataFrame:
-    """One ridge regression per key, given in ``terms`` those of each rating's other side.
+class _RidgeSolver:
+    """One ridge regression per key, as column expressions.
 
     Column ``a<i>_<j>`` is entry ``j`` of normal equation ``i``, the last being its right-hand
     side. The penalties make the system positive definite, so elimination needs no pivoting.
     """
-    size = rank + 1
-    inputs = ["1D", *(f"terms[{i}]" for i in range(1, size)), "(deviation - terms[0])"]
-    penalties = [BIAS_PENALTY] + rank * [FACTOR_PENALTY]
-    sums = [
-        F.expr(f"sum({inputs[i]} * {inputs[j]}) + {penalties[i] * (i == j)}D AS a{i}_{j}")
-        for i, j in product(range(size), range(size + 1))
-    ]
-    equations = rated.groupBy(key).agg(*sums)
-    for p in range(size):
-        equations = equations.withColumns(
+
+    def __init__(self, rank: int):
+        size = rank + 1
+        inputs = ["1D", *(f"terms[{i}]" for i in range(1, size)), "(deviation - terms[0])"]
+        penalties = [BIAS_PENALTY] + rank * [FACTOR_PENALTY]
+        self._sums = [
+            # With the factors in a fixed order, Spark sums the two halves of the matrix once.
+            F.expr(
+                f"sum({inputs[min(i, j)]} * {inputs[max(i, j)]}) + {penalties[i] * (i == j)}D"
+            ).alias(f"a{i}_{j}")
+            for i, j in product(range(size), range(size + 1))
+        ]
+        self._eliminations = [
             {
-                f"a{i}_{j}": F.expr(f"a{i}_{j} - a{i}_{p} * a{p}_{j} / a{p}_{p}")
-                for i, j in product(range(size), range(p + 1, size + 1))
-                if i != p
+                f"a{i}_{j}": F.expr(f"a{i}_{j} - a{i}_{pivot} * a{pivot}_{j} / a{pivot}_{pivot}")
+                for i, j in product(range(size), range(pivot + 1, size + 1))
+                if i != pivot
             }
-        )
-    solution = [F.expr(f"a{i}_{size} / a{i}_{i}") for i in range(size)]
-    return equations.select(key, F.array(*solution).alias("terms"))
+            for pivot in range(size)
+        ]
+        self._solution = F.array(*(F.expr(f"a{i}_{size} / a{i}_{i}") for i in range(size)))
+
+    def best_terms(self, rated: DataFrame, key: str) -> DataFrame:
+        """The ``terms`` of each key, given in ``terms`` those of each rating's other side."""
+        equations = rated.groupBy(key).agg(*self._sums)
+        for elimination in self._eliminations:
+            equations = equations.withColumns(elimination)
+        return equations.select(key, self._solution.alias("terms"))

@@ -14,7 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltreel.models.factorization import RatingModel
+from voltreel.models.factorization import RatingModel, model_key
 from voltreel.operators.joins import lookup_join
 from voltreel.operators.keyed import rank_per_key, top_k_per_key
 from voltreel.storage.scratch import materialize
@@ -34,12 +34,13 @@ def recommend(model: RatingModel, rated: DataFrame, videos: DataFrame, k: int) -
     users = materialize(
         rated.groupBy("user_id")
         .agg((F.count("*") + k).alias("reach"))
-        .join(model.users, "user_id", "left")
+        .select("*", model_key("user"))
+        .join(model.users, "user", "left")
         .select("user_id", "reach", group, F.zeroifnull(F.col("terms")[0]).alias("bias"))
     )
     scored = (
-        videos.select("video_id")
-        .join(model.videos, "video_id", "left")
+        videos.select("video_id", model_key("video"))
+        .join(model.videos, "video", "left")
         .select("*", F.posexplode(tastes).alias("group", "taste"))
         .select("group", "video_id", model.lift(F.col("taste"), F.col("terms")).alias("lift"))
     )

@@ -1,8 +1,7 @@
 """Which items share a basket: movies on a playlist, actors in a cast.
 
-The input is a stored table of distinct ``(item, basket)`` rows. Joining it to itself costs the
-square of each basket, which one huge basket makes unaffordable. The results here are exact
-without that:
+The input has distinct ``(item, basket)`` rows. Joining it to itself costs the square of each
+basket, which one huge basket makes unaffordable. The results here are exact without that:
 
 * An item's *anchors* are its few largest baskets among the large ones. Two items are never paired
   through a basket that is an anchor of both.
@@ -11,6 +10,9 @@ without that:
   The largest basket ends exactly one profile, the second largest at most two.
 * Only the rest is written out as pairs: small baskets, at a bounded cost per row, and the large
   baskets of items that have more of them than anchors.
+
+Take a million items in basket A, half of which are also in basket B. There are two profiles, [A]
+and [A, B], with a million and half a million members, where a self-join has 10**12 rows.
 """
 
 from __future__ import annotations
@@ -27,51 +29,56 @@ from voltreel.storage.scratch import materialize
 
 SMALL_BASKET = 256
 ANCHORS = 8
+# Finding the anchors costs about as much as writing out this many pairs per row.
+ANCHORING_COST = 12
 
 
 class Partners(NamedTuple):
     """Who shares baskets with whom. An item counts as its own partner.
 
-    The two profile tables are None when no basket is large.
+    Items go by numbers from 0 up, which keep their order and are far cheaper to shuffle than
+    text. Profiles go by negative numbers. Their two tables are None if there are no anchors.
     """
 
+    names: DataFrame
+    """``(name, item)``: each item as it was given, and its number."""
     pairs: DataFrame
     """``(item, other, anchors_shared)``, once per shared basket that is not an anchor of both."""
-    profiles: DataFrame | None
+    profiles: DataFrame | None = None
     """``(item, profile)``, once per anchor of the item."""
-    profile_members: DataFrame | None
+    profile_members: DataFrame | None = None
     """``(profile, other, anchors_shared)`` for the items anchored in a profile's last basket."""
 
+    def named(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Stored rows with the item numbers in ``columns`` turned back into names."""
+        for column in columns:
+            joined = lookup_join(rows, self.names.toDF("name", column), [column])
+            rows = joined.withColumn(column, F.col("name")).select(rows.columns)
+        return rows
+
 
 def find_partners(
     contents: DataFrame, small_basket: int = SMALL_BASKET, anchors: int = ANCHORS
 ) -> Partners:
     """Describe all shared baskets. The two limits change the cost, never the meaning."""
-    large = materialize(
-        contents.groupBy("basket")
-        .agg(F.count("*").alias("size"))
-        .where(F.col("size") > small_basket)
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    if large.isEmpty():
-        spread = contents.repartition(shuffle_partitions(contents), "basket")
-        pairs = spread.join(spread.withColumnRenamed("item", "other"), "basket")
-        return Partners(pairs.select("item", "other", F.lit(0).alias("anchors_shared")), None, None)
-
-    rows = _with_anchors(contents, large, anchors)
-    anchored = rows.where(F.col("depth") > 0)
-    loose = rows.where(F.col("depth") == 0)
-    mirrored = _meet(loose.where(F.col("size").isNotNull()), anchored, small_basket)
-    pairs = _meet(loose, rows, small_basket).union(mirrored.select("other", "item", "anchors_shared"))
-
-    leading = F.slice("anchors", 1, F.col("depth"))
-    profile = F.concat_ws(",", leading.cast("array<string>"))
-    stand_ins = anchored.select(profile.alias("item"), "basket", "size", leading.alias("anchors"))
-    return Partners(
-        pairs,
-        anchored.select("item", profile.alias("profile")),
-        _meet(stand_ins.distinct(), anchored, small_basket).withColumnRenamed("item", "profile"),
+    names, numbered = _number_items(contents)
+    sizes = numbered.groupBy("basket").agg(F.count("*").alias("size"))
+    large = sizes.where(F.col("size") > small_basket)
+    large = materialize(large.withColumn("number", F.monotonically_increasing_id()))
+    sized = lookup_join(numbered, large, ["basket"], "left")
+
+    large_pairs = large.agg(F.sum(F.pow("size", 2))).first()[0]
+    if large_pairs is None or large_pairs <= ANCHORING_COST * numbered.count():
+        rows = sized.withColumn("anchors", F.lit(None).cast("array<bigint>"))
+        return Partners(names, _meet(rows, rows, small_basket))
+
+    rows = _with_anchors(sized, anchors)
+    anchored, loose = rows.where(F.col("depth") > 0), rows.where(F.col("depth") == 0)
+    mirrored = _meet(loose.dropna(subset="size"), anchored, small_basket)
+    pairs = _meet(loose, rows, small_basket).union(
+        mirrored.select("other", "item", "anchors_shared")
     )
+    return Partners(names, pairs, *_profiles(anchored, small_basket))
 
 
 def top_partners(partners: Partners, k: int) -> DataFrame:
@@ -88,24 +95,32 @@ def top_partners(partners: Partners, k: int) -> DataFrame:
         .agg((F.count("*") + F.max("anchors_shared")).alias("shared"))
     )
     best = top_k_per_key(counted, ["item"], order, k)
-    if partners.profiles is None:
-        return best
-
-    members = partners.profile_members.withColumnRenamed("anchors_shared", "shared")
-    # One more than k, because the item itself may be among the leaders.
-    leaders = (
-        top_k_per_key(members, ["profile"], order, k + 1)
-        .groupBy("profile")
-        .agg(F.collect_list(F.struct("other", "shared")).alias("leaders"))
-    )
-    implied = lookup_join(partners.profiles, materialize(leaders), ["profile"])
-    candidates = best.drop("place").unionByName(implied.select("item", F.inline("leaders")))
-    return top_k_per_key(max_per_key(candidates.where(is_other), ["item", "other"]), ["item"], order, k)
 
+    if partners.profiles is not None:
+        members = partners.profile_members.withColumnRenamed("anchors_shared", "shared")
+        # One more than k, because the item itself may be among the leaders.
+        leaders = (
+            top_k_per_key(members, ["profile"], order, k + 1)
+            .groupBy("profile")
+            .agg(F.collect_list(F.struct("other", "shared")).alias("leaders"))
+        )
+        implied = lookup_join(partners.profiles, materialize(leaders), ["profile"])
+        candidates = best.drop("place").unionByName(implied.select("item", F.inline("leaders")))
+        counted = max_per_key(candidates.where(is_other), ["item", "other"])
+        best = top_k_per_key(counted, ["item"], order, k)
+    return partners.named(materialize(best), "item", "other")
+
+
+def _number_items(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table of names, and ``contents`` with numbers for items."""
+    by_name = contents.withColumnRenamed("item", "name")
+    ordered = by_name.select("name").distinct().orderBy("name")
+    names = materialize(ordered.withColumn("item", F.monotonically_increasing_id()))
+    return names, materialize(lookup_join(by_name, names, ["name"]).select("item", "basket"))
 
-def _with_anchors(contents: DataFrame, large: DataFrame, limit: int) -> DataFrame:
+
+def _with_anchors(sized: DataFrame, limit: int) -> DataFrame:
     """Add the item's ``anchors`` and ``depth``, the basket's position among them or 0."""
-    sized = lookup_join(contents, large, ["basket"], "left")
     anchors = (
         top_k_per_key(sized.dropna(subset="size"), ["item"], [F.desc("size"), "number"], limit)
         .groupBy("item")
@@ -119,6 +134,21 @@ def _with_anchors(contents: DataFrame, large: DataFrame, limit: int) -> DataFram
     )
 
 
+def _profiles(anchored: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
+    """The two profile tables. A profile visits its last basket in place of all its items."""
+    visits = anchored.withColumn("anchors", F.slice("anchors", 1, F.col("depth")))
+    stand_ins = materialize(
+        visits.select("basket", "size", "anchors")
+        .distinct()
+        .withColumn("item", -1 - F.monotonically_increasing_id())
+    )
+    numbers = stand_ins.select("anchors", F.col("item").alias("profile"))
+    return (
+        lookup_join(visits.select("item", "anchors"), numbers, ["anchors"]).drop("anchors"),
+        _meet(stand_ins, anchored, tile_size).withColumnRenamed("item", "profile"),
+    )
+
+
 def _meet(visitors: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
     """Pair each visitor with the members of its basket, a large basket tile by tile."""
     tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))

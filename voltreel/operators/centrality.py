@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from voltreel.operators.baskets import Partners
 from voltreel.operators.iteration import run_steps
 from voltreel.operators.joins import repeated_lookup
-from voltreel.operators.keyed import sum_per_key
 from voltreel.storage.scratch import materialize
 
 # Steps chained in one Spark job, before lineage is cut and the error is measured.
@@ -40,7 +39,8 @@ def page_rank(partners: Partners, damping: float = 0.85, tolerance: float = 0.01
         state = run_steps(state, links.edges)
         error = _error_bound(state, damping, tolerance / 5)
         if error <= tolerance:
-            return state.select("item", "degree", F.col("plain").alias("score"))
+            scores = state.select("item", "degree", F.col("plain").alias("score"))
+            return partners.named(scores, "item")
         needed = math.acosh(error / tolerance) / math.acosh(1 / damping)
         steps = min(math.ceil(needed) + 1, STEPS_PER_JOB)
     raise ArithmeticError(f"a tolerance of {tolerance} is beyond floating-point precision here")
@@ -48,7 +48,7 @@ def page_rank(partners: Partners, damping: float = 0.85, tolerance: float = 0.01
 
 def _step(damping: float) -> list[Column]:
     """The next state. ``plain`` is what the equations make of the scores; ``boost`` overshoots."""
-    plain = 1 - damping + damping * F.col("received")
+    plain = 1 - damping + damping * (F.col("total") - _share())
     boost = F.col("boost")
     return [
         F.col("item"),
@@ -74,70 +74,65 @@ def _error_bound(state: DataFrame, damping: float, slack: float) -> float:
     return (max(a, 0.0) + slack) / (1 - slack)
 
 
+def _share() -> Column:
+    """What an item gives to each of its partners."""
+    return F.col("score") / F.greatest("degree", F.lit(1))
+
+
 class _Links:
-    """Sums over each item's partners, every partner counted once.
+    """Sums over each item's partners, itself among them, every one counted once.
 
     An edge leads from an item to an *address*: a partner, the item itself, or a profile whose
     total is then passed on to all items that have it.
     """
 
     def __init__(self, partners: Partners):
-        pairs = partners.pairs.where(F.col("anchors_shared") == 0).select("item", "other")
-        direct = pairs.distinct().select(
-            "item",
-            F.col("other").alias("address"),
-            F.lit(1).alias("weight"),
-            (F.col("item") == F.col("other")).alias("own"),
-        )
+        pairs = partners.pairs.where(F.col("anchors_shared") == 0)
+        direct = pairs.select("item", F.col("other").alias("address")).distinct()
+        direct = direct.withColumn("weight", F.lit(1))
+        own = F.col("item") == F.col("address")
         if partners.profiles is None:
             self.edges = materialize(direct)
             self._pass_on = None
         else:
-            self.edges = materialize(_with_profile_edges(direct, partners))
-            receivers = self.edges.where("own").select("address", "item")
-            receivers = receivers.union(partners.profiles.select(_profile_address(), "item"))
+            self.edges = materialize(direct.union(_profile_edges(partners)))
+            receivers = self.edges.where(own).select("item", "address").union(partners.profiles)
             self._pass_on = repeated_lookup(materialize(receivers), ["address"])
         self._send = repeated_lookup(self.edges, ["item"])
 
+        carried = ["degree", "score", "previous", "boost"]
+        self._by_address = [
+            F.sum(F.col("weight") * _share()).alias("total"),
+            *(F.max(F.when(own, F.col(name))).alias(name) for name in carried),
+        ]
+        self._by_item = [F.sum(name).alias(name) for name in ["total", *carried]]
+
     def degrees(self) -> DataFrame:
         """``(item, degree)``."""
-        return self._gather(self.edges.select("address", "weight")).select("item", "degree")
+        total = [F.sum("weight").alias("weight")]
+        counts = self._gather(self.edges, total, total)
+        return counts.select("item", (F.col("weight") - 1).alias("degree"))
 
     def spread(self, state: DataFrame) -> DataFrame:
-        """The state with ``received``, the sum of ``score / degree`` over the item's partners.
+        """The state with ``total``, the sum of the shares of the item and its partners.
 
         An item's own columns travel along its edge to itself. The state is thus used once per
         step, and a chain of steps makes a plan of linear size.
         """
-        share = F.col("score") / F.greatest("degree", F.lit(1))
-        own = [F.when(F.col("own"), F.col(c)).alias(c) for c in ("score", "previous", "boost")]
-        flows = self._send(state).select(
-            "address", "weight", (F.col("weight") * share).alias("received"), *own
-        )
-        return self._gather(flows).withColumn("received", F.col("received") - share)
-
-    def _gather(self, flows: DataFrame) -> DataFrame:
-        """Per item, its degree and the totals of what flows to it, from itself too."""
-        if self._pass_on:
-            flows = self._pass_on(sum_per_key(flows, ["address"])).drop("address")
-        totals = sum_per_key(flows.withColumnRenamed("address", "item"), ["item"])
-        return totals.withColumn("degree", F.col("weight") - 1)
-
-
-def _with_profile_edges(direct: DataFrame, partners: Partners) -> DataFrame:
-    # A member that also shares an earlier anchor is counted by a shorter profile.
-    to_profiles = partners.profile_members.where(F.col("anchors_shared") == 1).select(
-        "other", _profile_address(), F.lit(1), F.lit(False)
-    )
-    # An anchored item is counted by its own first profile, so its edge to itself has no weight.
-    to_self = partners.profiles.select("item", _item_address("item"), F.lit(0), F.lit(True))
-    to_items = direct.withColumn("address", _item_address("address"))
-    return to_items.union(to_profiles).union(to_self.distinct())
-
+        return self._gather(self._send(state), self._by_address, self._by_item)
 
-def _item_address(column: str) -> Column:
-    return F.concat(F.lit("i"), column)
+    def _gather(
+        self, flows: DataFrame, by_address: list[Column], by_item: list[Column]
+    ) -> DataFrame:
+        if self._pass_on is None:
+            return flows.groupBy(F.col("address").alias("item")).agg(*by_address)
+        totals = flows.groupBy("address").agg(*by_address)
+        return self._pass_on(totals).groupBy("item").agg(*by_item)
 
 
-def _profile_address() -> Column:
-    return F.concat(F.lit("p"), "profile")
+def _profile_edges(partners: Partners) -> DataFrame:
+    # A member that also shares an earlier anchor is counted by a shorter profile.
+    members = partners.profile_members.where(F.col("anchors_shared") == 1)
+    # An anchored item is counted by its own first profile, so its edge to itself has no weight.
+    to_self = partners.profiles.select("item").distinct().select("item", "item", F.lit(0))
+    return members.select("other", "profile", F.lit(1)).union(to_self)

@@ -41,7 +41,9 @@ def connected_components(contents: DataFrame) -> DataFrame:
         links = roots.select("root", own_root.over(Window.partitionBy("item")).alias("own_root"))
         edges = materialize(
             links.where(F.col("root") != F.col("own_root"))
-            .select(F.least(*links.columns).alias("item"), F.greatest(*links.columns).alias("other"))
+            .select(
+                F.least(*links.columns).alias("item"), F.greatest(*links.columns).alias("other")
+            )
             .distinct()
         )
         if edges.isEmpty():

@@ -16,6 +16,8 @@ from voltreel.operators.sizing import fits_broadcast, shuffle_partitions
 HOT_KEY_ROWS = 10_000
 # Keys beyond the 1,000 hottest hold under 0.1% of the rows each and are joined unsalted.
 MAX_HOT_KEYS = 1_000
+# A key that is just hot is seen about this often while the frequencies are estimated.
+SIGHTINGS = 100
 
 _SALT = "_salt"
 
@@ -32,7 +34,7 @@ def lookup_join(
 
     The dimension is broadcast if its stored size is within the session's limit, so it should
     be read from a table or materialized. Beyond the limit the hot keys of ``facts`` are found
-    in one pre-aggregated pass over the key columns, and salted.
+    in one pass over the key columns, and salted.
     """
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), keys, how, nulls_match)
@@ -50,9 +52,15 @@ def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFram
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys. A collision merely salts a key without need."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
+    """Hashes of the most frequent keys; none if the rows are few enough for one task.
+
+    The frequencies are estimates. They decide only which keys a join salts, never its result.
+    """
+    if fits_broadcast(rows):
+        return []
+    share = min(1.0, SIGHTINGS / HOT_KEY_ROWS)
+    counts = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
+    hottest = counts.where(F.col("count") > share * HOT_KEY_ROWS).orderBy(F.desc("count"))
     return [row.key for row in hottest.take(MAX_HOT_KEYS)]
 
 
@@ -72,7 +80,9 @@ def distinct_pairs(values: DataFrame, first: str, second: str, blocks: int = 16)
     own_block = F.pmod(F.hash("value"), F.lit(blocks))
     each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = distinct.select(F.col("value").alias(first), own_block.alias("i"), each_block.alias("j"))
-    right = distinct.select(F.col("value").alias(second), each_block.alias("i"), own_block.alias("j"))
+    right = distinct.select(
+        F.col("value").alias(second), each_block.alias("i"), own_block.alias("j")
+    )
     return (
         left.repartition(shuffle_partitions(values), "i", "j")
         .join(right.hint("shuffle_hash"), ["i", "j"])

@@ -67,28 +67,21 @@ def upsert(
     stored: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
-    written: Mapping[str, Column] | None = None,
+    written: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The stored rows after writing ``changes``, which has one row per key.
 
     The columns that both have are overwritten, also with null; the others stay, or are null for
-    a new key. ``written`` can limit a column to the changes that meet a condition.
+    a new key. ``written`` can name for a column the boolean that tells which changes set it.
     """
-    new_names = {
-        name: f"_new_{name}" for name in stored.columns if name in changes.columns and name not in keys
-    }
-    marked = changes.withColumnsRenamed(new_names).withColumn("_changed", F.lit(True))
-    conditions = {name: F.col("_changed") for name in new_names} | dict(written or {})
-    return (
-        stored.join(marked, list(keys), "full")
-        .withColumns(
-            {
-                name: F.when(F.col("_changed") & conditions[name], F.col(new)).otherwise(F.col(name))
-                for name, new in new_names.items()
-            }
-        )
-        .select(stored.columns)
-    )
+    shared = [name for name in stored.columns if name in changes.columns and name not in keys]
+    incoming = changes.select(*keys, F.struct(*changes.drop(*keys).columns).alias("_change"))
+    overwritten = {}
+    for name in shared:
+        flag = (written or {}).get(name)
+        applies = F.col("_change")[flag] if flag else F.col("_change").isNotNull()
+        overwritten[name] = F.when(applies, F.col("_change")[name]).otherwise(F.col(name))
+    return stored.join(incoming, list(keys), "full").withColumns(overwritten).select(stored.columns)
 
 
 def _reduce(rows: DataFrame, keys: Sequence[str], aggregate: Callable[[str], Column]) -> DataFrame:

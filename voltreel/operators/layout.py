@@ -75,8 +75,19 @@ def partition_sizes(rows: DataFrame) -> DataFrame:
     every = rows.sparkSession.range(partitions).select(F.col("id").cast("int"), F.lit(0))
     sizes = filled.union(every).groupBy("partition_id").agg(F.sum("rows").alias("row_count"))
     share = percent(F.col("row_count"), sizes.agg(F.sum("row_count")).scalar())
-    return sizes.withColumns({"partition_count": F.lit(partitions), "row_percent": share}).withColumn(
-        "skew", F.col("row_percent") * partitions / 100
+    sizes = sizes.withColumns({"partition_count": F.lit(partitions), "row_percent": share})
+    return sizes.withColumn("skew", F.col("row_percent") * partitions / 100)
+
+
+def key_sizes(rows: DataFrame, key: str) -> DataFrame:
+    """One row about the groups that a key forms, null among them: their number and the largest."""
+    largest, total = F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))
+    groups = rows.groupBy(key).count()
+    return groups.agg(
+        total.alias("row_count"),
+        F.count("*").alias("key_count"),
+        largest.alias("largest_key_rows"),
+        percent(largest, total).alias("largest_key_percent"),
     )
 
 

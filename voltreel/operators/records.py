@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from voltreel.functions import packets
 from voltreel.functions.evaluation import computed_once
 from voltreel.functions.text import delete_characters, parse_int, trim_blanks
+from voltreel.functions.times import epoch_seconds
 
 # What printing a list of Python 2 strings puts around the fields.
 LIST_MARKS = "[]'"
 UNICODE_MARK = "u"
 
+# An entry is on time if its sample time and its arrival are at most this far apart.
+CLOCK_TOLERANCE_SECONDS = 60
+
 REJECTS_SCHEMA = "entry_id bigint, received_at timestamp_ntz, payload string, reason string"
 
 _FIELDS = ["device_id", "time_text", "packet"]
@@ -70,6 +74,11 @@ def without_decoded_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("payload", needed).drop("packet", "value_bits")
 
 
+def delivery_delay() -> Column:
+    """The seconds from a valid entry's sample time to its arrival, fractions included."""
+    return epoch_seconds(F.col("received_at")) - F.col("sample_time")
+
+
 def sent_device_id(payload: Column) -> Column:
     """The id as the device sent it, with every ``u`` but the one before its opening quote."""
     field = F.regexp_replace(F.substring_index(payload, ",", 1), r"\A([^']*)u'", "$1")

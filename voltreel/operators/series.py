@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A stretch is 2**18 seconds, about three days. Shifts floor negative times and cannot overflow.
@@ -26,7 +26,7 @@ def gaps(rows: DataFrame, key: str, time: str, longer_than: int) -> DataFrame:
     slots = (
         rows.groupBy(key, F.shiftright(time, slot_bits))
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        .withColumn("stretch", F.shiftright("first", STRETCH_BITS))
+        .withColumn("stretch", _stretch("first"))
     )
     stretches = slots.groupBy(key, "stretch").agg(
         F.min("first").alias("first"), F.max("last").alias("last")
@@ -44,13 +44,49 @@ def gaps(rows: DataFrame, key: str, time: str, longer_than: int) -> DataFrame:
     )
 
 
+def runs(
+    rows: DataFrame, key: str, time: str, state: str, longest_pause: int, sums: Sequence[str]
+) -> DataFrame:
+    """The periods in which a key stays in one non-null ``state`` without too long a pause.
+
+    ``rows`` has one row per key and time. A run has its ``first`` and ``last`` time and the
+    totals of ``sums``. Only the runs near the edge of a stretch are looked at a second time.
+    """
+    totals = [F.min("first").alias("first"), F.max("last").alias("last")]
+    totals += [F.sum(name).alias(name) for name in sums]
+
+    def join_up(spans: DataFrame, within: list[str], part: Column) -> DataFrame:
+        """Merge the neighbouring spans that belong to one run but lie in different parts."""
+        order = Window.partitionBy(*within).orderBy("first")
+        continues = (
+            (F.col(state) == F.lag(state).over(order))
+            & (F.col("first") - F.lag("last").over(order) <= longest_pause)
+            & (part != F.lag(part).over(order))
+        )
+        return (
+            spans.withColumn("starts", F.when(continues, 0).otherwise(1))
+            .withColumn("run", F.sum("starts").over(order))
+            .groupBy(*within, "run", state)
+            .agg(*totals)
+            .select(key, state, "first", "last", *sums)
+        )
+
+    first, last = F.col("first"), F.col("last")
+    points = rows.withColumns({"first": F.col(time), "last": F.col(time)})
+    pieces = join_up(points.withColumn("stretch", _stretch(time)), [key, "stretch"], first)
+    at_edge = _stretch(first - longest_pause) != _stretch(last + longest_pause)
+    # A run away from the edges is a group of its own, and passes through unchanged.
+    grouped = pieces.withColumn("alone", F.when(~at_edge, first))
+    return join_up(grouped, [key, "alone"], _stretch(first))
+
+
 def forward_fill(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     """Replace each null in ``columns`` by the key's latest earlier value, however old.
 
     ``rows`` has one row per key and time. What a stretch inherits from the earlier ones joins it
     as an extra row without a time, which sorts first.
     """
-    cut = rows.withColumn("_stretch", F.shiftright(time, STRETCH_BITS))
+    cut = rows.withColumn("_stretch", _stretch(time))
     closing = cut.groupBy(key, "_stretch").agg(
         *(F.max_by(c, F.when(F.col(c).isNotNull(), F.col(time))).alias(c) for c in columns)
     )
@@ -65,3 +101,7 @@ def _last_values(
 ) -> DataFrame:
     frame = order.rowsBetween(Window.unboundedPreceding, up_to)
     return rows.withColumns({c: F.last(c, ignorenulls=True).over(frame) for c in columns})
+
+
+def _stretch(time: Column | str) -> Column:
+    return F.shiftright(time, STRETCH_BITS)

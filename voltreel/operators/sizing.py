@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # The least and the most stored bytes that are worth a task.
-TASK_BYTES = (256 * 2**10, 16 * 2**20)
+TASK_BYTES = (256 * 2**10, 64 * 2**20)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -50,6 +50,7 @@ from voltreel.plans.catalog.integrity import (
     orphan_ratings,
 )
 from voltreel.plans.catalog.layouts import (
+    key_skew_report,
     partition_size_report,
     popular_title_split,
     videos_hash_partition,
@@ -58,6 +59,7 @@ from voltreel.plans.catalog.layouts import (
 from voltreel.plans.catalog.reports import (
     catalog_average_rating,
     catalog_shared_year_titles,
+    catalog_title_matches,
     catalog_union,
     movie_title_lookup,
     videos_by_release_date,
@@ -73,11 +75,13 @@ from voltreel.plans.favorites.updates import actor_favorites_save, favorites_par
 from voltreel.plans.playlists.maintenance import playlist_copy_repair, playlist_enrich_write_back
 from voltreel.plans.playlists.reports import movies_listed_together, playlist_summary
 from voltreel.plans.telemetry.audits import (
+    device_clock_audit,
     device_id_cleanup_audit,
     telemetry_checksum_audit,
     telemetry_overwrite_audit,
 )
 from voltreel.plans.telemetry.devices import (
+    battery_charge_sessions,
     device_daily_energy,
     device_latest_state,
     device_reporting_gaps,
@@ -102,6 +106,7 @@ from voltreel.plans.telemetry.reshaping import (
     telemetry_wide_table,
 )
 from voltreel.plans.telemetry.streams import (
+    fleet_state_stream,
     ingest_health_stream,
     telemetry_ingest_stream,
     telemetry_wide_stream,
@@ -123,8 +128,10 @@ __all__ = [
     "approx_frequent_words",
     "approx_raters_by_genre",
     "approx_sensor_quantiles",
+    "battery_charge_sessions",
     "catalog_average_rating",
     "catalog_shared_year_titles",
+    "catalog_title_matches",
     "catalog_union",
     "click_count_titles_stream",
     "click_ingest_stream",
@@ -132,17 +139,20 @@ __all__ = [
     "costar_groups",
     "csv_catalog_load",
     "csv_field_count",
+    "device_clock_audit",
     "device_daily_energy",
     "device_id_cleanup_audit",
     "device_latest_state",
     "device_profile_clusters",
     "device_reporting_gaps",
     "favorites_partial_upsert",
+    "fleet_state_stream",
     "genre_cooccurrence",
     "genre_pairs",
     "genre_share_by_year",
     "ingest_health_stream",
     "integrity_report",
+    "key_skew_report",
     "latest_five_per_actor",
     "listed_title_length_stats",
     "listed_titles_of_year",

@@ -19,7 +19,9 @@ def videos_of(spark: SparkSession, data_dir: str, actor: str) -> DataFrame:
     return read_table(spark, data_dir, "videos_by_actor").where(F.col("actor") == actor)
 
 
-def actor_video_records(spark: SparkSession, data_dir: str, *, actor: str = FEATURED_ACTOR) -> DataFrame:
+def actor_video_records(
+    spark: SparkSession, data_dir: str, *, actor: str = FEATURED_ACTOR
+) -> DataFrame:
     """Read one actor's videos as typed records of date, title and optional description."""
     return as_records(videos_of(spark, data_dir, actor), VIDEO_RECORD)
 

@@ -26,7 +26,9 @@ def costar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def actor_separation(spark: SparkSession, data_dir: str, *, actor: str = FEATURED_ACTOR) -> DataFrame:
+def actor_separation(
+    spark: SparkSession, data_dir: str, *, actor: str = FEATURED_ACTOR
+) -> DataFrame:
     """Degrees of separation between one actor and every other; null where no chain leads."""
     casts = _casts(spark, data_dir)
     everyone = casts.select("item", F.lit(None).cast("int").alias("hops"))
@@ -39,8 +41,8 @@ def actor_separation(spark: SparkSession, data_dir: str, *, actor: str = FEATURE
 
 def actor_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each actor is in the network, by PageRank to within 1%."""
-    casts = materialize(_casts(spark, data_dir).distinct())
-    return page_rank(find_partners(casts)).toDF("actor", "costar_count", "score")
+    costars = find_partners(_casts(spark, data_dir).distinct())
+    return page_rank(costars).toDF("actor", "costar_count", "score")
 
 
 def _casts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltreel.functions.sketches import distinct_sketch
+from voltreel.functions.sketches import distinct_sketch, frequent_items
 from voltreel.functions.text import as_set
 from voltreel.operators.joins import lookup_join
 from voltreel.operators.keyed import top_k_per_key
 from voltreel.plans.audience.ratings import valid_ratings
 from voltreel.sources.tables import read_table
 
+# The vocabulary is split by hash, so that this many tasks share the merging of its sketches.
+VOCABULARY_PARTS = 16
+
 
 def video_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per video with its clicks, ratings and cast size.
@@ -66,21 +69,26 @@ def approx_raters_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str, *, one_in: int = 200) -> DataFrame:
-    """Find the words that make up at least one in 200 of the text feed's words.
+def approx_frequent_words(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
+    """Find the words that make up at least 0.5% of the text feed, with approximate counts.
 
-    Callers may rely only on approximate counts. At present they are exact: each task sends one
-    counter per word it saw, which costs no more than a sketch would.
+    One pass in fixed memory, however large the vocabulary. A count is off by at most a tenth of
+    ``share`` of all words, so no word below four fifths of ``share`` is reported.
     """
-    counts = (
+    error = share / 10
+    parts = (
         read_table(spark, data_dir, "text_feed")
         .select(F.explode(F.split("line", " ")).alias("word"))
         .where(F.col("word") != "")
-        .groupBy("word")
-        .agg(F.count("*").alias("estimated_count"))
+        .groupBy(F.pmod(F.hash("word"), F.lit(VOCABULARY_PARTS)))
+        .agg(F.count("*").alias("words"), frequent_items(F.col("word"), share, error).alias("top"))
+    )
+    return (
+        parts.agg(F.sum("words").alias("words"), F.flatten(F.collect_list("top")).alias("top"))
+        .select("words", F.inline("top").alias("word", "estimated_count"))
+        .where(F.col("estimated_count") >= (share - error) * F.col("words"))
+        .drop("words")
     )
-    total = counts.agg(F.sum("estimated_count")).scalar()
-    return counts.where(F.col("estimated_count") * one_in >= total)
 
 
 def _click_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,21 +21,25 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def ratings_count_first_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoke-check the ratings table in one scan: its size, its sum and its first key."""
-    first = F.min(F.struct("video_id", "user_id"))
-    return read_table(spark, data_dir, "ratings_by_video").agg(
-        F.count("*").alias("row_count"),
-        F.zeroifnull(F.sum("rating")).alias("rating_sum"),
-        first["video_id"].alias("first_video_id"),
-        first["user_id"].alias("first_user_id"),
+    """Smoke-check the ratings table: its size, its sum and the key of one of its rows.
+
+    Only ``rating`` is read in full. The key is that of whichever row is found first.
+    """
+    ratings = read_table(spark, data_dir, "ratings_by_video")
+    first = ratings.select(F.struct("video_id", "user_id")).limit(1).scalar()
+    totals = ratings.agg(
+        F.count("*").alias("row_count"), F.zeroifnull(F.sum("rating")).alias("rating_sum")
     )
+    # One subquery for both ids, so that they come from the same row.
+    return totals.select("*", F.inline(F.array(first)).alias("first_video_id", "first_user_id"))
 
 
 def video_rating_refresh(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Recompute the average rating stored in a copy of the video table; unrated videos keep theirs."""
-    table = writable_copy(read_table(spark, data_dir, "videos"), output_path(spark, target, "videos"))
+    """Recompute the average ratings in a copy of the video table; unrated videos keep theirs."""
+    stored = read_table(spark, data_dir, "videos")
+    table = writable_copy(stored, output_path(spark, target, "videos"))
     means = materialize(
         valid_ratings(read_table(spark, data_dir, "ratings_by_video"))
         .groupBy("video_id")
@@ -69,14 +73,14 @@ def rating_prediction(
 
 
 def video_recommendations(spark: SparkSession, data_dir: str, *, places: int = 5) -> DataFrame:
-    """Recommend to every user the five catalogue videos, not yet rated, that they should like best.
+    """Recommend to every user the five unrated catalogue videos that they should like best.
 
     Returns ``user_id``, ``place`` from 1, ``video_id``, ``title`` and ``predicted_rating``. A user
     gets fewer only if the catalogue has no more unrated videos.
     """
     ratings = read_table(spark, data_dir, "ratings_by_video")
     videos = read_table(spark, data_dir, "videos").select("video_id", "title")
-    model = fit_ratings(valid_ratings(ratings), rank=2, sweeps=5)
+    model = fit_ratings(valid_ratings(ratings), rank=2, sweeps=7)
     return recommend(model, ratings.select("user_id", "video_id"), videos, places).select(
         "user_id", "place", "video_id", "title", _on_scale("prediction")
     )

@@ -57,7 +57,8 @@ def trending_videos_stream(
 ) -> DataFrame:
     """A live chart of the five most clicked videos of five minutes, renewed every minute."""
     target = output_path(spark, target, "trending")
-    source, videos = stream_table(spark, data_dir, "click_feed"), read_table(spark, data_dir, "videos")
+    source = stream_table(spark, data_dir, "click_feed")
+    videos = read_table(spark, data_dir, "videos")
     clicks.start_trending(source, videos, target, UNTIL_DRAINED).awaitTermination()
     return clicks.read_trending(spark, target)
 
@@ -67,7 +68,8 @@ def unknown_video_clicks_stream(
 ) -> DataFrame:
     """A live integrity check: clicks on well-formed video ids that the catalogue does not know."""
     target = output_path(spark, target, "unknown-clicks")
-    source, videos = stream_table(spark, data_dir, "click_feed"), read_table(spark, data_dir, "videos")
+    source = stream_table(spark, data_dir, "click_feed")
+    videos = read_table(spark, data_dir, "videos")
     clicks.start_unknown_clicks(source, videos, target, UNTIL_DRAINED).awaitTermination()
     return clicks.read_unknown_clicks(spark, target)
 

@@ -14,16 +14,20 @@ from voltreel.sources.tables import read_table
 
 
 def comedy_share(
-    spark: SparkSession, data_dir: str, *, genre: str = "Comedy", years: Sequence[int] = (2013, 2014)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genre: str = "Comedy",
+    years: Sequence[int] = (2013, 2014),
 ) -> DataFrame:
     """The percentage of comedies among the videos released in 2013 and in 2014, in one scan."""
     videos = read_table(spark, data_dir, "videos")
-    released = F.col("release_date")
+    released, has_genre = F.col("release_date"), F.array_contains("genres", genre)
     per_year = [
         F.struct(
             F.lit(year).alias("release_year"),
             F.count_if(released == str(year)).alias("video_count"),
-            F.count_if((released == str(year)) & F.array_contains("genres", genre)).alias("comedy_count"),
+            F.count_if((released == str(year)) & has_genre).alias("comedy_count"),
         )
         for year in years
     ]
@@ -58,7 +62,8 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Videos with the same set of genres are counted first, so each set is paired up only once.
     """
-    sets = read_table(spark, data_dir, "videos").groupBy(as_set(F.col("genres")).alias("genres")).count()
+    videos = read_table(spark, data_dir, "videos")
+    sets = videos.groupBy(as_set(F.col("genres")).alias("genres")).count()
     pairs = (
         sets.withColumn("genre_a", F.explode("genres"))
         .withColumn("genre_b", F.explode("genres"))

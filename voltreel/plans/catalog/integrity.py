@@ -33,11 +33,11 @@ def orphan_playlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One referential integrity report over all tables that point to the two catalogues."""
-    reports = [
-        check_foreign_key(read_table(spark, data_dir, child), read_table(spark, data_dir, parent), key)
-        .select(F.lit(child).alias("child_table"), "*")
-        for child, parent, key in FOREIGN_KEYS
-    ]
+    reports = []
+    for child, parent, key in FOREIGN_KEYS:
+        children, parents = read_table(spark, data_dir, child), read_table(spark, data_dir, parent)
+        counts = check_foreign_key(children, parents, key)
+        reports.append(counts.select(F.lit(child).alias("child_table"), "*"))
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that store the video catalogue in other physical layouts, and measure its layout."""
+"""Jobs that store the video catalogue in other physical layouts, and that measure skew."""
 
 from __future__ import annotations
 
@@ -8,13 +8,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltreel.operators.layout import file_sizes, partition_sizes, write_buckets, write_evenly
+from voltreel.operators.layout import (
+    file_sizes,
+    key_sizes,
+    partition_sizes,
+    write_buckets,
+    write_evenly,
+)
 from voltreel.sources.tables import read_table
 from voltreel.storage.scratch import output_path
 from voltreel.storage.tables import save
 
 POPULAR_TITLES = ("Ombrelth River", "Quillmarsh Lanterns", "Kites over Drenmoor")
 
+# The columns by which the large tables are grouped, joined and partitioned.
+GROUPING_KEYS = [
+    ("device_readings", "device_id"),
+    ("click_feed", "line"),
+    ("ratings_by_video", "video_id"),
+    ("playlists_by_user", "movie_id"),
+    ("videos_by_actor", "actor"),
+    ("videos", "release_date"),
+]
+
 
 def popular_title_split(
     spark: SparkSession,
@@ -25,7 +41,8 @@ def popular_title_split(
 ) -> DataFrame:
     """Split the catalogue by a small set of popular titles into two tables, and return both."""
     target = output_path(spark, target, "split")
-    videos = read_table(spark, data_dir, "videos").select("title", "release_date", "mpaa_rating", "genres")
+    columns = ["title", "release_date", "mpaa_rating", "genres"]
+    videos = read_table(spark, data_dir, "videos").select(columns)
     popular = F.col("title").isNotNull() & F.col("title").isin(*titles)
     halves = [
         save(videos.where(belongs), f"{target}/{name}").select(F.lit(name).alias("target"), "*")
@@ -46,16 +63,30 @@ def videos_hash_partition(
 def videos_rebalance(
     spark: SparkSession, data_dir: str, *, target: str | None = None, parallelism: int = 4
 ) -> DataFrame:
-    """Write the catalogue spread evenly over several files and as one file, and measure both."""
+    """Write the catalogue spread evenly over several files and as one file, and measure both.
+
+    A file has one writer, so the single file is for catalogues that one task can write.
+    """
     target = output_path(spark, target, "rebalanced")
     videos = read_table(spark, data_dir, "videos")
-    reports = [
-        file_sizes(write_evenly(videos, f"{target}/{name}", files)).select(F.lit(name).alias("layout"), "*")
-        for name, files in [("spread", 2 * parallelism), ("single", 1)]
-    ]
+    reports = []
+    for layout, files in [("spread", 2 * parallelism), ("single", 1)]:
+        written = write_evenly(videos, f"{target}/{layout}", files)
+        reports.append(file_sizes(written).select(F.lit(layout).alias("layout"), "*"))
     return reduce(DataFrame.unionByName, reports)
 
 
-def partition_size_report(spark: SparkSession, data_dir: str, *, table: str = "videos") -> DataFrame:
+def partition_size_report(
+    spark: SparkSession, data_dir: str, *, table: str = "videos"
+) -> DataFrame:
     """Report the partitions of a scan of the catalogue and the rows of each, to spot skew."""
     return partition_sizes(read_table(spark, data_dir, table))
+
+
+def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how unevenly each large table's key spreads its rows, before partitioning by it."""
+    reports = []
+    for table, key in GROUPING_KEYS:
+        names = [F.lit(table).alias("table_name"), F.lit(key).alias("key_column")]
+        reports.append(key_sizes(read_table(spark, data_dir, table), key).select(*names, "*"))
+    return reduce(DataFrame.unionByName, reports)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltreel.functions.numbers import mean_as_text, whole_quotient
-from voltreel.functions.text import PLAIN_DECIMAL, trim_blanks
+from voltreel.functions.text import PLAIN_DECIMAL, is_filled, trim_blanks
 from voltreel.operators.joins import lookup_join
 from voltreel.operators.keyed import rank_per_key
 from voltreel.sources.tables import read_table
@@ -25,7 +25,7 @@ def catalog_shared_year_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = _both_catalogues(spark, data_dir)
     shared_years = (
         entries.groupBy("release_year")
-        .agg((F.min("catalogue") < F.max("catalogue")).alias("shared"))
+        .agg((F.min("origin") < F.max("origin")).alias("shared"))
         .where("shared")
     )
     return lookup_join(
@@ -33,7 +33,30 @@ def catalog_shared_year_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("release_year", "title")
 
 
-def movie_title_lookup(spark: SparkSession, data_dir: str, *, video_type: str = "Movie") -> DataFrame:
+def catalog_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the catalogues, which share no ids: each movie's video by exact title and year.
+
+    ``video_id`` is given where exactly one video matches. Videos are counted per title and year
+    before the join, so a title that both catalogues have many times does not multiply.
+    """
+    key = ["title", "release_year"]
+    videos = (
+        read_table(spark, data_dir, "videos")
+        .where(is_filled(F.col("title")))
+        .groupBy(key)
+        .agg(F.count("*").alias("video_count"), F.min("video_id").alias("video_id"))
+    )
+    movies = read_table(spark, data_dir, "movies").select("movie_id", *key)
+    return lookup_join(movies, materialize(videos), key, "left").select(
+        *movies.columns,
+        F.zeroifnull("video_count").alias("video_count"),
+        F.when(F.col("video_count") == 1, F.col("video_id")).alias("video_id"),
+    )
+
+
+def movie_title_lookup(
+    spark: SparkSession, data_dir: str, *, video_type: str = "Movie"
+) -> DataFrame:
     """Look up all titles of one video type, with a default for missing titles."""
     videos = read_table(spark, data_dir, "videos").where(F.col("video_type") == video_type)
     return videos.select(F.coalesce("title", F.lit(MISSING_TITLE)).alias("title"))
@@ -100,9 +123,10 @@ def videos_by_release_date_pages(
 
 
 def _both_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years and titles. ``id`` tells equal entries apart, so that a salted join can spread them."""
     videos, movies = (
         read_table(spark, data_dir, name).select(
-            "release_year", "title", F.lit(number).alias("catalogue"), F.col(key).alias("id")
+            "release_year", "title", F.lit(number).alias("origin"), F.col(key).alias("id")
         )
         for number, (name, key) in enumerate([("videos", "video_id"), ("movies", "movie_id")])
     )

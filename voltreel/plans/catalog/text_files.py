@@ -59,7 +59,9 @@ def listed_title_length_stats(
     )
 
 
-def csv_field_count(spark: SparkSession, data_dir: str, *, text_path: str | None = None) -> DataFrame:
+def csv_field_count(
+    spark: SparkSession, data_dir: str, *, text_path: str | None = None
+) -> DataFrame:
     """Count how often each field value occurs in the export, skipping each line's first field."""
     return (
         read_lines(spark, data_dir, EXPORT_FILE, text_path)

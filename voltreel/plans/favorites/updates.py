@@ -30,11 +30,12 @@ def favorites_partial_upsert(
     has_key = is_filled(F.col("title")) & F.col("added_date").isNotNull()
     quarantine(table, "updates", updates.where(~has_key))
 
+    written = {column: f"sets_{column}" for column in UPDATABLE_COLUMNS}
     latest = []
     for column in UPDATABLE_COLUMNS:
         writing = F.when(F.array_contains("written", column), F.col("update_id"))
         latest.append(F.max_by(column, writing).alias(column))
-        latest.append(F.count(writing).alias(f"{column}_writes"))
+        latest.append((F.count(writing) > 0).alias(written[column]))
     genres = as_set(F.col("genres"))
     changes = (
         updates.where(has_key & F.arrays_overlap("written", F.lit(UPDATABLE_COLUMNS)))
@@ -42,7 +43,6 @@ def favorites_partial_upsert(
         .agg(*latest)
         .withColumn("genres", F.when(F.size(genres) > 0, genres))
     )
-    written = {column: F.col(f"{column}_writes") > 0 for column in UPDATABLE_COLUMNS}
     table.replace(upsert(table.read(), changes, KEY, written))
     return table.read()
 

@@ -9,7 +9,6 @@ from voltreel.functions.numbers import finite_or_null
 from voltreel.operators.baskets import find_partners, top_partners
 from voltreel.operators.joins import lookup_join
 from voltreel.sources.tables import read_table
-from voltreel.storage.scratch import materialize
 
 
 def playlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def movies_listed_together(spark: SparkSession, data_dir: str, *, places: int =
     contents = lookup_join(_entries(spark, data_dir), movies, ["movie_id"], "semi").select(
         F.col("movie_id").alias("item"), playlist.alias("basket")
     )
-    return top_partners(find_partners(materialize(contents)), places).select(
+    return top_partners(find_partners(contents), places).select(
         F.col("item").alias("movie_id"),
         "place",
         F.col("other").alias("other_movie_id"),

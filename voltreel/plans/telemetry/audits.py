@@ -1,4 +1,4 @@
-"""Audits of what the ingest passes over in silence: overwrites, checksums and altered ids."""
+"""Audits of what the ingest passes over in silence: overwrites, checksums, ids and clocks."""
 
 from __future__ import annotations
 
@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from voltreel.functions.packets import expected_crc, float_from_bits
 from voltreel.operators.readings import READING_KEY
-from voltreel.operators.records import parse_log, sent_device_id, valid_entries
+from voltreel.operators.records import (
+    CLOCK_TOLERANCE_SECONDS,
+    delivery_delay,
+    parse_log,
+    sent_device_id,
+    valid_entries,
+)
 from voltreel.sources.tables import read_table
 
+# 2000-01-01 UTC. A clock that shows an earlier time has started again from zero.
+EARLIEST_SET_CLOCK = 946_684_800
+
 
 def telemetry_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readings that were written with different values, which the upsert hides."""
@@ -61,5 +70,27 @@ def device_id_cleanup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def device_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the devices whose clock was reset or runs ahead, so that readings get a wrong time.
+
+    Per device, it counts the entries dated before the year 2000 and those dated over a minute
+    after their arrival, and gives the arrival of the latest such entry.
+    """
+    reset = F.col("sample_time") < EARLIEST_SET_CLOCK
+    ahead = delivery_delay() < -CLOCK_TOLERANCE_SECONDS
+    return (
+        _entries(spark, data_dir)
+        .where(reset | ahead)
+        .select("entry_id", "device_id", "received_at", reset.alias("reset"))
+        .distinct()
+        .groupBy("device_id")
+        .agg(
+            F.count_if("reset").alias("reset_count"),
+            F.count_if(~F.col("reset")).alias("ahead_count"),
+            F.max("received_at").alias("last_fault_at"),
+        )
+    )
+
+
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_entries(parse_log(read_table(spark, data_dir, "device_log")))

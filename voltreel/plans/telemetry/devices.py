@@ -9,8 +9,8 @@ from voltreel.functions.numbers import floor_to
 from voltreel.functions.times import DAY, HOUR
 from voltreel.operators.joins import lookup_join
 from voltreel.operators.keyed import latest_per_key
-from voltreel.operators.readings import READING_KEY, finite_readings, sensors_named, widen
-from voltreel.operators.series import gaps
+from voltreel.operators.readings import READING_KEY, SENSORS, finite_readings, sensors_named, widen
+from voltreel.operators.series import gaps, runs
 from voltreel.sources.tables import read_table
 from voltreel.storage.scratch import materialize
 
@@ -21,7 +21,8 @@ _SENSOR_KEY = ["device_id", "data_type"]
 
 def device_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of the fleet: each device's latest reading of every sensor."""
-    return latest_per_key(read_table(spark, data_dir, "device_readings"), _SENSOR_KEY, "sample_time")
+    readings = read_table(spark, data_dir, "device_readings")
+    return latest_per_key(readings, _SENSOR_KEY, "sample_time")
 
 
 def device_reporting_gaps(
@@ -37,7 +38,9 @@ def telemetry_outliers(spark: SparkSession, data_dir: str, *, deviations: float
     finite = finite_readings(read_table(spark, data_dir, "device_readings")).drop("data_crc")
     varies = F.min("data_value") < F.max("data_value")
     levels = finite.groupBy(_SENSOR_KEY).agg(
-        F.avg("data_value").alias("mean"), F.when(varies, F.stddev_pop("data_value")).alias("spread")
+        F.avg("data_value").alias("mean"), F.when(
+            varies, F.stddev_pop("data_value")
+        ).alias("spread")
     )
     z_score = F.try_divide(F.col("data_value") - F.col("mean"), F.col("spread"))
     return (
@@ -88,5 +91,28 @@ def device_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def battery_charge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each battery's history into sessions of charging, discharging and rest.
+
+    A session ends when the current changes its sign or the device falls silent.
+    """
+    current = F.col("data_value")
+    phase = F.when(current > 0, "charging").when(current < 0, "discharging").otherwise("resting")
+    samples = (
+        finite_readings(read_table(spark, data_dir, "device_readings"))
+        .where(F.col("data_type") == SENSORS["current_b"])
+        .withColumns({"phase": phase, "sample_count": F.lit(1)})
+    )
+    sums = ["sample_count", "data_value"]
+    return runs(samples, "device_id", "sample_time", "phase", SILENCE_SECONDS, sums).select(
+        "device_id",
+        F.col("first").alias("session_start"),
+        F.col("last").alias("session_end"),
+        "phase",
+        "sample_count",
+        (current / F.col("sample_count")).alias("mean_current"),
+    )
+
+
 def _watt_hours(seconds: Column) -> Column:
     return F.when(seconds <= SILENCE_SECONDS, F.col("watts") * seconds / HOUR)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltreel.functions.numbers import clamp, floor_to
-from voltreel.functions.sketches import distinct_sketch
+from voltreel.functions.sketches import distinct_sketch, sketched_quantiles
 from voltreel.functions.times import DAY
 from voltreel.models.clustering import cluster
 from voltreel.models.regression import fit_linear
@@ -15,8 +15,6 @@ from voltreel.sources.tables import read_table
 from voltreel.storage.scratch import materialize
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
 # 2023-12-01 00:00 UTC
 TRAINING_END = 1_701_388_800
 
@@ -48,14 +46,13 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the 1st and 99th percentile of every sensor across the fleet."""
-    quantiles = F.percentile_approx("data_value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = sketched_quantiles(F.col("data_value"), list(QUANTILES.values()))
     return (
         finite_readings(read_table(spark, data_dir, "device_readings"))
         .groupBy("data_type")
-        .agg(
-            F.count("*").alias("value_count"),
-            *(quantiles[position].alias(name) for position, name in enumerate(QUANTILES)),
-        )
+        .agg(F.count("*").alias("value_count"), quantiles.alias("quantiles"))
+        .withColumns({name: F.get("quantiles", i) for i, name in enumerate(QUANTILES)})
+        .drop("quantiles")
     )
 
 

@@ -26,7 +26,7 @@ def telemetry_decode_archive(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Decode the log into an archive table that keeps every valid entry, for audit and replay."""
-    archive = KeyedTable(spark, output_path(spark, target, "archive"), ARCHIVE_SCHEMA, ["entry_id"])
+    archive = archive_table(spark, output_path(spark, target, "archive"))
     archive.upsert(valid_entries(parse_log(read_table(spark, data_dir, "device_log"))))
     return archive.read()
 
@@ -35,7 +35,7 @@ def telemetry_rejects(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Write the entries that cannot be decoded to a quarantine table, each with its reason."""
-    rejects = KeyedTable(spark, output_path(spark, target, "rejects"), REJECTS_SCHEMA, ["entry_id"])
+    rejects = rejects_table(spark, output_path(spark, target, "rejects"))
     rejects.upsert(rejected_entries(parse_log(read_table(spark, data_dir, "device_log"))))
     return rejects.read()
 
@@ -79,3 +79,13 @@ def compact_log(log: DataFrame) -> DataFrame:
         .agg(F.max_by(entry, "entry_id").alias("latest"), F.count("*").alias("entries"))
         .select("latest.*", (F.col("entries") - 1).alias("superseded_count"))
     )
+
+
+def archive_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The decoded entries of all logs that were archived at ``target``."""
+    return KeyedTable(spark, target, ARCHIVE_SCHEMA, ["entry_id"])
+
+
+def rejects_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The invalid entries of all logs that were checked into ``target``."""
+    return KeyedTable(spark, target, REJECTS_SCHEMA, ["entry_id"])

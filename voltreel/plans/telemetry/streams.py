@@ -30,6 +30,16 @@ def telemetry_wide_stream(
     return telemetry.read_wide(spark, target)
 
 
+def fleet_state_stream(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Keep every device's latest reading of each sensor up to date from the raw records."""
+    target = output_path(spark, target, "fleet-state")
+    log = stream_table(spark, data_dir, "device_log")
+    telemetry.start_fleet_state(log, target, UNTIL_DRAINED).awaitTermination()
+    return telemetry.read_fleet_state(spark, target)
+
+
 def telemetry_window_stats_stream(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ A table has one writer at a time; ``compact`` may run beside it.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 import time
@@ -32,6 +33,8 @@ from voltreel.storage.folders import Folder
 MERGE_TIERS = (4096, 512, 64, 8)
 RETENTION_SECONDS = 6 * 3600
 
+_log = logging.getLogger(__name__)
+
 _COMMITTED = "_COMMITTED"
 _EMPTY = "empty"
 _SEGMENT_NAME = re.compile(r"(\d+)-(\d+)-(\w*)-[0-9a-f]+")
@@ -74,6 +77,7 @@ class VersionedTable:
         self._own: dict[str, tuple[Folder, float]] = {}
         live = self._live()
         self.schema = spark.read.parquet(self._path(live[0])).schema if live else StructType()
+        self.is_stored_as_declared = self.schema.names == StructType.fromDDL(schema).names
         self.add_columns(schema)
 
     def version(self) -> int:
@@ -170,6 +174,7 @@ class VersionedTable:
         if self.version() >= version:
             raise ConcurrentWriteError(f"{self.path} got version {version} from another writer")
         folder.mark(_COMMITTED)
+        _log.info("%s is at version %d", self.path, version)
         self._retire(live if whole else [])
         return version
 
@@ -178,6 +183,7 @@ class VersionedTable:
             newest, oldest = segments[0], segments[-1]
             rows = self._arrange(self._read(segments))
             self._write(rows, oldest.first, newest.last, newest.batch).mark(_COMMITTED)
+            _log.info("%s: merged versions %d to %d", self.path, oldest.first, newest.last)
             self._retire(segments)
 
     def _write(self, rows: DataFrame, first: int, last: int, batch: str) -> Folder:

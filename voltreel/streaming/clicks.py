@@ -165,10 +165,8 @@ def start_trending(
 
     counts = (
         sliding_counts(source, window, slide, close_after)
-        .withColumnRenamed("line", "video_id")
+        .withColumnsRenamed({"line": "video_id", "count": "click_count"})
         .join(catalogue, "video_id")
-        .select("video_id", "title", F.inline("windows").alias("window_start", "click_count"))
-        .where(F.col("click_count") > 0)
     )
     return holding(catalogue, start_stream(counts, write, table, interval, checkpoint))
 

@@ -37,29 +37,26 @@ def tumbling_totals(
 def sliding_counts(
     lines: DataFrame, seconds: int, slide: int, close_after: str | None = None
 ) -> DataFrame:
-    """Per non-null ``line``, arrays ``windows`` of ``(window_start, count)``, zeros included.
+    """The running ``count`` per non-null ``line`` and ``window_start`` of a sliding window.
 
-    A sliding window copies a row, and its state, once for each window that it lies in. Here a
-    row is copied only into the one or two *blocks* of windows that it touches, and a block's
-    state is one counter per window. ``close_after`` is as for ``tumbling_totals``.
+    Grouping by a sliding window copies a row, and its state, for each window that it lies in.
+    Here a row is copied only into the one or two *blocks* of windows that it touches, and a
+    block's state is one counter per window. ``close_after`` is as for ``tumbling_totals``.
     """
     starts = range(0, WINDOWS_PER_STATE_ROW * slide, slide)
     block = F.window("time", f"{starts[-1] + seconds} seconds", f"{starts.stop} seconds")
     block_start = F.unix_seconds("block.start")
-    age = F.unix_seconds("time") - block_start
-    windows = [
-        F.struct(
-            to_utc_time(F.timestamp_seconds(block_start + start)).alias("window_start"),
-            F.count_if(age.between(start, start + seconds - 1)).alias("count"),
-        )
-        for start in starts
-    ]
+    counts = [F.expr(f"count_if(age >= {start} AND age < {start + seconds})") for start in starts]
+    window_start = to_utc_time(F.timestamp_seconds(block_start + F.col("position") * slide))
     return (
         _timed(lines, close_after)
-        .select(block.alias("block"), "time", "line")
+        .withColumn("block", block)
+        .withColumn("age", F.unix_seconds("time") - block_start)
         .groupBy("block", "line")
-        .agg(F.array(*windows).alias("windows"))
-        .drop("block")
+        .agg(F.array(*counts).alias("counts"))
+        .select("block", "line", F.posexplode("counts").alias("position", "count"))
+        .where(F.col("count") > 0)
+        .select(window_start.alias("window_start"), "line", "count")
     )
 
 

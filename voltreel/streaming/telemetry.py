@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltreel.functions.evaluation import computed_once
 from voltreel.functions.numbers import floor_to
-from voltreel.functions.times import HOUR, epoch_seconds, window_start
-from voltreel.operators.keyed import sum_per_key
+from voltreel.functions.times import HOUR, window_start
+from voltreel.operators.keyed import latest_per_key, sum_per_key
 from voltreel.operators.readings import (
     SAMPLE_KEY,
     SENSORS,
@@ -22,7 +23,9 @@ from voltreel.operators.readings import (
     readings_table,
 )
 from voltreel.operators.records import (
+    CLOCK_TOLERANCE_SECONDS,
     REJECTS_SCHEMA,
+    delivery_delay,
     parse_log,
     rejected_entries,
     valid_entries,
@@ -33,8 +36,6 @@ from voltreel.storage.tables import KeyedTable, quarantine_path
 from voltreel.streaming.runner import BATCH_SECONDS, start_stream
 from voltreel.streaming.state import first_deliveries
 
-DELAY_SECONDS = 60
-
 
 def start_ingest(
     source: DataFrame,
@@ -104,6 +105,43 @@ def admitted(parsed: DataFrame, quarantine: KeyedTable, batch: str = "") -> Iter
         yield valid_entries(parsed)
 
 
+def start_fleet_state(
+    source: DataFrame,
+    target: str,
+    interval: float | None = BATCH_SECONDS,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Keep each device's latest reading of every sensor, without a scan of its history.
+
+    Readings dated over a minute after their arrival are left out, as one of them would hide all
+    true ones until its time had come.
+    """
+    table = fleet_state_table(source.sparkSession, target)
+    entries = valid_entries(parse_log(source)).where(delivery_delay() >= -CLOCK_TOLERANCE_SECONDS)
+    readings = entries.select(table.schema.names)
+    return start_stream(readings, table.upsert, table, interval, checkpoint)
+
+
+def read_fleet_state(spark: SparkSession, target: str) -> DataFrame:
+    """One row per device and sensor type."""
+    return fleet_state_table(spark, target).read().drop("entry_id")
+
+
+def fleet_state_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that keeps the latest sample of a sensor, and of that the highest entry."""
+
+    def combine(rows: DataFrame, keys: list[str]) -> DataFrame:
+        # One decimal orders by both numbers and, unlike a struct, is aggregated by hash.
+        order = F.col("sample_time").cast("decimal(10, 0)") * Decimal(2**64) + F.col("entry_id")
+        return latest_per_key(rows.withColumn("order", order), keys, "order")
+
+    schema = (
+        "device_id string, data_type int, sample_time bigint, data_value float, data_crc int, "
+        "entry_id bigint"
+    )
+    return KeyedTable(spark, target, schema, ["device_id", "data_type"], combine)
+
+
 def start_hourly_stats(
     source: DataFrame,
     target: str,
@@ -168,12 +206,12 @@ def start_health_monitor(
     table = health_table(source.sparkSession, target)
     hour_start = window_start("received_at", HOUR).alias("hour_start")
     invalid = F.col("reason").isNotNull()
-    delay = epoch_seconds(F.col("received_at")) - F.col("sample_time")
+    delayed = ~invalid & (delivery_delay() > CLOCK_TOLERANCE_SECONDS)
     entries = parse_log(source).select(
         "entry_id",
         hour_start,
         invalid.cast("int").alias("invalid_count"),
-        (~invalid & (delay > DELAY_SECONDS)).cast("int").alias("delayed_count"),
+        delayed.cast("int").alias("delayed_count"),
     )
     new_entries = first_deliveries(entries, forget_after).withColumn("entry_count", F.lit(1))
     deliveries = source.select(hour_start, F.lit(1).alias("delivery_count"))

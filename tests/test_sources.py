@@ -58,6 +58,18 @@ def test_a_table_may_be_a_folder_of_files(spark, tmp_path):
     assert_matches_sql(plans.word_count_stream(spark, str(tmp_path)), "word_count_stream", single)
 
 
+def test_jobs_read_bucketed_and_partitioned_catalog_tables(spark, tmp_path):
+    data = write_tables(tmp_path / "data", **TABLES)
+    spark.sql(f"CREATE DATABASE service LOCATION '{tmp_path}/service'")
+    for name in ["videos", "ratings_by_video"]:
+        read_table(spark, data, name).write.bucketBy(4, "video_id").saveAsTable(f"service.{name}")
+    feed = read_table(spark, data, "click_feed")
+    feed.write.partitionBy("feed").saveAsTable("service.click_feed")
+
+    for name in ["orphan_ratings", "running_click_count_stream"]:
+        assert_matches_sql(getattr(plans, name)(spark, "catalog://service"), name, data)
+
+
 def test_socket_feed_has_the_declared_columns_but_cannot_carry_the_log(spark, tmp_path):
     # The streams are never started, so nothing connects.
     stored = stream_table(spark, write_tables(tmp_path), "click_feed")

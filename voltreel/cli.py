@@ -170,10 +170,13 @@ def _compact(spark: SparkSession, command: argparse.Namespace) -> None:
 
 
 def _existing_table(spark: SparkSession, command: argparse.Namespace) -> VersionedTable:
-    """The stream's table. Another stream's rows would be merged by the wrong rules."""
-    table = STREAMS[command.name].table(spark, command.target)
-    if not table.is_stored_as_declared:
-        raise SystemExit(f"voltreel: {command.target} holds no table of {command.name}")
+    complaint = f"voltreel: {command.target} holds no table of {command.name}"
+    try:
+        table = STREAMS[command.name].table(spark, command.target)
+    except ValueError as error:
+        raise SystemExit(f"{complaint}: {error}") from error
+    if not table.version():
+        raise SystemExit(complaint)
     return table
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltreel.functions.times import to_utc_time
 from voltreel.sources.schemas import SCHEMAS
-from voltreel.sources.tables import as_records
+from voltreel.sources.tables import as_records, catalog_table
 
 # A backlog is worked off in batches of this size rather than in one.
 FILES_PER_BATCH = 1_000
@@ -21,6 +21,9 @@ _PARTITION_BITS = 16
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder as a stream."""
+    if table := catalog_table(data_dir, name):
+        reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        return as_records(reader.table(table), SCHEMAS[name])
     # The file source refuses a path to a single file, but takes a pattern that matches it.
     return read_feed(spark, f"{data_dir}/{{{name}.parquet}}", name)
 

@@ -1,4 +1,9 @@
-"""Batch readers. A *data folder* holds each table as ``<name>.parquet``, a file or a folder."""
+"""Batch readers.
+
+A *data folder* holds each table as ``<name>.parquet``, a file or a folder. In its place,
+``catalog://<database>`` names a database of the session's catalog, whose tables may be
+partitioned, bucketed or in any format that Spark reads.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +13,22 @@ from pyspark.sql.types import StructType
 
 from voltreel.sources.schemas import SCHEMAS
 
+CATALOG_SCHEME = "catalog://"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder. Its declared schema spares a pass over the file footers."""
+    if table := catalog_table(data_dir, name):
+        return as_records(spark.read.table(table), SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def catalog_table(data_dir: str, name: str) -> str | None:
+    """The table's name in the catalog, or None if ``data_dir`` is a folder."""
+    _, is_database, database = str(data_dir).partition(CATALOG_SCHEME)
+    return f"{database}.{name}" if is_database else None
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files in the shape of ``file_lines``: ``line_id`` rises along each file."""
     return spark.read.text(path).select(

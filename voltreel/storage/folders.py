@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def is_local(self) -> bool:
+        """Whether the folder is on a mounted file system, as against HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The names of the entries in this folder."""
         if not self._files.exists(self._location):
@@ -34,7 +40,19 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty file, which readers see either whole or not at all."""
-        self._files.create(self._location.suffix(f"/{name}"), False).close()
+        self.write_text(name, "")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file. An existing one is an error."""
+        stream = self._files.create(self._location.suffix(f"/{name}"), False)
+        with closing(stream):
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._location.suffix(f"/{name}"))
+        with closing(stream):
+            return stream.readAllBytes().decode()
 
     def new_child(self, name: str) -> Folder:
         """A subfolder that does not exist yet. Only such a folder can be removed later."""

@@ -1,56 +1,38 @@
 """Parquet tables that jobs can rewrite, append to and upsert into without endangering readers.
 
-Nothing is overwritten in place. Each write goes to a new folder under ``<table>/data``, a
-*segment*, whose name tells the range of versions it stands for, and counts once its marker file
-exists. A job that dies midway therefore leaves the previous version whole, and a job may write
-back to the table it is reading.
-
-    data/0-3-...    version 3 replaced everything before it
-    data/4-8-...    versions 4 to 8, merged
-    data/9-9-...    the rows that version 9 added
-
-A table has one writer at a time; ``compact`` may run beside it.
+Every write is a Spark job into a new folder (see ``segments``), and an upsert is resolved by a
+Spark aggregation. A table has one writer at a time; ``compact`` may run beside it.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-import math
-import re
-import time
-import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltreel.storage.folders import Folder
+from voltreel.storage.segments import Segment, Segments, version_of
 
 # Every 8th version merges the last 8, every 64th the last 64 and so on. A row is rewritten once
 # per tier at most, and a reader meets few segments however long a stream has run.
 MERGE_TIERS = (4096, 512, 64, 8)
 RETENTION_SECONDS = 6 * 3600
 
-_log = logging.getLogger(__name__)
-
-_COMMITTED = "_COMMITTED"
+_DESCRIPTION = "_table.json"
+# The batch name of a segment that has no files.
 _EMPTY = "empty"
-_SEGMENT_NAME = re.compile(r"(\d+)-(\d+)-(\w*)-[0-9a-f]+")
+
+_log = logging.getLogger(__name__)
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table during a write, which was therefore not committed."""
 
 
-class _Segment(NamedTuple):
-    first: int
-    last: int
-    batch: str
-    name: str
-
-
 class VersionedTable:
     """A table of rows without a key.
 
@@ -60,6 +42,8 @@ class VersionedTable:
     ``retention`` seconds later, which must exceed the longest read of the table.
     """
 
+    keys: Sequence[str] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -71,22 +55,18 @@ class VersionedTable:
     ):
         self.spark = spark
         self.path = str(path)
-        self._data = Folder(spark, f"{path}/data")
+        self._segments = Segments(Folder(spark, f"{path}/data"), retention)
         self._origin = origin
-        self._retention = retention
-        self._own: dict[str, tuple[Folder, float]] = {}
-        live = self._live()
-        self.schema = spark.read.parquet(self._path(live[0])).schema if live else StructType()
-        self.is_stored_as_declared = self.schema.names == StructType.fromDDL(schema).names
+        self.schema = self._stored_schema()
         self.add_columns(schema)
 
     def version(self) -> int:
         """The number of the latest complete write, or 0 before the first."""
-        return _version(self._live())
+        return version_of(self._segments.live())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or were at ``version``. Later writes do not change them."""
-        live = self._live(version)
+        live = self._segments.live(version)
         if not live and self._origin is not None:
             return self._conform(self._origin)
         return self._read(live)
@@ -99,12 +79,16 @@ class VersionedTable:
 
     def create(self) -> None:
         """Store the table with its declared schema, unless it exists."""
-        if not self.version():
-            self._commit(self.read(), whole=True, batch=_EMPTY if self._origin is None else "")
+        if self.version():
+            return
+        if self._origin is None:
+            self.recreate()
+        else:
+            self.replace(self._origin)
 
     def recreate(self) -> None:
         """Drop all rows by starting a new, empty version."""
-        self._commit(self._read([]), whole=True, batch=_EMPTY)
+        self._commit(None, whole=True, batch=_EMPTY)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be computed from this very table."""
@@ -116,7 +100,7 @@ class VersionedTable:
         ``batch`` names a micro-batch. A stream that restarts repeats its last batch, and the
         table ignores that if it has it already.
         """
-        if batch and any(segment.batch == batch for segment in self._live()):
+        if batch and any(segment.batch == batch for segment in self._segments.live()):
             # Stateful operators upstream save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
             return
@@ -125,107 +109,86 @@ class VersionedTable:
         version = self._commit(self._resolve(self._conform(rows)), whole=False, batch=batch)
         span = next((tier for tier in MERGE_TIERS if version % tier == 0), None)
         if span:
-            self._merge([segment for segment in self._live() if segment.first > version - span])
+            self._merge([part for part in self._segments.live() if part.first > version - span])
 
-    def compact(self) -> None:
-        """Merge all segments into one, so that reading the table is a plain scan."""
-        self._merge(self._live())
+    def compact(self) -> int:
+        """Merge all segments into one, and return the version that is now a plain scan."""
+        live = self._segments.live()
+        self._merge(live)
+        return version_of(live)
 
     def unused_folders(self) -> list[str]:
         """Superseded segments and remains of failed writes, for a retention policy to remove.
 
-        The folder of a compaction that is still running looks like such remains.
+        The folder of a merge that is still running looks like such remains.
         """
-        live = self._live()
-        past = [segment for segment in self._segments() if segment.last <= _version(live)]
-        return [self._path(segment) for segment in past if segment not in live]
+        return [self._segments.path(segment) for segment in self._segments.unused()]
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """Reduce rows that were written separately to the rows the table shows."""
         return rows
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Order the rows of a merged segment within its files."""
-        return rows
+    def _stored_schema(self) -> StructType:
+        live = self._segments.live()
+        if not live:
+            return StructType()
+        stored = json.loads((self._segments.folder / live[0].name).read_text(_DESCRIPTION))
+        # Without keys a table can still be read while its rows need no combining.
+        if stored["keys"] != list(self.keys) and (self.keys or len(self._paths(live)) > 1):
+            raise ValueError(f"{self.path} is keyed by {stored['keys']}, not {list(self.keys)}")
+        return StructType.fromJson(stored["schema"])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the table's columns and types; missing columns are null."""
         if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in self.schema]:
             return rows
-        given = {name: F.col(name) for name in rows.columns}
+        missing = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
         return rows.select(
             [
-                given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
+                missing.get(field.name, F.col(field.name)).cast(field.dataType).alias(field.name)
                 for field in self.schema
             ]
         )
 
-    def _read(self, segments: Sequence[_Segment]) -> DataFrame:
-        paths = [self._path(segment) for segment in segments if segment.batch != _EMPTY]
+    def _paths(self, segments: Sequence[Segment]) -> list[str]:
+        return [self._segments.path(segment) for segment in segments if segment.batch != _EMPTY]
+
+    def _read(self, segments: Sequence[Segment]) -> DataFrame:
+        paths = self._paths(segments)
         if not paths:
             return self._conform(self.spark.range(0).select())
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         return rows if len(paths) == 1 else self._conform(self._resolve(rows))
 
-    def _commit(self, rows: DataFrame, *, whole: bool, batch: str = "") -> int:
-        live = self._live()
-        version = _version(live) + 1
+    def _commit(self, rows: DataFrame | None, *, whole: bool, batch: str = "") -> int:
+        live = self._segments.live()
+        version = version_of(live) + 1
         folder = self._write(rows, 0 if whole else version, version, batch)
         if self.version() >= version:
             raise ConcurrentWriteError(f"{self.path} got version {version} from another writer")
-        folder.mark(_COMMITTED)
+        self._segments.commit(folder, live if whole else ())
         _log.info("%s is at version %d", self.path, version)
-        self._retire(live if whole else [])
         return version
 
-    def _merge(self, segments: Sequence[_Segment]) -> None:
-        if len(segments) > 1:
-            newest, oldest = segments[0], segments[-1]
-            rows = self._arrange(self._read(segments))
-            self._write(rows, oldest.first, newest.last, newest.batch).mark(_COMMITTED)
-            _log.info("%s: merged versions %d to %d", self.path, oldest.first, newest.last)
-            self._retire(segments)
-
-    def _write(self, rows: DataFrame, first: int, last: int, batch: str) -> Folder:
-        name = f"{first}-{last}-{batch}-{uuid.uuid4().hex[:12]}"
-        if not _SEGMENT_NAME.fullmatch(name):
-            raise ValueError(f"a batch name has only letters, digits and underscores: {batch!r}")
-        folder = self._data.new_child(name)
-        self._conform(rows).write.parquet(folder.path)
-        self._own[name] = (folder, math.inf)
+    def _merge(self, segments: Sequence[Segment]) -> None:
+        if len(segments) < 2:
+            return
+        newest, oldest = segments[0], segments[-1]
+        rows = self._read(segments)
+        if self.keys:
+            # Sorted files let a read of one key skip most of their pages.
+            rows = rows.sortWithinPartitions(*self.keys)
+        self._segments.commit(self._write(rows, oldest.first, newest.last, newest.batch), segments)
+        _log.info("%s: merged versions %d to %d", self.path, oldest.first, newest.last)
+
+    def _write(self, rows: DataFrame | None, first: int, last: int, batch: str) -> Folder:
+        folder = self._segments.begin(first, last, batch)
+        if rows is not None:
+            self._conform(rows).write.parquet(folder.path)
+        description = {"schema": self.schema.jsonValue(), "keys": list(self.keys)}
+        folder.write_text(_DESCRIPTION, json.dumps(description))
         return folder
 
-    def _retire(self, superseded: Sequence[_Segment]) -> None:
-        now = time.monotonic()
-        for segment in superseded:
-            if segment.name in self._own:
-                self._own[segment.name] = (self._own[segment.name][0], now + self._retention)
-        for name, (folder, expiry) in list(self._own.items()):
-            if expiry <= now:
-                folder.remove()
-                del self._own[name]
-
-    def _segments(self) -> list[_Segment]:
-        """All segment folders, complete or not: newest first and, among equals, widest first."""
-        matches = filter(None, map(_SEGMENT_NAME.fullmatch, self._data.names()))
-        segments = [_Segment(int(match[1]), int(match[2]), match[3], match[0]) for match in matches]
-        return sorted(segments, key=lambda segment: (-segment.last, segment.first, segment.name))
-
-    def _live(self, version: int | None = None) -> list[_Segment]:
-        """The fewest complete segments that make up a version, newest first."""
-        live: list[_Segment] = []
-        wanted = version
-        for segment in self._segments():
-            if wanted in (None, segment.last) and self._data.holds(f"{segment.name}/{_COMMITTED}"):
-                live.append(segment)
-                wanted = segment.first - 1
-        if wanted is not None and wanted > 0:
-            raise FileNotFoundError(f"{self.path} does not hold version {wanted}")
-        return live
-
-    def _path(self, segment: _Segment) -> str:
-        return f"{self._data.path}/{segment.name}"
-
 
 class KeyedTable(VersionedTable):
     """A table with one row per key.
@@ -247,9 +210,9 @@ class KeyedTable(VersionedTable):
         origin: DataFrame | None = None,
         retention: float = RETENTION_SECONDS,
     ):
-        super().__init__(spark, path, schema, origin=origin, retention=retention)
         self.keys = list(keys)
         self._combine = combine
+        super().__init__(spark, path, schema, origin=origin, retention=retention)
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Add new keys and combine the other rows with the stored ones."""
@@ -258,17 +221,17 @@ class KeyedTable(VersionedTable):
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows, self.keys) if self._combine else rows.dropDuplicates(self.keys)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.keys)
-
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that the table at ``path`` stores, whichever job wrote it.
+    """The rows of the table at ``path``, whichever job wrote it.
 
-    For a keyed table with upserts since its last compaction, these are the writes, not yet
-    combined; its ``KeyedTable`` gives one row per key.
+    A keyed table with upserts that are not yet combined is refused: read it through its
+    ``KeyedTable``, or compact it first.
     """
-    return VersionedTable(spark, path, "struct<>").read()
+    table = VersionedTable(spark, path, "struct<>")
+    if not table.version():
+        raise FileNotFoundError(f"{path} holds no table")
+    return table.read()
 
 
 def writable_copy(rows: DataFrame, path: str) -> VersionedTable:
@@ -299,7 +262,3 @@ def quarantine_path(table_path: str, kind: str) -> str:
 
 def _ddl(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()
-
-
-def _version(live: Sequence[_Segment]) -> int:
-    return live[0].last if live else 0

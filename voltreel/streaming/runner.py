@@ -27,6 +27,13 @@ STREAM_DEFAULTS = {
     # A batch is cached for seconds, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
+# On a mounted file system the usual manager starts several processes for each checkpoint file.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def start_stream(
@@ -59,9 +66,11 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
-    unset = {key: value for key, value in STREAM_DEFAULTS.items() if not spark.conf.get(key, None)}
+    progress = Folder(spark, _checkpoint_of(table, checkpoint))
+    defaults = STREAM_DEFAULTS | (_LOCAL_DEFAULTS if progress.is_local() else {})
+    unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     with scoped_settings(spark, unset):
-        return writer.start(checkpointLocation=_checkpoint_of(table, checkpoint))
+        return writer.start(checkpointLocation=progress.path)
 
 
 def is_fresh_start(table: VersionedTable, checkpoint: str | None) -> bool:

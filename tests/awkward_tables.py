@@ -148,6 +148,7 @@ CASTS = [
     ("😀", "2020-01-01", uuid(51), "Duo", None, 2000, 1.0),
     ("～", "2020-01-01", uuid(51), "Duo", None, 2000, 1.0),
     ("Solo", "2020-01-01", uuid(52), "Solo", None, 2000, 1.0),
+    ("Solo\0", "2020-01-01", uuid(53), "Solo", None, 2000, 1.0),
 ]
 DETAILS = {"country": "Ostrevia", "language": None, "runtime": 90}
 BLANK_DETAILS = dict.fromkeys(DETAILS)

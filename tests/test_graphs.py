@@ -125,11 +125,14 @@ def test_actor_influence_on_the_sample(spark):
 def test_components_of_a_long_chain_need_few_passes_over_tiny_blocks(spark, stored, monkeypatch):
     rows = overlapping_baskets(5) + chain("long", 600)
     passes = []
-    contract = components._contract_blocks
+    contract = components._contract
+
+    def counted(edges, seed):
+        passes.append(seed)
+        return contract(edges, seed)
+
     monkeypatch.setattr(components, "BATCHES_PER_BLOCK", 1)
-    monkeypatch.setattr(
-        components, "_contract_blocks", lambda seed: passes.append(seed) or contract(seed)
-    )
+    monkeypatch.setattr(components, "_contract", counted)
     tiny = {
         "spark.sql.execution.arrow.maxRecordsPerBatch": 10,
         "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from voltreel.storage.scratch import materialize
 STEPS_PER_JOB = 8
 MAX_JOBS = 50
 
+_log = logging.getLogger(__name__)
+
 
 def page_rank(partners: Partners, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``(item, degree, score)``, each score within the relative ``tolerance`` of the solution of
@@ -38,6 +41,7 @@ def page_rank(partners: Partners, damping: float = 0.85, tolerance: float = 0.01
             state = links.spread(state).select(step)
         state = run_steps(state, links.edges)
         error = _error_bound(state, damping, tolerance / 5)
+        _log.info("after %d more steps no score is off by over %.2g%%", steps, 100 * error)
         if error <= tolerance:
             scores = state.select("item", "degree", F.col("plain").alias("score"))
             return partners.named(scores, "item")

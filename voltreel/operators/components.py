@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from itertools import count, islice
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltreel.operators.joins import lookup_join
@@ -16,6 +17,9 @@ from voltreel.storage.scratch import materialize
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
 BATCHES_PER_BLOCK = 100
 
+_Batches = Iterator[pa.RecordBatch]
+_log = logging.getLogger(__name__)
+
 
 def connected_components(contents: DataFrame) -> DataFrame:
     """``(item, component)`` for a stored table of ``(item, basket)`` rows with text items.
@@ -30,22 +34,9 @@ def connected_components(contents: DataFrame) -> DataFrame:
     edges = lookup_join(contents, centres, ["basket"]).select("item", "other")
     levels = []
     for seed in count():
-        roots = materialize(
-            _both_ways(edges)
-            .hint("rebalance", "item")
-            .mapInPandas(_contract_blocks(seed), "item string, root string, own_block boolean")
-        )
-        own_root = F.min(F.when(F.col("own_block"), F.col("root")))
-        levels.append(roots.groupBy("item").agg(own_root.alias("component")))
-        # An item has one row per block that it occurs in, so this window stays small.
-        links = roots.select("root", own_root.over(Window.partitionBy("item")).alias("own_root"))
-        edges = materialize(
-            links.where(F.col("root") != F.col("own_root"))
-            .select(
-                F.least(*links.columns).alias("item"), F.greatest(*links.columns).alias("other")
-            )
-            .distinct()
-        )
+        level, edges = _contract(edges, seed)
+        levels.append(level)
+        _log.info("contraction pass %d is done", len(levels))
         if edges.isEmpty():
             break
 
@@ -58,34 +49,62 @@ def connected_components(contents: DataFrame) -> DataFrame:
     return labels
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    backwards = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    return edges.select(F.inline(F.array(F.struct("item", "other"), backwards)))
-
-
-def _contract_blocks(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: the node that stands for each item from now on, and the edges between those."""
+    directions = [_edge("item", "other", seed), _edge("other", "item", seed)]
+    roots = materialize(
+        edges.select(F.inline(F.array(*directions)))
+        .hint("rebalance", "item")
+        .mapInArrow(_block_roots(BATCHES_PER_BLOCK), "item string, root string, own_block boolean")
+    )
+    own_root = F.min(F.when(F.col("own_block"), F.col("root")))
+    # An item has one row per block that it occurs in, so this window stays small.
+    links = roots.select("root", own_root.over(Window.partitionBy("item")).alias("own_root"))
+    ends = [F.least(*links.columns).alias("item"), F.greatest(*links.columns).alias("other")]
+    remaining = links.where(F.col("root") != F.col("own_root")).select(ends).distinct()
+    return roots.groupBy("item").agg(own_root.alias("component")), materialize(remaining)
+
+
+def _edge(start: str, end: str, seed: int) -> Column:
+    return F.struct(
+        F.col(start).alias("item"),
+        F.col(end).alias("other"),
+        F.hash(start, F.lit(seed)).alias("item_hash"),
+        F.hash(end, F.lit(seed)).alias("other_hash"),
+    )
+
+
+def _block_roots(batches_per_block: int) -> Callable[[_Batches], _Batches]:
     """A task function that gives each item of a block the root of its component in that block.
 
     ``own_block`` marks the items whose edges were sent to the block, as against their neighbours.
+    The function is self-contained, so executors need not have this package installed.
     """
-    batches_per_block = BATCHES_PER_BLOCK
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_roots(batches: _Batches) -> _Batches:
         while block := list(islice(batches, batches_per_block)):
-            edges = pd.concat(block)
-            codes, items = pd.factorize(np.concatenate([edges["item"], edges["other"]]))
-            order = np.argsort(pd.util.hash_array(items, hash_key=f"{seed:016d}", categorize=False))
-            items = items[order]
+            names, hashes = (
+                pa.concat_arrays([batch[column] for column in columns for batch in block])
+                for columns in [("item", "other"), ("item_hash", "other_hash")]
+            )
+            # Number the items in the order of their hashes.
+            coded = names.dictionary_encode()
+            codes = coded.indices.to_numpy()
+            hash_of = np.empty(len(coded.dictionary), np.int32)
+            hash_of[codes] = hashes.to_numpy()
+            order = np.argsort(hash_of)
+            items = coded.dictionary.take(order)
             starts, ends = np.split(np.argsort(order)[codes], 2)
 
+            # Hook the higher root of every edge to the lower one, and flatten the trees.
             parent = np.arange(len(items))
             while (parent[starts] != parent[ends]).any():
-                low, high = np.sort([parent[starts], parent[ends]], axis=0)
-                np.minimum.at(parent, high, low)
+                one, other = parent[starts], parent[ends]
+                np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
                 while (parent != parent[parent]).any():
                     parent = parent[parent]
 
-            own_block = np.bincount(starts, minlength=len(items)) > 0
-            yield pd.DataFrame({"item": items, "root": items[parent], "own_block": own_block})
+            own = np.bincount(starts, minlength=len(items)) > 0
+            yield pa.record_batch({"item": items, "root": items.take(parent), "own_block": own})
 
-    return contract
+    return find_roots

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import reduce
@@ -21,6 +22,8 @@ LEVELS_PER_JOB = 3
 # A piece of the graph with at most this many rows is searched within one task.
 SMALL_PIECE_ROWS = 50_000
 
+_log = logging.getLogger(__name__)
+
 
 def hops_from(contents: DataFrame, start: str, small_piece: int = SMALL_PIECE_ROWS) -> DataFrame:
     """``(item, hops)`` for the items that can be reached from ``start``, at any distance.
@@ -42,6 +45,7 @@ def hops_from(contents: DataFrame, start: str, small_piece: int = SMALL_PIECE_RO
         found.append(reached.where(hops > depth))
         depth += LEVELS_PER_JOB
         inner, outer = reached.agg(F.count_if(hops == depth - 1), F.count_if(hops == depth)).first()
+        _log.info("%d items are %d links away", outer, depth)
         if not outer:
             break
         frontier = reached.where(hops == depth)

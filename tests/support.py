@@ -117,7 +117,6 @@ def _close(one, other, tolerance: float) -> bool:
     if isinstance(one, tuple) and isinstance(other, tuple):
         return len(one) == len(other) and all(_close(a, b, tolerance) for a, b in zip(one, other))
     if isinstance(one, float) and isinstance(other, float):
-        return (math.isnan(one) and math.isnan(other)) or math.isclose(
-            one, other, rel_tol=tolerance
-        )
+        both_nan = math.isnan(one) and math.isnan(other)
+        return both_nan or math.isclose(one, other, rel_tol=tolerance)
     return one == other

@@ -118,9 +118,8 @@ def test_charge_estimates_beat_any_constant_by_far(spark, scale):
     rows = plans.soc_estimation(spark, sample_data(scale)).collect()
     assert_rows([row[:3] for row in rows], duck(sample_data(scale)).sql(samples).fetchall())
     measured, estimated = np.array([row[2:] for row in rows]).T
-    assert np.abs(measured - estimated).mean() < 0.25 * np.abs(
-        measured - np.median(measured)
-    ).mean()
+    error_of_best_constant = np.abs(measured - np.median(measured)).mean()
+    assert np.abs(measured - estimated).mean() < 0.25 * error_of_best_constant
 
 
 def battery_readings(samples):
@@ -202,13 +201,11 @@ def test_predictions_learn_from_earlier_valid_ratings_only(spark, tmp_path, at_s
         ("c", "y", 1, None),
     ]
     later = [("c", "new", 1, after), ("new", "z", 5, after)]
-    result = plans.rating_prediction(
-        spark, write_tables(tmp_path / "all", ratings_by_video=earlier + later)
-    )
+    everything = write_tables(tmp_path / "all", ratings_by_video=earlier + later)
+    result = plans.rating_prediction(spark, everything)
     assert_rows(result, [("c", "new", 1, 3.5), ("new", "z", 5, 3.5)])
-    assert plans.rating_prediction(
-        spark, write_tables(tmp_path / "late", ratings_by_video=later)
-    ).isEmpty()
+    only_later = write_tables(tmp_path / "late", ratings_by_video=later)
+    assert plans.rating_prediction(spark, only_later).isEmpty()
 
 
 def two_camps():
@@ -227,12 +224,8 @@ def test_factors_predict_held_out_tastes_that_biases_cannot(spark, at_scale):
     known, held_out = (
         frame(spark, rows, "video_id string, user_id string, rating int") for rows in two_camps()
     )
-    errors = [
-        fit_ratings(known, rank, sweeps=4).predict(held_out).selectExpr(
-            "avg(abs(prediction - rating))"
-        ).first()[0]
-        for rank in (0, 2)
-    ]
+    predictions = [fit_ratings(known, rank, sweeps=4).predict(held_out) for rank in (0, 2)]
+    errors = [rows.selectExpr("avg(abs(prediction - rating))").first()[0] for rows in predictions]
     assert errors[0] > 1.8 and errors[1] < 0.3
 
 

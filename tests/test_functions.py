@@ -122,6 +122,5 @@ def test_times_convert_without_the_session_zone(evaluate):
     moments = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 58, 500_000)]
     seconds = [Decimal("1710037800.000001"), Decimal("-1.5")]
     assert evaluate(times.epoch_seconds, "timestamp_ntz", moments) == seconds
-    assert evaluate(
-        lambda c: times.to_utc_time(times.to_instant(c)), "timestamp_ntz", moments
-    ) == moments
+    back = evaluate(lambda c: times.to_utc_time(times.to_instant(c)), "timestamp_ntz", moments)
+    assert back == moments

@@ -78,13 +78,10 @@ def stored(spark):
 @pytest.mark.parametrize("seed, limits", list(enumerate(LIMITS)))
 def test_top_partners_are_exact(stored, at_scale, seed, limits):
     rows = overlapping_baskets(seed)
-    expected = [
-        (item, other, shared, place)
-        for item, counts in shared_counts(rows).items()
-        for place, (other, shared) in enumerate(
-            sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:5], 1
-        )
-    ]
+    expected = []
+    for item, counts in shared_counts(rows).items():
+        best = sorted(counts.items(), key=lambda count: (-count[1], count[0]))[:5]
+        expected += [(item, other, shared, place) for place, (other, shared) in enumerate(best, 1)]
     partners = find_partners(stored(rows), *limits)
     assert (partners.profiles is None) == (limits[0] >= 40)
     assert_rows(top_partners(partners, 5), expected)

@@ -92,7 +92,6 @@ def test_partition_report_shows_skew_and_empty_partitions(spark):
 def test_partition_report_covers_the_catalogue(spark):
     data = sample_data("sf0.01")
     report = plans.partition_size_report(spark, data).collect()
-    assert [(sum(row.row_count for row in report),)] == duck(data).sql(
-        "SELECT count(*) FROM videos"
-    ).fetchall()
+    videos = duck(data).sql("FROM videos").fetchall()
+    assert sum(row.row_count for row in report) == len(videos)
     assert {row.partition_count for row in report} == {len(report)}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, physical_plan
-from voltreel.operators.joins import distinct_pairs, lookup_join, orphans, repeated_lookup
+from voltreel.operators.joins import distinct_pairs, hot_keys, lookup_join, orphans, repeated_lookup
 from voltreel.operators.keyed import latest_per_key, rank_per_key, upsert
 from voltreel.operators.series import STRETCH_BITS, forward_fill, gaps, runs
 from voltreel.session import scoped_settings
@@ -63,6 +63,11 @@ def test_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, repeated):
     assert max(sizes) < 60_000 / 5
 
 
+def test_keys_get_salts_in_proportion_to_their_rows(spark, at_scale):
+    key = F.when(F.col("id") < 3200, -1).when(F.col("id") < 4000, -2).otherwise(F.col("id") % 500)
+    assert list(hot_keys(spark.range(12_800).withColumn("key", key), ["key"]).values()) == [32, 8]
+
+
 def test_hot_keys_match_across_integer_widths(spark, at_scale):
     facts = spark.range(50).withColumn("key", F.lit(7).cast("int"))
     assert lookup_join(facts, spark.range(10).toDF("key"), ["key"]).count() == 50

@@ -48,17 +48,15 @@ def test_parser_agrees_with_plain_python_on_damaged_records(spark):
         characters = list(payload(generator.choice(["u", "pump"]), 170_000_000, 1, 2.5))
         for _ in range(generator.randrange(3)):
             position = generator.randrange(len(characters) + 1)
-            characters[position : position + generator.randrange(2)] = generator.choice(
-                ",, \n\0u'[+-9Fgé😀"
-            )
+            damage = generator.choice(",, \n\0u'[+-9Fgé😀")
+            characters[position : position + generator.randrange(2)] = damage
         payloads.append("".join(characters))
 
     outcome = F.coalesce("reason", F.concat_ws(",", "device_id", "sample_time", "packet"))
     expected = list(enumerate(map(parse, payloads)))
     assert_rows(parse_log(log_of(spark, payloads)).select("entry_id", outcome), expected)
-    assert {"missing", "field_count", "device_id", "sample_time", "packet"} <= set(
-        dict(expected).values()
-    )
+    outcomes = {outcome for _, outcome in expected}
+    assert outcomes >= {"missing", "field_count", "device_id", "sample_time", "packet"}
 
 
 def test_ids_lose_their_u_unless_asked_to_stay_intact(spark):

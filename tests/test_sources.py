@@ -52,9 +52,8 @@ def test_records_find_their_columns_in_either_naming_style(spark):
 
 def test_a_table_may_be_a_folder_of_files(spark, tmp_path):
     single = write_tables(tmp_path / "single", **TABLES)
-    read_table(spark, single, "text_feed").repartition(3).write.parquet(
-        f"{tmp_path}/text_feed.parquet"
-    )
+    feed = read_table(spark, single, "text_feed")
+    feed.repartition(3).write.parquet(f"{tmp_path}/text_feed.parquet")
     assert_matches_sql(plans.word_count_stream(spark, str(tmp_path)), "word_count_stream", single)
 
 
@@ -141,18 +140,8 @@ def test_streams_read_text_files_with_their_time_of_arrival(spark, tmp_path):
     main(["stream", "click-counts", *feed, "--videos", videos, "--target", f"{tmp_path}/a"], spark)
     counts = clicks.read_titled_counts(spark, f"{tmp_path}/a")
     assert_rows(counts, [(START, uuid(1), "Ombrelth River", 2010, 2)])
-    main(
-        [
-            "stream",
-            "feed-matches",
-            *feed,
-            "--second-source",
-            str(inbox),
-            "--target",
-            f"{tmp_path}/b",
-        ],
-        spark,
-    )
+    both_feeds = [*feed, "--second-source", str(inbox)]
+    main(["stream", "feed-matches", *both_feeds, "--target", f"{tmp_path}/b"], spark)
     assert_rows(lines.read_feed_matches(spark, f"{tmp_path}/b"), [(START, uuid(1), 4)])
     with pytest.raises(SystemExit, match="videos"):
         main(["stream", "trending", *feed, "--target", f"{tmp_path}/c"], spark)

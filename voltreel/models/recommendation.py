@@ -49,7 +49,7 @@ def recommend(model: RatingModel, rated: DataFrame, videos: DataFrame, k: int) -
         .withColumnRenamed("place", "position")
         .join(videos, "video_id")
     )
-    picks = materialize(_first_free_positions(rated, users, ranking, k))
+    picks = _first_free_positions(rated, users, ranking, k)
     prediction = F.lit(model.mean) + F.col("bias") + F.col("lift")
     return lookup_join(picks, ranking, ["group", "position"]).select(
         "user_id", "place", prediction.alias("prediction"), *videos.columns

@@ -17,6 +17,7 @@ from voltreel.storage.scratch import materialize
 STEPS_PER_JOB = 8
 MAX_JOBS = 50
 
+_STATE = ["scale", "score", "previous", "boost"]
 _log = logging.getLogger(__name__)
 
 
@@ -29,34 +30,40 @@ def page_rank(partners: Partners, damping: float = 0.85, tolerance: float = 0.01
     third of the steps of plain iteration.
     """
     links = _Links(partners)
-    degrees = materialize(links.degrees())
-    mean_degree = degrees.where(F.col("degree") > 0).agg(F.avg("degree")).first()[0] or 1.0
-    guess = 1 - damping + damping * F.col("degree") / mean_degree
-    state = degrees.withColumns({"score": guess, "previous": guess, "boost": F.lit(1.0)})
-
-    step = _step(damping)
+    state, step = _start(links, damping), _step(damping)
     steps = STEPS_PER_JOB
     for _ in range(MAX_JOBS):
         for _ in range(steps):
             state = links.spread(state).select(step)
         state = run_steps(state, links.edges)
-        error = _error_bound(state, damping, tolerance / 5)
-        _log.info("after %d more steps no score is off by over %.2g%%", steps, 100 * error)
+        error = _error_bound(state, damping)
+        _log.info("after %d more steps the relative error is at most %.2g", steps, error)
         if error <= tolerance:
             scores = state.select("item", "degree", F.col("plain").alias("score"))
             return partners.named(scores, "item")
-        needed = math.acosh(error / tolerance) / math.acosh(1 / damping)
+        needed = math.log(error / tolerance) / math.acosh(1 / damping)
         steps = min(math.ceil(needed) + 1, STEPS_PER_JOB)
     raise ArithmeticError(f"a tolerance of {tolerance} is beyond floating-point precision here")
 
 
+def _start(links: _Links, damping: float) -> DataFrame:
+    """The first state, with scores guessed from the degrees.
+
+    ``scale`` is the score that an item would have if all its partners scored 1.
+    """
+    degrees = materialize(links.degrees())
+    mean_degree = degrees.where(F.col("degree") > 0).agg(F.avg("degree")).first()[0] or 1.0
+    guess = 1 - damping + damping * F.col("degree") / mean_degree
+    ones = degrees.withColumns(dict.fromkeys(_STATE, F.lit(1.0)))
+    columns = {"scale": _plain(damping), "score": guess, "previous": guess}
+    return links.spread(ones).withColumns(columns).drop("total")
+
+
 def _step(damping: float) -> list[Column]:
-    """The next state. ``plain`` is what the equations make of the scores; ``boost`` overshoots."""
-    plain = 1 - damping + damping * (F.col("total") - _share())
-    boost = F.col("boost")
+    """The next state, whose score overshoots ``plain`` by the factor ``boost``."""
+    plain, boost = _plain(damping), F.col("boost")
     return [
-        F.col("item"),
-        F.col("degree"),
+        *map(F.col, ["item", "degree", "scale"]),
         plain.alias("plain"),
         (boost * plain + (1 - boost) * F.col("previous")).alias("score"),
         F.col("score").alias("previous"),
@@ -64,18 +71,21 @@ def _step(damping: float) -> list[Column]:
     ]
 
 
-def _error_bound(state: DataFrame, damping: float, slack: float) -> float:
+def _error_bound(state: DataFrame, damping: float) -> float:
     """A proven bound on the relative error of every ``plain`` score.
 
-    The system's inverse has no negative entry. So if no equation is off by more than
-    ``(1 - damping) * (a + b * degree)``, no score is off by more than ``a * score + b * degree``.
-    ``b`` is chosen to cost at most ``slack`` of any score; it spares hubs needless precision.
+    The system's inverse has no negative entry, and turns ``(1 - damping) * scale`` into less than
+    ``2 - damping`` times the solution. So if no equation is off by more than ``t`` times the
+    former, no score is off by more than ``t`` times the latter.
     """
-    lowest_share = state.agg(F.min(F.try_divide("previous", "degree"))).scalar()
-    b = slack * F.greatest(lowest_share, F.lit(0.0))
     off_by = F.abs(F.col("plain") - F.col("previous"))
-    a = state.agg(F.max(off_by / (1 - damping) - b * F.col("degree"))).first()[0] or 0.0
-    return (max(a, 0.0) + slack) / (1 - slack)
+    t = state.agg(F.max(off_by / ((1 - damping) * F.col("scale")))).first()[0] or 0.0
+    return t * (2 - damping)
+
+
+def _plain(damping: float) -> Column:
+    """What the equations make of the scores that were spread."""
+    return 1 - damping + damping * (F.col("total") - _share())
 
 
 def _share() -> Column:
@@ -104,7 +114,7 @@ class _Links:
             self._pass_on = repeated_lookup(materialize(receivers), ["address"])
         self._send = repeated_lookup(self.edges, ["item"])
 
-        carried = ["degree", "score", "previous", "boost"]
+        carried = ["degree", *_STATE]
         self._by_address = [
             F.sum(F.col("weight") * _share()).alias("total"),
             *(F.max(F.when(own, F.col(name))).alias(name) for name in carried),

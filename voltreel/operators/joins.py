@@ -6,7 +6,8 @@ and nothing downstream relies on their partitioning. These joins do not depend o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 # A key that is just hot is seen about this often while the frequencies are estimated.
 SIGHTINGS = 100
+# A hot key is cut into slices so small that this many would fill a shuffle partition.
+SLICES_PER_PARTITION = 16
 
 _SALT = "_salt"
 
@@ -51,17 +54,20 @@ def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFram
     return lambda dimension: _salted_join(facts, dimension.hint("shuffle_hash"), keys, hot)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys; none if the rows are few enough for one task.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the most frequent keys, each with a number of salts to fit its share.
 
-    The frequencies are estimates. They decide only which keys a join salts, never its result.
+    The frequencies are estimates. They decide only how a join spreads its rows, never its result.
+    Rows that are few enough for one task have no hot keys.
     """
     if fits_broadcast(rows):
-        return []
-    share = min(1.0, SIGHTINGS / HOT_KEY_ROWS)
-    counts = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = counts.where(F.col("count") > share * HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(MAX_HOT_KEYS)]
+        return {}
+    seen = min(1.0, SIGHTINGS / HOT_KEY_ROWS)
+    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(seen, seed=0).rollup("key").count()
+    frequent = counts.where(F.col("count") > seen * HOT_KEY_ROWS).orderBy(F.desc("count"))
+    hottest = dict(frequent.take(1 + MAX_HOT_KEYS))
+    slice_rows = hottest.pop(None, 0) / (SLICES_PER_PARTITION * shuffle_partitions(rows))
+    return {key: math.ceil(n / slice_rows) for key, n in hottest.items() if n > slice_rows}
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -95,20 +101,20 @@ def _salted_join(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
-    hot: list[int],
+    hot: Mapping[int, int],
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
     if not hot:
         return _join(facts, dimension, keys, how, nulls_match)
-    salts = 4 * shuffle_partitions(facts)
     # Equal values of different types hash differently, so both sides use the facts' types.
-    typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
-    is_hot = F.xxhash64(*typed_keys).isin(hot)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    salts_of = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
+    salts = F.when(key_hash.isin(*hot), salts_of[key_hash]).otherwise(1)
     # The salt is a hash of the row, not a random number: a task that is run again after a lost
     # executor must send every row where it went the first time.
-    own_salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    own_salt = F.pmod(F.hash(*facts.columns), salts)
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return _join(
         facts.withColumn(_SALT, own_salt),
         dimension.withColumn(_SALT, each_salt),

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # By default a task gets at least 4 MB of files. That can be a whole micro-batch of compressed
+    # records, which then runs on one core.
+    "spark.sql.files.openCostInBytes": "256k",
     # Streams and iterations run the same stages again and again. These let them share compiled
     # code, which is otherwise kept apart per stage number and per stream.
     "spark.sql.codegen.useIdInClassName": "false",
@@ -33,7 +36,7 @@ def build_session(
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
+    """Change session settings for the length of the block, for all threads that use the session."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

@@ -176,6 +176,21 @@ def test_invalid_records_are_quarantined_once(spark, deploy, name):
     assert_matches_sql(quarantine.read(), "telemetry_rejects", job.delivered_tables())
 
 
+@pytest.mark.parametrize(
+    "stream, good, bad",
+    [
+        (STREAMS["telemetry_ingest_stream"], (1, START, payload("a", 1, 1, 1.0)), (2, START, "")),
+        (CLICK_INGEST, (START, 1, awkward_tables.uuid(1)), (START, 1, None)),
+    ],
+)
+def test_ingest_reports_its_intake_with_each_batch(deploy, stream, good, bad):
+    job = deploy(stream)
+    job.deliver([good, good, bad])
+    query = job.start(interval=UNTIL_DRAINED)
+    query.awaitTermination()
+    assert query.lastProgress.observedMetrics["intake"].asDict() == {"received": 3, "rejected": 1}
+
+
 @pytest.mark.parametrize("reset, devices", [(True, ["new"]), (False, ["new", "old"])])
 def test_only_a_fresh_start_resets_the_telemetry_table(spark, tmp_path, reset, devices):
     earlier, later = (

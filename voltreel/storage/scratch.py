@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltreel.session import is_local
 from voltreel.storage.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="voltreel-"))
     return context.getCheckpointDir()

@@ -15,7 +15,7 @@ from voltreel.storage.scratch import cached
 from voltreel.storage.tables import KeyedTable, VersionedTable, quarantine_path
 from voltreel.streaming.catalogue import frozen_catalogue, holding
 from voltreel.streaming.lines import WINDOW_SECONDS
-from voltreel.streaming.runner import BATCH_SECONDS, start_stream
+from voltreel.streaming.runner import BATCH_SECONDS, count_intake, start_stream
 from voltreel.streaming.state import sliding_counts
 
 CHART_PLACES = 5
@@ -47,6 +47,7 @@ def start_click_ingest(
             table.append(batch.where("valid").withColumns(ids), name)
 
     lines = source.select("received_at", "line", is_uuid(F.col("line")).alias("valid"))
+    lines = count_intake(lines, ~F.col("valid"))
     return start_stream(lines, write, table, interval, checkpoint, reset=False)
 
 

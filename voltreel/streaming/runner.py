@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltreel.session import scoped_settings
+from voltreel.session import is_local, scoped_settings
 from voltreel.storage.folders import Folder
 from voltreel.storage.tables import VersionedTable
 
@@ -27,13 +28,9 @@ STREAM_DEFAULTS = {
     # A batch is cached for seconds, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
-# On a mounted file system the usual manager starts several processes for each checkpoint file.
-_LOCAL_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
+_SIMPLE_CHECKPOINT_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 def start_stream(
@@ -67,12 +64,16 @@ def start_stream(
     else:
         writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
     progress = Folder(spark, _checkpoint_of(table, checkpoint))
-    defaults = STREAM_DEFAULTS | (_LOCAL_DEFAULTS if progress.is_local() else {})
-    unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-    with scoped_settings(spark, unset):
+    with scoped_settings(spark, _missing_settings(spark, progress)):
         return writer.start(checkpointLocation=progress.path)
 
 
+def count_intake(rows: DataFrame, is_rejected: Column) -> DataFrame:
+    """Report ``received`` and ``rejected`` rows in each batch's progress, as metric ``intake``."""
+    counts = [F.count("*").alias("received"), F.count_if(is_rejected).alias("rejected")]
+    return rows.observe("intake", *counts)
+
+
 def is_fresh_start(table: VersionedTable, checkpoint: str | None) -> bool:
     """Whether no progress is recorded, so that the source will be read from its beginning."""
     return not Folder(table.spark, f"{_checkpoint_of(table, checkpoint)}/offsets").names()
@@ -80,3 +81,14 @@ def is_fresh_start(table: VersionedTable, checkpoint: str | None) -> bool:
 
 def _checkpoint_of(table: VersionedTable, checkpoint: str | None) -> str:
     return checkpoint or f"{table.path}/checkpoint"
+
+
+def _missing_settings(spark: SparkSession, progress: Folder) -> dict[str, object]:
+    defaults: dict[str, object] = dict(STREAM_DEFAULTS)
+    if progress.is_local():
+        # There the usual manager starts several processes for each checkpoint file.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _SIMPLE_CHECKPOINT_MANAGER
+    if is_local(spark):
+        # One machine cannot commit Spark's default of 200 state stores every few seconds.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    return {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}

@@ -33,7 +33,7 @@ from voltreel.operators.records import (
 )
 from voltreel.storage.scratch import cached
 from voltreel.storage.tables import KeyedTable, quarantine_path
-from voltreel.streaming.runner import BATCH_SECONDS, start_stream
+from voltreel.streaming.runner import BATCH_SECONDS, count_intake, start_stream
 from voltreel.streaming.state import first_deliveries
 
 
@@ -58,7 +58,7 @@ def start_ingest(
         with admitted(batch, quarantine, name) as entries:
             table.upsert(entries, name)
 
-    parsed = without_decoded_text(parse_log(source, intact_ids=intact_ids))
+    parsed = _parse_and_count(source, intact_ids)
     return start_stream(parsed, write, table, interval, checkpoint, reset=reset)
 
 
@@ -83,7 +83,7 @@ def start_wide_ingest(
         with admitted(batch, quarantine, name) as entries:
             table.upsert(as_sensor_writes(entries), name)
 
-    parsed = without_decoded_text(parse_log(source, intact_ids=intact_ids))
+    parsed = _parse_and_count(source, intact_ids)
     return start_stream(parsed, write, table, interval, checkpoint, reset=False)
 
 
@@ -231,3 +231,8 @@ def health_table(spark: SparkSession, target: str) -> KeyedTable:
         "invalid_count bigint, delayed_count bigint"
     )
     return KeyedTable(spark, target, schema, ["hour_start"], sum_per_key)
+
+
+def _parse_and_count(source: DataFrame, intact_ids: bool) -> DataFrame:
+    parsed = without_decoded_text(parse_log(source, intact_ids=intact_ids))
+    return count_intake(parsed, F.col("reason").isNotNull())

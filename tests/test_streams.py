@@ -254,6 +254,22 @@ def test_batches_move_to_a_large_catalogue_which_is_not_shuffled_again(spark, tm
     assert plan.partition("InMemoryRelation")[0].count("Exchange") == 1
 
 
+def test_lost_cache_is_rebuilt_from_the_frozen_catalogue(spark, deploy, at_scale, tmp_path):
+    job = deploy(STREAMS["click_count_titles_stream"])
+    click = (START, 1, awkward_tables.uuid(1))
+    job.deliver([click])
+    query = job.start(interval=0.2)
+    try:
+        query.processAllAvailable()
+        write_tables(tmp_path / "catalogue", videos=[{"video_id": click[2], "title": "New"}])
+        spark.catalog.clearCache()
+        job.deliver([click])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().select("title", "click_count"), [("Ombrelth River", 2)])
+
+
 def test_large_catalogue_is_freed_when_its_stream_ends(deploy, at_scale, monkeypatch):
     held = []
     holding = clicks.holding

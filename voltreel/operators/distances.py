@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ LEVELS_PER_JOB = 3
 # A piece of the graph with at most this many rows is searched within one task.
 SMALL_PIECE_ROWS = 50_000
 
+_Batches = Iterator[pa.RecordBatch]
 _log = logging.getLogger(__name__)
 
 
@@ -79,23 +82,6 @@ def _search_small_pieces(
     contents: DataFrame, frontier: DataFrame, small_piece: int
 ) -> tuple[DataFrame, DataFrame]:
     """The distances within the small pieces that touch the frontier, and the large ones' rows."""
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        baskets_of, items_in, distances = defaultdict(list), defaultdict(list), {}
-        for batch in batches:
-            distances.update(batch.dropna()[["item", "hops"]].to_numpy())
-            for item, basket in zip(batch["item"], batch["basket"]):
-                baskets_of[item].append(basket)
-                items_in[basket].append(item)
-        queue = deque(distances)
-        while queue:
-            item = queue.popleft()
-            for other in (other for b in baskets_of[item] for other in items_in.pop(b, [])):
-                if other not in distances:
-                    distances[other] = distances[item] + 1
-                    queue.append(other)
-        yield pd.DataFrame(distances.items(), columns=["item", "hops"])
-
     items = materialize(connected_components(contents).join(frontier, "item", "left"))
     rows = lookup_join(contents, items, ["item"])
     pieces = (
@@ -107,7 +93,41 @@ def _search_small_pieces(
     distances = (
         rows.where("small")
         .repartition(partitions_for(rows), "component")
-        .select("item", "basket", "hops")
-        .mapInPandas(search, "item string, hops int")
+        .sortWithinPartitions("component")
+        .select("component", "item", "basket", "hops")
+        .mapInArrow(_piece_search(), "item string, hops int")
     )
     return distances, rows.where("not small").select("item", "basket")
+
+
+def _piece_search() -> Callable[[_Batches], _Batches]:
+    """A self-contained task function that searches pieces, holding one at a time."""
+    schema = pa.schema({"item": pa.string(), "hops": pa.int32()})
+
+    def search_one(rows: Iterable[dict]) -> dict[str, int]:
+        baskets_of, items_in, distances = defaultdict(list), defaultdict(list), {}
+        for row in rows:
+            baskets_of[row["item"]].append(row["basket"])
+            items_in[row["basket"]].append(row["item"])
+            if row["hops"] is not None:
+                distances[row["item"]] = row["hops"]
+        queue = deque(distances)
+        while queue:
+            item = queue.popleft()
+            for other in (other for b in baskets_of[item] for other in items_in.pop(b, [])):
+                if other not in distances:
+                    distances[other] = distances[item] + 1
+                    queue.append(other)
+        return distances
+
+    def search(batches: _Batches) -> _Batches:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        found = (
+            {"item": item, "hops": hops}
+            for _, piece in groupby(rows, itemgetter("component"))
+            for item, hops in search_one(piece).items()
+        )
+        while chunk := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_pylist(chunk, schema)
+
+    return search

@@ -54,17 +54,19 @@ def top_clicked_per_genre(spark: SparkSession, data_dir: str, *, places: int = 5
 
 def approx_raters_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each genre's audience: the distinct users who rated any of its videos."""
-    ratings = read_table(spark, data_dir, "ratings_by_video").select("video_id", "user_id")
+    # The sketch needs only a hash of the user, which is a fraction of the id to shuffle.
+    user = F.xxhash64("user_id").alias("user")
+    ratings = read_table(spark, data_dir, "ratings_by_video").select("video_id", user)
     videos = read_table(spark, data_dir, "videos").select(
         "video_id", as_set(F.col("genres")).alias("genres")
     )
     return (
         lookup_join(ratings, videos, ["video_id"])
-        .select(F.explode("genres").alias("genre"), "user_id")
+        .select(F.explode("genres").alias("genre"), "user")
         .groupBy("genre")
         .agg(
             F.count("*").alias("rating_count"),
-            F.hll_sketch_estimate(distinct_sketch(F.col("user_id"))).alias("estimated_users"),
+            F.hll_sketch_estimate(distinct_sketch(F.col("user"))).alias("estimated_users"),
         )
     )
 

@@ -7,31 +7,42 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # By default a task gets at least 4 MB of files. That can be a whole micro-batch of compressed
-    # records, which then runs on one core.
-    "spark.sql.files.openCostInBytes": "256k",
-    # Streams and iterations run the same stages again and again. These let them share compiled
-    # code, which is otherwise kept apart per stage number and per stream.
-    "spark.sql.codegen.useIdInClassName": "false",
+# These can only be set when the session starts.
+START_SETTINGS = {
+    # Streams and iterations run the same stages again and again, and should compile them once.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
+# These yield to whatever the cluster or the caller has set.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Otherwise a task gets at least 4 MB of files. That can be a whole micro-batch of compressed
+    # records, which then runs on one core.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(
     app_name: str = "voltreel", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in not_yet_set(spark, DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def not_yet_set(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
+    """Those of the defaults for which nobody has given the session a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltreel.session import is_local, scoped_settings
+from voltreel.session import is_local, not_yet_set, scoped_settings
 from voltreel.storage.folders import Folder
 from voltreel.storage.tables import VersionedTable
 
@@ -91,4 +91,4 @@ def _missing_settings(spark: SparkSession, progress: Folder) -> dict[str, object
     if is_local(spark):
         # One machine cannot commit Spark's default of 200 state stores every few seconds.
         defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    return {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+    return not_yet_set(spark, defaults)

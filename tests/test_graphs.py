@@ -124,9 +124,9 @@ def test_components_of_a_long_chain_need_few_passes_over_tiny_blocks(spark, stor
     passes = []
     contract = components._contract
 
-    def counted(edges, seed):
+    def counted(edges, seed, tasks):
         passes.append(seed)
-        return contract(edges, seed)
+        return contract(edges, seed, tasks)
 
     monkeypatch.setattr(components, "BATCHES_PER_BLOCK", 1)
     monkeypatch.setattr(components, "_contract", counted)

@@ -1,9 +1,10 @@
-"""Connected components of the graph in which items are linked by a shared basket."""
+"""Connected components of graphs of any size and shape."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import count, islice
 
 import numpy as np
@@ -12,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltreel.operators.joins import lookup_join
-from voltreel.storage.scratch import materialize
+from voltreel.operators.sizing import partitions_for
+from voltreel.storage.scratch import materialize, release
+from voltreel.storage.shipping import ship_package
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
 BATCHES_PER_BLOCK = 100
@@ -22,23 +25,34 @@ _log = logging.getLogger(__name__)
 
 
 def connected_components(contents: DataFrame) -> DataFrame:
-    """``(item, component)`` for a stored table of ``(item, basket)`` rows with text items.
+    """``(item, component)`` for stored ``(item, basket)`` rows, where a basket links its items.
 
-    A basket becomes a star around its smallest item, so edges never outnumber rows. Each pass
-    then contracts what is connected within a block of edges into one node. The survivor is
+    A basket becomes a star around its smallest item, so edges never outnumber rows.
+    """
+    centres = materialize(contents.groupBy("basket").agg(F.min("item").alias("other")))
+    edges = lookup_join(contents, centres, ["basket"]).select("item", "other")
+    return edge_components(edges, partitions_for(contents))
+
+
+def edge_components(edges: DataFrame, tasks: int) -> DataFrame:
+    """``(item, component)`` for both ends of ``(item, other)`` edges that fill ``tasks`` tasks.
+
+    Each pass contracts what is connected within a block of edges into one node. The survivor is
     chosen by a hash that changes with every pass, which shrinks the graph by a constant factor
     whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis").
     ``component`` is one of the component's items.
     """
-    centres = materialize(contents.groupBy("basket").agg(F.min("item").alias("other")))
-    edges = lookup_join(contents, centres, ["basket"]).select("item", "other")
+    ship_package(edges.sparkSession)
+    edges = edges.select("item", "other")
     levels = []
     for seed in count():
-        level, edges = _contract(edges, seed)
+        level, remaining = _contract(edges, seed, tasks)
         levels.append(level)
+        release(edges)
         _log.info("contraction pass %d is done", len(levels))
-        if edges.isEmpty():
+        if remaining.isEmpty():
             break
+        edges, tasks = remaining, partitions_for(remaining)
 
     labels = levels.pop()
     for level in reversed(levels):
@@ -49,13 +63,29 @@ def connected_components(contents: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def unite(roots: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, given those so far and further edges."""
+    roots = roots.copy()
+    while (roots[starts] != roots[ends]).any():
+        # Hook the higher root of every edge to the lower one, and flatten the trees.
+        one, other = roots[starts], roots[ends]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _contract(edges: DataFrame, seed: int, tasks: int) -> tuple[DataFrame, DataFrame]:
     """One pass: the node that stands for each item from now on, and the edges between those."""
+    kind = edges.schema["item"].dataType.simpleString()
     directions = [_edge("item", "other", seed), _edge("other", "item", seed)]
     roots = materialize(
         edges.select(F.inline(F.array(*directions)))
         .hint("rebalance", "item")
-        .mapInArrow(_block_roots(BATCHES_PER_BLOCK), "item string, root string, own_block boolean")
+        .coalesce(tasks)
+        .mapInArrow(
+            partial(_block_roots, BATCHES_PER_BLOCK), f"item {kind}, root {kind}, own_block boolean"
+        )
     )
     own_root = F.min(F.when(F.col("own_block"), F.col("root")))
     # An item has one row per block that it occurs in, so this window stays small.
@@ -74,37 +104,25 @@ def _edge(start: str, end: str, seed: int) -> Column:
     )
 
 
-def _block_roots(batches_per_block: int) -> Callable[[_Batches], _Batches]:
-    """A task function that gives each item of a block the root of its component in that block.
+def _block_roots(batches_per_block: int, batches: _Batches) -> _Batches:
+    """Give each item of a block the root of its component in that block.
 
     ``own_block`` marks the items whose edges were sent to the block, as against their neighbours.
-    The function is self-contained, so executors need not have this package installed.
     """
-
-    def find_roots(batches: _Batches) -> _Batches:
-        while block := list(islice(batches, batches_per_block)):
-            names, hashes = (
-                pa.concat_arrays([batch[column] for column in columns for batch in block])
-                for columns in [("item", "other"), ("item_hash", "other_hash")]
-            )
-            # Number the items in the order of their hashes.
-            coded = names.dictionary_encode()
-            codes = coded.indices.to_numpy()
-            hash_of = np.empty(len(coded.dictionary), np.int32)
-            hash_of[codes] = hashes.to_numpy()
-            order = np.argsort(hash_of)
-            items = coded.dictionary.take(order)
-            starts, ends = np.split(np.argsort(order)[codes], 2)
-
-            # Hook the higher root of every edge to the lower one, and flatten the trees.
-            parent = np.arange(len(items))
-            while (parent[starts] != parent[ends]).any():
-                one, other = parent[starts], parent[ends]
-                np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
-                while (parent != parent[parent]).any():
-                    parent = parent[parent]
-
-            own = np.bincount(starts, minlength=len(items)) > 0
-            yield pa.record_batch({"item": items, "root": items.take(parent), "own_block": own})
-
-    return find_roots
+    while block := list(islice(batches, batches_per_block)):
+        names, hashes = (
+            pa.concat_arrays([batch[column] for column in columns for batch in block])
+            for columns in [("item", "other"), ("item_hash", "other_hash")]
+        )
+        # Number the items in the order of their hashes.
+        coded = names.dictionary_encode()
+        codes = coded.indices.to_numpy()
+        hash_of = np.empty(len(coded.dictionary), np.int32)
+        hash_of[codes] = hashes.to_numpy()
+        order = np.argsort(hash_of)
+        items = coded.dictionary.take(order)
+        starts, ends = np.split(np.argsort(order)[codes], 2)
+
+        roots = unite(np.arange(len(items)), starts, ends)
+        own = np.bincount(starts, minlength=len(items)) > 0
+        yield pa.record_batch({"item": items, "root": items.take(roots), "own_block": own})

@@ -41,7 +41,7 @@ def lookup_join(
     """
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), keys, how, nulls_match)
-    return _salted_join(facts, dimension, keys, hot_keys(facts, keys), how, nulls_match)
+    return salted_join(facts, dimension, keys, hot_keys(facts, keys), how, nulls_match)
 
 
 def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -51,7 +51,7 @@ def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFram
     each partition of the dimension, so that the facts are never sorted.
     """
     hot = hot_keys(facts, keys)
-    return lambda dimension: _salted_join(facts, dimension.hint("shuffle_hash"), keys, hot)
+    return lambda dimension: salted_join(facts, dimension.hint("shuffle_hash"), keys, hot)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -97,7 +97,7 @@ def distinct_pairs(values: DataFrame, first: str, second: str, blocks: int = 16)
     )
 
 
-def _salted_join(
+def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
@@ -105,6 +105,7 @@ def _salted_join(
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
+    """A shuffled join that spreads the facts of the keys found by ``hot_keys`` over many tasks."""
     if not hot:
         return _join(facts, dimension, keys, how, nulls_match)
     # Equal values of different types hash differently, so both sides use the facts' types.

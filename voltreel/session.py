@@ -47,7 +47,7 @@ def not_yet_set(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def is_local(self) -> bool:
         """Whether the folder is on a mounted file system, as against HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
@@ -43,10 +47,14 @@ class Folder:
         self.write_text(name, "")
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file. An existing one is an error."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file. An existing one is an error."""
         stream = self._files.create(self._location.suffix(f"/{name}"), False)
         with closing(stream):
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from voltreel.storage.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_STEPS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -29,21 +32,35 @@ def shared_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, target: str | None, label: str) -> str:
     """``target`` if one is given, otherwise a new path in the shared folder."""
-    return target or _new_folder(spark, label).path
+    return target or new_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and return them as read from there.
+def materialize(
+    rows: DataFrame, *, compression: str | None = None, session: SparkSession | None = None
+) -> DataFrame:
+    """Write the rows to the shared folder and return them as read from there, by ``session``.
 
     This cuts lineage in a way that survives the loss of executors. Unlike ``checkpoint()`` it
     also gives the result its true size, on which later joins base their choice to broadcast,
-    and lets later steps prune columns. The files go when the application ends.
+    and lets later steps prune columns. The files go on ``release`` or when the application ends.
     """
-    spark = rows.sparkSession
-    folder = _new_folder(spark, "step")
-    rows.write.parquet(folder.path)
+    spark = session or rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder.path, compression=compression)
     folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _STEPS[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop may release its input in every pass.
+    """
+    for step in steps:
+        if folder := _STEPS.pop(step, None):
+            folder.remove()
 
 
 @contextmanager
@@ -56,5 +73,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _new_folder(spark: SparkSession, label: str) -> Folder:
+def new_folder(spark: SparkSession, label: str) -> Folder:
+    """A folder in the shared one that does not exist yet."""
     return Folder(spark, shared_root(spark)).new_child(f"voltreel-{label}-{uuid.uuid4().hex}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from voltreel.operators.sizing import partitions_for
-from voltreel.session import scoped_settings
+from voltreel.session import with_settings
 from voltreel.storage.scratch import materialize
 
 
@@ -21,5 +21,4 @@ def run_steps(chain: DataFrame, facts: DataFrame) -> DataFrame:
         "spark.sql.shuffle.partitions": partitions_for(facts),
         "spark.sql.codegen.useIdInClassName": False,
     }
-    with scoped_settings(chain.sparkSession, settings):
-        return materialize(chain)
+    return materialize(with_settings(chain, settings), session=chain.sparkSession)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ SIGHTINGS = 100
 SLICES_PER_PARTITION = 16
 
 _SALT = "_salt"
+_HOT_KEYS: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
 def lookup_join(
@@ -32,16 +34,19 @@ def lookup_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension with one row per key: ``inner``, ``left``, ``semi`` or ``anti``.
 
     The dimension is broadcast if its stored size is within the session's limit, so it should
-    be read from a table or materialized. Beyond the limit the hot keys of ``facts`` are found
-    in one pass over the key columns, and salted.
+    be read from a table or materialized. Beyond the limit the hot keys are found in one pass over
+    the key columns, and salted. Facts that are themselves a join should name the stored rows they
+    come from as ``origin``, so that this pass does not run that join.
     """
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), keys, how, nulls_match)
-    return salted_join(facts, dimension, keys, hot_keys(facts, keys), how, nulls_match)
+    hot = hot_keys(facts if origin is None else origin, keys)
+    return salted_join(facts, dimension, keys, hot, how, nulls_match)
 
 
 def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -58,10 +63,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the most frequent keys, each with a number of salts to fit its share.
 
     The frequencies are estimates. They decide only how a join spreads its rows, never its result.
-    Rows that are few enough for one task have no hot keys.
+    Rows that are few enough for one task have no hot keys. A DataFrame is counted once per key.
     """
-    if fits_broadcast(rows):
-        return {}
+    known = _HOT_KEYS.setdefault(rows, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = {} if fits_broadcast(rows) else _count_hot_keys(rows, keys)
+    return known[tuple(keys)]
+
+
+def _count_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     seen = min(1.0, SIGHTINGS / HOT_KEY_ROWS)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(seen, seed=0).rollup("key").count()
     frequent = counts.where(F.col("count") > seen * HOT_KEY_ROWS).orderBy(F.desc("count"))

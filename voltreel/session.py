@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These can only be set when the session starts.
 START_SETTINGS = {
@@ -50,6 +50,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows, to be computed in a copy of their session that has these settings."""
+    spark = rows.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    for key, value in settings.items():
+        copy.conf().set(key, str(value))
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy, rows._jdf.queryExecution().analyzed()), spark)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of the block, for all threads that use the session."""

@@ -41,16 +41,12 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 
 def mean_as_text(total: Column, count: Column) -> Column:
-    """``total / count`` with one decimal and halves away from zero, like ``7.0`` or ``-0.0``.
+    """The mean of 32-bit integers, with one decimal and halves away from zero, like ``-0.0``.
 
     The last digit is decided in integers, since a quotient such as 4.35 has no exact binary
-    form and would fall on either side of the half. Totals too large for that are divided in
-    floating point. Null when ``count`` is zero.
+    form and would fall on either side of the half. Null for a null total or a count of zero.
     """
-    size = F.abs(total)
-    tenths = whole_quotient(F.floor(size * 20).cast("bigint") + count, 2 * count)
-    digits = F.when(
-        size.cast("double") < 1e17,
-        F.format_string("%d.%d", whole_quotient(tenths, 10), tenths % 10),
-    ).otherwise(F.format_string("%.1f", F.try_divide(size.cast("double"), count)))
-    return F.when(count > 0, F.concat(F.when(total < 0, "-").otherwise(""), digits))
+    size = F.abs(total.cast("decimal(20, 0)"))
+    tenths = whole_quotient(size * 20 + count, 2 * count)
+    sign = F.when(total < 0, "-").otherwise("")
+    return F.concat(sign, whole_quotient(tenths, 10), F.lit("."), tenths % 10)

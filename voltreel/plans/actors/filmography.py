@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltreel.functions.numbers import finite_or_null, is_finite, mean_as_text
+from voltreel.functions.numbers import finite_or_null, is_finite
 from voltreel.operators.keyed import top_k_per_key
+from voltreel.operators.means import exact_means, float_terms
 from voltreel.plans.actors import FEATURED_ACTOR
 from voltreel.sources.tables import as_records, read_table
 
@@ -49,16 +50,10 @@ def actor_count_by_added_date(
 def actor_average_rating_by_year(
     spark: SparkSession, data_dir: str, *, actor: str = FEATURED_ACTOR
 ) -> DataFrame:
-    """One actor's average rating per release year, as text with one decimal."""
-    return (
-        videos_of(spark, data_dir, actor)
-        .where(is_finite(F.col("rating")))
-        .groupBy("release_year")
-        .agg(
-            F.count("*").alias("rating_count"),
-            mean_as_text(F.sum("rating"), F.count("*")).alias("avg_rating"),
-        )
-    )
+    """One actor's exact average rating per release year, as text with one decimal."""
+    rated = videos_of(spark, data_dir, actor).where(is_finite(F.col("rating")))
+    means = exact_means(rated, ["release_year"], float_terms(F.col("rating")))
+    return means.selectExpr("release_year", "count AS rating_count", "text AS avg_rating")
 
 
 def actor_best_title_by_year(

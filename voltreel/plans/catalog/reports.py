@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltreel.functions.numbers import mean_as_text, whole_quotient
+from voltreel.functions.numbers import whole_quotient
 from voltreel.functions.text import PLAIN_DECIMAL, is_filled, trim_blanks
 from voltreel.operators.joins import lookup_join
 from voltreel.operators.keyed import rank_per_key
+from voltreel.operators.means import decimal_terms, exact_means
 from voltreel.sources.tables import read_table
 from voltreel.storage.scratch import materialize
 
@@ -65,26 +66,14 @@ def movie_title_lookup(
 def catalog_average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall average of the rating that the catalogue stores as text.
 
-    Values that are not plain decimals are counted and skipped. The sum is decimal, so that a
-    mean of exactly 3.05 shows as 3.1; it is floating point only if a value is too large for that.
+    Values that are not plain decimals are counted and skipped. The sum is exact, so a mean of
+    3.05 shows as 3.1 and one that is less by any amount as 3.0.
     """
-    text = trim_blanks(F.col("avg_rating"))
-    ratings = read_table(spark, data_dir, "videos").select(
-        "avg_rating", F.when(text.rlike(PLAIN_DECIMAL), text).alias("usable")
-    )
-    exact = F.col("usable").try_cast("decimal(25, 17)")
-    totals = ratings.agg(
-        F.count("usable").alias("rating_count"),
-        (F.count("avg_rating") - F.count("usable")).alias("skipped_count"),
-        F.when(F.count(exact) == F.count("usable"), F.try_sum(exact)).alias("exact_sum"),
-        F.sum(F.col("usable").cast("double")).alias("rough_sum"),
-    )
-    count, sums = F.col("rating_count"), [F.col("exact_sum"), F.col("rough_sum")]
-    return totals.select(
-        "rating_count",
-        "skipped_count",
-        F.try_divide(F.coalesce(*sums), count).alias("mean_rating"),
-        F.coalesce(*(mean_as_text(total, count) for total in sums)).alias("mean_text"),
+    text = trim_blanks(F.col("avg_rating")).alias("text")
+    ratings = read_table(spark, data_dir, "videos").dropna(subset="avg_rating").select(text)
+    terms = F.when(F.col("text").rlike(PLAIN_DECIMAL), decimal_terms(F.col("text")))
+    return exact_means(ratings, [], terms).toDF(
+        "rating_count", "skipped_count", "mean_rating", "mean_text"
     )
 
 

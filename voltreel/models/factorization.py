@@ -36,9 +36,10 @@ class RatingModel(NamedTuple):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with ``user_id`` and ``video_id``, known or not."""
-        rows = pairs.select("*", model_key("user"), model_key("video"))
+        rows = keyed = pairs.select("*", model_key("user"), model_key("video"))
         for side, terms in [("user", self.users), ("video", self.videos)]:
-            rows = lookup_join(rows, terms.toDF(side, f"{side}_terms"), [side], "left")
+            named = terms.toDF(side, f"{side}_terms")
+            rows = lookup_join(rows, named, [side], "left", origin=keyed)
         prediction = F.lit(self.mean) + self.lift(F.col("user_terms"), F.col("video_terms"))
         return rows.select(*pairs.columns, prediction.alias("prediction"))
 
@@ -53,25 +54,27 @@ def model_key(side: str) -> Column:
     return F.xxhash64(f"{side}_id").alias(side)
 
 
-def fit_ratings(ratings: DataFrame, rank: int, sweeps: int) -> RatingModel:
+def fit_ratings(
+    ratings: DataFrame, rank: int, sweeps: int, video_penalty: float = BIAS_PENALTY
+) -> RatingModel:
     """Fit ``rank`` factors to stored rows of ``user_id``, ``video_id`` and ``rating``.
 
-    A ``rank`` of 0 learns the biases alone.
+    A ``rank`` of 0 learns the biases alone. ``video_penalty`` is that of the videos' biases.
     """
     mean = ratings.agg(F.avg("rating")).first()[0]
     deviation = (F.col("rating") - (mean or 0.0)).alias("deviation")
     centred = ratings.select(model_key("user"), model_key("video"), deviation)
     with_users = repeated_lookup(centred, ["user"])
     with_videos = repeated_lookup(centred, ["video"])
-    solver = _RidgeSolver(rank)
+    user_terms = _RidgeSolver("user", rank, BIAS_PENALTY).best_terms
+    video_terms = _RidgeSolver("video", rank, video_penalty).best_terms
 
     start = [F.hash("user", F.lit(i)) / 2.0**31 for i in range(rank)]
-    videos = solver.best_terms(centred.withColumn("terms", F.array(F.lit(0.0), *start)), "video")
+    videos = video_terms(centred.withColumn("terms", F.array(F.lit(0.0), *start)))
     for _ in range(sweeps - 1):
-        users = solver.best_terms(with_videos(videos), "user")
-        videos = solver.best_terms(with_users(users), "video")
+        videos = video_terms(with_users(user_terms(with_videos(videos))))
     videos = run_steps(videos, centred)
-    users = run_steps(solver.best_terms(lookup_join(centred, videos, ["video"]), "user"), centred)
+    users = run_steps(user_terms(lookup_join(centred, videos, ["video"])), centred)
     return RatingModel(mean, rank, users, videos)
 
 
@@ -82,10 +85,11 @@ class _RidgeSolver:
     side. The penalties make the system positive definite, so elimination needs no pivoting.
     """
 
-    def __init__(self, rank: int):
+    def __init__(self, key: str, rank: int, bias_penalty: float):
+        self._key = key
         size = rank + 1
         inputs = ["1D", *(f"terms[{i}]" for i in range(1, size)), "(deviation - terms[0])"]
-        penalties = [BIAS_PENALTY] + rank * [FACTOR_PENALTY]
+        penalties = [bias_penalty] + rank * [FACTOR_PENALTY]
         self._sums = [
             # With the factors in a fixed order, Spark sums the two halves of the matrix once.
             F.expr(
@@ -103,9 +107,9 @@ class _RidgeSolver:
         ]
         self._solution = F.array(*(F.expr(f"a{i}_{size} / a{i}_{i}") for i in range(size)))
 
-    def best_terms(self, rated: DataFrame, key: str) -> DataFrame:
+    def best_terms(self, rated: DataFrame) -> DataFrame:
         """The ``terms`` of each key, given in ``terms`` those of each rating's other side."""
-        equations = rated.groupBy(key).agg(*self._sums)
+        equations = rated.groupBy(self._key).agg(*self._sums)
         for elimination in self._eliminations:
             equations = equations.withColumns(elimination)
-        return equations.select(key, self._solution.alias("terms"))
+        return equations.select(self._key, self._solution.alias("terms"))

@@ -1,117 +1,159 @@
-"""Each user's best unrated videos, without scoring every video for every user.
+"""Each user's best unrated videos by their own factors, without scoring every video for each.
 
-Users are put into a few *taste groups* by their factors, and the whole catalogue is ranked once
-per group. A user gets the first videos of the group's ranking that they have not rated, however
-far down those are. The work grows with users, videos and ratings, never with their product.
+However a user's rated videos rank, ``k`` others are among the first ``reach``, which is ``k`` more
+than they have rated. For users whose factors lie in some box, every video has a least and a
+greatest score. A video whose greatest is below the ``reach``-th best of the least ones is out of
+reach for them all. Spark applies this bound to whole classes of users, and tasks apply it to ever
+smaller boxes until few videos are left. Nothing else prunes, so the result is exact.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import product
-from statistics import NormalDist
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from voltreel.models.factorization import RatingModel, model_key
 from voltreel.operators.joins import lookup_join
-from voltreel.operators.keyed import rank_per_key, top_k_per_key
+from voltreel.operators.keyed import top_k_per_key
 from voltreel.storage.scratch import materialize
+from voltreel.storage.shipping import ship_package
 
-# Each factor is cut into this many levels, which gives LEVELS ** rank groups. The number is odd,
-# so that users of unknown taste fall into a neutral group.
-LEVELS = 5
+# A task holds about this many videos, and users whose reaches add up to about as much.
+TASK_ROWS = 1_000_000
+# A box with no more pairs of user and video than this is not split further.
+_SCORED_AT_ONCE = 4_096
+_SCORED = "user_id string, video_id string, score double, bias double"
 
 
-def recommend(model: RatingModel, rated: DataFrame, videos: DataFrame, k: int) -> DataFrame:
+def recommend(
+    model: RatingModel, rated: DataFrame, videos: DataFrame, k: int, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """``user_id``, ``place``, ``prediction`` and the columns of ``videos``, ``k`` rows per user.
 
-    ``rated`` holds the distinct ``(user_id, video_id)`` to leave out, and names the users.
+    ``rated`` holds the distinct ``(user_id, video_id)`` to leave out, and names the users. Of
+    videos with equal predictions the smaller id comes first.
     """
-    group, tastes = _taste_groups(model)
-    # However a user's rated videos rank, the first ``reach`` positions hold k others.
-    users = materialize(
-        rated.groupBy("user_id")
-        .agg((F.count("*") + k).alias("reach"))
-        .select("*", model_key("user"))
-        .join(model.users, "user", "left")
-        .select("user_id", "reach", group, F.zeroifnull(F.col("terms")[0]).alias("bias"))
-    )
-    scored = (
-        videos.select("video_id", model_key("video"))
-        .join(model.videos, "video", "left")
-        .select("*", F.posexplode(tastes).alias("group", "taste"))
-        .select("group", "video_id", model.lift(F.col("taste"), F.col("terms")).alias("lift"))
+    ship_package(rated.sparkSession)
+    reaches = rated.groupBy("user_id").agg((F.count("*") + k).alias("reach"))
+    # The few users who have rated much must not deepen the search for all others.
+    classed = reaches.withColumn("class", F.floor(F.log(16.0, "reach")))
+    users = materialize(_with_terms(classed, model.users, "user", model.rank))
+    catalogue = _with_terms(videos.select("video_id"), model.videos, "video", model.rank)
+    candidates = materialize(_within_reach(materialize(catalogue), users, model.rank))
+
+    parts = materialize(
+        users.select("class", "reach", F.lit(0).alias("videos"))
+        .union(candidates.select("class", F.lit(0), F.lit(1)))
+        .groupBy("class")
+        .agg(
+            F.ceil(F.sum("reach") / task_rows).alias("user_parts"),
+            F.ceil(F.sum("videos") / task_rows).alias("video_parts"),
+        )
     )
-    ranking = materialize(
-        rank_per_key(_within_reach(scored, users), ["group"], [F.desc("lift"), "video_id"])
-        .withColumnRenamed("place", "position")
-        .join(videos, "video_id")
+    best = (
+        _meetings(users, parts, "user", "video")
+        .cogroup(_meetings(candidates, parts, "video", "user"))
+        .applyInArrow(_best_of_meeting, _SCORED)
+        .join(rated, ["user_id", "video_id"], "anti")
     )
-    picks = _first_free_positions(rated, users, ranking, k)
-    prediction = F.lit(model.mean) + F.col("bias") + F.col("lift")
-    return lookup_join(picks, ranking, ["group", "position"]).select(
+    picks = materialize(top_k_per_key(best, ["user_id"], [F.desc("score"), "video_id"], k))
+    prediction = F.lit(model.mean) + F.col("bias") + F.col("score")
+    return lookup_join(picks, videos, ["video_id"]).select(
         "user_id", "place", prediction.alias("prediction"), *videos.columns
     )
 
 
-def _taste_groups(model: RatingModel) -> tuple[Column, Column]:
-    """A user's group, given their ``terms``, and the terms that stand for each group."""
-    factors = [F.zeroifnull(F.col("terms")[i]) for i in range(1, model.rank + 1)]
-    spreads = model.users.agg(F.array(*(F.sqrt(F.avg(f * f)) for f in factors))).first()[0]
-    spreads = [spread or 1.0 for spread in spreads]
-    quantile = NormalDist().inv_cdf
-    cuts = [quantile(level / LEVELS) for level in range(1, LEVELS)]
-    centres = [quantile((level + 0.5) / LEVELS) for level in range(LEVELS)]
-
-    levels = [
-        sum((factor > spread * cut).cast("int") for cut in cuts)
-        for factor, spread in zip(factors, spreads)
-    ]
-    group = reduce(lambda number, level: number * LEVELS + level, levels, F.lit(0))
-    tastes = product([0.0], *([spread * centre for centre in centres] for spread in spreads))
-    return group.alias("group"), F.lit([list(taste) for taste in tastes])
+def _with_terms(rows: DataFrame, learned: DataFrame, side: str, rank: int) -> DataFrame:
+    """Add ``terms``, which are zeros for an id that the model has not seen."""
+    terms = F.coalesce("terms", F.array_repeat(F.lit(0.0), rank + 1)).alias("terms")
+    joined = rows.select("*", model_key(side)).join(learned, side, "left")
+    return joined.select(*rows.columns, terms)
 
 
-def _within_reach(scored: DataFrame, users: DataFrame) -> DataFrame:
-    """The top of each group's ranking, at least as deep as its users' greatest ``reach``.
+def _within_reach(catalogue: DataFrame, users: DataFrame, rank: int) -> DataFrame:
+    """The videos that are not out of reach for a ``class``, of which there are at most 16.
 
-    A histogram of the scores tells where to cut, which spares sorting the whole catalogue.
+    A histogram of the least scores tells where to cut, which spares sorting the catalogue.
     """
-    band = F.floor(F.col("lift") * 100).alias("band")
-    so_far = F.sum("count").over(Window.partitionBy("group").orderBy(F.desc("band")))
+    terms = [F.col("terms")[at] for at in range(rank + 1)]
+    boxes = users.groupBy("class").agg(
+        F.max("reach").alias("reach"),
+        F.array(*map(F.min, terms)).alias("low"),
+        F.array(*map(F.max, terms)).alias("high"),
+    )
+    least = greatest = terms[0]
+    for at in range(1, rank + 1):
+        products = F.col("low")[at] * terms[at], F.col("high")[at] * terms[at]
+        least, greatest = least + F.least(*products), greatest + F.greatest(*products)
+    all_boxes = boxes.agg(F.collect_list(F.struct(*boxes.columns))).scalar()
+    bounded = catalogue.withColumn("boxes", all_boxes).select(*catalogue.columns, F.inline("boxes"))
+
+    so_far = F.sum("count").over(Window.partitionBy("class").orderBy(F.desc("band")))
     cuts = (
-        scored.groupBy("group", band)
+        bounded.groupBy("class", "reach", F.floor(least * 100).alias("band"))
         .count()
         .withColumn("better", so_far - F.col("count"))
-        .join(users.groupBy("group").agg(F.max("reach").alias("reach")), "group")
         .where(F.col("better") < F.col("reach"))
-        .groupBy("group")
+        .groupBy("class")
         .agg(F.min("band").alias("cut"))
     )
-    return lookup_join(scored, materialize(cuts), ["group"]).where(band >= F.col("cut")).drop("cut")
+    kept = bounded.join(F.broadcast(cuts), "class").where(F.floor(greatest * 100) >= F.col("cut"))
+    return kept.select("class", *catalogue.columns)
 
 
-def _first_free_positions(
-    rated: DataFrame, users: DataFrame, ranking: DataFrame, k: int
-) -> DataFrame:
-    """The first ``k`` positions in each user's ranking whose video the user has not rated.
+def _meetings(rows: DataFrame, parts: DataFrame, side: str, other: str) -> GroupedData:
+    """Send each row of one side to its own part's meetings with all parts of the other side."""
+    own_part = F.pmod(F.xxhash64(f"{side}_id"), F.col(f"{side}_parts")).alias(f"{side}_part")
+    each_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part")
+    dealt = lookup_join(rows, parts, ["class"]).select(*rows.columns, own_part, each_part)
+    return dealt.groupBy("class", "user_part", "video_part")
 
-    Each is among the first ``k``, or at most ``k`` after a rated one.
-    """
-    user = ["user_id", "group", "bias"]
-    positions = ranking.select("group", "video_id", "position")
-    taken = (
-        lookup_join(lookup_join(rated, users, ["user_id"]), positions, ["group", "video_id"])
-        .where(F.col("position") <= F.col("reach"))
-        .select(*user, "position")
-        .union(users.select(*user, F.lit(0)))
-    )
-    free = (
-        taken.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(k))))
-        .groupBy(*user, (F.col("position") + F.col("step")).alias("position"))
-        .agg(F.min("step").alias("step"))
-        .where(F.col("step") > 0)
+
+def _best_of_meeting(users: pa.Table, videos: pa.Table) -> pa.Table:
+    if not users or not videos:
+        return pa.table({})
+    videos = videos.sort_by("video_id")
+    user_terms, video_terms = (
+        side["terms"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
+        for side in (users, videos)
     )
-    return top_k_per_key(free.drop("step"), ["user_id"], ["position"], k)
+    found = _branch_and_bound(user_terms, users["reach"].to_numpy(), video_terms)
+    user, video, score = map(np.concatenate, zip(*found))
+    ids = {"user_id": users["user_id"].take(user), "video_id": videos["video_id"].take(video)}
+    return pa.table({**ids, "score": score, "bias": user_terms[user, 0]})
+
+
+def _branch_and_bound(users: np.ndarray, reaches: np.ndarray, videos: np.ndarray) -> Iterator:
+    """Arrays of user, video and score that hold each user's best videos, as many as their reach.
+
+    ``users`` and ``videos`` are matrices of terms. A score leaves out the user's bias, and of
+    equal scores the earlier video wins.
+    """
+    boxes = [(np.arange(len(users)), np.arange(len(videos)))]
+    while boxes:
+        members, left = boxes.pop()
+        own, reach = users[members], reaches[members].max()
+        # Bounds and scores are summed in the same order, so rounding cannot break the bounds.
+        least = greatest = videos[left, 0]
+        for factor in range(1, users.shape[1]):
+            products = np.outer([own[:, factor].min(), own[:, factor].max()], videos[left, factor])
+            least, greatest = least + products.min(axis=0), greatest + products.max(axis=0)
+        if reach < len(left):
+            last = np.argsort(-least, kind="stable")[reach - 1]
+            left = left[(greatest > least[last]) | (greatest == least[last]) & (left <= left[last])]
+
+        if len(members) > 1 and len(members) * len(left) > _SCORED_AT_ONCE:
+            widest = np.append(0, np.ptp(own[:, 1:], axis=0)).argmax()
+            halves = np.array_split(members[np.argsort(own[:, widest])], 2)
+            boxes += [(half, left) for half in halves]
+            continue
+        scores = np.tile(videos[left, 0], (len(members), 1))
+        for factor in range(1, users.shape[1]):
+            scores += np.outer(own[:, factor], videos[left, factor])
+        rows, places = np.nonzero(np.arange(len(left)) < reaches[members, None])
+        columns = np.argsort(-scores, axis=1, kind="stable")[rows, places]
+        yield members[rows], left[columns], scores[rows, columns]

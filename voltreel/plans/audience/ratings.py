@@ -13,6 +13,9 @@ from voltreel.storage.scratch import materialize, output_path
 from voltreel.storage.tables import writable_copy
 
 RATING_SCALE = (1, 5)
+# For recommending, a video counts as having this many further ratings of average quality. The
+# best of thousands of estimates is otherwise likely to be one that had two lucky ratings.
+CAUTION = 3.0
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def video_recommendations(spark: SparkSession, data_dir: str, *, places: int = 5
     """
     ratings = read_table(spark, data_dir, "ratings_by_video")
     videos = read_table(spark, data_dir, "videos").select("video_id", "title")
-    model = fit_ratings(valid_ratings(ratings), rank=2, sweeps=7)
+    model = fit_ratings(valid_ratings(ratings), rank=2, sweeps=7, video_penalty=CAUTION)
     return recommend(model, ratings.select("user_id", "video_id"), videos, places).select(
         "user_id", "place", "video_id", "title", _on_scale("prediction")
     )

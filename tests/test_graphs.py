@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, duck, frame, sample_data
 from voltreel import plans
-from voltreel.operators import components
+from voltreel.operators import centrality, components
 from voltreel.operators.baskets import find_partners, top_partners
 from voltreel.operators.centrality import page_rank
 from voltreel.operators.distances import hops_from
 from voltreel.session import scoped_settings
 from voltreel.storage.scratch import materialize
 
-# Limits under which no basket is large, all large ones are anchors, only some are, and the one
-# large basket is paired in tiles.
+# Limits under which no basket is large, all large ones are anchors, only some are, and only one
+# basket is large.
 LIMITS = [(1000, 8), (6, 8), (2, 2), (40, 8)]
 
 
@@ -83,7 +83,8 @@ def test_top_partners_are_exact(stored, at_scale, seed, limits):
         best = sorted(counts.items(), key=lambda count: (-count[1], count[0]))[:5]
         expected += [(item, other, shared, place) for place, (other, shared) in enumerate(best, 1)]
     partners = find_partners(stored(rows), *limits)
-    assert (partners.profiles is None) == (limits[0] >= 40)
+    assert partners.profiles.isEmpty() == (limits[0] >= 45)
+    assert partners.pairs.where("item > other").isEmpty()
     assert_rows(top_partners(partners, 5), expected)
 
 
@@ -113,6 +114,11 @@ def test_page_rank_meets_a_tight_tolerance_around_a_hub(stored, at_scale):
     assert_rows(ranks, exact_ranks(rows), tolerance=1e-5)
 
 
+def test_page_rank_steps_run_over_rows_and_not_over_pairs(stored):
+    rows = [(f"item{basket}-{n}", f"b{basket}") for basket in range(5) for n in range(100)]
+    assert centrality._Links(find_partners(stored(rows))).edges.count() == 2 * len(rows)
+
+
 def test_actor_influence_on_the_sample(spark):
     data = sample_data("sf0.01")
     casts = duck(data).sql("SELECT actor, video_id FROM videos_by_actor").fetchall()
@@ -144,12 +150,13 @@ def test_components_of_a_long_chain_need_few_passes_over_tiny_blocks(spark, stor
     assert 2 < len(passes) < 20
 
 
-@pytest.mark.parametrize("small_piece", [0, 10, 1000])
-def test_distances_do_not_depend_on_which_pieces_count_as_small(stored, small_piece):
+@pytest.mark.parametrize("block_rows", [70, 1000])
+def test_distances_do_not_depend_on_the_size_of_blocks(spark, stored, at_scale, block_rows):
     rows = overlapping_baskets(6) + chain("ring", 17) + chain("stub", 6)
     rows += [("item1", "ring-0"), ("tail0001", "ring-16"), ("item1", "stub-0")] * 2
     expected = list(distances(shared_counts(rows), "item1").items())
-    assert_rows(hops_from(stored(rows), "item1", small_piece), expected)
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        assert_rows(hops_from(stored(rows), "item1", block_rows), expected)
 
 
 def test_distances_have_no_limit(stored):

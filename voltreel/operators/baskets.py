@@ -25,34 +25,39 @@ from pyspark.sql import functions as F
 from voltreel.operators.joins import lookup_join
 from voltreel.operators.keyed import max_per_key, top_k_per_key
 from voltreel.operators.sizing import shuffle_partitions
-from voltreel.storage.scratch import materialize
+from voltreel.storage.scratch import materialize, release
 
 SMALL_BASKET = 256
 ANCHORS = 8
-# Finding the anchors costs about as much as writing out this many pairs per row.
-ANCHORING_COST = 12
+
+# Baskets are numbered downwards from here, clear of the numbers of items and profiles.
+_FIRST_BASKET = -(2**62)
 
 
 class Partners(NamedTuple):
     """Who shares baskets with whom. An item counts as its own partner.
 
     Items go by numbers from 0 up, which keep their order and are far cheaper to shuffle than
-    text. Profiles go by negative numbers. Their two tables are None if there are no anchors.
+    text. Baskets and profiles go by negative numbers.
     """
 
     names: DataFrame
     """``(name, item)``: each item as it was given, and its number."""
+    small_contents: DataFrame
+    """``(item, basket)`` for the small baskets."""
     pairs: DataFrame
-    """``(item, other, anchors_shared)``, once per shared basket that is not an anchor of both."""
-    profiles: DataFrame | None = None
+    """``(item, other, anchors_shared, is_small)`` with ``item <= other``, once per shared basket
+    that is not an anchor of both."""
+    profiles: DataFrame
     """``(item, profile)``, once per anchor of the item."""
-    profile_members: DataFrame | None = None
+    profile_members: DataFrame
     """``(profile, other, anchors_shared)`` for the items anchored in a profile's last basket."""
 
-    def named(self, rows: DataFrame, *columns: str) -> DataFrame:
+    def named(self, stored: DataFrame, *columns: str) -> DataFrame:
         """Stored rows with the item numbers in ``columns`` turned back into names."""
+        rows = stored
         for column in columns:
-            joined = lookup_join(rows, self.names.toDF("name", column), [column])
+            joined = lookup_join(rows, self.names.toDF("name", column), [column], origin=stored)
             rows = joined.withColumn(column, F.col("name")).select(rows.columns)
         return rows
 
@@ -61,24 +66,32 @@ def find_partners(
     contents: DataFrame, small_basket: int = SMALL_BASKET, anchors: int = ANCHORS
 ) -> Partners:
     """Describe all shared baskets. The two limits change the cost, never the meaning."""
-    names, numbered = _number_items(contents)
-    sizes = numbered.groupBy("basket").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > small_basket)
-    large = materialize(large.withColumn("number", F.monotonically_increasing_id()))
-    sized = lookup_join(numbered, large, ["basket"], "left")
-
-    large_pairs = large.agg(F.sum(F.pow("size", 2))).first()[0]
-    if large_pairs is None or large_pairs <= ANCHORING_COST * numbered.count():
-        rows = sized.withColumn("anchors", F.lit(None).cast("array<bigint>"))
-        return Partners(names, _meet(rows, rows, small_basket))
-
-    rows = _with_anchors(sized, anchors)
+    names, numbered = _number(contents, small_basket)
+    rows = _with_anchors(numbered, anchors)
+    release(numbered)
     anchored, loose = rows.where(F.col("depth") > 0), rows.where(F.col("depth") == 0)
-    mirrored = _meet(loose.dropna(subset="size"), anchored, small_basket)
-    pairs = _meet(loose, rows, small_basket).union(
-        mirrored.select("other", "item", "anchors_shared")
+    # Two loose members meet twice, a loose and an anchored one once.
+    once = (F.col("item") <= F.col("other")) | (F.col("other_depth") > 0)
+    pairs = (
+        _meet(loose, rows, small_basket)
+        .where(once)
+        .select(
+            F.least("item", "other").alias("item"),
+            F.greatest("item", "other").alias("other"),
+            "anchors_shared",
+            F.col("size").isNull().alias("is_small"),
+        )
     )
-    return Partners(names, pairs, *_profiles(anchored, small_basket))
+    small_contents = rows.where(F.col("size").isNull()).select("item", "basket")
+    return Partners(names, small_contents, pairs, *_profiles(anchored, small_basket))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row of ``item`` and ``other`` also with the two swapped, if they differ."""
+    swapped = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    ends = F.array(F.struct("item", "other"), swapped)
+    ways = F.when(F.col("item") == F.col("other"), 1).otherwise(2)
+    return pairs.select(F.inline(F.slice(ends, 1, ways)), *pairs.drop("item", "other").columns)
 
 
 def top_partners(partners: Partners, k: int) -> DataFrame:
@@ -94,39 +107,43 @@ def top_partners(partners: Partners, k: int) -> DataFrame:
         .groupBy("item", "other")
         .agg((F.count("*") + F.max("anchors_shared")).alias("shared"))
     )
-    best = top_k_per_key(counted, ["item"], order, k)
-
-    if partners.profiles is not None:
-        members = partners.profile_members.withColumnRenamed("anchors_shared", "shared")
-        # One more than k, because the item itself may be among the leaders.
-        leaders = (
-            top_k_per_key(members, ["profile"], order, k + 1)
-            .groupBy("profile")
-            .agg(F.collect_list(F.struct("other", "shared")).alias("leaders"))
-        )
-        implied = lookup_join(partners.profiles, materialize(leaders), ["profile"])
-        candidates = best.drop("place").unionByName(implied.select("item", F.inline("leaders")))
-        counted = max_per_key(candidates.where(is_other), ["item", "other"])
-        best = top_k_per_key(counted, ["item"], order, k)
-    return partners.named(materialize(best), "item", "other")
-
-
-def _number_items(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The table of names, and ``contents`` with numbers for items."""
-    by_name = contents.withColumnRenamed("item", "name")
-    ordered = by_name.select("name").distinct().orderBy("name")
-    names = materialize(ordered.withColumn("item", F.monotonically_increasing_id()))
-    return names, materialize(lookup_join(by_name, names, ["name"]).select("item", "basket"))
+    best = top_k_per_key(both_ways(counted), ["item"], order, k)
+
+    members = partners.profile_members.withColumnRenamed("anchors_shared", "shared")
+    # One more than k, because the item itself may be among the leaders.
+    leaders = (
+        top_k_per_key(members, ["profile"], order, k + 1)
+        .groupBy("profile")
+        .agg(F.collect_list(F.struct("other", "shared")).alias("leaders"))
+    )
+    implied = lookup_join(partners.profiles, materialize(leaders), ["profile"])
+    candidates = best.drop("place").unionByName(implied.select("item", F.inline("leaders")))
+    counted = max_per_key(candidates.where(is_other), ["item", "other"])
+    return partners.named(materialize(top_k_per_key(counted, ["item"], order, k)), "item", "other")
+
+
+def _number(contents: DataFrame, small_basket: int) -> tuple[DataFrame, DataFrame]:
+    """The table of names, and ``contents`` in numbers, with the ``size`` of large baskets."""
+    stored = materialize(contents.selectExpr("item AS name", "basket AS label"))
+    number = F.monotonically_increasing_id()
+    names = materialize(stored.select("name").distinct().orderBy("name").withColumn("item", number))
+    size = F.when(F.count("*") > small_basket, F.count("*")).alias("size")
+    sizes = stored.groupBy("label").agg(size)
+    baskets = materialize(sizes.withColumn("basket", _FIRST_BASKET - number))
+    joined = lookup_join(lookup_join(stored, names, ["name"]), baskets, ["label"], origin=stored)
+    numbered = materialize(joined.select("item", "basket", "size"))
+    release(stored, baskets)
+    return names, numbered
 
 
 def _with_anchors(sized: DataFrame, limit: int) -> DataFrame:
     """Add the item's ``anchors`` and ``depth``, the basket's position among them or 0."""
     anchors = (
-        top_k_per_key(sized.dropna(subset="size"), ["item"], [F.desc("size"), "number"], limit)
+        top_k_per_key(sized.dropna(subset="size"), ["item"], [F.desc("size"), "basket"], limit)
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "number")))["number"].alias("anchors"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "basket")))["basket"].alias("anchors"))
     )
-    depth = F.coalesce(F.array_position("anchors", F.col("number")), F.lit(0)).cast("int")
+    depth = F.coalesce(F.array_position("anchors", F.col("basket")), F.lit(0)).cast("int")
     return materialize(
         lookup_join(sized, materialize(anchors), ["item"], "left").select(
             "item", "basket", "size", "anchors", depth.alias("depth")
@@ -143,10 +160,9 @@ def _profiles(anchored: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame
         .withColumn("item", -1 - F.monotonically_increasing_id())
     )
     numbers = stand_ins.select("anchors", F.col("item").alias("profile"))
-    return (
-        lookup_join(visits.select("item", "anchors"), numbers, ["anchors"]).drop("anchors"),
-        _meet(stand_ins, anchored, tile_size).withColumnRenamed("item", "profile"),
-    )
+    profiles = lookup_join(visits.select("item", "anchors"), numbers, ["anchors"]).drop("anchors")
+    members = _meet(stand_ins, anchored, tile_size).withColumnRenamed("item", "profile")
+    return materialize(profiles), members.select("profile", "other", "anchors_shared")
 
 
 def _meet(visitors: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
@@ -157,12 +173,13 @@ def _meet(visitors: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
         F.pmod(F.xxhash64("item"), tiles).alias("tile"),
         F.col("item").alias("other"),
         F.col("anchors").alias("other_anchors"),
+        F.col("depth").alias("other_depth"),
     )
     return (
         visitors.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .repartition(shuffle_partitions(visitors), "basket", "tile")
         .join(tiled, ["basket", "tile"])
-        .select("item", "other", _shared("anchors", "other_anchors").alias("anchors_shared"))
+        .withColumn("anchors_shared", _shared("anchors", "other_anchors"))
     )
 
 

@@ -8,10 +8,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltreel.operators.baskets import Partners
+from voltreel.operators.baskets import Partners, both_ways
 from voltreel.operators.iteration import run_steps
 from voltreel.operators.joins import repeated_lookup
-from voltreel.storage.scratch import materialize
+from voltreel.storage.scratch import materialize, release
 
 # Steps chained in one Spark job, before lineage is cut and the error is measured.
 STEPS_PER_JOB = 8
@@ -33,9 +33,11 @@ def page_rank(partners: Partners, damping: float = 0.85, tolerance: float = 0.01
     state, step = _start(links, damping), _step(damping)
     steps = STEPS_PER_JOB
     for _ in range(MAX_JOBS):
+        earlier = state
         for _ in range(steps):
             state = links.spread(state).select(step)
         state = run_steps(state, links.edges)
+        release(earlier)
         error = _error_bound(state, damping)
         _log.info("after %d more steps the relative error is at most %.2g", steps, error)
         if error <= tolerance:
@@ -96,24 +98,27 @@ def _share() -> Column:
 class _Links:
     """Sums over each item's partners, itself among them, every one counted once.
 
-    An edge leads from an item to an *address*: a partner, the item itself, or a profile whose
-    total is then passed on to all items that have it.
+    An edge leads from an item to an *address*, whose total is passed on: that of a small basket
+    to its members, that of a profile to the items that have it, and that of an item to itself.
+    So a step costs about as much as there are rows. Edges between two items are needed only to
+    correct for partners that these totals count twice or not at all.
     """
 
     def __init__(self, partners: Partners):
-        pairs = partners.pairs.where(F.col("anchors_shared") == 0)
-        direct = pairs.select("item", F.col("other").alias("address")).distinct()
-        direct = direct.withColumn("weight", F.lit(1))
-        own = F.col("item") == F.col("address")
-        if partners.profiles is None:
-            self.edges = materialize(direct)
-            self._pass_on = None
-        else:
-            self.edges = materialize(direct.union(_profile_edges(partners)))
-            receivers = self.edges.where(own).select("item", "address").union(partners.profiles)
-            self._pass_on = repeated_lookup(materialize(receivers), ["address"])
+        one = F.lit(1).cast("long")
+        # A member that also shares an earlier anchor is counted by a shorter profile.
+        members = partners.profile_members.where(F.col("anchors_shared") == 1)
+        self.edges = materialize(
+            _corrections(partners)
+            .union(partners.small_contents.select("item", "basket", one))
+            .union(members.select("other", "profile", one))
+        )
+        themselves = partners.names.select("item", F.col("item").alias("address"))
+        receivers = themselves.union(partners.small_contents).union(partners.profiles)
+        self._pass_on = repeated_lookup(materialize(receivers), ["address"])
         self._send = repeated_lookup(self.edges, ["item"])
 
+        own = F.col("item") == F.col("address")
         carried = ["degree", *_STATE]
         self._by_address = [
             F.sum(F.col("weight") * _share()).alias("total"),
@@ -138,15 +143,15 @@ class _Links:
     def _gather(
         self, flows: DataFrame, by_address: list[Column], by_item: list[Column]
     ) -> DataFrame:
-        if self._pass_on is None:
-            return flows.groupBy(F.col("address").alias("item")).agg(*by_address)
         totals = flows.groupBy("address").agg(*by_address)
         return self._pass_on(totals).groupBy("item").agg(*by_item)
 
 
-def _profile_edges(partners: Partners) -> DataFrame:
-    # A member that also shares an earlier anchor is counted by a shorter profile.
-    members = partners.profile_members.where(F.col("anchors_shared") == 1)
-    # An anchored item is counted by its own first profile, so its edge to itself has no weight.
-    to_self = partners.profiles.select("item").distinct().select("item", "item", F.lit(0))
-    return members.select("other", "profile", F.lit(1)).union(to_self)
+def _corrections(partners: Partners) -> DataFrame:
+    """The edges that bring each partner's count to one, and each item's edge to itself."""
+    # An item shares its anchors with itself, also if it is in no written-out pair.
+    anchored = partners.profiles.select("item", "item", F.lit(1), F.lit(False))
+    counted = F.count_if("is_small") + (F.max("anchors_shared") > 0).cast("int")
+    pairs = partners.pairs.union(anchored).groupBy("item", "other")
+    weights = pairs.agg((1 - counted).alias("weight")).where("weight != 0 OR item = other")
+    return both_ways(weights).toDF("item", "address", "weight")

@@ -3,131 +3,112 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltreel.operators.components import connected_components
-from voltreel.operators.iteration import run_steps
-from voltreel.operators.joins import lookup_join, repeated_lookup
-from voltreel.operators.sizing import partitions_for
-from voltreel.storage.scratch import materialize
+from voltreel.operators.joins import lookup_join
+from voltreel.storage.scratch import materialize, release
+from voltreel.storage.shipping import ship_package
 
-# Levels searched in one Spark job, before lineage is cut and finished items are dropped.
-LEVELS_PER_JOB = 3
-# A piece of the graph with at most this many rows is searched within one task.
-SMALL_PIECE_ROWS = 50_000
+# A task holds about this many rows at a time.
+BLOCK_ROWS = 1_000_000
 
+_ENDS = ("item", "basket")
+_UNREACHED = 2**31 - 1
 _Batches = Iterator[pa.RecordBatch]
 _log = logging.getLogger(__name__)
 
 
-def hops_from(contents: DataFrame, start: str, small_piece: int = SMALL_PIECE_ROWS) -> DataFrame:
+def hops_from(contents: DataFrame, start: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(item, hops)`` for the items that can be reached from ``start``, at any distance.
 
-    A breadth-first search over a stored table of ``(item, basket)`` rows. It steps from items to
-    baskets and back, so a basket costs its size and not its number of pairs.
-
-    Once the search has crossed the dense core, the unexplored rest falls apart into pieces, and
-    long thin chains would cost two shuffles per link. So when the frontier stops growing, the
-    small pieces are searched to their end side by side, and only large ones go on by levels.
+    Items and baskets are both nodes, and each ``(item, basket)`` row is an edge, so a basket
+    costs its size and not its number of pairs. In each round, the distances that have just
+    improved spread as far as they can within every block of edges, and so by at least one edge in
+    the whole graph. The edges of finished nodes are dropped. What remains of a graph after its
+    dense core therefore fills few blocks, where long chains are crossed at once.
     """
-    hops = F.col("hops")
-    frontier = contents.where(F.col("item") == start).select("item", F.lit(0).alias("hops"))
-    frontier = frontier.distinct()
-    found = [frontier]
-    depth = next_split = 0
-    while not contents.isEmpty():
-        reached = run_steps(_explore(contents, frontier), contents)
-        found.append(reached.where(hops > depth))
-        depth += LEVELS_PER_JOB
-        inner, outer = reached.agg(F.count_if(hops == depth - 1), F.count_if(hops == depth)).first()
-        _log.info("%d items are %d links away", outer, depth)
-        if not outer:
+    ship_package(contents.sparkSession)
+    # The first letter keeps an item and a basket of the same name apart.
+    nodes = (F.concat(F.lit(end[0]), end).alias(end) for end in _ENDS)
+    edges = materialize(contents.select(*nodes))
+    origin = edges.where(F.col("item") == f"i{start}").select("item", F.lit(0)).distinct()
+    known = frontier = materialize(origin.toDF("node", "steps"))
+    while edge_count := edges.count():
+        spread = _spread(edges, frontier, -(-edge_count // block_rows), block_rows)
+        earlier, known = known, materialize(_merge(known, spread))
+        release(earlier)
+        frontier = known.where("is_improved").select("node", "steps")
+        nearest = frontier.agg(F.min("steps")).first()[0]
+        if nearest is None:
             break
-        frontier = reached.where(hops == depth)
-        finished = reached.where(hops < depth).select("item")
-        contents = materialize(lookup_join(contents, finished, ["item"], "anti"))
-        if outer <= inner and depth >= next_split:
-            distances, contents = _search_small_pieces(contents, frontier, small_piece)
-            found.append(distances.where(hops > depth))
-            next_split = 4 * depth
-    return reduce(DataFrame.unionByName, found)
-
-
-def _explore(contents: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The frontier and all items within ``LEVELS_PER_JOB`` links of it, with their distances."""
-    with_items = repeated_lookup(contents, ["item"])
-    with_baskets = repeated_lookup(contents, ["basket"])
-    reached = frontier
-    for _ in range(LEVELS_PER_JOB):
-        baskets = with_items(reached).groupBy("basket").agg((F.min("hops") + 1).alias("hops"))
-        reached = (
-            with_baskets(baskets)
-            .select("item", "hops")
-            .unionByName(frontier)
-            .groupBy("item")
-            .agg(F.min("hops").alias("hops"))
-        )
-    return reached
-
-
-def _search_small_pieces(
-    contents: DataFrame, frontier: DataFrame, small_piece: int
-) -> tuple[DataFrame, DataFrame]:
-    """The distances within the small pieces that touch the frontier, and the large ones' rows."""
-    items = materialize(connected_components(contents).join(frontier, "item", "left"))
-    rows = lookup_join(contents, items, ["item"])
-    pieces = (
-        rows.groupBy("component")
-        .agg((F.count("*") <= small_piece).alias("small"), F.count("hops").alias("entrances"))
-        .where(F.col("entrances") > 0)
+        _log.info("distances up to %d links are final", nearest // 2)
+        remaining, finished = edges, known.where(F.col("steps") < nearest).select("node")
+        for end in _ENDS:
+            remaining = lookup_join(remaining, finished.toDF(end), [end], "anti", origin=edges)
+        earlier, edges = edges, materialize(remaining)
+        release(earlier)
+    release(edges)
+    return known.where(F.col("node").startswith("i")).select(
+        F.substr("node", F.lit(2)).alias("item"), F.shiftright("steps", 1).alias("hops")
+    )
+
+
+def _spread(edges: DataFrame, frontier: DataFrame, blocks: int, block_rows: int) -> DataFrame:
+    seeded = edges
+    for end in _ENDS:
+        seeds = frontier.toDF(end, f"{end}_steps")
+        seeded = lookup_join(seeded, seeds, [end], "left", origin=edges)
+    dealt = seeded.hint("rebalance", "basket").coalesce(blocks)
+    return dealt.mapInArrow(partial(_relax_blocks, block_rows), "node string, steps int")
+
+
+def _merge(known: DataFrame, spread: DataFrame) -> DataFrame:
+    """Each node's least ``steps``, and whether that is new."""
+    before = known.select("node", "steps", F.col("steps").alias("before"))
+    is_improved = ~F.min("steps").eqNullSafe(F.min("before"))
+    return (
+        before.unionByName(spread, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("steps").alias("steps"), is_improved.alias("is_improved"))
     )
-    rows = materialize(lookup_join(rows, materialize(pieces), ["component"]))
-    distances = (
-        rows.where("small")
-        .repartition(partitions_for(rows), "component")
-        .sortWithinPartitions("component")
-        .select("component", "item", "basket", "hops")
-        .mapInArrow(_piece_search(), "item string, hops int")
+
+
+def _relax_blocks(block_rows: int, batches: _Batches) -> _Batches:
+    block = []
+    for batch in batches:
+        block.append(batch)
+        if sum(map(len, block)) >= block_rows:
+            yield _relax(block)
+            block = []
+    if block:
+        yield _relax(block)
+
+
+def _relax(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The distances that the block's edges give, from the ends that have one (Bellman and Ford)."""
+    names, seeds = (
+        pa.concat_arrays([batch[end + suffix] for end in _ENDS for batch in block])
+        for suffix in ("", "_steps")
     )
-    return distances, rows.where("not small").select("item", "basket")
-
-
-def _piece_search() -> Callable[[_Batches], _Batches]:
-    """A self-contained task function that searches pieces, holding one at a time."""
-    schema = pa.schema({"item": pa.string(), "hops": pa.int32()})
-
-    def search_one(rows: Iterable[dict]) -> dict[str, int]:
-        baskets_of, items_in, distances = defaultdict(list), defaultdict(list), {}
-        for row in rows:
-            baskets_of[row["item"]].append(row["basket"])
-            items_in[row["basket"]].append(row["item"])
-            if row["hops"] is not None:
-                distances[row["item"]] = row["hops"]
-        queue = deque(distances)
-        while queue:
-            item = queue.popleft()
-            for other in (other for b in baskets_of[item] for other in items_in.pop(b, [])):
-                if other not in distances:
-                    distances[other] = distances[item] + 1
-                    queue.append(other)
-        return distances
-
-    def search(batches: _Batches) -> _Batches:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        found = (
-            {"item": item, "hops": hops}
-            for _, piece in groupby(rows, itemgetter("component"))
-            for item, hops in search_one(piece).items()
-        )
-        while chunk := list(islice(found, 10_000)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
-
-    return search
+    nodes = names.dictionary_encode()
+    starts = nodes.indices.to_numpy()
+    neighbours = np.roll(starts, len(starts) // 2)[np.argsort(starts)]
+    degrees = np.bincount(starts)
+    list_ends = np.cumsum(degrees)
+
+    steps = np.empty(len(degrees), np.int32)
+    steps[starts] = seeds.fill_null(_UNREACHED).to_numpy()
+    active = np.flatnonzero(steps < _UNREACHED)
+    while len(active):
+        sizes = degrees[active]
+        places = np.repeat(list_ends[active] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        reached, offered = neighbours[places], np.repeat(steps[active] + 1, sizes)
+        active = np.unique(reached[offered < steps[reached]])
+        np.minimum.at(steps, reached, offered)
+    return pa.record_batch({"node": nodes.dictionary, "steps": steps}).filter(steps < _UNREACHED)

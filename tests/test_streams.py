@@ -7,6 +7,7 @@ import time
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
@@ -23,6 +24,8 @@ from tests.support import (
     write_rows,
     write_tables,
 )
+from voltreel.cli import main
+from voltreel.operators.readings import readings_table
 from voltreel.operators.records import REJECTS_SCHEMA
 from voltreel.session import scoped_settings
 from voltreel.sources.feeds import read_feed
@@ -30,7 +33,7 @@ from voltreel.sources.tables import read_table
 from voltreel.storage.tables import KeyedTable, VersionedTable
 from voltreel.streaming import clicks, lines, telemetry
 from voltreel.streaming.catalogue import frozen_catalogue
-from voltreel.streaming.runner import UNTIL_DRAINED
+from voltreel.streaming.runner import UNTIL_DRAINED, tend
 
 
 class Stream(NamedTuple):
@@ -55,6 +58,9 @@ STREAMS = {
     "ingest_health_stream": Stream(
         "device_log", telemetry.start_health_monitor, telemetry.read_health
     ),
+    "overheat_alarm_stream": Stream(
+        "device_log", telemetry.start_overheat_alarms, telemetry.read_overheat_alarms
+    ),
     "word_count_stream": Stream("text_feed", lines.start_word_counts, lines.read_word_counts),
     "running_click_count_stream": Stream(
         "click_feed", lines.start_running_totals, lines.read_running_totals, ("feed = 1",)
@@ -197,12 +203,64 @@ def test_only_a_fresh_start_resets_the_telemetry_table(spark, tmp_path, reset, d
         Deployment(spark, tmp_path / name, STREAMS["telemetry_ingest_stream"]) for name in "ab"
     )
     later.target = earlier.target
-    earlier.deliver([(1, START, payload("old", 1, 1, 1.0))])
+    earlier.deliver([(0, START, "junk"), (1, START, payload("old", 1, 1, 1.0))])
     earlier.drain()
     later.deliver([(2, START, payload("new", 1, 1, 1.0))])
     for _ in range(2):
         later.drain(checkpoint=str(tmp_path / "fresh"), reset=reset)
     assert sorted(row.device_id for row in later.result().collect()) == devices
+    assert telemetry.entry_quarantine(spark, later.target).read().isEmpty() == reset
+
+
+def test_late_entries_extend_and_join_alarms(deploy):
+    job = deploy(STREAMS["overheat_alarm_stream"])
+    edge = 2**18
+    early = [(edge - 300, 46.0), (edge + 300, 50.0), (edge + 601, 47.0), (edge, 45.0)]
+    job.deliver([(n, START, payload("a", time, 4, value)) for n, (time, value) in enumerate(early)])
+    job.drain()
+    assert_rows(job.result(), [("a", time, time, value) for time, value in early[:3]])
+    job.deliver([(9, START, payload("a", edge, 4, 45.5)), (10, START, payload("a", -1, 4, 99.0))])
+    job.drain()
+    joined = ("a", edge - 300, edge + 300, 50.0)
+    assert_rows(job.result(), [("a", -1, -1, 99.0), joined, ("a", edge + 601, edge + 601, 47.0)])
+
+
+def test_the_last_bare_line_wins_across_splits_files_and_restarts(spark, tmp_path):
+    inbox, target = tmp_path / "inbox", str(tmp_path / "target")
+    places = [f"--source={inbox}", f"--target={target}"]
+    inbox.mkdir()
+
+    def land_and_drain(name, records):
+        (inbox / name).write_text("\n".join(records))
+        with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+            main(["stream", "telemetry-lines", *places, "--drain"], spark)
+        return telemetry.read_line_readings(spark, target).select("device_id", "data_value")
+
+    falling = [payload("a", 1, 1, float(value)) for value in range(300, 0, -1)]
+    assert_rows(land_and_drain("02.txt", [*falling, "junk"]), [("a", 1.0)])
+    overdue = [payload("a", 1, 1, 7.0), payload("b", 1, 1, 7.0)]
+    assert_rows(land_and_drain("01.txt", overdue), [("a", 1.0), ("b", 7.0)])
+    assert_rows(land_and_drain("03.txt", [payload("a", 1, 1, 0.5)]), [("a", 0.5), ("b", 7.0)])
+    refused = telemetry.line_quarantine(spark, target).read().drop("position")
+    assert_rows(refused, [("02.txt", "junk", "field_count")])
+
+
+def test_compaction_runs_beside_the_stream(spark, deploy):
+    job = deploy(STREAMS["telemetry_ingest_stream"])
+    job.deliver([(0, START, payload("cell", 0, 1, 0.0))])
+    query, table = job.start(interval=0.1), readings_table(spark, job.target)
+    with ThreadPoolExecutor() as pool:
+        tending = pool.submit(tend, query, [table], 0.1)
+        try:
+            for entry in range(1, 5):
+                job.deliver([(entry, START, payload("cell", entry % 2 * 86_400, 1, float(entry)))])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        tending.result()
+    table.vacuum(retention=0)
+    assert any("/day=" in file for file in job.result().inputFiles())
+    assert_rows(job.result().select("sample_time", "data_value"), [(0, 4.0), (86_400, 3.0)])
 
 
 def test_ingest_keeps_running_on_its_interval(deploy):
@@ -337,16 +395,33 @@ def test_ids_are_forgotten_when_their_time_is_up(deploy, counted_state):
     assert_rows(job.result(), [(START, 3, 3, 3, 0)])
 
 
-def test_closed_windows_leave_the_state_but_stay_in_the_table(deploy, counted_state):
+def test_feeds_are_matched_across_batches_without_state(deploy):
     job = deploy(STREAMS["two_feed_count_join_stream"])
-    for second in (0, 3600):
-        job.deliver([(at(second), feed, "value") for feed in (1, 2)])
-        query = job.start(interval=UNTIL_DRAINED, close_after="1 minute")
-        query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    job.deliver([(at(0), 1, "value"), (at(3600), 1, "value"), (at(3600), 2, "value")])
+    job.deliver([(at(3), 2, "value")])
+    query = job.start(interval=UNTIL_DRAINED)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
     assert_rows(job.result(), [(at(0), "value", 2), (at(3600), "value", 2)])
 
 
+def test_chart_keeps_no_state_for_unknown_lines(deploy, counted_state):
+    job = deploy(STREAMS["trending_videos_stream"])
+    job.deliver([(at(300), 1, line) for line in [awkward_tables.uuid(1), *map(str, range(5000))]])
+    query = job.start(interval=UNTIL_DRAINED)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_state_of_seen_entries_holds_no_values(spark, deploy):
+    job = deploy(STREAMS["telemetry_window_stats_stream"])
+    job.deliver([(1, START, payload("cell", 1, 1, 1.0))])
+    job.drain()
+    state = spark.read.format("statestore").load(f"{job.target}/checkpoint").schema
+    assert state["key"].dataType.names == ["entry_id"]
+    assert {field.dataType.typeName() for field in state["value"].dataType} == {"timestamp"}
+
+
 def test_chart_with_a_watermark_forgets_old_windows_and_keeps_their_places(deploy, counted_state):
     job = deploy(STREAMS["trending_videos_stream"])
     for second in (300, 7500):

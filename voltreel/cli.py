@@ -13,30 +13,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from voltreel import plans
-from voltreel.operators.readings import live_wide_table, readings_table
+from voltreel.operators.readings import line_readings_table, live_wide_table, readings_table
 from voltreel.session import build_session
-from voltreel.sources.feeds import FILES_PER_BATCH, read_feed
+from voltreel.sources.feeds import FILES_PER_BATCH, read_feed, read_record_lines
 from voltreel.sources.schemas import SCHEMAS
 from voltreel.storage.tables import VersionedTable
 from voltreel.streaming import clicks, lines, telemetry
-from voltreel.streaming.runner import BATCH_SECONDS, UNTIL_DRAINED
+from voltreel.streaming.runner import BATCH_SECONDS, COMPACTION_SECONDS, UNTIL_DRAINED, tend
 
 
 class Stream(NamedTuple):
-    """A live job: the table whose columns its source has, and its three functions."""
+    """A live job: the table whose columns its source has, if not bare records, and its parts."""
 
-    source_table: str
+    source_table: str | None
     start: Callable[..., StreamingQuery]
     read: Callable[[SparkSession, str], DataFrame]
     table: Callable[[SparkSession, str], VersionedTable]
+    quarantine: Callable[[SparkSession, str], VersionedTable] | None = None
 
 
 STREAMS = {
     "telemetry": Stream(
-        "device_log", telemetry.start_ingest, telemetry.read_readings, readings_table
+        "device_log",
+        telemetry.start_ingest,
+        telemetry.read_readings,
+        readings_table,
+        telemetry.entry_quarantine,
+    ),
+    "telemetry-lines": Stream(
+        None,
+        telemetry.start_line_ingest,
+        telemetry.read_line_readings,
+        line_readings_table,
+        telemetry.line_quarantine,
     ),
     "wide-telemetry": Stream(
-        "device_log", telemetry.start_wide_ingest, telemetry.read_wide, live_wide_table
+        "device_log",
+        telemetry.start_wide_ingest,
+        telemetry.read_wide,
+        live_wide_table,
+        telemetry.entry_quarantine,
+    ),
+    "overheat-alarms": Stream(
+        "device_log",
+        telemetry.start_overheat_alarms,
+        telemetry.read_overheat_alarms,
+        telemetry.hot_slots_table,
     ),
     "fleet-state": Stream(
         "device_log",
@@ -54,7 +76,11 @@ STREAMS = {
         "device_log", telemetry.start_health_monitor, telemetry.read_health, telemetry.health_table
     ),
     "clicks": Stream(
-        "click_feed", clicks.start_click_ingest, clicks.read_clicks, clicks.clicks_table
+        "click_feed",
+        clicks.start_click_ingest,
+        clicks.read_clicks,
+        clicks.clicks_table,
+        clicks.click_quarantine,
     ),
     "click-counts": Stream(
         "click_feed",
@@ -120,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--videos", help="the catalogue as Parquet, for streams that need it")
     stream.add_argument("--interval", type=float, default=BATCH_SECONDS, help="seconds per batch")
+    stream.add_argument("--compact-every", type=int, default=COMPACTION_SECONDS, help="seconds")
     stream.add_argument("--drain", action="store_true", help="stop when the source is worked off")
 
     for action in (run, read):
@@ -147,6 +174,8 @@ def _stream(spark: SparkSession, command: argparse.Namespace) -> None:
     feeds = {"source": command.source, "second_source": command.second_source}
     inputs = {
         name: read_feed(spark, address, stream.source_table, **options)
+        if stream.source_table
+        else read_record_lines(spark, address, command.files_per_batch)
         for name, address in feeds.items()
         if address
     }
@@ -154,7 +183,7 @@ def _stream(spark: SparkSession, command: argparse.Namespace) -> None:
         inputs["videos"] = spark.read.schema(SCHEMAS["videos"]).parquet(command.videos)
     interval = UNTIL_DRAINED if command.drain else command.interval
     query = _call(stream.start, command.set, target=command.target, interval=interval, **inputs)
-    query.awaitTermination()
+    tend(query, _tables(spark, command), command.compact_every)
 
 
 def _read(spark: SparkSession, command: argparse.Namespace) -> None:
@@ -163,10 +192,15 @@ def _read(spark: SparkSession, command: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, command: argparse.Namespace) -> None:
-    table = _existing_table(spark, command)
-    table.compact()
-    for folder in table.unused_folders():
-        print(folder)
+    for table in _tables(spark, command):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def _tables(spark: SparkSession, command: argparse.Namespace) -> list[VersionedTable]:
+    table, quarantine = _existing_table(spark, command), STREAMS[command.name].quarantine
+    return [table, quarantine(spark, command.target)] if quarantine else [table]
 
 
 def _existing_table(spark: SparkSession, command: argparse.Namespace) -> VersionedTable:

@@ -1,4 +1,4 @@
-"""Keeping costly expressions from being evaluated more than once."""
+"""Expressions that depend on how Spark evaluates a plan."""
 
 from __future__ import annotations
 
@@ -13,3 +13,8 @@ def computed_once(*columns: Column | str) -> Column:
     once per use, which multiplies the cost of parsing. It pushes nothing below a generator.
     """
     return F.inline(F.array(F.struct(*columns)))
+
+
+def row_in_task() -> Column:
+    """The number, from 0, of a row among those of its task."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

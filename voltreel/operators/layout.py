@@ -8,9 +8,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltreel.functions.evaluation import row_in_task
 from voltreel.functions.numbers import percent, whole_quotient
 from voltreel.operators.sizing import estimated_bytes
 
@@ -28,14 +30,14 @@ def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> DataFra
 
 
 def write_evenly(rows: DataFrame, path: str, files: int) -> DataFrame:
-    """Write ``files`` files, fewer only for lack of rows, none with over twice the mean rows."""
-    # Each task deals out its rows in turn, from a file of its own choice. That evens out only if
-    # the tasks have, on average, a row for every file. So few rows are dealt out by one task.
-    if files > 1 and rows.count() < files * rows.rdd.getNumPartitions():
-        turn = (F.monotonically_increasing_id() % files).cast("int")
-        dealt = rows.coalesce(1).withColumn("_file", turn).repartitionById(files, "_file")
-        return _write(dealt.drop("_file"), path)
-    return _write(rows.repartition(files), path)
+    """Write ``files`` files that differ by a row at most, fewer only for lack of rows."""
+    # Each task deals out its rows in turn, beginning where the task before it has stopped.
+    counts = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    sizes = np.array([counts.get(task, 0) for task in range(1 + max(counts, default=0))])
+    first = F.lit(np.cumsum(sizes) - sizes)[F.spark_partition_id()]
+    turn = ((first + row_in_task()) % files).cast("int")
+    dealt = rows.withColumn("_file", turn).repartitionById(files, "_file")
+    return _write(dealt.drop("_file"), path)
 
 
 def write_sorted(

@@ -7,18 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltreel.functions.numbers import floor_to, is_finite
-from voltreel.functions.times import DAY
+from voltreel.functions.numbers import is_finite
 from voltreel.operators.keyed import latest_per_key
 from voltreel.sources.schemas import SCHEMAS
-from voltreel.storage.scratch import materialize
-from voltreel.storage.tables import KeyedTable
+from voltreel.storage.daily import DailyTable
 
 # The column of the wide form that each data_type fills.
 SENSORS = {"voltage_a": 1, "voltage_b": 2, "current_b": 3, "temperature": 4, "soc": 5}
 
 SAMPLE_KEY = ["device_id", "sample_time"]
 READING_KEY = [*SAMPLE_KEY, "data_type"]
+READING_COLUMNS = [*READING_KEY, "data_value", "data_crc"]
 WIDE_SCHEMA = "device_id string, sample_time bigint, " + ", ".join(f"{s} float" for s in SENSORS)
 
 _BEFORE_ANY_ENTRY = -(2**63)
@@ -48,35 +47,26 @@ def widen(readings: DataFrame, sensors: Mapping[str, int] = SENSORS) -> DataFram
     )
 
 
-def readings_table(spark: SparkSession, path: str) -> KeyedTable:
+def readings_table(spark: SparkSession, path: str) -> DailyTable:
     """The telemetry table, shared by the live ingest and by backfills.
 
     Each reading remembers the ``entry_id`` that wrote it, so the highest entry wins in whatever
     order logs and batches arrive. Readings that came from no entry yield to any.
     """
     schema = SCHEMAS["device_readings"] + ", entry_id bigint"
-    return KeyedTable(spark, path, schema, READING_KEY, _latest_entry)
+    return DailyTable(spark, path, schema, READING_KEY, _latest_entry, time="sample_time")
 
 
-def overwrite_readings(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """The stored readings after writing valid log entries, of which the highest per key wins.
-
-    Most entries are newer than anything stored. Only those from a day that ``stored`` covers
-    are matched against it, and while they fit a broadcast the stored rows are not shuffled.
-    """
-    day = floor_to(F.col("sample_time"), DAY).alias("day")
-    # An entry's time has 32 bits, which bounds this broadcast at 49,712 days.
-    days = stored.where(F.col("sample_time").between(-(2**31), 2**31)).select(day).distinct()
-    resent = entries.select(*READING_KEY, day).join(F.broadcast(days), "day", "semi")
-    kept = stored.join(materialize(resent.select(READING_KEY).distinct()), READING_KEY, "anti")
-    latest = latest_per_key(entries.select(*stored.columns, "entry_id"), READING_KEY, "entry_id")
-    return kept.unionByName(latest, allowMissingColumns=True)
+def line_readings_table(spark: SparkSession, path: str) -> DailyTable:
+    """The telemetry table for records without ids, where a reading remembers its line instead."""
+    schema = SCHEMAS["device_readings"] + ", file_name string, position bigint"
+    return DailyTable(spark, path, schema, READING_KEY, _last_line, time="sample_time")
 
 
-def live_wide_table(spark: SparkSession, path: str) -> KeyedTable:
+def live_wide_table(spark: SparkSession, path: str) -> DailyTable:
     """The wide table that takes single readings; ``<sensor>_entry`` tells who wrote each value."""
     schema = WIDE_SCHEMA + "".join(f", {sensor}_entry bigint" for sensor in SENSORS)
-    return KeyedTable(spark, path, schema, SAMPLE_KEY, _latest_entry_per_sensor)
+    return DailyTable(spark, path, schema, SAMPLE_KEY, _latest_entry_per_sensor, time="sample_time")
 
 
 def as_sensor_writes(entries: DataFrame) -> DataFrame:
@@ -92,6 +82,11 @@ def _latest_entry(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest_per_key(rows.fillna({"entry_id": _BEFORE_ANY_ENTRY}), keys, "entry_id")
 
 
+def _last_line(rows: DataFrame, keys: list[str]) -> DataFrame:
+    line = F.struct("file_name", "position", "data_value", "data_crc")
+    return rows.groupBy(keys).agg(F.max(line).alias("line")).select(*keys, "line.*")
+
+
 def _latest_entry_per_sensor(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(keys).agg(
         *(F.max_by(sensor, f"{sensor}_entry").alias(sensor) for sensor in SENSORS),

@@ -63,9 +63,7 @@ def valid_entries(parsed: DataFrame) -> DataFrame:
 
 def rejected_entries(parsed: DataFrame) -> DataFrame:
     """The invalid entries of a parsed log with their reasons, redeliveries included."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "entry_id", "received_at", "payload", "reason"
-    )
+    return parsed.where(F.col("reason").isNotNull())
 
 
 def without_decoded_text(parsed: DataFrame) -> DataFrame:

@@ -45,15 +45,22 @@ def gaps(rows: DataFrame, key: str, time: str, longer_than: int) -> DataFrame:
 
 
 def runs(
-    rows: DataFrame, key: str, time: str, state: str, longest_pause: int, sums: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    time: str,
+    state: str,
+    longest_pause: int,
+    sums: Sequence[str] = (),
+    peaks: Sequence[str] = (),
 ) -> DataFrame:
     """The periods in which a key stays in one non-null ``state`` without too long a pause.
 
-    ``rows`` has one row per key and time. A run has its ``first`` and ``last`` time and the
-    totals of ``sums``. Only the runs near the edge of a stretch are looked at a second time.
+    ``rows`` has one row per key and time. A run has its ``first`` and ``last`` time, the totals of
+    ``sums`` and the maxima of ``peaks``. Only runs near the edge of a stretch are looked at twice.
     """
     totals = [F.min("first").alias("first"), F.max("last").alias("last")]
     totals += [F.sum(name).alias(name) for name in sums]
+    totals += [F.max(name).alias(name) for name in peaks]
 
     def join_up(spans: DataFrame, within: list[str], part: Column) -> DataFrame:
         """Merge the neighbouring spans that belong to one run but lie in different parts."""
@@ -68,7 +75,7 @@ def runs(
             .withColumn("run", F.sum("starts").over(order))
             .groupBy(*within, "run", state)
             .agg(*totals)
-            .select(key, state, "first", "last", *sums)
+            .select(key, state, "first", "last", *sums, *peaks)
         )
 
     first, last = F.col("first"), F.col("last")
@@ -80,6 +87,24 @@ def runs(
     return join_up(grouped, [key, "alone"], _stretch(first))
 
 
+def steps(rows: DataFrame, key: str, time: str, longest: int) -> DataFrame:
+    """The rows whose key has another within ``longest`` seconds, with the ``next`` one as a struct.
+
+    ``rows`` has one row per key and time. The first rows of a stretch are also shown to the
+    stretch before it, so ``longest`` must be less than a stretch.
+    """
+    own = _stretch(time)
+    is_early = F.col(time).bitwiseAND(2**STRETCH_BITS - 1) < longest
+    shown_to = F.when(is_early, F.array(own, own - 1)).otherwise(F.array(own))
+    in_order = Window.partitionBy(key, "_stretch").orderBy(time)
+    return (
+        rows.withColumn("_stretch", F.explode(shown_to))
+        .withColumn("next", F.lead(F.struct(*rows.drop(key).columns)).over(in_order))
+        .where((F.col("_stretch") == own) & (F.col("next")[time] - F.col(time) <= longest))
+        .drop("_stretch")
+    )
+
+
 def forward_fill(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     """Replace each null in ``columns`` by the key's latest earlier value, however old.
 

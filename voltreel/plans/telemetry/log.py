@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltreel.operators.readings import READING_KEY, overwrite_readings, readings_table
+from voltreel.operators.readings import READING_KEY, readings_table
 from voltreel.operators.records import (
     REJECTS_SCHEMA,
     parse_log,
@@ -56,7 +56,7 @@ def telemetry_merge_backfill(
         if table.version():
             table.upsert(entries)
         else:
-            table.replace(overwrite_readings(stored, entries))
+            table.replace(stored.unionByName(entries, allowMissingColumns=True))
     return table.read().select(stored.columns)
 
 

@@ -7,6 +7,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltreel.functions.evaluation import row_in_task
 from voltreel.functions.times import to_utc_time
 from voltreel.sources.schemas import SCHEMAS
 from voltreel.sources.tables import as_records, catalog_table
@@ -42,7 +43,7 @@ def read_feed(
     ``source`` is a folder of Parquet, JSON or text files, ``kafka://servers/topic`` or
     ``socket://host:port``. The last three carry bare lines, which get their time of arrival as
     ``received_at`` and the number ``feed``. Among them only Kafka numbers its messages, as the
-    device log requires.
+    device log requires; for text files of device records see ``read_record_lines``.
     """
     schema = SCHEMAS[name]
     address = urlsplit(source)
@@ -70,6 +71,28 @@ def read_feed(
     return as_records(lines.withColumns({"payload": F.col("line"), "feed": F.lit(feed)}), schema)
 
 
+def read_record_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of the lines of text files as ``payload``, with ``file_name`` and ``position``.
+
+    The files' names must sort in the order of their records, as padded numbers or times do.
+    ``with_line_positions`` completes ``position`` in each batch.
+    """
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    return lines.selectExpr(
+        "_metadata.file_name", "_metadata.file_block_start AS position", "value AS payload"
+    )
+
+
+def with_line_positions(batch: DataFrame) -> DataFrame:
+    """Make ``position`` rise along each file, in a batch that has not been shuffled.
+
+    It holds the byte at which a task began to read, and a line takes at least one byte.
+    """
+    return batch.withColumn("position", F.col("position") + row_in_task())
+
+
 def kafka_lines(messages: DataFrame) -> DataFrame:
     """Kafka messages as numbered lines.
 

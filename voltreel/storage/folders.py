@@ -18,7 +18,14 @@ class Folder:
         self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._made_here = self._made_here
+        return child
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
 
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
@@ -63,7 +70,7 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def new_child(self, name: str) -> Folder:
-        """A subfolder that does not exist yet. Only such a folder can be removed later."""
+        """A subfolder that does not exist yet. Only it and its content can be removed."""
         if self.holds(name):
             raise FileExistsError(f"{self.path}/{name}")
         child = self / name

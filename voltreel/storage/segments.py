@@ -12,17 +12,25 @@ back to the table it is reading.
 
 from __future__ import annotations
 
+import json
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from voltreel.storage.folders import Folder
 
 _COMMITTED = "_COMMITTED"
+_DESCRIPTION = "_table.json"
 _NAME = re.compile(r"(\d+)-(\d+)-(\w*)-[0-9a-f]+")
 
+# The segments that this application has committed, by their paths. It removes no others.
+_WRITTEN: dict[str, Folder] = {}
+# When each of those, or a folder within one, was first found to be unused.
+_UNUSED_SINCE: dict[str, float] = {}
+
 
 class Segment(NamedTuple):
     """The folder ``name``, for versions ``first`` to ``last``; ``batch`` wrote the last."""
@@ -36,56 +44,76 @@ class Segment(NamedTuple):
 class Segments:
     """The segments in one folder."""
 
-    def __init__(self, folder: Folder, retention: float):
+    def __init__(self, folder: Folder):
         self.folder = folder
-        self._retention = retention
-        self._own: dict[str, Folder] = {}
-        self._expiry: dict[str, float] = {}
+
+    def version(self) -> int:
+        """The latest complete version; 0 for none."""
+        return next((segment.last for segment in self._all() if self._is_complete(segment)), 0)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a complete segment was written under that batch name."""
+        return any(segment.batch == batch and self._is_complete(segment) for segment in self._all())
 
     def live(self, version: int | None = None) -> list[Segment]:
         """The fewest complete segments that make up a version, or the latest. Newest first."""
         live: list[Segment] = []
         wanted = version
         for segment in self._all():
-            if wanted in (None, segment.last) and self.folder.holds(f"{segment.name}/{_COMMITTED}"):
+            if wanted in (None, segment.last) and self._is_complete(segment):
                 live.append(segment)
                 wanted = segment.first - 1
         if wanted is not None and wanted > 0:
             raise FileNotFoundError(f"{self.folder.path} does not hold version {wanted}")
         return live
 
-    def unused(self) -> list[Segment]:
-        """Superseded segments and the remains of failed writes."""
-        live = self.live()
-        past = [segment for segment in self._all() if segment.last <= version_of(live)]
-        return [segment for segment in past if segment not in live]
+    def superseded(self, live: Sequence[Segment]) -> list[Segment]:
+        """The other segments whose versions a live one covers, complete or not.
+
+        A compaction that has begun since spans several live ones, so it is never among them.
+        """
+        rising = live[::-1]
+        lasts = [segment.last for segment in rising]
+
+        def is_covered(segment: Segment) -> bool:
+            at = bisect_left(lasts, segment.last)
+            return at < len(rising) and rising[at].first <= segment.first and rising[at] != segment
 
-    def path(self, segment: Segment) -> str:
-        """Where a segment's files lie."""
-        return f"{self.folder.path}/{segment.name}"
+        return list(filter(is_covered, self._all()))
+
+    def path(self, name: str) -> str:
+        """Where the files of the segment of that name lie."""
+        return f"{self.folder.path}/{name}"
+
+    def description(self, segment: Segment) -> dict:
+        """What was given to ``commit``."""
+        return json.loads(self.folder.read_text(f"{segment.name}/{_DESCRIPTION}"))
 
     def begin(self, first: int, last: int, batch: str) -> Folder:
         """A new folder to write a segment into."""
-        name = f"{first}-{last}-{batch}-{uuid.uuid4().hex[:12]}"
+        name = f"{first}-{last}-{batch}-{uuid.uuid4().hex[:16]}"
         if not _NAME.fullmatch(name):
             raise ValueError(f"a batch name has only letters, digits and underscores: {batch!r}")
-        self._own[name] = self.folder.new_child(name)
-        return self._own[name]
-
-    def commit(self, written: Folder, superseded: Sequence[Segment] = ()) -> None:
-        """Make a written folder count.
+        return self.folder.new_child(name)
 
-        Superseded segments that came from this object's ``begin`` are removed by the first
-        commit after their retention. Any others are left alone.
-        """
+    def commit(self, written: Folder, description: dict) -> None:
+        """Make a written folder count."""
+        written.write_text(_DESCRIPTION, json.dumps(description))
         written.mark(_COMMITTED)
+        _WRITTEN[written.path] = written
+
+    def remove_own(self, unused: Iterable[str], retention: float) -> None:
+        """Remove those of the unused folders that this application wrote, once they are due."""
         now = time.monotonic()
-        for segment in superseded:
-            if segment.name in self._own:
-                self._expiry[segment.name] = now + self._retention
-        for name in [name for name, expiry in self._expiry.items() if expiry <= now]:
-            self._own.pop(name).remove()
-            del self._expiry[name]
+        for name in unused:
+            segment, _, part = name.partition("/")
+            path = self.path(segment)
+            if path in _WRITTEN and _UNUSED_SINCE.setdefault(name, now) + retention <= now:
+                (_WRITTEN[path] / part if part else _WRITTEN.pop(path)).remove()
+                del _UNUSED_SINCE[name]
+
+    def _is_complete(self, segment: Segment) -> bool:
+        return self.folder.holds(f"{segment.name}/{_COMMITTED}")
 
     def _all(self) -> list[Segment]:
         """All segments, complete or not: newest first and, among equals, widest first."""

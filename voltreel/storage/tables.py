@@ -6,9 +6,9 @@ Spark aggregation. A table has one writer at a time; ``compact`` may run beside
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,9 @@ from pyspark.sql.types import StructType
 from voltreel.storage.folders import Folder
 from voltreel.storage.segments import Segment, Segments, version_of
 
-# Every 8th version merges the last 8, every 64th the last 64 and so on. A row is rewritten once
-# per tier at most, and a reader meets few segments however long a stream has run.
-MERGE_TIERS = (4096, 512, 64, 8)
-RETENTION_SECONDS = 6 * 3600
+# How long superseded files stay. It must exceed the longest read of a table.
+RETENTION_SECONDS = 3600
 
-_DESCRIPTION = "_table.json"
 # The batch name of a segment that has no files.
 _EMPTY = "empty"
 
@@ -38,35 +35,32 @@ class VersionedTable:
 
     ``schema`` declares the columns as DDL; columns that the stored table has beyond them are
     kept. Until its first write the table reads as ``origin``, which makes it a writable copy of
-    data that is never touched. Segments that this object wrote and then superseded are removed
-    ``retention`` seconds later, which must exceed the longest read of the table.
+    data that is never touched.
     """
 
     keys: Sequence[str] = ()
+    time: str | None = None
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        *,
-        origin: DataFrame | None = None,
-        retention: float = RETENTION_SECONDS,
+        self, spark: SparkSession, path: str, schema: str, *, origin: DataFrame | None = None
     ):
         self.spark = spark
         self.path = str(path)
-        self._segments = Segments(Folder(spark, f"{path}/data"), retention)
+        self._segments = Segments(Folder(spark, f"{path}/data"))
         self._origin = origin
+        self._version_read: int | None = None
         self.schema = self._stored_schema()
         self.add_columns(schema)
 
     def version(self) -> int:
         """The number of the latest complete write, or 0 before the first."""
-        return version_of(self._segments.live())
+        return self._segments.version()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or were at ``version``. Later writes do not change them."""
         live = self._segments.live(version)
+        if version is None:
+            self._version_read = version_of(live)
         if not live and self._origin is not None:
             return self._conform(self._origin)
         return self._read(live)
@@ -91,38 +85,62 @@ class VersionedTable:
         self._commit(None, whole=True, batch=_EMPTY)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. They may be computed from this very table."""
+        """Make ``rows`` the whole content. They may be computed from this very table.
+
+        This is refused if another writer has changed the table since this object last read it.
+        """
         self._commit(rows, whole=True)
+        self.vacuum()
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
-        """Add rows at a cost that does not depend on the table's size.
+        """Add rows at a cost that does not depend on the table's size: nothing is rewritten.
 
         ``batch`` names a micro-batch. A stream that restarts repeats its last batch, and the
         table ignores that if it has it already.
         """
-        if batch and any(segment.batch == batch for segment in self._segments.live()):
+        if batch and self._segments.has_batch(batch):
             # Stateful operators upstream save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
             return
         if self._origin is not None:
             self.create()
-        version = self._commit(self._resolve(self._conform(rows)), whole=False, batch=batch)
-        span = next((tier for tier in MERGE_TIERS if version % tier == 0), None)
-        if span:
-            self._merge([part for part in self._segments.live() if part.first > version - span])
+        self._commit(self._resolve(self._conform(rows)), whole=False, batch=batch)
 
     def compact(self) -> int:
-        """Merge all segments into one, and return the version that is now a plain scan."""
+        """Merge what was appended since the last compaction; return the version now a plain scan.
+
+        A table with a key is merged as a whole. In any other a row is rewritten only once.
+        """
         live = self._segments.live()
-        self._merge(live)
+        merged = live if self.keys else list(takewhile(lambda part: part.first == part.last, live))
+        if len(merged) > 1:
+            rows = self._read(merged)
+            # Sorted files let a read of one key skip most of their pages.
+            rows = rows.sortWithinPartitions(*self.keys) if self.keys else rows
+            first = 0 if merged == live else merged[-1].first
+            folder = self._segments.begin(first, live[0].last, live[0].batch)
+            rows.write.parquet(folder.path)
+            self._segments.commit(folder, self._description())
+            _log.info("%s: merged versions %d to %d", self.path, first, live[0].last)
+        self.vacuum()
         return version_of(live)
 
+    def vacuum(self, retention: float = RETENTION_SECONDS) -> None:
+        """Remove the unused folders that this application wrote.
+
+        They go ``retention`` seconds after a call first finds them unused. Rewrites call this.
+        """
+        self._segments.remove_own(self._unused(), retention)
+
     def unused_folders(self) -> list[str]:
-        """Superseded segments and remains of failed writes, for a retention policy to remove.
+        """Superseded folders and remains of failed writes, also those of earlier applications.
 
-        The folder of a merge that is still running looks like such remains.
+        The remains of a failed rewrite are listed once a later rewrite or compaction has passed.
         """
-        return [self._segments.path(segment) for segment in self._segments.unused()]
+        return [self._segments.path(name) for name in self._unused()]
+
+    def _unused(self) -> list[str]:
+        return [segment.name for segment in self._segments.superseded(self._segments.live())]
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """Reduce rows that were written separately to the rows the table shows."""
@@ -132,10 +150,14 @@ class VersionedTable:
         live = self._segments.live()
         if not live:
             return StructType()
-        stored = json.loads((self._segments.folder / live[0].name).read_text(_DESCRIPTION))
+        stored = self._segments.description(live[0])
         # Without keys a table can still be read while its rows need no combining.
-        if stored["keys"] != list(self.keys) and (self.keys or len(self._paths(live)) > 1):
-            raise ValueError(f"{self.path} is keyed by {stored['keys']}, not {list(self.keys)}")
+        has_other_key = stored["keys"] != list(self.keys) and (self.keys or self._paths(live)[1:])
+        if has_other_key or stored.get("time") != self.time:
+            raise ValueError(
+                f"{self.path} is keyed by {stored['keys']} and dated by {stored.get('time')}, "
+                f"not by {list(self.keys)} and {self.time}"
+            )
         return StructType.fromJson(stored["schema"])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -151,43 +173,40 @@ class VersionedTable:
         )
 
     def _paths(self, segments: Sequence[Segment]) -> list[str]:
-        return [self._segments.path(segment) for segment in segments if segment.batch != _EMPTY]
+        return [self._segments.path(part.name) for part in segments if part.batch != _EMPTY]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self._conform(self.spark.range(0).limit(0).select())
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _read(self, segments: Sequence[Segment]) -> DataFrame:
         paths = self._paths(segments)
-        if not paths:
-            return self._conform(self.spark.range(0).select())
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows if len(paths) == 1 else self._conform(self._resolve(rows))
+        rows = self._scan(paths)
+        return self._conform(self._resolve(rows)) if len(paths) > 1 else rows
 
-    def _commit(self, rows: DataFrame | None, *, whole: bool, batch: str = "") -> int:
-        live = self._segments.live()
-        version = version_of(live) + 1
-        folder = self._write(rows, 0 if whole else version, version, batch)
-        if self.version() >= version:
-            raise ConcurrentWriteError(f"{self.path} got version {version} from another writer")
-        self._segments.commit(folder, live if whole else ())
-        _log.info("%s is at version %d", self.path, version)
-        return version
-
-    def _merge(self, segments: Sequence[Segment]) -> None:
-        if len(segments) < 2:
-            return
-        newest, oldest = segments[0], segments[-1]
-        rows = self._read(segments)
-        if self.keys:
-            # Sorted files let a read of one key skip most of their pages.
-            rows = rows.sortWithinPartitions(*self.keys)
-        self._segments.commit(self._write(rows, oldest.first, newest.last, newest.batch), segments)
-        _log.info("%s: merged versions %d to %d", self.path, oldest.first, newest.last)
+    def _commit(self, rows: DataFrame | None, *, whole: bool, batch: str = "") -> None:
+        is_rewrite = whole and rows is not None and self._version_read is not None
+        base = self._version_read if is_rewrite else self.version()
+        folder = self._segments.begin(0 if whole else base + 1, base + 1, batch)
+        notes = {} if rows is None else self._write(self._conform(rows), folder, whole=whole)
+        self._publish(folder, base, notes)
+
+    def _write(self, rows: DataFrame, folder: Folder, *, whole: bool) -> dict:
+        """Write a segment's files, and return what its description should note about them."""
+        rows.write.parquet(folder.path)
+        return {}
+
+    def _publish(self, folder: Folder, base: int, notes: dict) -> None:
+        """Commit a written segment as the version after ``base``."""
+        if self.version() != base:
+            raise ConcurrentWriteError(f"{self.path} has been changed since version {base}")
+        self._segments.commit(folder, self._description() | notes)
+        self._version_read = None
+        _log.info("%s is at version %d", self.path, base + 1)
 
-    def _write(self, rows: DataFrame | None, first: int, last: int, batch: str) -> Folder:
-        folder = self._segments.begin(first, last, batch)
-        if rows is not None:
-            self._conform(rows).write.parquet(folder.path)
-        description = {"schema": self.schema.jsonValue(), "keys": list(self.keys)}
-        folder.write_text(_DESCRIPTION, json.dumps(description))
-        return folder
+    def _description(self) -> dict:
+        return {"schema": self.schema.jsonValue(), "keys": list(self.keys), "time": self.time}
 
 
 class KeyedTable(VersionedTable):
@@ -208,11 +227,10 @@ class KeyedTable(VersionedTable):
         combine: Callable[[DataFrame, list[str]], DataFrame] | None = None,
         *,
         origin: DataFrame | None = None,
-        retention: float = RETENTION_SECONDS,
     ):
         self.keys = list(keys)
         self._combine = combine
-        super().__init__(spark, path, schema, origin=origin, retention=retention)
+        super().__init__(spark, path, schema, origin=origin)
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Add new keys and combine the other rows with the stored ones."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from voltreel.operators.sizing import fits_broadcast, shuffle_partitions
+from voltreel.storage.scratch import materialize
 from voltreel.storage.tables import VersionedTable, writable_copy
 from voltreel.streaming.runner import is_fresh_start
 
@@ -31,6 +32,19 @@ def frozen_catalogue(videos: DataFrame, table: VersionedTable, checkpoint: str |
     return catalogue
 
 
+def likely_known(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The rows whose ``line`` is a ``video_id`` of the catalogue, and hardly any others.
+
+    The test is a Bloom filter of at most 8 MB of bits, so lines are not shuffled however large
+    the catalogue is. Of unknown lines it passes one in 4,000 at a million videos.
+    """
+    word, bits = _filter_bits("video_id")
+    words = materialize(catalogue.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = _filter_bits("line")
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return lines.join(F.broadcast(words), is_set, "semi")
+
+
 def holding(catalogue: DataFrame, query: StreamingQuery) -> StreamingQuery:
     """Return the query, after arranging that its end frees the cached catalogue."""
     if catalogue.is_cached:
@@ -41,6 +55,12 @@ def holding(catalogue: DataFrame, query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _filter_bits(name: str) -> tuple[Column, Column]:
+    """One of 2**20 words, and four bits in it. A shift uses the low six bits of its distance."""
+    bits = (f"shiftleft(1L, shiftright(hash({name}), {6 * place}))" for place in range(4))
+    return F.shiftrightunsigned(F.xxhash64(name), 44), F.expr(" | ".join(bits))
+
+
 class _Release(StreamingQueryListener):
     def __init__(self, catalogue: DataFrame, run_id: str):
         self._catalogue = catalogue

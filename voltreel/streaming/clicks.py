@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltreel.functions.evaluation import row_in_task
 from voltreel.functions.times import window_start
 from voltreel.functions.uuids import is_uuid, time_uuid
 from voltreel.operators.keyed import max_per_key, sum_per_key, top_k_per_key
 from voltreel.storage.scratch import cached
 from voltreel.storage.tables import KeyedTable, VersionedTable, quarantine_path
-from voltreel.streaming.catalogue import frozen_catalogue, holding
+from voltreel.streaming.catalogue import frozen_catalogue, holding, likely_known
 from voltreel.streaming.lines import WINDOW_SECONDS
 from voltreel.streaming.runner import BATCH_SECONDS, count_intake, start_stream
 from voltreel.streaming.state import sliding_counts
@@ -21,8 +22,6 @@ from voltreel.streaming.state import sliding_counts
 CHART_PLACES = 5
 
 _REJECTED_LINES = "received_at timestamp_ntz, line string"
-# monotonically_increasing_id counts a task's rows in its low 33 bits.
-_ROW_MASK = (1 << 33) - 1
 _TASK_BITS = 22
 
 
@@ -38,7 +37,7 @@ def start_click_ingest(
     """
     spark = source.sparkSession
     table = clicks_table(spark, target)
-    quarantine = VersionedTable(spark, quarantine_path(target, "lines"), _REJECTED_LINES)
+    quarantine = click_quarantine(spark, target)
 
     def write(batch: DataFrame, name: str) -> None:
         with cached(batch):
@@ -62,6 +61,11 @@ def clicks_table(spark: SparkSession, target: str) -> VersionedTable:
     return VersionedTable(spark, target, schema)
 
 
+def click_quarantine(spark: SparkSession, target: str) -> VersionedTable:
+    """The lines that the click table at ``target`` refused."""
+    return VersionedTable(spark, quarantine_path(target, "lines"), _REJECTED_LINES)
+
+
 def start_titled_counts(
     source: DataFrame,
     videos: DataFrame,
@@ -156,7 +160,8 @@ def start_trending(
     """Keep a chart of the five most clicked catalogue videos of every sliding window.
 
     Counts only grow, so a window's new chart lies within its old chart and the best of the
-    videos that a batch changed. A batch therefore writes at most five rows per window.
+    videos that a batch changed. A batch therefore writes at most five rows per window. Lines
+    that name no catalogue video are dropped before they reach the state.
     """
     table = chart_table(source.sparkSession, target)
     catalogue = frozen_catalogue(videos.select("video_id", "title"), table, checkpoint)
@@ -165,7 +170,7 @@ def start_trending(
         table.upsert(_chart(changed), name)
 
     counts = (
-        sliding_counts(source, window, slide, close_after)
+        sliding_counts(likely_known(source, catalogue), window, slide, close_after)
         .withColumnsRenamed({"line": "video_id", "count": "click_count"})
         .join(catalogue, "video_id")
     )
@@ -194,7 +199,7 @@ def _click_id(table_version: int) -> Column:
 
     Every task of every write is a writer of its own and takes one tick per row.
     """
-    ticks = time.time_ns() // 100 + F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
+    ticks = time.time_ns() // 100 + row_in_task()
     return time_uuid(ticks, (table_version << _TASK_BITS) + F.spark_partition_id().cast("bigint"))
 
 

@@ -11,7 +11,6 @@ from voltreel.functions.times import window_start
 from voltreel.operators.keyed import max_per_key, sum_per_key
 from voltreel.storage.tables import KeyedTable
 from voltreel.streaming.runner import BATCH_SECONDS, start_stream
-from voltreel.streaming.state import tumbling_totals
 
 WINDOW_SECONDS = 4
 
@@ -79,30 +78,29 @@ def start_feed_matches(
     checkpoint: str | None = None,
     *,
     window: int = WINDOW_SECONDS,
-    close_after: str | None = None,
 ) -> StreamingQuery:
     """For lines that both feeds carry within a window, add up their counts.
 
-    One aggregation over the union holds two numbers per window and line. A stream-stream join
-    would hold every row, and pair all rows of a hot line.
+    Each batch adds its two counts per window and line to the table, and reading picks the lines
+    that have both. The stream holds no state, and late rows count in their own window.
     """
     table = feed_matches_table(source.sparkSession, target)
-    both = source.select("received_at", "line", F.lit(True).alias("in_first")).union(
-        second_source.select("received_at", "line", F.lit(False))
+    start = window_start("received_at", window).alias("window_start")
+    first, second = (
+        feed.dropna(subset="line").select(start, "line", F.lit(1).alias(count))
+        for feed, count in [(source, "first_count"), (second_source, "second_count")]
     )
-    counts = [F.count("*").alias("total_count"), F.count_if("in_first").alias("first_count")]
-    matches = tumbling_totals(both, counts, window, close_after).where(
-        F.col("first_count").between(1, F.col("total_count") - 1)
-    )
-    return start_stream(matches, table.upsert, table, interval, checkpoint)
+    both = first.unionByName(second, allowMissingColumns=True)
+    return start_stream(both, table.upsert, table, interval, checkpoint)
 
 
 def read_feed_matches(spark: SparkSession, target: str) -> DataFrame:
     """One row per window and line that both feeds carried in it."""
-    return feed_matches_table(spark, target).read()
+    total = (F.col("first_count") + F.col("second_count")).alias("total_count")
+    return feed_matches_table(spark, target).read().select("window_start", "line", total).dropna()
 
 
 def feed_matches_table(spark: SparkSession, target: str) -> KeyedTable:
-    """The table of matches. Their counts only grow, so a match's greatest is its latest."""
-    schema = "window_start timestamp_ntz, line string, total_count bigint"
-    return KeyedTable(spark, target, schema, ["window_start", "line"], max_per_key)
+    """The table that adds up each feed's counts. A count is null until its feed has the line."""
+    schema = "window_start timestamp_ntz, line string, first_count bigint, second_count bigint"
+    return KeyedTable(spark, target, schema, ["window_start", "line"], sum_per_key)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from voltreel.storage.folders import Folder
 from voltreel.storage.tables import VersionedTable
 
 BATCH_SECONDS = 4
+COMPACTION_SECONDS = 1800
 # Given as the interval: work off what the source holds now, then stop.
 UNTIL_DRAINED = None
 
@@ -70,6 +71,15 @@ def start_stream(
         return writer.start(checkpointLocation=progress.path)
 
 
+def tend(
+    query: StreamingQuery, tables: Sequence[VersionedTable], seconds: float = COMPACTION_SECONDS
+) -> None:
+    """Wait for a stream to end, and meanwhile compact its tables. No batch waits for that."""
+    while not query.awaitTermination(seconds):
+        for table in tables:
+            table.compact()
+
+
 def count_intake(rows: DataFrame, is_rejected: Column) -> DataFrame:
     """Report ``received`` and ``rejected`` rows in each batch's progress, as metric ``intake``."""
     counts = [F.count("*").alias("received"), F.count_if(is_rejected).alias("rejected")]

@@ -9,7 +9,7 @@ bounds its state instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltreel.functions.times import to_instant, to_utc_time
@@ -18,22 +18,6 @@ from voltreel.functions.times import to_instant, to_utc_time
 WINDOWS_PER_STATE_ROW = 10
 
 
-def tumbling_totals(
-    lines: DataFrame, totals: list[Column], seconds: int, close_after: str | None = None
-) -> DataFrame:
-    """Running aggregates per ``window_start`` and non-null ``line``.
-
-    ``close_after``, like ``"1 day"``, sets a watermark: rows later than that are ignored.
-    """
-    return (
-        _timed(lines, close_after)
-        .groupBy(F.window("time", f"{seconds} seconds"), "line")
-        .agg(*totals)
-        .withColumn("window_start", to_utc_time(F.col("window.start")))
-        .drop("window")
-    )
-
-
 def sliding_counts(
     lines: DataFrame, seconds: int, slide: int, close_after: str | None = None
 ) -> DataFrame:
@@ -41,7 +25,8 @@ def sliding_counts(
 
     Grouping by a sliding window copies a row, and its state, for each window that it lies in.
     Here a row is copied only into the one or two *blocks* of windows that it touches, and a
-    block's state is one counter per window. ``close_after`` is as for ``tumbling_totals``.
+    block's state is one counter per window. ``close_after``, like ``"1 day"``, sets a
+    watermark: rows later than that are ignored.
     """
     starts = range(0, WINDOWS_PER_STATE_ROW * slide, slide)
     block = F.window("time", f"{starts[-1] + seconds} seconds", f"{starts.stop} seconds")
@@ -60,25 +45,38 @@ def sliding_counts(
     )
 
 
-def first_deliveries(entries: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Drop the rows of a stream whose ``entry_id`` came before, in whichever batch.
+def with_first_sightings(
+    entries: DataFrame, log: DataFrame, forget_after: str | None = None
+) -> DataFrame:
+    """Rows derived from a log's stream, and a marker for each ``entry_id`` never seen before.
+
+    ``one_per_entry`` puts both together in each batch. So the state holds ids, and no values.
 
     If the source redelivers only for a known time, give that as ``forget_after``, like
     ``"7 days"``. It runs on the clock, not on the entries' own times, so a late entry is still
     never dropped. Copies are then dropped after the shuffle only.
     """
     # In a stream this is the time of the batch, and stays the same if the batch is repeated.
-    stamped = entries.withColumn("_batch", F.current_timestamp())
+    stamped = log.select("entry_id", F.current_timestamp().alias("batch"))
     if forget_after:
-        recent = stamped.withWatermark("_batch", forget_after)
-        return recent.dropDuplicatesWithinWatermark(["entry_id"]).drop("_batch")
-    values = [F.first(name).alias(name) for name in entries.columns if name != "entry_id"]
-    return (
-        stamped.groupBy("entry_id")
-        .agg(*values, (F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        recent = stamped.withWatermark("batch", forget_after)
+        new = recent.dropDuplicatesWithinWatermark(["entry_id"])
+    else:
+        in_one_batch = (F.min("batch") == F.max("batch")).alias("in_one_batch")
+        new = stamped.groupBy("entry_id").agg(in_one_batch).where("in_one_batch")
+    markers = new.select("entry_id", F.lit(True).alias("is_new"))
+    return entries.unionByName(markers, allowMissingColumns=True)
+
+
+def one_per_entry(batch: DataFrame) -> DataFrame:
+    """Each entry of a batch of ``with_first_sightings``, with ``delivery_count`` and ``is_new``."""
+    values = [name for name in batch.columns if name not in ("entry_id", "is_new")]
+    entries = batch.groupBy("entry_id").agg(
+        *(F.max(name).alias(name) for name in values),
+        F.count_if(F.col("is_new").isNull()).alias("delivery_count"),
+        (F.count("is_new") > 0).alias("is_new"),
     )
+    return entries.where(F.col("delivery_count") > 0)
 
 
 def _timed(lines: DataFrame, close_after: str | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from decimal import Decimal
 
@@ -15,11 +15,14 @@ from voltreel.functions.numbers import floor_to
 from voltreel.functions.times import HOUR, window_start
 from voltreel.operators.keyed import latest_per_key, sum_per_key
 from voltreel.operators.readings import (
+    READING_COLUMNS,
     SAMPLE_KEY,
     SENSORS,
     as_sensor_writes,
     finite_readings,
+    line_readings_table,
     live_wide_table,
+    of_type,
     readings_table,
 )
 from voltreel.operators.records import (
@@ -31,10 +34,14 @@ from voltreel.operators.records import (
     valid_entries,
     without_decoded_text,
 )
+from voltreel.operators.series import runs
+from voltreel.sources.feeds import with_line_positions
 from voltreel.storage.scratch import cached
-from voltreel.storage.tables import KeyedTable, quarantine_path
-from voltreel.streaming.runner import BATCH_SECONDS, count_intake, start_stream
-from voltreel.streaming.state import first_deliveries
+from voltreel.storage.tables import KeyedTable, VersionedTable, quarantine_path
+from voltreel.streaming.runner import BATCH_SECONDS, count_intake, is_fresh_start, start_stream
+from voltreel.streaming.state import one_per_entry, with_first_sightings
+
+ALARM_PAUSE_SECONDS = 300
 
 
 def start_ingest(
@@ -49,22 +56,50 @@ def start_ingest(
     """Clean and decode raw device records and upsert the readings into the telemetry table.
 
     Per reading the highest ``entry_id`` wins. Invalid records go to the table's quarantine. A
-    fresh start drops and recreates the table, unless ``reset`` is off.
+    fresh start drops and recreates table and quarantine, unless ``reset`` is off.
     """
-    table = readings_table(source.sparkSession, target)
-    quarantine = entry_quarantine(source.sparkSession, target)
+    spark = source.sparkSession
+    tables = readings_table(spark, target), entry_quarantine(spark, target)
+    parsed = _parse_and_count(source, intact_ids)
+    return _start_upserts(parsed, *tables, interval, checkpoint, reset)
 
-    def write(batch: DataFrame, name: str) -> None:
-        with admitted(batch, quarantine, name) as entries:
-            table.upsert(entries, name)
 
+def read_readings(
+    spark: SparkSession, target: str, start: int | None = None, end: int | None = None
+) -> DataFrame:
+    """The telemetry table, or a span of it: one row per device, sample time and sensor type."""
+    return readings_table(spark, target).read_span(start, end).select(READING_COLUMNS)
+
+
+def start_line_ingest(
+    source: DataFrame,
+    target: str,
+    interval: float | None = BATCH_SECONDS,
+    checkpoint: str | None = None,
+    *,
+    reset: bool = True,
+    intact_ids: bool = False,
+) -> StreamingQuery:
+    """As ``start_ingest``, for the bare records of ``read_record_lines``, which have no ids.
+
+    Per reading the last line wins: by the file's name, and then by the position in the file. So
+    the result does not depend on when files arrive or how they fall into batches.
+    """
+    spark = source.sparkSession
+    tables = line_readings_table(spark, target), line_quarantine(spark, target)
     parsed = _parse_and_count(source, intact_ids)
-    return start_stream(parsed, write, table, interval, checkpoint, reset=reset)
+    return _start_upserts(parsed, *tables, interval, checkpoint, reset, with_line_positions)
+
+
+def read_line_readings(spark: SparkSession, target: str) -> DataFrame:
+    """The telemetry table that ``start_line_ingest`` fills."""
+    return line_readings_table(spark, target).read().select(READING_COLUMNS)
 
 
-def read_readings(spark: SparkSession, target: str) -> DataFrame:
-    """The telemetry table: one row per device, sample time and sensor type."""
-    return readings_table(spark, target).read().drop("entry_id")
+def line_quarantine(spark: SparkSession, target: str) -> VersionedTable:
+    """The lines that the table at ``target`` refused, each with its reason."""
+    schema = "file_name string, position bigint, payload string, reason string"
+    return VersionedTable(spark, quarantine_path(target, "lines"), schema)
 
 
 def start_wide_ingest(
@@ -98,10 +133,10 @@ def entry_quarantine(spark: SparkSession, target: str) -> KeyedTable:
 
 
 @contextmanager
-def admitted(parsed: DataFrame, quarantine: KeyedTable, batch: str = "") -> Iterator[DataFrame]:
+def admitted(parsed: DataFrame, quarantine: VersionedTable, batch: str = "") -> Iterator[DataFrame]:
     """Quarantine the invalid entries of a parsed log and yield the others, parsing only once."""
     with cached(parsed):
-        quarantine.upsert(rejected_entries(parsed), batch)
+        quarantine.append(rejected_entries(parsed), batch)
         yield valid_entries(parsed)
 
 
@@ -142,6 +177,50 @@ def fleet_state_table(spark: SparkSession, target: str) -> KeyedTable:
     return KeyedTable(spark, target, schema, ["device_id", "data_type"], combine)
 
 
+def start_overheat_alarms(
+    source: DataFrame,
+    target: str,
+    interval: float | None = BATCH_SECONDS,
+    checkpoint: str | None = None,
+    *,
+    hotter_than: float = 45.0,
+) -> StreamingQuery:
+    """Keep the episodes in which a device runs too hot, for ``read_overheat_alarms``.
+
+    Each batch notes the first, last and hottest reading per device and slot of time. A slot is
+    too short to hold the end of one alarm and the start of another, so nothing more is needed,
+    the stream holds no state, and an entry extends or joins alarms however late it comes.
+    """
+    table = hot_slots_table(source.sparkSession, target)
+    time, entries = F.col("sample_time"), finite_readings(valid_entries(parse_log(source)))
+    hot = entries.where(of_type(SENSORS["temperature"]) > hotter_than).withColumns(
+        {"slot": floor_to(time, ALARM_PAUSE_SECONDS), "first_time": time, "last_time": time}
+    )
+    return start_stream(hot.select(table.schema.names), table.upsert, table, interval, checkpoint)
+
+
+def read_overheat_alarms(spark: SparkSession, target: str) -> DataFrame:
+    """One row per alarm, also an unfinished one. Five minutes without a hot reading end it."""
+    ends = F.explode(F.array_distinct(F.array("first_time", "last_time"))).alias("time")
+    hot = hot_slots_table(spark, target).read().select("*", ends, F.lit(True).alias("is_hot"))
+    alarms = runs(hot, "device_id", "time", "is_hot", ALARM_PAUSE_SECONDS, peaks=["data_value"])
+    return alarms.drop("is_hot").toDF("device_id", "alarm_start", "alarm_end", "peak_temperature")
+
+
+def hot_slots_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that combines what all batches saw of a device's slot."""
+
+    def combine(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(keys).agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.max("data_value").alias("data_value"),
+        )
+
+    schema = "device_id string, slot bigint, first_time bigint, last_time bigint, data_value float"
+    return KeyedTable(spark, target, schema, ["device_id", "slot"], combine)
+
+
 def start_hourly_stats(
     source: DataFrame,
     target: str,
@@ -153,18 +232,21 @@ def start_hourly_stats(
     """Keep fleet-wide statistics of the finite values per sensor type and hour of sample time.
 
     Each batch adds its partial statistics to the table, so an hour is never closed and an entry
-    counts however late it comes. See ``first_deliveries`` for ``forget_after``.
+    counts however late it comes. See ``with_first_sightings`` for ``forget_after``.
     """
     table = hourly_stats_table(source.sparkSession, target)
     hour_start = floor_to(F.col("sample_time"), HOUR).alias("hour_start")
     entries = valid_entries(parse_log(source)).select(
         "entry_id", computed_once(hour_start, "data_type", "data_value")
     )
-    value = F.col("data_value")
-    rows = first_deliveries(finite_readings(entries), forget_after).withColumns(
-        {"entry_count": F.lit(1), "min_value": value, "max_value": value, "value_sum": value}
-    )
-    return start_stream(rows, table.upsert, table, interval, checkpoint)
+    statistics = dict.fromkeys(["min_value", "max_value", "value_sum"], F.col("data_value"))
+
+    def write(batch: DataFrame, name: str) -> None:
+        new = one_per_entry(batch).where("is_new")
+        table.upsert(new.withColumns({"entry_count": F.lit(1), **statistics}), name)
+
+    rows = with_first_sightings(finite_readings(entries), source, forget_after)
+    return start_stream(rows, write, table, interval, checkpoint)
 
 
 def read_hourly_stats(spark: SparkSession, target: str) -> DataFrame:
@@ -201,22 +283,26 @@ def start_health_monitor(
 ) -> StreamingQuery:
     """Count deliveries and distinct, invalid and delayed entries per hour of arrival.
 
-    See ``first_deliveries`` for ``forget_after``.
+    See ``with_first_sightings`` for ``forget_after``.
     """
     table = health_table(source.sparkSession, target)
     hour_start = window_start("received_at", HOUR).alias("hour_start")
     invalid = F.col("reason").isNotNull()
     delayed = ~invalid & (delivery_delay() > CLOCK_TOLERANCE_SECONDS)
     entries = parse_log(source).select(
-        "entry_id",
-        hour_start,
-        invalid.cast("int").alias("invalid_count"),
-        delayed.cast("int").alias("delayed_count"),
+        "entry_id", hour_start, invalid.alias("is_invalid"), delayed.alias("is_delayed")
     )
-    new_entries = first_deliveries(entries, forget_after).withColumn("entry_count", F.lit(1))
-    deliveries = source.select(hour_start, F.lit(1).alias("delivery_count"))
-    rows = new_entries.unionByName(deliveries, allowMissingColumns=True)
-    return start_stream(rows.fillna(0), table.upsert, table, interval, checkpoint)
+    counts = {
+        "entry_count": F.expr("int(is_new)"),
+        "invalid_count": F.expr("int(is_new AND is_invalid)"),
+        "delayed_count": F.expr("int(is_new AND is_delayed)"),
+    }
+
+    def write(batch: DataFrame, name: str) -> None:
+        table.upsert(one_per_entry(batch).withColumns(counts), name)
+
+    rows = with_first_sightings(entries, source, forget_after)
+    return start_stream(rows, write, table, interval, checkpoint)
 
 
 def read_health(spark: SparkSession, target: str) -> DataFrame:
@@ -233,6 +319,25 @@ def health_table(spark: SparkSession, target: str) -> KeyedTable:
     return KeyedTable(spark, target, schema, ["hour_start"], sum_per_key)
 
 
+def _start_upserts(
+    parsed: DataFrame,
+    table: KeyedTable,
+    quarantine: VersionedTable,
+    interval: float | None,
+    checkpoint: str | None,
+    reset: bool,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    if reset and is_fresh_start(table, checkpoint):
+        quarantine.recreate()
+
+    def write(batch: DataFrame, name: str) -> None:
+        with admitted(prepare(batch), quarantine, name) as entries:
+            table.upsert(entries, name)
+
+    return start_stream(parsed, write, table, interval, checkpoint, reset=reset)
+
+
 def _parse_and_count(source: DataFrame, intact_ids: bool) -> DataFrame:
     parsed = without_decoded_text(parse_log(source, intact_ids=intact_ids))
     return count_intake(parsed, F.col("reason").isNotNull())

@@ -278,3 +278,70 @@ def test_every_user_gets_five_new_catalogue_videos_best_first(spark, data):
         _, places, videos, _, predictions = zip(*rows)
         assert places == (1, 2, 3, 4, 5) and len(set(videos)) == 5
         assert list(predictions) == sorted(predictions, reverse=True)
+
+
+@pytest.mark.parametrize("task_rows", [300, 1_000_000])
+def test_recommendations_equal_brute_force_for_hundreds_of_tastes(spark, at_scale, task_rows):
+    generator = np.random.default_rng(9)
+    users, videos = generator.normal(0, 1, (300, 4)), generator.normal(0, 0.4, (500, 4))
+    users[:5], videos[::7] = 0, 0
+    zeal = generator.choice([0.01, 0.1, 0.99], (300, 1), p=[0.8, 0.15, 0.05])
+    seen = generator.random((300, 500)) < zeal
+    seen[:, 0] = True
+
+    def stored(side, terms):
+        rows = [(f"{number:03}", own) for number, own in enumerate(terms.tolist())]
+        return frame(spark, rows, f"{side}_id string, terms array<double>")
+
+    catalogue = stored("video", videos)
+    learned = [stored("user", users).select(model_key("user"), "terms")]
+    learned += [catalogue.where("terms[0] != 0").select(model_key("video"), "terms")]
+    pairs = [(f"{user:03}", f"{video:03}") for user, video in np.argwhere(seen)]
+    rated = frame(spark, pairs, "user_id string, video_id string")
+    result = recommend(RatingModel(3.0, 3, *learned), rated, catalogue.drop("terms"), 5, task_rows)
+
+    scores = 3.0 + users[:, :1] + videos[:, 0] + users[:, 1:] @ videos[:, 1:].T
+    expected = [
+        (f"{user:03}", place, float(scores[user, video]), f"{video:03}")
+        for user, order in enumerate(np.argsort(-scores, axis=1, kind="stable"))
+        for place, video in enumerate(order[~seen[user, order]][:5], 1)
+    ]
+    assert_rows(result, expected)
+
+
+def test_a_video_with_two_lucky_ratings_does_not_reach_most_lists(spark):
+    data = sample_data("sf0.1")
+    valid = duck(data).sql("SELECT video_id FROM ratings_by_video WHERE rating BETWEEN 1 AND 5")
+    ratings = dict(valid.aggregate("video_id, count(*)").fetchall())
+    rows = plans.video_recommendations(spark, data).collect()
+    misled = {row.user_id for row in rows if ratings.get(row.video_id, 0) <= 2}
+    assert len(misled) < 0.01 * len(rows) / 5
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_temperature_forecast_beats_each_devices_own_mean(spark, scale):
+    hours = """
+        WITH warmth AS (FROM device_readings WHERE data_type = 4 AND isfinite(data_value))
+        SELECT device_id, sample_time // 3600 * 3600, avg(data_value), usual
+        FROM warmth JOIN (
+            SELECT device_id, avg(data_value) AS usual FROM warmth
+            WHERE sample_time < 1701388800 GROUP BY 1
+        ) USING (device_id)
+        WHERE sample_time >= 1701388800 GROUP BY ALL
+    """
+    expected = duck(sample_data(scale)).sql(hours).fetchall()
+    rows = plans.device_temperature_forecast(spark, sample_data(scale)).collect()
+    assert_rows([row[:3] for row in rows], [row[:3] for row in expected])
+    error, plain_error = (sum(abs(row[2] - row[3]) for row in side) for side in (rows, expected))
+    assert error < 0.5 * plain_error
+
+
+def test_forecast_learns_the_cycle_from_the_fleet_and_nothing_from_later(spark, tmp_path):
+    def reading(device, time, level):
+        return device, time, 4, level + 3 * float(np.sin(time * 2 * np.pi / 86_400)), 0
+
+    later = 1_701_388_800
+    rows = [reading("all day", time, 20) for time in range(0, 86_400, 60)]
+    rows += [reading("once", 64_800, 25), ("once", later, 4, 900.0, 0), ("new", later, 4, 1.0, 0)]
+    result = plans.device_temperature_forecast(spark, write_tables(tmp_path, device_readings=rows))
+    assert_rows(result, [("once", later, 900.0, reading("once", 1_800, 25)[3])], tolerance=1e-3)

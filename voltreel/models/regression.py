@@ -29,16 +29,21 @@ class LinearModel:
         return sum(terms, F.lit(self.intercept))
 
 
+def spike_bounds(samples: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """For each column that has values, the bounds beyond which one is a spike."""
+    usual = samples.agg(*(F.percentile_approx(name, USUAL_RANGE, 200) for name in names)).first()
+    ranges = {name: own for name, own in zip(names, usual) if own}
+    return {name: (2 * low - high, 2 * high - low) for name, (low, high) in ranges.items()}
+
+
 def fit_linear(samples: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
     """Least squares over the finite ``samples`` that have no spike; None if there are none.
 
     One pass finds the bounds and a second the covariances, from which the weights follow.
     """
     names = [*features, label]
-    usual = samples.agg(*(F.percentile_approx(name, USUAL_RANGE, 200) for name in names)).first()
-    if usual[0] is None:
+    if not (bounds := spike_bounds(samples, names)):
         return None
-    bounds = {name: (2 * low - high, 2 * high - low) for name, (low, high) in zip(names, usual)}
     for name in names:
         samples = samples.where(F.col(name).between(*bounds[name]))
 

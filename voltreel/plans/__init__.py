@@ -81,6 +81,7 @@ from voltreel.plans.telemetry.audits import (
     telemetry_overwrite_audit,
 )
 from voltreel.plans.telemetry.devices import (
+    battery_capacity_estimate,
     battery_charge_sessions,
     device_daily_energy,
     device_latest_state,
@@ -91,6 +92,7 @@ from voltreel.plans.telemetry.estimates import (
     approx_daily_active_devices,
     approx_sensor_quantiles,
     device_profile_clusters,
+    device_temperature_forecast,
     soc_estimation,
 )
 from voltreel.plans.telemetry.log import (
@@ -108,91 +110,15 @@ from voltreel.plans.telemetry.reshaping import (
 from voltreel.plans.telemetry.streams import (
     fleet_state_stream,
     ingest_health_stream,
+    overheat_alarm_stream,
     telemetry_ingest_stream,
     telemetry_wide_stream,
     telemetry_window_stats_stream,
 )
+from voltreel.plans.telemetry.upkeep import (
+    device_history_lookup,
+    telemetry_retention,
+    telemetry_table_compaction,
+)
 
-__all__ = [
-    "actor_average_rating_by_year",
-    "actor_best_title_by_year",
-    "actor_count_by_added_date",
-    "actor_favorites_save",
-    "actor_influence_rank",
-    "actor_latest_five",
-    "actor_separation",
-    "actor_title_search",
-    "actor_video_records",
-    "actor_year_summary",
-    "approx_daily_active_devices",
-    "approx_frequent_words",
-    "approx_raters_by_genre",
-    "approx_sensor_quantiles",
-    "battery_charge_sessions",
-    "catalog_average_rating",
-    "catalog_shared_year_titles",
-    "catalog_title_matches",
-    "catalog_union",
-    "click_count_titles_stream",
-    "click_ingest_stream",
-    "comedy_share",
-    "costar_groups",
-    "csv_catalog_load",
-    "csv_field_count",
-    "device_clock_audit",
-    "device_daily_energy",
-    "device_id_cleanup_audit",
-    "device_latest_state",
-    "device_profile_clusters",
-    "device_reporting_gaps",
-    "favorites_partial_upsert",
-    "fleet_state_stream",
-    "genre_cooccurrence",
-    "genre_pairs",
-    "genre_share_by_year",
-    "ingest_health_stream",
-    "integrity_report",
-    "key_skew_report",
-    "latest_five_per_actor",
-    "listed_title_length_stats",
-    "listed_titles_of_year",
-    "movie_title_lookup",
-    "movies_listed_together",
-    "orphan_playlist_entries",
-    "orphan_ratings",
-    "partition_size_report",
-    "playlist_copy_repair",
-    "playlist_enrich_write_back",
-    "playlist_summary",
-    "popular_title_split",
-    "rating_prediction",
-    "ratings_count_first_sum",
-    "running_click_count_stream",
-    "soc_estimation",
-    "telemetry_checksum_audit",
-    "telemetry_decode_archive",
-    "telemetry_hourly_rollup",
-    "telemetry_ingest_stream",
-    "telemetry_log_compaction",
-    "telemetry_merge_backfill",
-    "telemetry_outliers",
-    "telemetry_overwrite_audit",
-    "telemetry_rejects",
-    "telemetry_sorted_export",
-    "telemetry_wide_forward_fill",
-    "telemetry_wide_stream",
-    "telemetry_wide_table",
-    "telemetry_window_stats_stream",
-    "top_clicked_per_genre",
-    "trending_videos_stream",
-    "two_feed_count_join_stream",
-    "unknown_video_clicks_stream",
-    "video_engagement",
-    "video_rating_refresh",
-    "video_recommendations",
-    "videos_by_release_date",
-    "videos_by_release_date_pages",
-    "videos_hash_partition",
-    "videos_rebalance",
-    "word_count_stream",
-]
+__all__ = sorted(name for name, value in globals().items() if callable(value))

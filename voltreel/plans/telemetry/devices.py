@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltreel.functions.numbers import floor_to
+from voltreel.functions.numbers import floor_to, percent
 from voltreel.functions.times import DAY, HOUR
 from voltreel.operators.joins import lookup_join
 from voltreel.operators.keyed import latest_per_key
 from voltreel.operators.readings import READING_KEY, SENSORS, finite_readings, sensors_named, widen
-from voltreel.operators.series import gaps, runs
+from voltreel.operators.series import gaps, runs, steps
 from voltreel.sources.tables import read_table
 from voltreel.storage.scratch import materialize
 
@@ -38,9 +38,8 @@ def telemetry_outliers(spark: SparkSession, data_dir: str, *, deviations: float
     finite = finite_readings(read_table(spark, data_dir, "device_readings")).drop("data_crc")
     varies = F.min("data_value") < F.max("data_value")
     levels = finite.groupBy(_SENSOR_KEY).agg(
-        F.avg("data_value").alias("mean"), F.when(
-            varies, F.stddev_pop("data_value")
-        ).alias("spread")
+        F.avg("data_value").alias("mean"),
+        F.when(varies, F.stddev_pop("data_value")).alias("spread"),
     )
     z_score = F.try_divide(F.col("data_value") - F.col("mean"), F.col("spread"))
     return (
@@ -114,5 +113,33 @@ def battery_charge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def battery_capacity_estimate(
+    spark: SparkSession, data_dir: str, *, least_swing: float = 10.0
+) -> DataFrame:
+    """Estimate each battery's ampere-hours from the charge that flowed and the change it made.
+
+    Between two samples without a silence, the earlier one's current holds. The swing is the change
+    in the state of charge in that current's direction; under ``least_swing`` points in total are
+    too few to judge by.
+    """
+    finite = finite_readings(read_table(spark, data_dir, "device_readings"))
+    samples = widen(finite, sensors_named("current_b", "soc")).dropna()
+    plausible = samples.where(F.col("soc").between(0, 100))
+    seconds = F.col("next.sample_time") - F.col("sample_time")
+    charge = F.col("current_b").cast("double") * seconds / HOUR
+    swing = F.sum((F.col("next.soc").cast("double") - F.col("soc")) * F.signum(charge))
+    throughput = F.sum(F.abs(charge))
+    return (
+        steps(plausible, "device_id", "sample_time", SILENCE_SECONDS)
+        .groupBy("device_id")
+        .agg(
+            F.count("*").alias("interval_count"),
+            throughput.alias("throughput_ah"),
+            swing.alias("soc_swing"),
+            F.when(swing >= least_swing, percent(throughput, swing)).alias("capacity_ah"),
+        )
+    )
+
+
 def _watt_hours(seconds: Column) -> Column:
     return F.when(seconds <= SILENCE_SECONDS, F.col("watts") * seconds / HOUR)

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from voltreel.functions.numbers import clamp, floor_to
 from voltreel.functions.sketches import distinct_sketch, sketched_quantiles
-from voltreel.functions.times import DAY
+from voltreel.functions.times import DAY, HOUR
 from voltreel.models.clustering import cluster
 from voltreel.models.regression import fit_linear
-from voltreel.operators.readings import SAMPLE_KEY, finite_readings, of_type, sensors_named, widen
+from voltreel.models.seasonal import fit_cycle
+from voltreel.operators.readings import (
+    SAMPLE_KEY,
+    SENSORS,
+    finite_readings,
+    of_type,
+    sensors_named,
+    widen,
+)
 from voltreel.sources.tables import read_table
 from voltreel.storage.scratch import materialize
 
@@ -78,6 +86,28 @@ def soc_estimation(
     return later.select(*SAMPLE_KEY, "soc", estimate.alias("estimated_soc"))
 
 
+def device_temperature_forecast(
+    spark: SparkSession, data_dir: str, *, training_end: int = TRAINING_END
+) -> DataFrame:
+    """Forecast each device's hourly temperature weeks ahead, beside what was then measured.
+
+    The forecast is the device's own level plus the fleet's daily cycle, both learned from the
+    readings before ``training_end``. Devices without such readings are left out.
+    """
+    time = F.col("sample_time")
+    finite = finite_readings(read_table(spark, data_dir, "device_readings"))
+    readings = finite.where(F.col("data_type") == SENSORS["temperature"])
+    earlier = readings.where(time < training_end)
+    model = fit_cycle(earlier, "device_id", "sample_time", "data_value", DAY)
+    hours = materialize(
+        readings.where(time >= training_end)
+        .groupBy("device_id", floor_to(time, HOUR).alias("hour_start"))
+        .agg(F.avg("data_value").alias("mean_temperature"))
+    )
+    mid_hour = F.col("hour_start") + HOUR // 2
+    return model.predict(hours, mid_hour).withColumnRenamed("forecast", "forecast_temperature")
+
+
 def device_profile_clusters(spark: SparkSession, data_dir: str, *, profiles: int = 4) -> DataFrame:
     """Cluster devices into operating profiles by mean supply voltage, temperature and charge."""
     sensors = sensors_named("voltage_a", "temperature", "soc")

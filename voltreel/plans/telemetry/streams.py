@@ -58,3 +58,13 @@ def ingest_health_stream(
     log = stream_table(spark, data_dir, "device_log")
     telemetry.start_health_monitor(log, target, UNTIL_DRAINED).awaitTermination()
     return telemetry.read_health(spark, target)
+
+
+def overheat_alarm_stream(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Raise a live alarm for each episode in which a device runs hotter than 45 degrees."""
+    target = output_path(spark, target, "overheat-alarms")
+    log = stream_table(spark, data_dir, "device_log")
+    telemetry.start_overheat_alarms(log, target, UNTIL_DRAINED).awaitTermination()
+    return telemetry.read_overheat_alarms(spark, target)

@@ -75,7 +75,7 @@ def test_markup_exposes_what_varies_and_copies_keep_their_article(spark):
         return (
             f"<header>{noise}</header><div id=cookie-notice>{noise}</div><form>"
             "<div class='has-sidebar'><article><header><h1>Title</h1></header><p>One <a href=x>two"
-            f"</a>.<aside>{noise}</aside><ul><li>Three</ul><form>{noise}</form><p hidden>{noise}</p>"
+            f"</a>.<aside>{noise}</aside><ul><li>Three</ul><form>{noise}</form><p hidden>{noise}"
             f"<section class='comments'><article>{noise}</article></section></article>{noise}"
             f"</div></form><footer>{noise}</footer>"
         )

@@ -24,7 +24,8 @@ BYTE_BPE = ByteBpe(tokenizer_file(jobs.BYTE_VOCABULARY))
 PIECES = piece_model.PieceModel(tokenizer_file(jobs.PIECE_VOCABULARY))
 LIBRARY = SentencePieceProcessor(model_file=str(tokenizer_file(jobs.PIECE_VOCABULARY)))
 
-FRAGMENTS = [*" \n\t\r,.'s1é▁\u00a0\u2003\x85\x00🙂語", "   ", "the", "ing", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*" \n\t\r,.'s1é×÷ßяΩ!%▁\u00a0\u2003\x85\x00🙂語"]
+FRAGMENTS += ["   ", "the", "ing", "<|endoftext|>", "<s>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
 many_examples = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
@@ -68,6 +69,12 @@ def test_every_run_of_spaces_and_every_piece_is_encoded_as_in_the_library():
     assert list(map(id_list, encoded)) == LIBRARY.encode(texts, add_bos=True, add_eos=True)
 
 
+def test_every_two_byte_character_is_split_as_in_the_library():
+    texts = [f"a{one}b {one}, {one} {one}\n{one}" for one in map(chr, range(0x800))]
+    encoded = BYTE_BPE(pa.array(texts)).to_pylist()
+    assert list(map(id_list, encoded)) == list(map(library_ids, texts))
+
+
 def test_a_full_memo_changes_no_result(monkeypatch):
     monkeypatch.setattr(word_memo, "MEMO_BYTES", 2_000)
     tokenizer = ByteBpe(tokenizer_file(jobs.BYTE_VOCABULARY))

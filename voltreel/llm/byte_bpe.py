@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import os
 import re
+from codecs import charmap_decode
 from functools import cached_property
 from pathlib import Path
 
@@ -17,6 +17,15 @@ from voltreel.llm.batches import Broadcastable, enclose, id_bytes, text_function
 from voltreel.llm.corpus import id_and_text
 from voltreel.llm.word_memo import WordMemo
 
+# Latin, Greek or Cyrillic letters, after one space at most.
+_ONE_SPLIT = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+_STOPS = "!#$%&)*,.:;?"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
+# A byte-level vocabulary writes a byte as its Latin-1 character or, if that is invisible, as the
+# next free one from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_GLYPHS = "".join(chr(0x100 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+
 
 class ByteBpe(Broadcastable):
     """Gives each text the library's ids, without special tokens added, and then ``end_id``.
@@ -42,13 +51,17 @@ class ByteBpe(Broadcastable):
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # A task has one core, and the library would start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [id_bytes(encoding.ids) for encoding in encodings]
+        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
+        # A word that the pattern would not split goes straight to the merges, at a third the cost.
+        return [
+            id_bytes([token.id for token in merge(charmap_decode(word.encode(), None, _GLYPHS)[0])])
+            if _ONE_SPLIT.fullmatch(word)
+            else id_bytes(tokenizer.encode(word, add_special_tokens=False).ids)
+            for word in words
+        ]
 
 
 def tokenize(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
@@ -58,15 +71,16 @@ def tokenize(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
-    """Mark a space after a visible character, and a comma or full stop after an ASCII letter."""
+    """Mark a space after a visible character, and punctuation after a Latin-1 letter."""
     before, after = content[:-1], content[1:]
     visible = (before > 0x20) & (before < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     visible[1:] |= (content[:-2] >= 0xC3) & (content[:-2] <= 0xDF)
     letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    letter[1:] |= (content[:-2] == 0xC3) & (before[1:] | 0x20 != "÷".encode()[1])
     starts = np.zeros(len(content), bool)
     starts[1:] = visible & (after == ord(" "))
-    starts[1:] |= letter & ((after == ord(",")) | (after == ord(".")))
+    starts[1:] |= letter & _IS_STOP[after]
     # A single line break between visible characters is a word of its own.
     starts[2:] |= visible[:-1] & (after[:-1] == ord("\n")) & (after[1:] > 0x20) & (after[1:] < 0x7F)
     return starts
@@ -80,7 +94,8 @@ def _splits_into_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
         and not any(
-            re.search(r"[\s,.]", token["content"]) or token["lstrip"] or token["rstrip"]
+            re.search(rf"[\s{_STOPS}]|^\w+$", token["content"])
+            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in definition.get("added_tokens", [])
         )
     )

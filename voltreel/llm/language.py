@@ -160,9 +160,8 @@ def profile(text: str) -> Sparse:
 
 
 def _verdict(documents: DataFrame, model: LanguageModel) -> Column:
-    return text_function(documents.sparkSession, model, "lang_pred string, score double")(
-        whole_text()
-    )
+    predict = text_function(documents.sparkSession, model, "lang_pred string, score double")
+    return predict(whole_text())
 
 
 def _has_letter() -> Column:
@@ -174,14 +173,14 @@ def _sample(documents: DataFrame, size: int) -> DataFrame:
 
     Each language is thinned to about twice that before the shuffle, so none floods a task.
     """
-    labelled = documents.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
-    totals = materialize(labelled.groupBy("lang").count())
-    drawn = lookup_join(labelled, totals, ["lang"]).withColumn(
-        "draw", F.shiftrightunsigned(F.xxhash64("text"), 1)
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw")
+    labelled = documents.where(F.col("lang").isNotNull() & _has_letter()).select(
+        F.col("lang").cast("string"), draw, whole_text()
     )
-    thinned = drawn.where((F.col("draw") / 2.0**63 * F.col("count") < 2 * size) & _has_letter())
-    distinct = thinned.select("lang", "draw", whole_text()).distinct()
-    return top_k_per_key(distinct, ["lang"], ["draw"], size)
+    totals = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    drawn = lookup_join(labelled, materialize(totals), ["lang"])
+    thinned = drawn.where(F.col("draw") / 2.0**63 * F.col("texts") < 2 * size).drop("texts")
+    return top_k_per_key(thinned.distinct(), ["lang"], ["draw"], size)
 
 
 def _lessons(texts: pa.Array) -> pa.Array:

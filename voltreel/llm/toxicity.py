@@ -97,7 +97,9 @@ def fit_toxicity(
     sample = materialize(_restored_sample(documents, labels, deobfuscator, sample_documents))
     candidates = CueFinder(_candidate_cues(sample))
     found = text_function(spark, candidates, "array<struct<cue: int, strength: double>>")
-    rows = sample.select("doc_id", "toxic", found("words").alias("found")).toArrow()
+    # One row per id, however often the id is repeated, keeps this within the sample's size.
+    cued = sample.withColumn("found", found("words"))
+    rows = cued.groupBy("doc_id", "toxic").agg(F.max("found").alias("found")).toArrow()
     release(sample)
     if not rows:
         return ToxicityModel(deobfuscator, candidates, np.empty(0), -np.inf)

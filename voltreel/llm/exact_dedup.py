@@ -65,10 +65,12 @@ def start_deduplication(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     documents = reader.parquet(source)
     text_sha256 = F.unhex(F.sha2(normalised_text(), 256)).alias("text_sha256")
-    # Both branches below read this one shuffle, so each text is hashed once.
+    # Both branches below read this one shuffle, so each text is hashed once. Spark sees that
+    # they are the same only if no column of the source passes through under its own name.
     arrivals = (
-        documents.select("doc_id", *_locator(documents), text_sha256)
+        documents.select(F.col("doc_id").alias("id"), *_locator(documents), text_sha256)
         .repartition(*_LOCATOR)
+        .withColumnRenamed("id", "doc_id")
         .withColumn("digest", F.substring("text_sha256", 1, digest_bytes))
     )
     # The time is the batch's, so a first document stays the first. As an aggregate, this is

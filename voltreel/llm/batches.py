@@ -17,11 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from voltreel.session import not_yet_set
 from voltreel.storage.shipping import ship_package
 
 ID = np.dtype("<u4")
 # A task's memory follows this size or its longest text, whatever the size of its partition.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+# Spark's own limit lets a batch of documents grow to tens of megabytes, on both sides of Arrow.
+_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
 
 
 class Broadcastable:
@@ -35,6 +38,13 @@ class Broadcastable:
         }
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has a limit of its own, keep Arrow batches small."""
+    ship_package(spark)
+    for key, value in not_yet_set(spark, _BATCH_LIMIT).items():
+        spark.conf.set(key, value)
+
+
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
@@ -42,7 +52,7 @@ def text_function(
 
     ``function`` is broadcast, so what it builds or remembers outlasts a worker's single tasks.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltreel.llm.batches import slices
+from voltreel.llm.batches import prepare_workers, slices
 from voltreel.llm.corpus import whole_text
 from voltreel.llm.letters import SPACE, code_points, letter_table
-from voltreel.storage.shipping import ship_package
 
 ORDER = 4
 SYMBOLS = 32
@@ -33,7 +32,7 @@ _LATIN_BLOCKS = (range(0x250), range(0x1E00, 0x1F00), range(0xFF21, 0xFF5B))
 
 def fit_character_model(documents: DataFrame) -> np.ndarray:
     """The cost in nats of each symbol after each history, from the ``text`` of all rows."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     totals = (
         documents.select(whole_text())
         .mapInArrow(_count_grams, "gram long, count long")

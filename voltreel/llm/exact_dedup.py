@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltreel.llm.corpus import whole_text
 from voltreel.operators.joins import hot_keys, lookup_join, salted_join
+from voltreel.session import scoped_settings
 from voltreel.storage.scratch import materialize, new_folder, release
 from voltreel.storage.tables import VersionedTable
 from voltreel.streaming.runner import UNTIL_DRAINED, start_stream
@@ -139,7 +140,10 @@ def drop_duplicates(documents: DataFrame) -> DataFrame:
 
 def _drain(spark: SparkSession, source: str) -> DataFrame:
     target = new_folder(spark, "verdicts")
-    start_deduplication(spark, source, target.path).awaitTermination()
+    # No batch follows, so the state stores need not stay in the executors' memory.
+    with scoped_settings(spark, {"spark.sql.streaming.stateStore.unloadOnCommit": True}):
+        stream = start_deduplication(spark, source, target.path)
+    stream.awaitTermination()
     target.remove_on_exit()
     return read_groups(spark, target.path)
 

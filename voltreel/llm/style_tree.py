@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from voltreel.llm.batches import slices
+from voltreel.llm.batches import prepare_workers, slices
 from voltreel.llm.corpus import whole_text
 from voltreel.llm.page_outline import Outline, Role, digest
 from voltreel.operators.joins import lookup_join
 from voltreel.storage.scratch import materialize
-from voltreel.storage.shipping import ship_package
 
 # A branch goes if it is less important than this share of the page's main content.
 THRESHOLD = 0.6
@@ -83,7 +82,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def outline_pages(pages: DataFrame) -> DataFrame:
     """Parse every row of ``page_id``, ``url`` and ``html`` into its nodes and blocks of text."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     return pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),

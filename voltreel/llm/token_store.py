@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from voltreel.llm.batches import ID, pack, slices, unpack
+from voltreel.llm.batches import ID, pack, prepare_workers, slices, unpack
 from voltreel.llm.corpus import id_and_text
 from voltreel.llm.rans import Checkpoint, FrequencyTable
 from voltreel.operators.joins import lookup_join
-from voltreel.storage.shipping import ship_package
 
 BLOCK_TOKENS = 2**20
 BLOCKS_PER_TABLE = 16
@@ -69,7 +68,7 @@ def write_tokens(
     texts. An empty table gives an empty store.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
     blocks = (
         id_and_text(documents)
@@ -96,7 +95,7 @@ def read_tokens(
     ``between`` gives a first and last ``doc_id``; blocks outside that range are not decoded. A
     damaged block fails the job with ``CorruptBlockError``.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     blocks, wanted = _blocks(spark, store), F.lit(True)
     if between:
         first, last = between

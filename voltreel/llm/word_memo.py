@@ -10,7 +10,7 @@ import pyarrow as pa
 from voltreel.llm.batches import pack, unpack
 
 # The words that come first are mostly the frequent ones, so a full memo takes no more.
-MEMO_BYTES = 160 * 2**20
+MEMO_BYTES = 48 * 2**20
 # What Python needs for an entry beside the word and its result.
 _ENTRY_BYTES = 120
 # New words are converted in portions of this many.

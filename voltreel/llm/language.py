@@ -97,6 +97,7 @@ def fit_languages(
     """Learn from the rows with a ``lang`` and a letter in ``text``; each machine in one task.
 
     At most ``sample_per_language`` different texts of a language are used, chosen by their hash.
+    Where a family competes, its languages share that number, so all machines are equally small.
     """
     spark = documents.sparkSession
     sample = materialize(_sample(documents, sample_per_language))
@@ -109,15 +110,16 @@ def fit_languages(
     weights = np.zeros((2**FEATURE_BITS, len(duels)), np.float32)
     if duels:
         roles = [
-            {"lang": language, "machine": machine, "sign": sign}
+            {"lang": language, "machine": machine, "sign": sign, "sharers": len(side)}
             for machine, duel in enumerate(duels)
             for sign, side in zip((1, -1), duel)
             for language in side
         ]
         lessons = text_function(spark, _lessons, "array<struct<features: binary, values: binary>>")
         machines = (
-            sample.select("lang", "draw", lessons("text").alias("lessons"))
+            sample.select("lang", "place", lessons("text").alias("lessons"))
             .join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(roles))), "lang")
+            .where((F.col("place") - 1) * F.col("sharers") < sample_per_language)
             .groupBy("machine")
             .applyInArrow(_train_machine, "machine long, weights array<double>")
         )
@@ -194,7 +196,7 @@ def _lessons(texts: pa.Array) -> pa.Array:
 
 
 def _train_machine(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("draw", "ascending"), ("lang", "ascending")])
+    rows = rows.sort_by([("place", "ascending"), ("lang", "ascending")])
     lessons = rows["lessons"].combine_chunks()
     profiles = [
         (np.frombuffer(lesson["features"], "<u2"), np.frombuffer(lesson["values"], np.float32))

@@ -49,7 +49,7 @@ def test_untouched_days_are_not_shuffled_and_other_days_not_opened(spark, table)
     with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         shuffled = physical_plan(table.read()).partition("Exchange")[2]
         lookup = physical_plan(device_history(table, "a", 0, DAY))
-    assert re.findall(r"PartitionFilters: \[\w+\S+, \(day#\w+ = (\d+)\)\]", shuffled) == ["1"]
+    assert re.findall(r"\(1 paths\)\[\S+/day=(\d+)\]", shuffled) == ["1"]
     assert shuffled.count("FileScan") == 2
     assert re.search(r"PartitionFilters: [^]]*\(day#\w+ >= 0\), \(day#\w+ <= 0\)", lookup)
     assert "EqualTo(device_id,a)" in lookup

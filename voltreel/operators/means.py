@@ -63,6 +63,7 @@ def exact_means(rows: DataFrame, keys: Sequence[str], terms: Column) -> DataFram
             text = f"{'-' * (total < 0)}{tenths.scaleb(-1):f}"
         return float(decimal.Context(40, **limits).divide(total, count)), text
 
+    result = F.udf(finish, "mean double, text string", useArrow=False)("sums", "count")
     return (
         rows.select(*keys, F.posexplode_outer(terms).alias("place", "term"))
         .groupBy(*keys, "term.unit")
@@ -76,7 +77,7 @@ def exact_means(rows: DataFrame, keys: Sequence[str], terms: Column) -> DataFram
             F.collect_list(F.struct("unit", "multiple")).alias("sums"),
             *(F.zeroifnull(F.sum(name)).alias(name) for name in ("count", "skipped")),
         )
-        .withColumn("result", F.udf(finish, "mean double, text string")("sums", "count"))
+        .withColumn("result", result)
         .select(*keys, "count", "skipped", "result.*")
     )
 

@@ -35,7 +35,12 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     builder = builder.config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in not_yet_set(spark, DEFAULTS).items():
+    defaults = dict(DEFAULTS)
+    if is_local(spark):
+        # Otherwise every folder of a table is listed by a task of its own.
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    for key, value in not_yet_set(spark, defaults).items():
         spark.conf.set(key, value)
     return spark
 

@@ -50,12 +50,16 @@ class DailyTable(KeyedTable):
         super().__init__(spark, path, schema, keys, combine)
 
     def read_span(self, start: int | None = None, end: int | None = None) -> DataFrame:
-        """The rows from ``start`` up to, but without, ``end``. Other days' files are not opened."""
-        rows = self._read_days(*self._layout(self._segments.live()))
+        """The rows from ``start`` up to, but without, ``end``. Other days are not even listed."""
+        first = _day_of(TIME_RANGE[0] if start is None else start)
+        last = _day_of(TIME_RANGE[1] if end is None else end - 1)
+        homes, pending, touched = self._layout(self._segments.live())
+        within = {day: home for day, home in homes.items() if first <= day <= last}
+        rows = self._read_days(within, pending, touched).where(F.col("day").between(first, last))
         if start is not None:
-            rows = rows.where((F.col("day") >= _day_of(start)) & (F.col(self.time) >= start))
+            rows = rows.where(F.col(self.time) >= start)
         if end is not None:
-            rows = rows.where((F.col("day") <= _day_of(end - 1)) & (F.col(self.time) < end))
+            rows = rows.where(F.col(self.time) < end)
         return rows.drop("day")
 
     def compact(self) -> int:
@@ -125,15 +129,14 @@ class DailyTable(KeyedTable):
 
     def _unresolved(self, homes: Mapping, pending: list[str], days: Collection[int]) -> DataFrame:
         """The pending rows and the stored ones of these days, with their ``day``."""
-        days_by_home = defaultdict(list)
+        folders = defaultdict(list)
         for day in sorted(homes.keys() & days):
-            days_by_home[homes[day]].append(str(day))
+            home = self._segments.path(homes[day])
+            folders[home].append(f"{home}/day={day}")
         schema = StructType([*self.schema, StructField("day", LongType())])
         stored = (
-            self.spark.read.schema(schema)
-            .parquet(self._segments.path(home))
-            .where(f"day in ({', '.join(own)})")
-            for home, own in days_by_home.items()
+            self.spark.read.schema(schema).option("basePath", home).parquet(*own)
+            for home, own in folders.items()
         )
         return reduce(DataFrame.unionByName, stored, self._dated(self._scan(pending)))
 

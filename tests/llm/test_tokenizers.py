@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from itertools import pairwise
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tests.llm.support import ODD_TEXTS, documents, id_list, library_ids, prose,
 from tests.support import assert_rows, frame, physical_plan, sample_data
 from voltreel.llm import jobs, piece_model, word_memo
 from voltreel.llm.backtracking import BacktrackingEncoder
-from voltreel.llm.batches import id_bytes, slices
+from voltreel.llm.batches import id_bytes, slices, unpack
 from voltreel.llm.byte_bpe import ByteBpe, tokenize
 from voltreel.llm.corpus import tokenizer_file
 
@@ -75,13 +76,29 @@ def test_every_two_byte_character_is_split_as_in_the_library():
     assert list(map(id_list, encoded)) == list(map(library_ids, texts))
 
 
-def test_a_full_memo_changes_no_result(monkeypatch):
-    monkeypatch.setattr(word_memo, "MEMO_BYTES", 2_000)
+@pytest.mark.parametrize(("limit", "value"), [("MEMO_BYTES", 2_000), ("SLOTS", 1), ("SLOTS", 7)])
+def test_a_full_memo_changes_no_result(monkeypatch, limit, value):
+    monkeypatch.setattr(word_memo, limit, value)
     tokenizer = ByteBpe(tokenizer_file(jobs.BYTE_VOCABULARY))
     for text in (prose(1, 500), prose(2, 500)):
         assert id_list(tokenizer(pa.array([text]))[0].as_py()) == library_ids(text)
 
 
+def test_a_known_word_is_not_converted_again():
+    converted = []
+
+    def shout(word: str) -> str:
+        converted.append(word)
+        return word.upper()
+
+    memo = word_memo.WordMemo(word_memo.word_by_word(shout))
+    for texts in (["a b b", "", "a c"], ["a c d"], ["a b"], [""], []):
+        content, bounds = unpack(pa.array(texts, pa.string()))
+        rewritten = memo.rewrite(content, bounds, content == ord(" "))
+        assert rewritten.to_pylist() == [text.upper().encode() for text in texts]
+    assert converted == ["a", " b", " c", " d"]
+
+
 def test_slices_cover_all_rows_once():
     values = pa.array(["", "x" * 100, "", "ab", "x" * 7, ""])
     assert [text for rows in slices(values, 8) for text in values[rows]] == list(values)
@@ -93,6 +110,14 @@ def test_a_vocabulary_that_changes_its_text_is_refused():
         ByteBpe(tokenizer_file("word_bpe_49k.json"))
 
 
+def test_a_vocabulary_that_looks_up_whole_words_is_refused(tmp_path):
+    definition = json.loads(tokenizer_file(jobs.BYTE_VOCABULARY).read_bytes())
+    definition["model"]["ignore_merges"] = True
+    (tmp_path / "words.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="not a plain byte-level"):
+        ByteBpe(tmp_path / "words.json")
+
+
 ROWS = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "a"), (99, prose(0, 60_000))]
 
 

@@ -6,25 +6,30 @@ import json
 import re
 from codecs import charmap_decode
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from voltreel.llm.batches import Broadcastable, enclose, id_bytes, text_function, unpack
+from voltreel.llm.batches import ID, Broadcastable, enclose, id_bytes, pack, text_function, unpack
 from voltreel.llm.corpus import id_and_text
-from voltreel.llm.word_memo import WordMemo
+from voltreel.llm.word_memo import WordMemo, word_by_word
 
 # Latin, Greek or Cyrillic letters, after one space at most.
-_ONE_SPLIT = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+_ONE_SPLIT = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 _STOPS = "!#$%&)*,.:;?"
 _IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
 # A byte-level vocabulary writes a byte as its Latin-1 character or, if that is invisible, as the
 # next free one from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _GLYPHS = "".join(chr(0x100 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+# UTF-8 never uses this byte, so no merge reaches across it.
+_BARRIER = 0xFF
+_WORDS_PER_CALL = 32
 
 
 class ByteBpe(Broadcastable):
@@ -37,7 +42,8 @@ class ByteBpe(Broadcastable):
     def __init__(self, vocabulary: str | Path, end_id: int = 0):
         self._definition = Path(vocabulary).read_text(encoding="utf-8")
         self._end = id_bytes([end_id])
-        if not _splits_into_words(json.loads(self._definition)):
+        definition = json.loads(self._definition)
+        if not (_splits_into_words(definition) and _stops_at_barriers(definition["model"])):
             raise ValueError(f"{vocabulary} is not a plain byte-level BPE vocabulary")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -53,15 +59,28 @@ class ByteBpe(Broadcastable):
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
-        # A word that the pattern would not split goes straight to the merges, at a third the cost.
-        return [
-            id_bytes([token.id for token in merge(charmap_decode(word.encode(), None, _GLYPHS)[0])])
-            if _ONE_SPLIT.fullmatch(word)
-            else id_bytes(tokenizer.encode(word, add_special_tokens=False).ids)
-            for word in words
-        ]
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        return Tokenizer(self._tokenizer.model)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_mixed = pc.invert(pc.match_substring_regex(words, _ONE_SPLIT))
+        mixed = word_by_word(self._split_and_merge)(words.filter(is_mixed))
+        return pc.replace_with_mask(self._merge(pc.if_else(is_mixed, "", words)), is_mixed, mixed)
+
+    def _split_and_merge(self, word: str) -> bytes:
+        return id_bytes(self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Send words that the pattern would not split straight to the merges, many at a time."""
+        content, bounds = unpack(enclose(words, after=bytes([_BARRIER])))
+        glyphs, _ = charmap_decode(content, None, _GLYPHS)
+        merged = []
+        for start, end in pairwise([*bounds[:-1:_WORDS_PER_CALL].tolist(), len(glyphs)]):
+            merged += self._merger.encode_batch_fast([glyphs[start:end]])[0].ids
+        ids = np.array(merged, ID)
+        barriers = np.flatnonzero(ids == self._merger.token_to_id(_GLYPHS[_BARRIER]))
+        return pack(np.delete(ids, barriers), np.append(0, barriers - np.arange(len(barriers))))
 
 
 def tokenize(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
@@ -99,3 +118,14 @@ def _splits_into_words(definition: dict) -> bool:
             for token in definition.get("added_tokens", [])
         )
     )
+
+
+def _stops_at_barriers(model: dict) -> bool:
+    """Whether words with a barrier between them are merged as each would be alone."""
+    by_word = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "dropout")
+    barrier = _GLYPHS[_BARRIER]
+    return (
+        "merges" in model
+        and not any(map(model.get, by_word))
+        and [token for token in model["vocab"] if barrier in token] == [barrier]
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from voltreel.llm.batches import Broadcastable, enclose, text_function, unpack
 from voltreel.llm.character_model import BOUNDARY, HISTORIES, ORDER, SYMBOLS, symbol_table
 from voltreel.llm.corpus import id_and_text
-from voltreel.llm.word_memo import WordMemo
+from voltreel.llm.word_memo import WordMemo, word_by_word
 
 # The letters that a character may stand for.
 LEET = {
@@ -116,7 +116,7 @@ class Deobfuscator(Broadcastable):
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda segments: [self.restore_segment(seen).encode() for seen in segments])
+        return WordMemo(word_by_word(self.restore_segment))
 
 
 def readings(seen: str, at: int) -> list[tuple[str, float]]:

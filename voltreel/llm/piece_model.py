@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from voltreel.llm.backtracking import BacktrackingEncoder
 from voltreel.llm.batches import ID, Broadcastable, enclose, id_bytes, text_function, unpack
 from voltreel.llm.corpus import id_and_text
-from voltreel.llm.word_memo import WordMemo
+from voltreel.llm.word_memo import WordMemo, word_by_word
 
 SPACE_MARK = "▁"
 
@@ -96,8 +96,8 @@ class PieceModel(Broadcastable):
             )
         )
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        return [id_bytes(self._ids_of(self._encoder.segment(word))) for word in words]
+    def _encode_word(self, word: str) -> bytes:
+        return id_bytes(self._ids_of(self._encoder.segment(word)))
 
     def _ids_of(self, pieces: list[str]) -> list[int]:
         ids = []
@@ -114,7 +114,7 @@ class PieceModel(Broadcastable):
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
+        return WordMemo(word_by_word(self._encode_word))
 
     @cached_property
     def _never_joined(self) -> np.ndarray:

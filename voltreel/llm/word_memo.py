@@ -6,24 +6,34 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from voltreel.llm.batches import pack, unpack
 
 # The words that come first are mostly the frequent ones, so a full memo takes no more.
-MEMO_BYTES = 48 * 2**20
-# What Python needs for an entry beside the word and its result.
-_ENTRY_BYTES = 120
+MEMO_BYTES = 24 * 2**20
+# A word is remembered only if the slot that its hash names is free.
+SLOTS = 2**21
+
 # New words are converted in portions of this many.
-_PORTION_WORDS = 2_000
+_PORTION_WORDS = 4_096
+# A word's hash is the sum of a random number for each byte and its place.
+_PLACES = 32
+_RANDOM = np.random.default_rng(0).integers(2**32, size=_PLACES * 256, dtype=np.uint32)
 
 
 class WordMemo:
-    """Remembers the byte strings that ``convert`` gives for lists of words."""
+    """Remembers the byte strings that ``convert`` gives for arrays of words.
+
+    Words and results lie in Arrow arrays, at a third of the memory of a dictionary, and a known
+    word never becomes a Python object. A hit is confirmed by comparing the whole word.
+    """
 
-    def __init__(self, convert: Callable[[list[str]], list[bytes]]):
+    def __init__(self, convert: Callable[[pa.Array], pa.Array]):
         self._convert = convert
-        self._known: dict[bytes, bytes] = {}
-        self._room = MEMO_BYTES
+        # Free slots point to the first entry, which is empty and so equals no word.
+        self._entries = np.zeros(SLOTS, np.int32)
+        self._words = self._results = pa.array([b""], pa.large_binary())
 
     def rewrite(self, content: np.ndarray, bounds: np.ndarray, starts_word: np.ndarray) -> pa.Array:
         """For each of the unpacked texts, the results of its words in a row.
@@ -34,18 +44,40 @@ class WordMemo:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(content, cuts).dictionary_encode()
-        results = self._results(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        rewritten, word_bounds = unpack(pa.array(results, pa.large_binary()).take(words.indices))
+        rewritten, word_bounds = unpack(self._look_up(words.dictionary).take(words.indices))
         return pack(rewritten, word_bounds[np.searchsorted(cuts, bounds)])
 
-    def _results(self, words: list[bytes]) -> list[bytes]:
-        results = list(map(self._known.get, words))
-        missing = [at for at, result in enumerate(results) if result is None]
-        for first in range(0, len(missing), _PORTION_WORDS):
-            portion = missing[first : first + _PORTION_WORDS]
-            for at, result in zip(portion, self._convert([words[at].decode() for at in portion])):
-                results[at] = result
-                if self._room > 0:
-                    self._known[words[at]] = result
-                    self._room -= _ENTRY_BYTES + len(words[at]) + len(result)
-        return results
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        slots = _hashes(words) % len(self._entries)
+        entries = self._entries[slots]
+        results = self._results.take(entries)
+        is_new = pc.not_equal(self._words.take(entries), words)
+        if not is_new.true_count:
+            return results
+        new = words.filter(is_new)
+        portions = (new[at : at + _PORTION_WORDS] for at in range(0, len(new), _PORTION_WORDS))
+        converted = pa.concat_arrays(
+            [self._convert(portion.cast(pa.string())).cast(results.type) for portion in portions]
+        )
+        if self._words.nbytes + self._results.nbytes < MEMO_BYTES:
+            self._remember(slots[np.asarray(is_new)], new, converted)
+        return pc.replace_with_mask(results, is_new, converted)
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, results: pa.Array) -> None:
+        free = np.flatnonzero(self._entries[slots] == 0)
+        self._entries[slots[free]] = len(self._words) + np.arange(len(free))
+        self._words = pa.concat_arrays([self._words, words.take(free)])
+        self._results = pa.concat_arrays([self._results, results.take(free)])
+
+
+def word_by_word(convert: Callable[[str], str | bytes]) -> Callable[[pa.Array], pa.Array]:
+    """A function of one word as a function of an array of words."""
+    return lambda words: pa.array(map(convert, words.to_pylist()), pa.large_binary())
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    content, bounds = unpack(words)
+    places = np.arange(len(content), dtype=np.uint32)
+    places -= np.repeat(bounds[:-1].astype(np.uint32), np.diff(bounds))
+    terms = _RANDOM.take((places & (_PLACES - 1)) << 8 | content)
+    return np.add.reduceat(terms, bounds[:-1], dtype=np.uint32)

@@ -59,6 +59,7 @@ def text_function(
         for values in batches:
             for rows in slices(values):
                 yield shared.value(values[rows])
+            _return_free_memory()
 
     return F.arrow_udf(apply, result_type)
 
@@ -96,3 +97,9 @@ def id_bytes(ids: list[int]) -> bytes:
 def enclose(values: pa.Array, before: bytes = b"", after: bytes = b"") -> pa.Array:
     """Each value as binary, between two fixed byte strings."""
     return pc.binary_join_element_wise(before, values.cast(pa.binary()), after, b"")
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would otherwise hold on to the peak of each they ran."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -9,6 +9,8 @@ import pytest
 from tests.support import physical_plan, sample_data
 from voltreel import plans
 from voltreel.session import scoped_settings
+from voltreel.sources.tables import read_table
+from voltreel.streaming.telemetry import hot_readings
 
 
 @pytest.fixture
@@ -67,3 +69,10 @@ def test_branches_share_one_scan(plan_of, name):
 )
 def test_telemetry_is_decoded_and_reduced_without_python_or_sorting(plan_of, name):
     assert not re.search("Python|Pandas|Sort", plan_of(name))
+
+
+def test_alarm_filters_do_not_decode_packets_again(spark):
+    log = read_table(spark, sample_data("sf0.001"), "device_log")
+    plan = physical_plan(hot_readings(log, 45.0))
+    assert "conv(" in plan
+    assert not re.search(r"Filter .*conv\(", plan)

@@ -192,13 +192,21 @@ def start_overheat_alarms(
     the stream holds no state, and an entry extends or joins alarms however late it comes.
     """
     table = hot_slots_table(source.sparkSession, target)
-    time, entries = F.col("sample_time"), finite_readings(valid_entries(parse_log(source)))
-    hot = entries.where(of_type(SENSORS["temperature"]) > hotter_than).withColumns(
+    time = F.col("sample_time")
+    hot = hot_readings(source, hotter_than).withColumns(
         {"slot": floor_to(time, ALARM_PAUSE_SECONDS), "first_time": time, "last_time": time}
     )
     return start_stream(hot.select(table.schema.names), table.upsert, table, interval, checkpoint)
 
 
+def hot_readings(log: DataFrame, hotter_than: float) -> DataFrame:
+    """The finite temperatures above a limit in a raw log. Each packet is decoded once."""
+    readings = valid_entries(parse_log(log)).select(
+        *SAMPLE_KEY, computed_once("data_type", "data_value")
+    )
+    return finite_readings(readings).where(of_type(SENSORS["temperature"]) > hotter_than)
+
+
 def read_overheat_alarms(spark: SparkSession, target: str) -> DataFrame:
     """One row per alarm, also an unfinished one. Five minutes without a hot reading end it."""
     ends = F.explode(F.array_distinct(F.array("first_time", "last_time"))).alias("time")

@@ -41,6 +41,32 @@ def test_broken_markup_is_read_as_browsers_read_it(markup, blocks):
     assert [text for _, text in Outline("site", markup).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ("<p>a <span hidden>x<span>y</span>z</span> b <ins class=ad>buy</ins>c", ["a b c"]),
+        ("<cookie-notice><p>We use cookies</p></cookie-notice><p>a", ["a"]),
+        ("<video><source src=x><p>No player</p></video><label>Name</label>a", ["a"]),
+        ("<p>a <span class=share>never closed<p>b", ["a", "b"]),
+        ("<body class=sidebar><img class=banner>a <i class='icon-menu'/>b", ["a b"]),
+    ],
+    ids=range(5),
+)
+def test_inline_furniture_is_left_out_of_its_block(markup, blocks):
+    assert [text for _, text in Outline("site", markup).blocks] == blocks
+
+
+def test_names_that_only_sound_like_furniture_lose_no_article(spark):
+    body = "<h1>Title</h1><h2 id=related-work>Work</h2><pre>x <span class=comment># y</span></pre>"
+    comments = "<div class=comments><article><h2>Reply</h2>Nice</article></div>"
+    markups = [
+        f"<div class='wrap sidebar-left'><article>{body}</article>{comments}</div>",
+        f"<header><h1>Site</h1></header><article class='post comments-open'>{body}</article>",
+        f"<div class=sidebar><article><h1>Teaser</h1></article></div><main>{body}</main>",
+    ]
+    assert texts_of(spark, markups, 3 * [None]) == 3 * ["Title Work x # y"]
+
+
 def test_entropy_alone_finds_the_furniture_of_unmarked_pages(spark, at_scale):
     articles = [
         [prose(n, 4), *(prose(100 * n + part, 40) for part in range(1 + n % 3))] for n in range(12)

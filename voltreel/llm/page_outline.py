@@ -2,6 +2,8 @@
 
 Broken markup is read as browsers read it: open paragraphs and list items end where the next block
 starts, stray end tags are ignored, and what is open at the end of the page ends there.
+
+Inline elements are no nodes. Those that are hidden or furniture are left out of their block.
 """
 
 from __future__ import annotations
@@ -27,12 +29,18 @@ _PROSE = frozenset(
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
 _ENDS |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-_FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select".split())
+# These have no content, or the whole page as theirs, so their names say nothing about a text.
+_NEUTRAL = frozenset("area base body col embed head html img input link meta source wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer header label menu nav object select video".split()
+)
 _FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?<!tag.)(?<!category.)"
     r"(?:ad|advert|advertisement|alert|banner|breadcrumb|comment|complementary|consent"
     r"|contentinfo|cookie|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
     r"|pagination|popup|promo|related|share|sidebar|social|sponsor|sponsored|subscribe)s?(?![a-z])"
+    r"(?![-_](?:open|closed|enabled|disabled|free)(?![a-z]))"
 )
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)"""
@@ -75,6 +83,15 @@ class _Open(NamedTuple):
     anonymous_children: dict[str, int]
 
 
+@dataclass(slots=True)
+class _Skipped:
+    """An inline element whose text is left out, within ``depth`` open block elements."""
+
+    tag: str
+    depth: int
+    unclosed: int = 1
+
+
 class Outline:
     """The ``nodes`` of a page, parents first, and its ``blocks`` of text, each with its node."""
 
@@ -86,17 +103,25 @@ class Outline:
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         self._in_link = False
+        self._skipped: _Skipped | None = None
 
         parts = _MARKUP.split(markup)
+        slashes, all_attributes = parts[2::5], parts[4::5]
+        tags = [tag and tag.lower() for tag in parts[3::5]]
+        # Layout classes like ``sidebar-left`` around it must not make furniture of this article.
+        if (lead := _lead_article(tags, slashes)) is not None:
+            all_attributes[lead] = f"role=main {all_attributes[lead]}"
         self._text(parts[0])
-        for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for slash, tag, attributes, text in zip(slashes, tags, all_attributes, parts[5::5]):
             if tag:
-                self._tag(tag.lower(), bool(slash), attributes)
+                self._tag(tag, bool(slash), attributes)
             if text:
                 self._text(text)
         self._end_block()
 
     def _text(self, text: str) -> None:
+        if self._skipped:
+            return
         if "&" in text:
             text = html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
         self._pending.append(text)
@@ -104,9 +129,7 @@ class Outline:
             self.nodes[self._open[-1].node].linked_characters += len(text.strip())
 
     def _tag(self, tag: str, is_end: bool, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = not is_end and "href" in attributes.lower()
-        elif tag in ("br", "hr"):
+        if tag in ("br", "hr"):
             self._pending.append(" ")
         elif tag in _PROSE or tag in _CONTAINERS:
             self._end_block()
@@ -116,6 +139,22 @@ class Outline:
                 self._in_link = False
                 while self._close() != tag:
                     pass
+        elif tag not in _NEUTRAL:
+            self._inline(tag, is_end, attributes)
+
+    def _inline(self, tag: str, is_end: bool, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = not is_end and "href" in attributes.lower()
+        role = self.nodes[self._open[-1].node].role
+        if self._skipped:
+            if tag == self._skipped.tag:
+                self._skipped.unclosed += -1 if is_end else 1
+                if not self._skipped.unclosed:
+                    self._skipped = None
+        elif not (is_end or role == Role.FURNITURE or attributes.endswith("/")):
+            # In a listing, classes like ``comment`` only colour the code.
+            if not self._open_tags["pre"] and _describe(tag, attributes, role)[1] == Role.FURNITURE:
+                self._skipped = _Skipped(tag, len(self._open))
 
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
@@ -140,6 +179,8 @@ class Outline:
     def _close(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
+        if self._skipped and len(self._open) < self._skipped.depth:
+            self._skipped = None
         return tag
 
     def _end_block(self) -> None:
@@ -157,13 +198,27 @@ def digest(text: str, ignore: bytes = b"") -> int:
     return xxh3_64_intdigest(text.encode().translate(None, ignore)) >> 1
 
 
+def _lead_article(tags: list[str | None], slashes: list[str | None]) -> int | None:
+    """The place among the tags where the article starts that holds the page's only ``h1``."""
+    articles, holders = [], []
+    for at, (tag, is_end) in enumerate(zip(tags, slashes)):
+        if tag == "h1" and not is_end:
+            holders.append(articles[-1] if articles else None)
+        elif tag == "article" and not is_end:
+            articles.append(at)
+        elif tag == "article" and articles:
+            articles.pop()
+    return holders[0] if len(holders) == 1 else None
+
+
 @lru_cache(4096)
 def _describe(tag: str, attributes: str, outer: Role) -> tuple[str, Role]:
     """An element's name, from its id and first class, and its role within one of role ``outer``."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     own_id, classes, landmark = (values.get(name, "") for name in ("id", "class", "role"))
     name = _DIGITS.sub("", " ".join([own_id, *classes.split()[:1]])).rstrip()
-    names = f"{own_id} {classes} {landmark}"
+    # A heading's id is made of its words. A custom element's tag is a name like any other.
+    names = f"{'' if tag in _HEADINGS else own_id} {classes} {landmark} {tag}"
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_header = tag == "header" or "header" in re.split("[^a-z]", names)
 

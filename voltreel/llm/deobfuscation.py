@@ -27,11 +27,15 @@ LEET = {
     "9": "g", "@": "a", "$": "s", "!": "i", "|": "li", "+": "t", "(": "c", "€": "e", "*": "aeiou",
 }
 SEPARATORS = " .-_*"
+# Spacing that no reader sees: soft hyphen, zero-width space, word joiner and byte order mark.
+INVISIBLE = "\u00ad\u200b\u2060\ufeff"
 
 # The channel, as negative log probabilities.
 LEET_COST = 1.5
 SEPARATOR_COST = 1.5
 REPEAT_COST = 6.5
+# Where letters are spelled out, few of the gaps between them are meant.
+MEANT_GAP_COST = 2.0
 # The language model knows only letters, so these two price a digit or other sign that is meant.
 DIGIT_COST = 5.0
 SIGN_COST = 1.0
@@ -41,6 +45,9 @@ _REMEMBERED_STRETCHES = 2**17
 _OTHER, _SPACE, _LEET_SIGN, _ALPHANUMERIC = range(4)
 _LETTER = re.compile(r"[^\W\d_]")
 _LONG_RUN = re.compile(r"([^\W\d_])\1\1\1+")
+# A ruler of stars would otherwise keep hundreds of paths alive along its whole length.
+_RULER = re.compile(r"((.)\2{11})\2+")
+_WITHOUT_INVISIBLE = str.maketrans("", "", INVISIBLE)
 
 
 def _doubtful(name: str) -> str:
@@ -66,10 +73,15 @@ class Deobfuscator(Broadcastable):
         return pc.binary_slice(restored, 0, -1).cast(pa.string())
 
     def restore_segment(self, seen: str) -> str:
-        """Restore a lower-case word, or letters spelled out. Without a letter it stays as it is."""
+        """Restore a lower-case word, or letters spelled out. Without a letter nothing is decoded.
+
+        A run of one letter is read as three of it, and a run of another sign as twelve at most.
+        """
+        if not seen.isascii():
+            seen = seen.translate(_WITHOUT_INVISIBLE)
         if not (_STRETCH.search(seen) and _LETTER.search(seen)):
             return seen
-        seen = _LONG_RUN.sub(r"\1\1\1", seen)
+        seen = _RULER.sub(r"\1", _LONG_RUN.sub(r"\1\1\1", seen))
 
         def decode(stretch: re.Match) -> str:
             start, end = stretch.span()
@@ -124,17 +136,24 @@ def readings(seen: str, at: int) -> list[tuple[str, float]]:
     character = seen[at]
     previous = seen[max(0, at - 1) : at]
     is_third = at > 1 and character == previous == seen[at - 2]
+    # A run of three was stretched anyway, and from one letter as likely as from two.
+    is_stretched = is_third or character == previous == seen[at + 1 : at + 2]
+    is_spelling = character in SEPARATORS and character != previous and (
+        seen[at + 2 : at + 3] == character or at > 2 and seen[at - 2] == character
+    )
     arcs = [(letter, LEET_COST) for letter in LEET.get(character, "")]
     if character.isalpha():
         arcs.append((character, REPEAT_COST if is_third else 0.0))
     elif character.isdigit():
         arcs.append((character, DIGIT_COST))
+    elif is_spelling:
+        arcs.append((character, MEANT_GAP_COST))
     else:
         arcs.append((character, 0.0 if character in (" ", previous) else SIGN_COST))
     if character in SEPARATORS:
-        arcs.append(("", SEPARATOR_COST))
+        arcs.append(("", 0.0 if is_spelling else SEPARATOR_COST))
     elif character == previous:
-        arcs.append(("", 0.0 if is_third else REPEAT_COST))
+        arcs.append(("", 0.0 if is_stretched else REPEAT_COST))
     return arcs
 
 

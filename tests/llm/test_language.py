@@ -66,6 +66,15 @@ def test_only_texts_of_a_language_are_kept(spark, model):
     assert keep_identified(rows, model).collect() == rows.collect()[:1]
 
 
+def test_mixtures_of_learned_languages_stay_and_unknown_scripts_go(model):
+    danish, spanish = SYLLABLES["da"], SYLLABLES["es"]
+    mixtures = [f"{prose(n, n, danish)} {prose(n, 100 - n, spanish)}" for n in range(100)]
+    assert all(map(model.accepts, mixtures))
+    assert not all(model.accepts(text, min_score=0.6) for text in mixtures)
+    for syllables in ["και το να ος με", "の に は を 日 本", "ال في من ها"]:
+        assert not any(model.accepts(prose(n, 40, syllables)) for n in range(20))
+
+
 def test_models_of_one_language_and_of_none(spark):
     rows = documents(spark, [(1, "word"), (2, "")])
     single = fit_languages(labelled(spark, [("ord", "da")]))

@@ -4,6 +4,9 @@ Both steps are votes among one-versus-one linear support vector machines over ha
 n-grams of the whole text. A machine for two related languages is trained on those two alone, so
 it spends its weights on the little that sets them apart.
 
+Machines only choose among the learned languages. To reject a text in none of them, its *fit* is
+measured: how much likelier its n-grams are in the chosen language than by chance.
+
 A text that is null or has no letter is ``und`` with score 0, and so is every text if there was
 nothing to learn from. Rows are judged one by one, so repeated rows and null ids pass through.
 """
@@ -12,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import combinations
 
 import numpy as np
@@ -51,8 +54,8 @@ FEATURE_BITS = 14
 COST = 10.0
 # A model of this many machines takes 128 MB. More are refused.
 MAX_MACHINES = 2_048
-# Below this score the winner has only drawn with one of its rivals.
-MIN_SCORE = 0.52
+# The share of a text that is expected to be names, numbers and quotations from other languages.
+FOREIGN_SHARE = 0.5
 
 # Each text also teaches by this many of its first words, or short texts would be judged badly.
 _EXCERPT_WORDS = (2, 6)
@@ -64,10 +67,14 @@ _Side = tuple[str, ...]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages by family, and a column of ``weights`` for each of their duels."""
+    """The learned languages by family, and a column of ``weights`` for each of their duels.
+
+    ``evidence`` holds, per language, the log ratio of each n-gram's frequency to chance.
+    """
 
     families: tuple[_Side, ...]
     weights: np.ndarray
+    evidence: Mapping[str, np.ndarray]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         verdict = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
@@ -75,7 +82,17 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language, and a score that rises from 0.5 with its narrowest win over a rival."""
+        return self._choose(*profile(text))
+
+    def accepts(self, text: str, min_score: float = 0.0) -> bool:
+        """Whether the text fits its predicted language, and that wins with at least this score."""
         features, values = profile(text)
+        language, score = self._choose(features, values)
+        if not score or score < min_score:
+            return False
+        return bool(values**2 @ self.evidence[language].take(features) > 0)
+
+    def _choose(self, features: np.ndarray, values: np.ndarray) -> tuple[str, float]:
         if not self.families or not len(features):
             return UNDETERMINED, 0.0
         margins = dict(zip(self._duels, (values @ self.weights.take(features, axis=0)).tolist()))
@@ -100,7 +117,9 @@ def fit_languages(
     Where a family competes, its languages share that number, so all machines are equally small.
     """
     spark = documents.sparkSession
-    sample = materialize(_sample(documents, sample_per_language))
+    lessons = text_function(spark, _lessons, "array<struct<features: binary, values: binary>>")
+    texts = _sample(documents, sample_per_language)
+    sample = materialize(texts.select("lang", "place", lessons("text").alias("lessons")))
     learned = [row.lang for row in sample.select("lang").distinct().take(MAX_MACHINES + 2)]
     tree = _group_by_family(learned, families)
     duels = _duels(tree)
@@ -115,36 +134,39 @@ def fit_languages(
             for sign, side in zip((1, -1), duel)
             for language in side
         ]
-        lessons = text_function(spark, _lessons, "array<struct<features: binary, values: binary>>")
         machines = (
-            sample.select("lang", "place", lessons("text").alias("lessons"))
-            .join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(roles))), "lang")
+            sample.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(roles))), "lang")
             .where((F.col("place") - 1) * F.col("sharers") < sample_per_language)
             .groupBy("machine")
             .applyInArrow(_train_machine, "machine long, weights array<double>")
         )
         for machine, learned_weights in zip(*machines.toArrow().columns):
             weights[:, machine.as_py()] = learned_weights.values
+    weighed = sample.groupBy("lang").applyInArrow(_weigh_grams, "lang string, ratios array<float>")
+    evidence = {lang.as_py(): np.array(own.values) for lang, own in zip(*weighed.toArrow().columns)}
     release(sample)
-    return LanguageModel(tree, weights)
+    return LanguageModel(tree, weights, evidence)
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1 for every row."""
-    verdicts = id_and_text(documents).select("doc_id", _verdict(documents, model).alias("verdict"))
+    predict = text_function(documents.sparkSession, model, "lang_pred string, score double")
+    verdicts = id_and_text(documents).select("doc_id", predict("text").alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.0
 ) -> DataFrame:
-    """The rows, unchanged, whose language is found with at least that score.
+    """The rows, unchanged, that fit the language predicted for them.
 
+    A text that mixes learned languages scores about 0.5, and stays unless ``min_score`` is higher.
     A model without languages can reject only the texts that have no letter.
     """
     if not model.families:
         return documents.where(_has_letter())
-    return documents.where(_verdict(documents, model)["score"] >= min_score)
+    accepts = text_function(documents.sparkSession, partial(_accepted, model, min_score), "boolean")
+    return documents.where(accepts(whole_text()))
 
 
 def profile(text: str) -> Sparse:
@@ -155,15 +177,14 @@ def profile(text: str) -> Sparse:
     grams = [codes * _GOLDEN_RATIO]
     for length in range(1, LONGEST_GRAM):
         grams.append((grams[-1][:-1] + codes[length:]) * _GOLDEN_RATIO)
-    buckets = np.concatenate(grams) >> (32 - FEATURE_BITS)
+    buckets = _buckets(np.concatenate(grams))
     counts = np.bincount(buckets)
     features = np.flatnonzero(counts > 0)
     return features, np.sqrt(counts[features] / len(buckets), dtype=np.float32)
 
 
-def _verdict(documents: DataFrame, model: LanguageModel) -> Column:
-    predict = text_function(documents.sparkSession, model, "lang_pred string, score double")
-    return predict(whole_text())
+def _accepted(model: LanguageModel, min_score: float, texts: pa.Array) -> pa.Array:
+    return pa.array([model.accepts(text, min_score) for text in texts.to_pylist()], pa.bool_())
 
 
 def _has_letter() -> Column:
@@ -198,15 +219,31 @@ def _lessons(texts: pa.Array) -> pa.Array:
 def _train_machine(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("place", "ascending"), ("lang", "ascending")])
     lessons = rows["lessons"].combine_chunks()
-    profiles = [
-        (np.frombuffer(lesson["features"], "<u2"), np.frombuffer(lesson["values"], np.float32))
-        for lesson in lessons.flatten().to_pylist()
-    ]
+    profiles = list(map(_stored_profile, lessons.flatten().to_pylist()))
     signs = np.repeat(rows["sign"].to_numpy(), lessons.value_lengths())
     weights = fit_svm(profiles, signs, 2**FEATURE_BITS, COST)
     return pa.table({"machine": rows["machine"][:1], "weights": [weights]})
 
 
+def _weigh_grams(rows: pa.Table) -> pa.Table:
+    shares = np.zeros(2**FEATURE_BITS, np.float32)
+    for whole, *_ in rows.sort_by("place")["lessons"].to_pylist():
+        features, values = _stored_profile(whole)
+        shares[features] += values**2 / len(rows)
+    ratios = np.log(FOREIGN_SHARE + (1 - FOREIGN_SHARE) * shares * len(shares))
+    # The space between words is common to all scripts.
+    ratios[_buckets(letter_codes("") * _GOLDEN_RATIO)] = 0
+    return pa.table({"lang": rows["lang"][:1], "ratios": [ratios]})
+
+
+def _stored_profile(lesson: dict) -> Sparse:
+    return np.frombuffer(lesson["features"], "<u2"), np.frombuffer(lesson["values"], np.float32)
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> (32 - FEATURE_BITS)
+
+
 def _group_by_family(languages: Iterable[str], families: Mapping[str, str]) -> tuple[_Side, ...]:
     """A regional tag like ``pt-BR`` belongs to the family of its language."""
     family_of = {code: name for name, codes in families.items() for code in codes.split()}

@@ -21,7 +21,7 @@ from voltreel.storage.scratch import materialize, release
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or fit none of the corpus's languages best.
+    """Drop the texts that are null, have no letter, or do not fit their predicted language.
 
     The languages are learned from the rows whose ``lang`` is not null.
     """

@@ -30,9 +30,9 @@ FRAGMENTS = [
 ]
 
 
-def base_spans(text: str | None) -> list[tuple]:
+def base_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in BASE
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -116,8 +116,28 @@ def test_job_lists_spans_and_leaves_clean_documents_alone(spark):
     rows = jobs.secret_findings(spark, sample_data("sf0.01")).collect()
     found = {row.doc_id: row for row in rows}
     for document in sample_rows("documents", "sf0.01"):
-        spans, row = base_spans(document["text"]), found[document["doc_id"]]
+        spans, row = base_spans(document["text"], whole_matches=True), found[document["doc_id"]]
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind, *_ in BASE)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(",")) if spans else not row.spans
+
+
+def test_job_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # Made-up credentials. The last value is too short, although its whole match is not.
+    expected = {
+        f"🙂 Token = '{'a' * 24}'": "assign:2:35,hex:11:35",
+        f"{'0' * 23}api_key:abcdef": "hex:0:24,assign:23:37",
+        "password=abcde": "",
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(jobs.secret_findings(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
+
+
+def test_whole_matches_equal_those_of_regular_expressions(spark, texts):
+    for text, spans in zip(texts, spans_of(spark, texts, whole_matches=True), strict=True):
+        found = [span for span in spans if "entropy" not in span[0]]
+        assert found == base_spans(text, whole_matches=True), text

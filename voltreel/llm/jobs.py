@@ -67,7 +67,10 @@ def token_files(
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets of every document as ``kind:start:end``, and count those of each pattern."""
+    """List the secrets of every document as ``kind:start:end``, and count those of each pattern.
+
+    A pattern's span is its whole match, so that of an assignment begins at the keyword.
+    """
     kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
 
     def of_kinds(*wanted: str) -> Column:
@@ -77,7 +80,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
         return F.array_join(parts, ",")
 
-    return secret_scan.scan(_documents(spark, data_dir)).select(
+    return secret_scan.scan(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

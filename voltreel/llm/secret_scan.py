@@ -79,11 +79,16 @@ def secret_spans(
     text: Column,
     classes: Sequence[CharacterClass] = CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    *,
+    whole_matches: bool = False,
 ) -> Column:
-    """The spans of a non-null text, by ``start`` and then in the order of patterns and classes."""
+    """The spans of a non-null text, by ``start`` and then in the order of patterns and classes.
+
+    An assignment's span is its value. With ``whole_matches`` it begins at the keyword instead.
+    """
     kinds = [rule.kind for rule in (*PATTERNS, *classes)]
     found = [
-        *(_pattern_matches(text, pattern) for pattern in PATTERNS),
+        *(_pattern_matches(text, pattern, whole_matches) for pattern in PATTERNS),
         *(_random_runs(text, characters, allow_list) for characters in classes),
     ]
     ordered = F.sort_array(F.concat(*map(_ranked_spans, found, range(len(kinds)))))
@@ -97,9 +102,11 @@ def secret_spans(
     )
 
 
-def scan(documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
-    """``doc_id`` and the array ``spans`` for every row."""
-    spans = secret_spans(F.col("text"), allow_list=allow_list)
+def scan(
+    documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, *, whole_matches: bool = False
+) -> DataFrame:
+    """``doc_id`` and the array ``spans`` of ``secret_spans`` for every row."""
+    spans = secret_spans(F.col("text"), allow_list=allow_list, whole_matches=whole_matches)
     return id_and_text(documents).select("doc_id", spans.alias("spans"))
 
 
@@ -157,8 +164,16 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     return math.log2(width) - least * _UNIT / width
 
 
-def _pattern_matches(text: Column, pattern: Pattern) -> Column:
-    return _located(text, pattern, lambda value: F.length(value) >= pattern.shortest)
+def _pattern_matches(text: Column, pattern: Pattern, whole: bool) -> Column:
+    def is_secret(value: Column) -> Column:
+        return F.length(value) >= pattern.shortest
+
+    def holds_secret(match: Column) -> Column:
+        return is_secret(F.regexp_extract(match, pattern.regex, pattern.group))
+
+    if whole and pattern.group:
+        return _located(text, pattern._replace(group=0), holds_secret)
+    return _located(text, pattern, is_secret)
 
 
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:

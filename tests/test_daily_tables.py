@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, frame, physical_plan, write_tables
 from voltreel import plans
 from voltreel.functions.times import DAY
+from voltreel.operators import sizing
 from voltreel.operators.readings import readings_table
 from voltreel.plans.telemetry.upkeep import archive_expired, device_history
 from voltreel.session import scoped_settings
@@ -22,6 +24,8 @@ TIMES = [-(2**63), -1, 0, DAY - 1, DAY, DAY + 50, 2 * DAY, 2**63 - 1]
 STORED = [(device, time, 1, 1.0, 1) for device in "ab" for time in TIMES]
 CHANGE = ("a", DAY, 1, 9.0, 2)
 CHANGED = [CHANGE if row[:3] == CHANGE[:3] else row for row in STORED]
+TASK_ROWS = 100
+BUSY_DAY = [("a", time, 1, 1.0, 0) for time in range(30 * TASK_ROWS)]
 
 
 @pytest.fixture
@@ -33,6 +37,17 @@ def table(spark, tmp_path):
     return table
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make ``BUSY_DAY`` the work of many tasks."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", TASK_ROWS)
+
+
+def most_rows_in_a_file(folder: Path) -> int:
+    """A task writes all its rows of a day into one file."""
+    return max(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def rows_of(table):
     return table.read().drop("data_crc")
 
@@ -112,3 +127,13 @@ def test_further_lookups_do_not_write_again(spark, table, tmp_path):
     )
     assert_rows(result, [("b", 0, 1, 1.0, None)])
     assert files_on_disk(table) == files
+
+
+def test_a_busy_day_is_stored_by_bounded_tasks_in_time_order(spark, tmp_path, small_tasks):
+    data, target = write_tables(tmp_path / "data", device_readings=BUSY_DAY[::-1]), tmp_path / "t"
+    result = plans.device_history_lookup(spark, data, target=str(target), device_id="a", start=0)
+    assert_rows(result, BUSY_DAY)
+    assert most_rows_in_a_file(target) <= 2 * TASK_ROWS
+    files = [pq.read_table(file) for file in sorted(target.rglob("*.parquet"))]
+    times = [time for file in files for time in file["sample_time"].to_pylist()]
+    assert times == [row[1] for row in BUSY_DAY]

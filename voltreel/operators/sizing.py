@@ -1,4 +1,4 @@
-"""What Spark knows about the size of a DataFrame before running it."""
+"""The size of a DataFrame, and the number of tasks that it calls for."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 # The least and the most stored bytes that are worth a task.
 TASK_BYTES = (256 * 2**10, 64 * 2**20)
+# The rows that one task should aggregate or sort. So many readings take about 300 MB there.
+TASK_ROWS = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,3 +31,20 @@ def partitions_for(rows: DataFrame) -> int:
     size = estimated_bytes(rows)
     most, fewest = (-(-size // task_bytes) for task_bytes in TASK_BYTES)
     return max(1, fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def in_bounded_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows in ranges of the keys, of about ``TASK_ROWS`` at most. This counts them first."""
+    partitions = _partitions_by_count(rows)
+    if partitions > 1:
+        return rows.repartitionByRange(partitions, *keys)
+    return rows.repartitionByRange(*keys)
+
+
+def _partitions_by_count(rows: DataFrame) -> int:
+    """One for up to ``TASK_ROWS``. Beyond that, as many as they need and at least one per core.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows say little about their memory.
+    """
+    needed = -(-rows.count() // TASK_ROWS)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else 1

@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from voltreel.functions.numbers import clamp
 from voltreel.functions.times import DAY
+from voltreel.operators.sizing import in_bounded_ranges
 from voltreel.storage.folders import Folder
 from voltreel.storage.segments import Segment, version_of
 from voltreel.storage.tables import KeyedTable
@@ -33,7 +34,9 @@ TIME_RANGE = (-(2**31) - DAY, 2**31 + DAY)
 class DailyTable(KeyedTable):
     """A ``KeyedTable`` in which the key column ``time`` holds epoch seconds.
 
-    ``replace`` sorts its rows into days, and combines those of equal key on the way.
+    ``replace`` sorts its rows into days, and combines those of equal key on the way. Rows are
+    counted before they are combined, so that more rows make more tasks and not larger ones.
+    Cache rows that are costly to compute before writing them.
     """
 
     def __init__(
@@ -142,7 +145,7 @@ class DailyTable(KeyedTable):
 
     def _write_days(self, rows: DataFrame, folder: Folder) -> dict[int, str]:
         """One shuffle combines the rows of each key and cuts a large day into ranges of keys."""
-        resolved = self._resolve_days(rows.repartitionByRange("day", *self.keys))
+        resolved = self._resolve_days(in_bounded_ranges(rows, "day", *self.keys))
         ordered = resolved.sortWithinPartitions("day", *self.keys)
         ordered.write.parquet(folder.path, partitionBy="day")
         return dict.fromkeys(_days_in(folder), folder.name)

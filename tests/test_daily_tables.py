@@ -137,3 +137,12 @@ def test_a_busy_day_is_stored_by_bounded_tasks_in_time_order(spark, tmp_path, sm
     files = [pq.read_table(file) for file in sorted(target.rglob("*.parquet"))]
     times = [time for file in files for time in file["sample_time"].to_pylist()]
     assert times == [row[1] for row in BUSY_DAY]
+
+
+def test_expired_rows_are_archived_by_bounded_tasks(spark, tmp_path, small_tasks):
+    data, target = write_tables(tmp_path / "data", device_readings=BUSY_DAY), tmp_path / "t"
+    result = plans.telemetry_retention(spark, data, target=str(target), as_of=2_500, keep_days=0)
+    assert_rows(result, [("a", 500, 2_500, 2_500)])
+    (upserted,) = target.glob("archive/data/1-1-*")
+    assert most_rows_in_a_file(upserted) <= 2 * TASK_ROWS
+    assert most_rows_in_a_file(target) <= 2 * TASK_ROWS

@@ -41,6 +41,15 @@ def in_bounded_ranges(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartitionByRange(*keys)
 
 
+def in_bounded_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt out by the keys, for an aggregation by them that then needs no other shuffle.
+
+    A task gets about ``TASK_ROWS`` different keys at most. This counts the rows first.
+    """
+    partitions = _partitions_by_count(rows)
+    return rows.repartition(partitions, *keys) if partitions > 1 else rows
+
+
 def _partitions_by_count(rows: DataFrame) -> int:
     """One for up to ``TASK_ROWS``. Beyond that, as many as they need and at least one per core.
 

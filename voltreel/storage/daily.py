@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from voltreel.functions.numbers import clamp
 from voltreel.functions.times import DAY
-from voltreel.operators.sizing import in_bounded_ranges
+from voltreel.operators.sizing import in_bounded_groups, in_bounded_ranges
 from voltreel.storage.folders import Folder
 from voltreel.storage.segments import Segment, version_of
 from voltreel.storage.tables import KeyedTable
@@ -91,6 +91,9 @@ class DailyTable(KeyedTable):
         kept |= self._write_days(rows, folder)
         self._publish(folder, version, {"homes": list(kept.items())})
 
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return super()._resolve(in_bounded_groups(rows, *self.keys))
+
     def _read(self, segments: Sequence[Segment]) -> DataFrame:
         return self._read_days(*self._layout(segments)).drop("day")
 

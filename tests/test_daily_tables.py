@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, frame, physical_plan, write_tables
+from tests.support import assert_rows, frame, payload, physical_plan, write_tables
 from voltreel import plans
 from voltreel.functions.times import DAY
 from voltreel.operators import sizing
@@ -26,6 +27,8 @@ CHANGE = ("a", DAY, 1, 9.0, 2)
 CHANGED = [CHANGE if row[:3] == CHANGE[:3] else row for row in STORED]
 TASK_ROWS = 100
 BUSY_DAY = [("a", time, 1, 1.0, 0) for time in range(30 * TASK_ROWS)]
+# Made-up entries, each delivered twice: 1,000 overwrite readings of the busy day and 500 are new.
+BUSY_LOG = 2 * [(n, datetime(2024, 1, 1), payload("a", n, 1, 2.0)) for n in range(2_000, 3_500)]
 
 
 @pytest.fixture
@@ -48,6 +51,12 @@ def most_rows_in_a_file(folder: Path) -> int:
     return max(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
 
 
+def partitions_by(key: str, rows) -> list[int]:
+    """The number of partitions of each shuffle that has ``key`` among its columns."""
+    shuffles = re.findall(rf"hashpartitioning\([^)]*\b{key}#[^)]*, (\d+)\)", physical_plan(rows))
+    return list(map(int, shuffles))
+
+
 def rows_of(table):
     return table.read().drop("data_crc")
 
@@ -146,3 +155,11 @@ def test_expired_rows_are_archived_by_bounded_tasks(spark, tmp_path, small_tasks
     (upserted,) = target.glob("archive/data/1-1-*")
     assert most_rows_in_a_file(upserted) <= 2 * TASK_ROWS
     assert most_rows_in_a_file(target) <= 2 * TASK_ROWS
+
+
+def test_changes_are_folded_in_and_counted_by_bounded_tasks(spark, tmp_path, small_tasks):
+    data = write_tables(tmp_path / "data", device_readings=BUSY_DAY, device_log=BUSY_LOG)
+    result = plans.telemetry_table_compaction(spark, data, target=str(tmp_path / "t"))
+    assert min(partitions_by("entry_id", result)) >= len(BUSY_LOG) / TASK_ROWS
+    assert_rows(result, [(0, 3_000, 1_500, 3_500, True)])
+    assert most_rows_in_a_file(tmp_path / "t") <= 2 * TASK_ROWS

@@ -9,6 +9,7 @@ from voltreel.functions.numbers import floor_to
 from voltreel.functions.times import DAY
 from voltreel.operators.readings import READING_COLUMNS, readings_table
 from voltreel.operators.records import parse_log, valid_entries
+from voltreel.operators.sizing import in_bounded_groups
 from voltreel.sources.tables import read_table
 from voltreel.storage.daily import DailyTable
 from voltreel.storage.scratch import materialize, output_path
@@ -60,7 +61,8 @@ def telemetry_table_compaction(
     table.upsert(entries)
     after = _days(table.read(table.compact()))
 
-    changes = entries.groupBy(_day_start()).agg(F.count_distinct("entry_id").alias("change_count"))
+    ids = in_bounded_groups(entries.select(_day_start(), "entry_id"), "entry_id")
+    changes = ids.groupBy("day_start").agg(F.count_distinct("entry_id").alias("change_count"))
     return (
         after.toDF("day_start", "rows_after", "file_after")
         .join(before.toDF("day_start", "rows_before", "file_before"), "day_start", "left")

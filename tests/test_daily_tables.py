@@ -163,3 +163,13 @@ def test_changes_are_folded_in_and_counted_by_bounded_tasks(spark, tmp_path, sma
     assert min(partitions_by("entry_id", result)) >= len(BUSY_LOG) / TASK_ROWS
     assert_rows(result, [(0, 3_000, 1_500, 3_500, True)])
     assert most_rows_in_a_file(tmp_path / "t") <= 2 * TASK_ROWS
+
+
+def test_first_and_repeated_backfills_merge_by_bounded_tasks(spark, tmp_path, small_tasks):
+    data = write_tables(tmp_path / "data", device_readings=BUSY_DAY, device_log=BUSY_LOG)
+    expected = [("a", time, 1, 1.0 if time < 2_000 else 2.0) for time in range(3_500)]
+    for _ in range(2):
+        merged = plans.telemetry_merge_backfill(spark, data, target=str(tmp_path / "t"))
+        assert_rows(merged.drop("data_crc"), expected)
+        assert most_rows_in_a_file(tmp_path / "t") <= 2 * TASK_ROWS
+    assert min(partitions_by("sample_time", merged)) >= len(expected) / TASK_ROWS

@@ -131,7 +131,8 @@ class DailyTable(KeyedTable):
         settled = self._unresolved(homes, [], homes.keys() - touched)
         if not pending:
             return settled
-        return settled.unionByName(self._resolve_days(self._unresolved(homes, pending, touched)))
+        changed = in_bounded_groups(self._unresolved(homes, pending, touched), *self.keys)
+        return settled.unionByName(self._resolve_days(changed))
 
     def _unresolved(self, homes: Mapping, pending: list[str], days: Collection[int]) -> DataFrame:
         """The pending rows and the stored ones of these days, with their ``day``."""

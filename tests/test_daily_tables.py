@@ -16,9 +16,12 @@ from voltreel.operators import sizing
 from voltreel.operators.readings import readings_table
 from voltreel.plans.telemetry.upkeep import archive_expired, device_history
 from voltreel.session import scoped_settings
+from voltreel.sources.feeds import read_record_lines
 from voltreel.storage.daily import DailyTable
 from voltreel.storage.folders import Folder
 from voltreel.storage.tables import ConcurrentWriteError, read_stored
+from voltreel.streaming import telemetry
+from voltreel.streaming.runner import UNTIL_DRAINED
 
 SCHEMA = "device_id string, sample_time bigint, data_type int, data_value float, entry_id bigint"
 TIMES = [-(2**63), -1, 0, DAY - 1, DAY, DAY + 50, 2 * DAY, 2**63 - 1]
@@ -46,6 +49,20 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(sizing, "TASK_ROWS", TASK_ROWS)
 
 
+@pytest.fixture
+def counted(spark, monkeypatch):
+    """The results of all passes that only count rows."""
+    kind, results = type(spark.range(0)), []
+    count = kind.count
+
+    def count_and_note(rows):
+        results.append(count(rows))
+        return results[-1]
+
+    monkeypatch.setattr(kind, "count", count_and_note)
+    return results
+
+
 def most_rows_in_a_file(folder: Path) -> int:
     """A task writes all its rows of a day into one file."""
     return max(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
@@ -173,3 +190,49 @@ def test_first_and_repeated_backfills_merge_by_bounded_tasks(spark, tmp_path, sm
         assert_rows(merged.drop("data_crc"), expected)
         assert most_rows_in_a_file(tmp_path / "t") <= 2 * TASK_ROWS
     assert min(partitions_by("sample_time", merged)) >= len(expected) / TASK_ROWS
+
+
+def test_lines_are_ingested_by_bounded_tasks_without_a_count(spark, tmp_path, small_tasks, counted):
+    # Made-up files: plain lines, none, only invalid ones, and overwrites that come twice.
+    files = [
+        [payload("a", time, 1, 1.0) for time in range(2_000)],
+        [],
+        ["", "junk"],
+        2 * [payload("a", time, 1, 2.0) for time in range(1_000, 3_000)] + ["junk"],
+    ]
+    inbox, target = tmp_path / "inbox", str(tmp_path / "t")
+    inbox.mkdir()
+    for number, lines in enumerate(files):
+        (inbox / f"{number}.txt").write_text("\n".join(lines))
+    source = read_record_lines(spark, str(inbox), files_per_batch=1)
+    telemetry.start_line_ingest(source, target, UNTIL_DRAINED).awaitTermination()
+
+    result = telemetry.read_line_readings(spark, target).drop("data_crc")
+    assert counted == []
+    assert min(partitions_by("sample_time", result)) >= 4_000 / TASK_ROWS
+    assert most_rows_in_a_file(Path(target)) <= 2 * TASK_ROWS
+    assert_rows(result, [("a", time, 1, 1.0 if time < 1_000 else 2.0) for time in range(3_000)])
+    refused = telemetry.line_quarantine(spark, target).read().select("file_name", "payload")
+    assert_rows(refused, [("2.txt", ""), ("2.txt", "junk"), ("3.txt", "junk")])
+
+
+def test_a_read_counts_only_rows_that_no_segment_notes(
+    spark, tmp_path, monkeypatch, small_tasks, counted
+):
+    table, write = readings_table(spark, str(tmp_path / "t")), DailyTable._write
+    table.replace(frame(spark, BUSY_DAY[:1_000], SCHEMA))
+
+    def write_as_older_segment(*arguments, **options):
+        return {"touched": write(*arguments, **options)["touched"]}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DailyTable, "_write", write_as_older_segment)
+        table.upsert(frame(spark, BUSY_DAY[1_000:1_500], SCHEMA))
+    nameless = (None, 0, None, None, 1)
+    table.upsert(frame(spark, [*BUSY_DAY[1_500:], nameless, nameless], SCHEMA))
+
+    counted.clear()
+    rows = rows_of(table)
+    assert counted == [1_500]
+    assert min(partitions_by("sample_time", rows)) > len(BUSY_DAY) / TASK_ROWS
+    assert_rows(rows, [*BUSY_DAY, nameless])

Drop the counting passes of telemetry_line_ingest_stream

Symptom: Every batch, and then the whole target table, was read one extra time only to choose a number of tasks.
Evidence: On 1.19 million log rows the counts took 6 of 17 stages and 1.11 million of the 5.79 million rows read.
Fix: A batch takes its size from its filled cache, and each upsert notes its row count for readers; older upserts are still counted.
Effect: at 1 GB of input CPU 412 -> 462 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.60 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1478 -> 1412 s, shuffle 6.92 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 23.88 -> 15.75 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 395 -> 380 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.60 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -15,6 +15,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def known_count(rows: DataFrame) -> int | None:
+    """The number of rows if the optimizer has it, as it does for a cache that has been filled."""
+    count = rows._jdf.queryExecution().optimizedPlan().stats().rowCount()
+    return int(str(count.get())) if count.isDefined() else None
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -35,25 +41,26 @@ def partitions_for(rows: DataFrame) -> int:
 
 def in_bounded_ranges(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows in ranges of the keys, of about ``TASK_ROWS`` at most. This counts them first."""
-    partitions = _partitions_by_count(rows)
+    partitions = _partitions_by_count(rows, rows.count())
     if partitions > 1:
         return rows.repartitionByRange(partitions, *keys)
     return rows.repartitionByRange(*keys)
 
 
-def in_bounded_groups(rows: DataFrame, *keys: str) -> DataFrame:
+def in_bounded_groups(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
     """The rows dealt out by the keys, for an aggregation by them that then needs no other shuffle.
 
-    A task gets about ``TASK_ROWS`` different keys at most. This counts the rows first.
+    A task gets about ``TASK_ROWS`` different keys at most. This counts the rows first, unless it
+    is told how many there are ``at_most``.
     """
-    partitions = _partitions_by_count(rows)
+    partitions = _partitions_by_count(rows, rows.count() if at_most is None else at_most)
     return rows.repartition(partitions, *keys) if partitions > 1 else rows
 
 
-def _partitions_by_count(rows: DataFrame) -> int:
+def _partitions_by_count(rows: DataFrame, count: int) -> int:
     """One for up to ``TASK_ROWS``. Beyond that, as many as they need and at least one per core.
 
     Spark sizes tasks by compressed bytes, which for narrow rows say little about their memory.
     """
-    needed = -(-rows.count() // TASK_ROWS)
+    needed = -(-count // TASK_ROWS)
     return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else 1

@@ -1,8 +1,9 @@
 """A keyed table of timed rows, stored by day and sorted by key within each day.
 
-Upserts stay *pending* in segments of their own, which note the days they touch. A reader combines
-rows only on those days and scans the others plainly, and ``compact`` rewrites only those days.
-The segment at the bottom, the *base*, therefore names for every day the segment that holds it:
+Upserts stay *pending* in segments of their own, which note their number of rows and the days they
+touch. A reader combines rows only on those days and scans the others plainly, and ``compact``
+rewrites only those days. The segment at the bottom, the *base*, therefore names for every day the
+segment that holds it:
 
     data/0-1-.../day=19722/    still in use
     data/0-1-.../day=19723/    superseded
@@ -30,6 +31,9 @@ from voltreel.storage.tables import KeyedTable
 # Times well beyond 32 bits share a first and a last day, so there are at most 49,714 days.
 TIME_RANGE = (-(2**31) - DAY, 2**31 + DAY)
 
+# The path of each pending upsert with its number of rows, which older segments do not note.
+_Pending = dict[str, int | None]
+
 
 class DailyTable(KeyedTable):
     """A ``KeyedTable`` in which the key column ``time`` holds epoch seconds.
@@ -65,6 +69,14 @@ class DailyTable(KeyedTable):
             rows = rows.where(F.col(self.time) < end)
         return rows.drop("day")
 
+    def append(self, rows: DataFrame, batch: str = "", *, at_most: int | None = None) -> None:
+        """Add rows in bounded tasks. ``at_most``, a bound on their number, spares counting them."""
+        super().append(in_bounded_groups(self._conform(rows), *self.keys, at_most=at_most), batch)
+
+    def upsert(self, rows: DataFrame, batch: str = "", *, at_most: int | None = None) -> None:
+        """Add new keys and combine the other rows with the stored ones; see ``append``."""
+        self.append(rows, batch, at_most=at_most)
+
     def compact(self) -> int:
         """Fold the pending upserts into their days; return the version that is now a plain scan."""
         live = self._segments.live()
@@ -91,9 +103,6 @@ class DailyTable(KeyedTable):
         kept |= self._write_days(rows, folder)
         self._publish(folder, version, {"homes": list(kept.items())})
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return super()._resolve(in_bounded_groups(rows, *self.keys))
-
     def _read(self, segments: Sequence[Segment]) -> DataFrame:
         return self._read_days(*self._layout(segments)).drop("day")
 
@@ -101,8 +110,9 @@ class DailyTable(KeyedTable):
         if whole:
             return {"homes": list(self._write_days(self._dated(rows), folder).items())}
         seen = Observation()
-        rows.observe(seen, F.collect_set(self._day()).alias("touched")).write.parquet(folder.path)
-        return {"touched": list(seen.get["touched"])}
+        notes = F.collect_set(self._day()).alias("touched"), F.count("*").alias("rows")
+        rows.observe(seen, *notes).write.parquet(folder.path)
+        return {"touched": list(seen.get["touched"]), "rows": seen.get["rows"]}
 
     def _unused(self) -> list[str]:
         live = self._segments.live()
@@ -116,25 +126,37 @@ class DailyTable(KeyedTable):
                 unused.append(name)
         return unused
 
-    def _layout(self, live: Sequence[Segment]) -> tuple[dict[int, str], list[str], set[int]]:
-        """The segment of each stored day, the paths of pending upserts and the days they touch."""
-        homes, pending, touched = {}, [], set()
+    def _layout(self, live: Sequence[Segment]) -> tuple[dict[int, str], _Pending, set[int]]:
+        """The segment of each stored day, the pending upserts and the days they touch."""
+        homes, pending, touched = {}, {}, set()
         for segment in live:
             description = self._segments.description(segment)
             homes.update(description.get("homes", ()))
             if days := description.get("touched"):
-                pending.append(self._segments.path(segment.name))
+                pending[self._segments.path(segment.name)] = description.get("rows")
                 touched.update(days)
         return homes, pending, touched
 
-    def _read_days(self, homes: Mapping, pending: list[str], touched: set[int]) -> DataFrame:
-        settled = self._unresolved(homes, [], homes.keys() - touched)
+    def _read_days(self, homes: Mapping, pending: _Pending, touched: set[int]) -> DataFrame:
+        settled = self._unresolved(homes, {}, homes.keys() - touched)
         if not pending:
             return settled
-        changed = in_bounded_groups(self._unresolved(homes, pending, touched), *self.keys)
+        changed = in_bounded_groups(
+            self._unresolved(homes, pending, touched),
+            *self.keys,
+            at_most=self._count_unresolved(homes, pending, touched),
+        )
         return settled.unionByName(self._resolve_days(changed))
 
-    def _unresolved(self, homes: Mapping, pending: list[str], days: Collection[int]) -> DataFrame:
+    def _count_unresolved(self, homes: Mapping, pending: _Pending, days: Collection[int]) -> int:
+        """The number of ``_unresolved`` rows. Only those that no segment notes are scanned."""
+        noted = sum(rows for rows in pending.values() if rows is not None)
+        unnoted = {path: rows for path, rows in pending.items() if rows is None}
+        if unnoted or homes.keys() & days:
+            return noted + self._unresolved(homes, unnoted, days).count()
+        return noted
+
+    def _unresolved(self, homes: Mapping, pending: _Pending, days: Collection[int]) -> DataFrame:
         """The pending rows and the stored ones of these days, with their ``day``."""
         folders = defaultdict(list)
         for day in sorted(homes.keys() & days):
@@ -145,7 +167,7 @@ class DailyTable(KeyedTable):
             self.spark.read.schema(schema).option("basePath", home).parquet(*own)
             for home, own in folders.items()
         )
-        return reduce(DataFrame.unionByName, stored, self._dated(self._scan(pending)))
+        return reduce(DataFrame.unionByName, stored, self._dated(self._scan(list(pending))))
 
     def _write_days(self, rows: DataFrame, folder: Folder) -> dict[int, str]:
         """One shuffle combines the rows of each key and cuts a large day into ranges of keys."""

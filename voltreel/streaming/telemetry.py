@@ -35,7 +35,9 @@ from voltreel.operators.records import (
     without_decoded_text,
 )
 from voltreel.operators.series import runs
+from voltreel.operators.sizing import known_count
 from voltreel.sources.feeds import with_line_positions
+from voltreel.storage.daily import DailyTable
 from voltreel.storage.scratch import cached
 from voltreel.storage.tables import KeyedTable, VersionedTable, quarantine_path
 from voltreel.streaming.runner import BATCH_SECONDS, count_intake, is_fresh_start, start_stream
@@ -329,7 +331,7 @@ def health_table(spark: SparkSession, target: str) -> KeyedTable:
 
 def _start_upserts(
     parsed: DataFrame,
-    table: KeyedTable,
+    table: DailyTable,
     quarantine: VersionedTable,
     interval: float | None,
     checkpoint: str | None,
@@ -340,8 +342,10 @@ def _start_upserts(
         quarantine.recreate()
 
     def write(batch: DataFrame, name: str) -> None:
-        with admitted(prepare(batch), quarantine, name) as entries:
-            table.upsert(entries, name)
+        received = prepare(batch)
+        with admitted(received, quarantine, name) as entries:
+            # Writing the quarantine has filled the cache, which knows its number of rows.
+            table.upsert(entries, name, at_most=known_count(received))
 
     return start_stream(parsed, write, table, interval, checkpoint, reset=reset)
 

@@ -164,6 +164,20 @@ def test_forward_fill_carries_values_over_any_number_of_stretches(spark, time_li
     assert_rows(forward_fill(rows, "key", "time", ["x", "y"]), expected)
 
 
+@pytest.mark.parametrize("task_bytes", ["300b", "1m"])
+def test_forward_fill_of_null_repeated_and_no_rows(spark, task_bytes):
+    keys, later = [None, "", *"abcdefgh"], 5 * 2**STRETCH_BITS
+    given = [(-(2**63), 1), (None, 7), (0, None), (later, 2), (later, 2), (2**63 - 1, None)]
+    filled = [(-(2**63), 1), (0, 1), (later, 2), (later, 2), (2**63 - 1, 2)]
+    schema = "key string, time bigint, x bigint"
+    rows = frame(spark, [(key, *row) for key in keys for row in given], schema)
+    merging = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": task_bytes}
+    with scoped_settings(spark, merging):
+        expected = [(key, *row) for key in keys for row in filled]
+        assert_rows(forward_fill(rows, "key", "time", ["x"]), expected)
+        assert_rows(forward_fill(frame(spark, [], schema), "key", "time", ["x"]), [])
+
+
 @pytest.mark.parametrize("longest_pause", [0, 300, 1_000_000])
 def test_runs_equal_a_scan_of_each_time_line(spark, time_lines, longest_pause):
     points = [(key, time, seldom is None, 1) for key, time, _, seldom in time_lines]

@@ -64,6 +64,12 @@ def test_branches_share_one_scan(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 
 
+def test_stretches_are_summarised_and_filled_after_the_same_shuffle(plan_of):
+    filling, _, branches = plan_of("telemetry_wide_forward_fill").partition("Union")
+    assert "Exchange" not in filling
+    assert re.search(r"ReusedExchange .*hashpartitioning\(device_id#\d+, _stretch#", branches)
+
+
 @pytest.mark.parametrize(
     "name", ["telemetry_checksum_audit", "telemetry_overwrite_audit", "device_latest_state"]
 )

Share one shuffle by stretch in telemetry_wide_forward_fill

Symptom: Filling 33 MB of readings wrote 113 MB of shuffle and read 157 MB.
Evidence: Each device's three-day stretches were summarised while their rows lay scattered over all tasks, so 299,839 partial summaries (17 MB) were shuffled for 39,763 stretches.
Fix: forward_fill partitions the rows by device and stretch first, and both summarises and fills each stretch in that partition, which keeps a hot device spread out.
Effect: at 1 GB of input CPU 263 -> 257 s, shuffle 1.31 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 243 -> 168 MB; at 6 GB of input CPU 931 -> 741 s, shuffle 9.37 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 254 -> 265 s, shuffle 1.31 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 243 -> 168 MB.

@@ -109,14 +109,16 @@ def forward_fill(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -
     """Replace each null in ``columns`` by the key's latest earlier value, however old.
 
     ``rows`` has one row per key and time. What a stretch inherits from the earlier ones joins it
-    as an extra row without a time, which sorts first.
+    as an extra row without a time, which sorts first. The rows are shuffled once, by stretch, so
+    that each stretch is both summarised and filled where it lies.
     """
-    cut = rows.withColumn("_stretch", _stretch(time))
+    cut = rows.withColumn("_stretch", _stretch(time)).repartition(key, "_stretch")
     closing = cut.groupBy(key, "_stretch").agg(
         *(F.max_by(c, F.when(F.col(c).isNotNull(), F.col(time))).alias(c) for c in columns)
     )
     inherited = _last_values(closing, columns, Window.partitionBy(key).orderBy("_stretch"), -1)
-    seeded = cut.unionByName(inherited, allowMissingColumns=True)
+    # A union of equally partitioned sides keeps their partitioning, which the window then uses.
+    seeded = cut.unionByName(inherited.repartition(key, "_stretch"), allowMissingColumns=True)
     within_stretch = Window.partitionBy(key, "_stretch").orderBy(time)
     return _last_values(seeded, columns, within_stretch, 0).dropna(subset=time).select(rows.columns)
 

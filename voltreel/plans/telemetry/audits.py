@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltreel.functions.packets import expected_crc, float_from_bits
-from voltreel.operators.readings import READING_KEY
+from voltreel.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, SIGHTINGS
+from voltreel.operators.readings import READING_KEY, SAMPLE_KEY
 from voltreel.operators.records import (
     CLOCK_TOLERANCE_SECONDS,
     delivery_delay,
@@ -14,16 +15,22 @@ from voltreel.operators.records import (
     sent_device_id,
     valid_entries,
 )
+from voltreel.operators.sizing import in_bounded_groups
 from voltreel.sources.tables import read_table
 
 # 2000-01-01 UTC. A clock that shows an earlier time has started again from zero.
 EARLIEST_SET_CLOCK = 946_684_800
+# Collecting entries into sets takes a task about this many times the memory of plain rows.
+_SET_WEIGHT = 4
+# The entries of a flooded sample are dealt out in blocks of up to 2**10.
+_BLOCK_BITS = 10
 
 
 def telemetry_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readings that were written with different values, which the upsert hides."""
+    entry_count, flooded = _estimate_load(read_table(spark, data_dir, "device_log"))
     per_value = (
-        _entries(spark, data_dir)
+        _possible_overwrites(_entries(spark, data_dir), entry_count, flooded)
         .groupBy(*READING_KEY, "value_bits")
         .agg(
             F.count_distinct("entry_id").alias("writes"),
@@ -94,3 +101,42 @@ def device_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_entries(parse_log(read_table(spark, data_dir, "device_log")))
+
+
+def _possible_overwrites(entries: DataFrame, entry_count: int, flooded: list[int]) -> DataFrame:
+    """The writes of those samples, by device and time, in which a sensor has several values.
+
+    One shuffle drops all other samples. A ``flooded`` one is too large for a task, so it is spread
+    out and kept untested. That goes by position, since its entries may all be copies; they must
+    come straight from a scan, for a repeated task to send them where they went before.
+    """
+    # An empty ``isin`` would be folded away, and ``block`` with it from the keys of the grouping.
+    is_flooded = F.array_contains(F.lit(flooded).cast("array<bigint>"), F.xxhash64(*SAMPLE_KEY))
+    block = F.when(is_flooded, F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
+    # Spark sorts the groups to collect sets, and compares times faster than ids that begin alike.
+    group = ["sample_time", "device_id", "block"]
+    sensors = F.array_distinct("writes.data_type")
+    values = F.array_distinct(F.transform("writes", lambda w: w.value_bits * 256 + w.data_type))
+    blocks = entries.withColumn("block", block)
+    return (
+        in_bounded_groups(blocks, *group, at_most=entry_count * _SET_WEIGHT)
+        .groupBy(group)
+        .agg(F.collect_set(F.struct("data_type", "value_bits", "entry_id")).alias("writes"))
+        .where(F.col("block").isNotNull() | (F.size(values) > F.size(sensors)))
+        .select(*SAMPLE_KEY, F.inline("writes"))
+    )
+
+
+def _estimate_load(log: DataFrame) -> tuple[int, list[int]]:
+    """About how many valid entries a log has, and the hashes of the samples flooded with them.
+
+    A stuck clock makes such a flood. Parsing is costly, so only a share of the log is parsed here.
+    The estimates decide how entries are spread over tasks, never a result.
+    """
+    share = SIGHTINGS / HOT_KEY_ROWS
+    seen = valid_entries(parse_log(log.sample(share, seed=0)))
+    counts = seen.select(F.xxhash64(*SAMPLE_KEY).alias("key")).rollup("key").count()
+    frequent = counts.where(F.col("count") > SIGHTINGS).orderBy(F.desc("count"))
+    hottest = dict(frequent.take(1 + MAX_HOT_KEYS))
+    entry_count = round(hottest.pop(None, 0) / share)
+    return entry_count, list(hottest)
